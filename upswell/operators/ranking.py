@@ -39,3 +39,8 @@ def list_by_place(item: Column) -> Column:
 def first_by(value: Column | str, *order: Column | str) -> Column:
     """Aggregate to ``value`` of the row that sorts first by ``order``. Combines before the shuffle, unlike a window."""
     return F.min_by(value, F.struct(*order))
+
+
+def most_frequent(value: str, count: str) -> Column:
+    """Aggregate counted rows to the non-null ``value`` with the greatest ``count``; the lowest one on ties."""
+    return F.min_by(value, F.when(F.isnotnull(value), F.struct(-F.col(count), value)))

@@ -28,6 +28,11 @@ def previous_days(days: int, key: str = "repo_name") -> WindowSpec:
     return timeline(key).rangeBetween(-days, -1)
 
 
+def next_days(days: int) -> WindowSpec:
+    """The rows of the same repo that lie 1 to ``days`` calendar days later."""
+    return timeline().rangeBetween(1, days)
+
+
 def daily_measures(activity: DataFrame) -> DataFrame:
     """The three scored measures of the activity table, under their names in the marts."""
     return activity.selectExpr(
@@ -35,6 +40,11 @@ def daily_measures(activity: DataFrame) -> DataFrame:
     )
 
 
+def with_next_day(series: DataFrame) -> DataFrame:
+    """Add ``events_next``: the repo's events on the next calendar day, 0 if it has no row then."""
+    return series.withColumn("events_next", F.zeroifnull(F.sum("events_today").over(next_days(1))))
+
+
 def with_baseline(series: DataFrame, lookback_days: int, key: str = "repo_name") -> DataFrame:
     """Add the number of earlier days in the lookback, and each measure's mean and sample deviation over them.
 

@@ -2,13 +2,16 @@
 
 import uuid
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upswell.operators.activity import daily_repo_activity
+from upswell.operators.activity import calendar, daily_repo_activity
+from upswell.operators.alerts import all_alerts, daily_summaries
 from upswell.operators.events import staged_from_source
 from upswell.operators.trends import enrich_from_snapshots, trending_languages, trending_repos
-from upswell.scratch import scratch_path
+from upswell.plans.daily import stamped
+from upswell.scratch import materialize, scratch_path
 from upswell.sources.inputs import Inputs
 from upswell.sources.tables import TRENDING_LANGUAGES_DAILY, TRENDING_REPOS_ENRICHED
 from upswell.sources.warehouse import Namespaces, Warehouse
@@ -18,6 +21,15 @@ EXAMPLE_DAY = date(2025, 10, 1)
 EXAMPLE_RUN_TIME = datetime(2025, 10, 2, 2, tzinfo=UTC)
 
 
+class Served(NamedTuple):
+    """The tables behind the four read queries."""
+
+    enriched: DataFrame
+    languages: DataFrame
+    alerts: DataFrame
+    summaries: DataFrame
+
+
 class Derived(Inputs):
     """An input folder together with the tables that follow from it, computed on demand with the default settings."""
 
@@ -39,11 +51,20 @@ class Derived(Inputs):
     @property
     def enriched(self) -> DataFrame:
         """Scores with language and license."""
-        return self.enriched_from(self.activity)
+        return enrich_from_snapshots(self.trends, self.languages, self.licenses)
+
+    def stored_activity(self) -> DataFrame:
+        """Activity computed once, for operators that use it several times and would otherwise reread the events."""
+        return materialize(self.activity)
 
-    def enriched_from(self, activity: DataFrame) -> DataFrame:
-        """Scores with language and license, from activity that is already at hand."""
-        return enrich_from_snapshots(trending_repos(activity), self.languages, self.licenses)
+    def served(self) -> Served:
+        """The four served tables with all days computed, from the first with events to the one after the last."""
+        activity = self.stored_activity()
+        enriched = materialize(enrich_from_snapshots(trending_repos(activity), self.languages, self.licenses))
+        languages = trending_languages(enriched)
+        alerts = all_alerts(enriched, languages)
+        summaries = daily_summaries(calendar(activity, days_after=1), enriched, languages, alerts)
+        return Served(enriched, languages, stamped(alerts, EXAMPLE_RUN_TIME), stamped(summaries, EXAMPLE_RUN_TIME))
 
 
 def trial_warehouse(spark: SparkSession) -> Warehouse:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from upswell.days import Day, parse_day
 from upswell.operators import alerts, dimension, events, trends
-from upswell.operators.activity import calendar
 from upswell.queries.context import EXAMPLE_DAY, Derived
 from upswell.scratch import materialize
 
@@ -67,9 +66,4 @@ def language_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of every day from the first with events to the one after the last."""
-    data = Derived(spark, data_dir)
-    activity = materialize(data.activity)
-    enriched = materialize(data.enriched_from(activity))
-    languages = trends.trending_languages(enriched)
-    days = calendar(activity, days_after=1)
-    return alerts.daily_summaries(days, enriched, languages, alerts.all_alerts(enriched, languages))
+    return Derived(spark, data_dir).served().summaries.drop("created_at")

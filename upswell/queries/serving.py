@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upswell.days import Day, parse_day
-from upswell.operators import reads
-from upswell.plans import daily
+from upswell.operators import bulk_reads, reads
+from upswell.plans import daily, publish
 from upswell.queries.context import EXAMPLE_DAY, EXAMPLE_RUN_TIME, Derived, trial_warehouse, warehouse_with_marts
+from upswell.scratch import scratch_path
 from upswell.sources.tables import ALERTS_DAILY, DAILY_SUMMARY, TRENDING_LANGUAGES_DAILY, TRENDING_REPOS_ENRICHED
 
 
@@ -57,6 +58,26 @@ def read_summary(spark: SparkSession, data_dir: str, day: Day = EXAMPLE_DAY) ->
     return reads.read_summary(summaries, day).unionByName(reads.read_summary(summaries, day + timedelta(days=1)))
 
 
+def answer_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and answer the whole log of read calls."""
+    data = Derived(spark, data_dir)
+    return bulk_reads.answer_requests(data.table("read_requests"), *data.served())
+
+
+def export_daily_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every day as a JSON document; returns the gist of each as read back from the files."""
+    folder = scratch_path(spark, "documents")
+    publish.write_documents(bulk_reads.daily_documents(*Derived(spark, data_dir).served()), folder)
+    return publish.read_documents(spark, folder).selectExpr(
+        "event_date",
+        "repos.repo_name AS repos",
+        "languages.primary_language AS languages",
+        "alerts.entity AS alerts",
+        "get(repos, 0).trend_score AS top_score",
+        "summary.summary_text",
+    )
+
+
 def _by_request(answers: Mapping[str, DataFrame]) -> DataFrame:
     named = [answer.select(F.lit(request).alias("request"), "*") for request, answer in answers.items()]
     return reduce(DataFrame.unionByName, named)

@@ -14,6 +14,9 @@ class Layout(Enum):
     RANGES = auto()
     """Each task gets a range of the clustering key, so a large day is written in parallel and files don't overlap."""
 
+    BALANCED = auto()
+    """Files of even size that may overlap. This spares the sampling pass that ranges need."""
+
     ONE_FILE = auto()
     """One file per partition, for tables whose partitions don't grow with the number of events."""
 
@@ -131,6 +134,7 @@ DAILY_SUMMARY = Table(
 )
 
 DECLARED_TABLES = (RAW_EVENTS, ALERTS_DAILY, DAILY_SUMMARY)
+SERVED_TABLES = (TRENDING_REPOS_ENRICHED, TRENDING_LANGUAGES_DAILY, ALERTS_DAILY, DAILY_SUMMARY)
 DERIVED_TABLES = (
     STAGE_EVENTS,
     DAILY_REPO_ACTIVITY,
@@ -143,3 +147,48 @@ DERIVED_TABLES = (
 # Tables of the maintenance jobs.
 
 JOB_PROGRESS = Table("raw", "job_progress", {"milestone": "string", **_DAY}, partition_by=(), layout=Layout.AS_GIVEN)
+COMPACTED_RAW_EVENTS = Table(
+    "raw", "compacted_raw_events", RAW_EVENTS.columns, cluster_by=("event_date", "repo_name"), partition_by=()
+)
+DROPPED_EVENTS = Table(
+    "raw",
+    "dropped_events",
+    {
+        **_of_type("string", "shard", "drop_reason"),
+        "event_id": "bigint",
+        "archive_hour": "timestamp",
+        **_CREATED,
+        **_of_type("string", "type", "repo_name", "actor_login", "payload"),
+    },
+    cluster_by=("shard", "drop_reason"),
+    partition_by=(),
+    layout=Layout.BALANCED,
+)
+REPO_METADATA = Table(
+    "staging",
+    "repo_metadata",
+    {**_LABELLED_REPO, "is_present": "boolean", "changed_at": "timestamp", "change_id": "bigint", "bucket": "int"},
+    cluster_by=("repo_name",),
+    partition_by=("bucket",),
+    layout=Layout.BALANCED,
+)
+REPO_METADATA_HISTORY = Table(
+    "staging",
+    "repo_metadata_history",
+    {
+        "repo_name": "string",
+        "version": "int",
+        **_of_type("string", "primary_language", "license"),
+        **_of_type("timestamp", "valid_from", "valid_to"),
+    },
+    cluster_by=("repo_name",),
+    partition_by=(),
+    layout=Layout.AS_GIVEN,
+)
+LANGUAGE_SKETCHES = Table(
+    "mart",
+    "language_sketches",
+    {**_DAY, "primary_language": "string", "events": "bigint", "actor_sketch": "binary"},
+    cluster_by=("primary_language",),
+    layout=Layout.ONE_FILE,
+)

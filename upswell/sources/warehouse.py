@@ -143,6 +143,8 @@ def _distribute(table: Table, rows: DataFrame) -> DataFrame:
     rows = rows.selectExpr(*table.data_columns, *table.partition_by)
     if table.layout is Layout.AS_GIVEN:
         return rows
+    if table.layout is Layout.BALANCED:
+        return rows.hint("rebalance", *table.partition_by)
     if table.layout is Layout.ONE_FILE:
         return rows.repartition(*table.partition_by)
     # The last range key lets a boundary fall inside a hot repo, even among identical rows.
