@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from upswell.scratch import materialize
+from upswell.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.upswell.maxBroadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.upswell.hotKeyRows"
@@ -45,13 +45,12 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, *on: str) -> None:
-        size = Observation()
         widths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in rows.columns]
         row_bytes = sum(widths, F.lit(_FIELD_OVERHEAD_BYTES * len(widths)))
-        self.rows = materialize(rows.observe(size, F.zeroifnull(F.sum(row_bytes)).alias("bytes")))
+        self.rows, size = materialize_measured(rows, bytes=F.zeroifnull(F.sum(row_bytes)))
         self.on = list(on)
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        self.is_small = size.get["bytes"] <= limit
+        self.is_small = size["bytes"] <= limit
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to this table."""

@@ -1,11 +1,14 @@
 """Reports on what a warehouse holds, for checking a job after it has run."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from upswell.days import days_frame
 from upswell.sources import tables
 from upswell.sources.warehouse import Warehouse
 
@@ -57,6 +60,24 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, totals)
 
 
+def run_status(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """How far the daily job has come with some days: the rows that each of its steps has stored, and the summary."""
+    alerts, summaries = warehouse.read(tables.ALERTS_DAILY, days), warehouse.read(tables.DAILY_SUMMARY, days)
+    steps = {
+        "raw_rows": warehouse.read(tables.RAW_EVENTS, days),
+        "staged_rows": warehouse.read(tables.STAGE_EVENTS, days),
+        "enriched_rows": warehouse.read(tables.TRENDING_REPOS_ENRICHED, days),
+        "repo_alerts": alerts.where("alert_type = 'repo'"),
+        "language_alerts": alerts.where("alert_type = 'language'"),
+        "summary_rows": summaries,
+    }
+    tagged = [rows.select("event_date", F.lit(step).alias("step")) for step, rows in steps.items()]
+    per_day = reduce(DataFrame.unionByName, tagged).groupBy("event_date")
+    counts = per_day.agg(*[F.count_if(F.col("step") == step).alias(step) for step in steps])
+    status = days_frame(warehouse.spark, days).join(counts, "event_date", "left").fillna(0)
+    return status.join(summaries.select("event_date", "summary_text"), "event_date", "left")
+
+
 def raw_day_coverage(warehouse: Warehouse) -> DataFrame:
     """Per raw day: its rows, those that staging will drop, its repos, and the span of time that it covers."""
     per_day = warehouse.read(tables.RAW_EVENTS).groupBy("event_date")

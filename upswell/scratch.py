@@ -7,7 +7,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and also return the values of some aggregates, taken in the same pass."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, *[aggregate.alias(name) for name, aggregate in aggregates.items()]))
+    return stored, measured.get
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. DataFrames that read from them become unusable."""
     context = spark.sparkContext

@@ -192,3 +192,54 @@ LANGUAGE_SKETCHES = Table(
     cluster_by=("primary_language",),
     layout=Layout.ONE_FILE,
 )
+
+# Tables of the streaming jobs.
+
+
+def _batch_table(tier: str, name: str, columns: dict[str, str], cluster_by: tuple[str, ...] = ()) -> Table:
+    """A table in which every micro-batch has partitions of its own, which a replay of the batch overwrites."""
+    partition_by = ("event_date", "batch_id") if "event_date" in columns else ("batch_id",)
+    return Table(tier, name, {**columns, "batch_id": "bigint"}, cluster_by, partition_by, Layout.BALANCED)
+
+
+_LIVE_EVENT = {"event_id": "bigint", **_CREATED, **_of_type("string", "type", "repo_name", "actor_login")}
+_REPO_DAY = {**_DAY, "repo_name": "string"}
+_LANGUAGE_HOUR = {
+    **_DAY,
+    "hour_start": "timestamp",
+    "primary_language": "string",
+    **_of_type("bigint", "events", "pushes", "stars", "forks"),
+}
+
+RAW_FILE_EVENTS = _batch_table("raw", "raw_file_events", {"event_id": "string", **RAW_EVENTS.columns}, ("repo_name",))
+REFUSED_LINES = _batch_table("raw", "refused_lines", _of_type("string", "status", "file_path", "line"))
+UNIQUE_EVENTS = _batch_table("raw", "unique_events", {**_DAY, **_LIVE_EVENT}, ("repo_name",))
+REFUSED_EVENTS = _batch_table("raw", "refused_events", {**_LIVE_EVENT, "archive_hour": "timestamp", "reason": "string"})
+
+ACTIVITY_PARTS = _batch_table(
+    "staging", "activity_parts", {**_REPO_DAY, "actor_login": "string", **_of_type("bigint", "events_total", *COUNTED_TYPES)}
+)
+CROSSING_PARTS = _batch_table(
+    "staging", "crossing_parts", {**_REPO_DAY, "events_today": "bigint", "earliest": "array<timestamp>"}
+)
+STAR_PARTS = _batch_table(
+    "staging", "star_parts", {**_REPO_DAY, "slot_start": "timestamp", "actor_login": "string", "stars": "bigint"}
+)
+LANGUAGE_HOUR_PARTS = _batch_table("staging", "language_hour_parts", _LANGUAGE_HOUR)
+
+LIVE_REPO_ALERTS = Table("mart", "live_repo_alerts", _ALERT, cluster_by=("severity", "entity"), layout=Layout.ONE_FILE)
+THRESHOLD_CROSSINGS = Table(
+    "mart",
+    "threshold_crossings",
+    {**_REPO_DAY, "events_today": "bigint", **_of_type("timestamp", "first_at", "crossed_at")},
+    cluster_by=("repo_name",),
+    layout=Layout.BALANCED,
+)
+STAR_BURSTS = Table(
+    "mart",
+    "star_bursts",
+    {**_REPO_DAY, "window_start": "timestamp", **_of_type("bigint", "stars", "stargazers")},
+    cluster_by=("repo_name",),
+    layout=Layout.BALANCED,
+)
+LANGUAGE_HOURS = Table("mart", "language_hours", _LANGUAGE_HOUR, cluster_by=("hour_start",), layout=Layout.ONE_FILE)
