@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and also return the values of some aggregates, taken in the same pass."""
     measured = Observation()
     stored = materialize(rows.observe(measured, *[aggregate.alias(name) for name, aggregate in aggregates.items()]))
