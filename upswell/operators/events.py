@@ -3,10 +3,11 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upswell.functions.times import shard_date, shard_name, utc_date
+from upswell.operators.ranking import top_rows
 
 
 def in_shards(source: DataFrame, days: Iterable[date]) -> DataFrame:
@@ -60,9 +61,9 @@ def staged_from_source(source: DataFrame, *extra: str) -> DataFrame:
 
 def event_type_histogram(source: DataFrame, day: date, limit: int = 50) -> DataFrame:
     """The most frequent event types in a day's shard, whatever the state of its rows."""
-    order = [F.desc("events"), F.asc_nulls_last("type")]
-    frequent = in_shards(source, [day]).groupBy("type").agg(F.count("*").alias("events")).orderBy(*order).limit(limit)
-    return frequent.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "type", "events")
+    counts = in_shards(source, [day]).groupBy("shard", "type").agg(F.count("*").alias("events"))
+    frequent = top_rows(counts, ["shard"], [F.desc("events"), F.asc_nulls_last("type")], limit)
+    return frequent.select("place", "type", "events")
 
 
 def sample_rows(source: DataFrame, day: date, limit: int = 50) -> DataFrame:

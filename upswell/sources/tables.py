@@ -11,29 +11,32 @@ from upswell.sources.inputs import LANGUAGE_LIST
 class Layout(Enum):
     """How rows are dealt to the tasks that write a table."""
 
-    RANGES = auto()
-    """Each task gets a range of the clustering key, so a large day is written in parallel and files don't overlap."""
-
     BALANCED = auto()
-    """Files of even size that may overlap. This spares the sampling pass that ranges need."""
+    """Files of even size: Spark splits a large partition over many tasks and gives small ones to a single task."""
+
+    AS_GIVEN = auto()
+    """No shuffle, for rows that already arrive in pieces of a good size. Payloads then never cross the network."""
 
     ONE_FILE = auto()
     """One file per partition, for tables whose partitions don't grow with the number of events."""
 
-    AS_GIVEN = auto()
-    """No shuffle, for rows that come straight from a table that is already laid out."""
+    RANGES = auto()
+    """Files that don't overlap in the clustering key. Finding the ranges takes an extra pass over the rows."""
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table in the ``raw``, ``staging`` or ``mart`` tier. Files are sorted by ``cluster_by``."""
+    """A table in the ``raw``, ``staging`` or ``mart`` tier.
+
+    Every file is sorted by ``cluster_by``, so a filter on those columns skips most row groups and pages.
+    """
 
     tier: str
     name: str
     columns: Mapping[str, str]
     cluster_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ("event_date",)
-    layout: Layout = Layout.RANGES
+    layout: Layout = Layout.BALANCED
 
     @property
     def schema(self) -> str:
@@ -73,6 +76,7 @@ RAW_EVENTS = Table(
     "raw_events",
     {**_DAY, **_CREATED, **_of_type("string", "type", "repo_name", "actor_login", "payload")},
     cluster_by=("repo_name",),
+    layout=Layout.AS_GIVEN,
 )
 STAGE_EVENTS = Table(
     "staging",
@@ -93,6 +97,7 @@ REPO_DIM = Table(
     {"repo_name": "string", "primary_language": "string", "all_languages": LANGUAGE_LIST, "license": "string"},
     cluster_by=("repo_name",),
     partition_by=(),
+    layout=Layout.AS_GIVEN,
 )
 TRENDING_REPOS_DAILY = Table(
     "mart",
@@ -148,7 +153,12 @@ DERIVED_TABLES = (
 
 JOB_PROGRESS = Table("raw", "job_progress", {"milestone": "string", **_DAY}, partition_by=(), layout=Layout.AS_GIVEN)
 COMPACTED_RAW_EVENTS = Table(
-    "raw", "compacted_raw_events", RAW_EVENTS.columns, cluster_by=("event_date", "repo_name"), partition_by=()
+    "raw",
+    "compacted_raw_events",
+    RAW_EVENTS.columns,
+    cluster_by=("event_date", "repo_name"),
+    partition_by=(),
+    layout=Layout.RANGES,
 )
 DROPPED_EVENTS = Table(
     "raw",
@@ -162,7 +172,6 @@ DROPPED_EVENTS = Table(
     },
     cluster_by=("shard", "drop_reason"),
     partition_by=(),
-    layout=Layout.BALANCED,
 )
 REPO_METADATA = Table(
     "staging",
@@ -170,7 +179,6 @@ REPO_METADATA = Table(
     {**_LABELLED_REPO, "is_present": "boolean", "changed_at": "timestamp", "change_id": "bigint", "bucket": "int"},
     cluster_by=("repo_name",),
     partition_by=("bucket",),
-    layout=Layout.BALANCED,
 )
 REPO_METADATA_HISTORY = Table(
     "staging",
@@ -199,7 +207,7 @@ LANGUAGE_SKETCHES = Table(
 def _batch_table(tier: str, name: str, columns: dict[str, str], cluster_by: tuple[str, ...] = ()) -> Table:
     """A table in which every micro-batch has partitions of its own, which a replay of the batch overwrites."""
     partition_by = ("event_date", "batch_id") if "event_date" in columns else ("batch_id",)
-    return Table(tier, name, {**columns, "batch_id": "bigint"}, cluster_by, partition_by, Layout.BALANCED)
+    return Table(tier, name, {**columns, "batch_id": "bigint"}, cluster_by, partition_by)
 
 
 _LIVE_EVENT = {"event_id": "bigint", **_CREATED, **_of_type("string", "type", "repo_name", "actor_login")}
@@ -233,13 +241,11 @@ THRESHOLD_CROSSINGS = Table(
     "threshold_crossings",
     {**_REPO_DAY, "events_today": "bigint", **_of_type("timestamp", "first_at", "crossed_at")},
     cluster_by=("repo_name",),
-    layout=Layout.BALANCED,
 )
 STAR_BURSTS = Table(
     "mart",
     "star_bursts",
     {**_REPO_DAY, "window_start": "timestamp", **_of_type("bigint", "stars", "stargazers")},
     cluster_by=("repo_name",),
-    layout=Layout.BALANCED,
 )
 LANGUAGE_HOURS = Table("mart", "language_hours", _LANGUAGE_HOUR, cluster_by=("hour_start",), layout=Layout.ONE_FILE)

@@ -146,7 +146,8 @@ def _distribute(table: Table, rows: DataFrame) -> DataFrame:
     if table.layout is Layout.BALANCED:
         return rows.hint("rebalance", *table.partition_by)
     if table.layout is Layout.ONE_FILE:
-        return rows.repartition(*table.partition_by)
+        # With the number of tasks stated, Spark doesn't merge them into one that writes all the files in turn.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
     # The last range key lets a boundary fall inside a hot repo, even among identical rows.
     return rows.repartitionByRange(*table.partition_by, *table.cluster_by, F.spark_partition_id())
 
