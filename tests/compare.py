@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from upswell.sources.inputs import SCHEMAS
 
@@ -41,6 +41,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return [_plain(row) for row in (frame.select(*columns) if columns else frame).toArrow().to_pylist()]
 
 
+def values_of(frame: DataFrame, column: Column | str) -> list:
+    """One column's values, in the order of the rows."""
+    return [value for (value,) in rows_of(frame.select(column))]
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both sides hold the same rows the same number of times."""
     got, wanted = (
@@ -48,7 +53,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
         for side in (actual, expected)
     )
     differing = [pair for pair in zip(got, wanted) if not _close(*pair)]
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}: {differing[:2] or (got[-2:], wanted[-2:])}"
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}, first differing in {differing[:1]}"
     assert not differing, f"{len(differing)} rows differ, such as {differing[:2]}"
 
 

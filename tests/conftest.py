@@ -2,36 +2,87 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from upswell import Warehouse, build_session
+from tests.builders import write_inputs
+from tests.odd_inputs import odd_tables
+from upswell import Warehouse, build_session, scratch_scope
+from upswell.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from upswell.queries.context import trial_warehouse
-from upswell.scratch import release_scratch
+
+# The tests run thousands of tiny jobs, for which a quick start counts for more than peak speed.
+QUICK_START = {
+    "spark.driver.memory": "5g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.shuffle.partitions": "8",
+}
+
+# With these, a few rows take the paths that only very large data takes otherwise.
+NOTHING_FITS = {
+    BROADCAST_BYTES_SETTING: "-1",
+    HOT_KEY_ROWS_SETTING: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session far from UTC, by a fraction of an hour too, so that any reliance on its time zone shows."""
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    release_scratch(session)
+    """A session far from UTC, so that any reliance on its time zone shows. As on a cluster, failed tasks are retried."""
+    config = {
+        **QUICK_START,
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
+    session = build_session("local[*,2]", config)
+    session.sparkContext.setLogLevel("OFF")
+    with scratch_scope():
+        yield session
+
+
+@pytest.fixture(scope="session")
+def cramped_spark(spark: SparkSession) -> SparkSession:
+    """A session in which nothing is small enough to broadcast and twenty rows make a key hot."""
+    session = spark.newSession()
+    for key, value in NOTHING_FITS.items():
+        session.conf.set(key, value)
+    return session
+
+
+@pytest.fixture(params=["spark", "cramped_spark"])
+def any_spark(request: pytest.FixtureRequest) -> SparkSession:
+    """Both sessions in turn."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def sample_dir() -> str:
     """The sample input tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Sample input tables that are large enough to judge estimates and models by."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small input tables full of nulls, repeats, ties and hot keys."""
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Input tables without a row."""
+    return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

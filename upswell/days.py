@@ -33,3 +33,8 @@ def days_frame(spark: SparkSession, days: Iterable[date]) -> DataFrame:
     """One ``event_date`` row per distinct day."""
     listed = F.lit(sorted(set(days))).cast("array<date>")
     return spark.range(1, numPartitions=1).select(F.explode(listed).alias("event_date"))
+
+
+def days_in(dated: DataFrame) -> list[date]:
+    """The distinct values of ``event_date``, in order. The calendar bounds their number."""
+    return sorted(dated.agg(F.collect_set("event_date")).first()[0])

@@ -1,5 +1,7 @@
 """How repos, accounts and events are labelled."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def owner_of(repo_name: Column | str) -> Column:
     return F.substring_index(repo_name, "/", 1)
 
 
+def folded(name: Column | str) -> Column:
+    """A name without outer spaces and with ASCII letters in lower case, to recognise it when it is misspelt."""
+    return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def counts_as(measure: str) -> Column:
     """Whether a staged event is of the type that ``measure``, such as ``stars``, counts."""
     return F.col("event_type") == COUNTED_TYPES[measure]

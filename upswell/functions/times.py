@@ -37,12 +37,14 @@ def utc_text(instant: Column | str) -> Column:
 
 def shard_name(day: Column | str) -> Column:
     """The name of the archive shard of a day: ``yyyyMMdd``. Arithmetic is several times faster than a formatter."""
-    return F.lpad((F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).cast("string"), 8, "0")
+    digits = F.year(day).cast("bigint") * 10000 + F.month(day) * 100 + F.day(day)
+    return F.lpad(digits.cast("string"), 8, "0")
 
 
 def shard_date(shard: Column) -> Column:
     """The day that a shard is named after; null unless the name is a real date written ``yyyyMMdd``."""
-    return F.when(F.length(shard) == 8, strict_date(F.regexp_replace(shard, "^(....)(..)(..)", "$1-$2-$3")))
+    with_hyphens = F.concat_ws("-", shard.substr(1, 4), shard.substr(5, 2), shard.substr(7, 2))
+    return F.when(shard.rlike(r"\A[0-9]{8}\z"), with_hyphens.try_cast("date"))
 
 
 def strict_date(text: Column) -> Column:

@@ -47,18 +47,19 @@ def find_communities(
     return Lookup(named, "label").join(members).drop("label")
 
 
-def _adopt_labels(network: AudienceNetwork, senders: DataFrame, side: str, resolution: float) -> tuple[DataFrame, float]:
+def _adopt_labels(
+    network: AudienceNetwork, senders: DataFrame, side: str, resolution: float
+) -> tuple[DataFrame, float]:
     """The best label for each node opposite ``side``, and the modularity that results."""
     receiver = [OTHER_SIDE[side], f"{OTHER_SIDE[side]}_degree"]
     link_count = max(network.link_count, 1)
     volumes = Lookup(senders.groupBy("label").agg(F.sum(f"{side}_degree").alias("volume")), "label")
     offers = network.send(volumes.join(senders), side, "label", "volume").groupBy(*receiver, "label", "volume").count()
     by_chance = F.col("volume") / link_count * F.col(receiver[1])
+    surplus = (F.col("count") - by_chance).alias("surplus")
     # Offers are compared in whole links and ties go to the larger community. Otherwise the smallest would win each tie
     # by a hair, and the labels would freeze in tiny groups.
-    merit = F.struct(
-        F.rint(F.col("count") - by_chance * resolution), "volume", "label", (F.col("count") - by_chance).alias("surplus")
-    )
+    merit = F.struct(F.rint(F.col("count") - by_chance * resolution), "volume", "label", surplus)
     chosen = offers.groupBy(*receiver).agg(F.max(merit).alias("best")).select(*receiver, "best.label", "best.surplus")
     labels, total = materialize_measured(chosen, surplus=F.zeroifnull(F.sum("surplus")))
     return labels.drop("surplus"), total["surplus"] / link_count

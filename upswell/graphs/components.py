@@ -12,8 +12,8 @@ from upswell.scratch import materialize_measured
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph with its ``component``, which is the lowest node connected to it.
 
-    ``edges`` has the columns ``high`` and ``low``, with ``high`` the greater. Large-star and small-star steps (Kiveris et
-    al., 2014) take turns at moving edges to lower nodes, until every component is a star around its lowest node.
+    ``edges`` has the columns ``high`` and ``low``, with ``high`` the greater. Large-star and small-star steps take
+    turns at moving edges to lower nodes, until every component is a star around its lowest (Kiveris et al., 2014).
     """
     steps, idle_steps = cycle([_large_star, _small_star]), 0
     while idle_steps < 2:

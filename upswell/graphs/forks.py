@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upswell.operators.payloads import fork_parents
+from upswell.operators.regrouped import group_trends
 from upswell.operators.skew import Lookup
 from upswell.scratch import materialize, materialize_measured
+from upswell.settings import DEFAULTS, TrendSettings
 
 
 def fork_lineage(staged: DataFrame) -> DataFrame:
@@ -20,13 +22,20 @@ def fork_lineage(staged: DataFrame) -> DataFrame:
     return totals.join(forks, "left").select("repo_name", "parent", "root", "depth", "events", "family_events")
 
 
+def family_trends(staged: DataFrame, settings: TrendSettings = DEFAULTS) -> DataFrame:
+    """Trend scores per project: an original repo, named in ``family``, together with all its forks and their forks."""
+    forks = find_roots(materialize(fork_parents(staged))).select("repo_name", "root").dropna()
+    events = Lookup(forks, "repo_name").join(staged.drop("payload"), "left")
+    return group_trends(events.withColumn("family", F.coalesce("root", "repo_name")), "family", settings)
+
+
 def find_roots(parents: DataFrame) -> DataFrame:
     """Add ``root`` and ``depth`` to one ``parent`` per ``repo_name``; both are null if the parents lead into a loop.
 
     In each pass, every unfinished repo takes over the furthest known ancestor of its own furthest known ancestor. That
     doubles the distance covered, so a chain of a million forks needs twenty passes. While any chain with an end is
-    unfinished, every pass finishes part of it; after a pass that finishes nothing, only loops are left. Both sides of the
-    join are stored tables, so Spark's adaptive skew handling splits a much-forked ancestor.
+    unfinished, every pass finishes part of it; after a pass that finishes nothing, only loops are left. Both sides of
+    the join are stored tables, so Spark's adaptive skew handling splits a much-forked ancestor.
     """
     pending = parents.selectExpr("repo_name", "parent", "parent AS ancestor", "1L AS depth", "false AS finished")
     finished: list[DataFrame] = []

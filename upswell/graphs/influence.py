@@ -20,8 +20,8 @@ def repo_influence(staged: DataFrame, jump: float = 0.15, tolerance: float = 0.0
     that account's repos. Influence is the walker's long-run share of steps at a repo, times the number of repos.
 
     The walk keeps a distribution proportional to audience size unchanged. So if no repo's residual exceeds
-    ``t * (1 + actors / scale)``, no relative error exceeds ``t * (1 + max(actors / influence) / scale) / jump``. This is
-    the test for stopping; unlike a plain bound on residuals, it doesn't need more passes as the largest repo grows.
+    ``t * (1 + actors / scale)``, no relative error exceeds ``t * (1 + max(actors / influence) / scale) / jump``.
+    That is the test for stopping; unlike a plain bound on residuals, it needs no more passes as the largest repo grows.
     """
     with AudienceNetwork(staged) as network:
         state = network.repos.selectExpr("repo", "repo_degree", "actors", "1D AS estimate", "0D AS step")
@@ -37,7 +37,8 @@ def repo_influence(staged: DataFrame, jump: float = 0.15, tolerance: float = 0.0
             error = worst["residual"] * (1 + worst["scale"] / scale) / jump
             logger.info("Influence after pass %d: relative error at most %.4f", passes, error)
             if error <= tolerance:
-                return network.repos.join(state.select("repo", "influence"), "repo").select("repo_name", "actors", "influence")
+                named = network.repos.join(state.select("repo", "influence"), "repo")
+                return named.select("repo_name", "actors", "influence")
             scale = worst["scale"]
     raise RuntimeError(f"influence did not come within {tolerance} in {max_passes} passes")
 

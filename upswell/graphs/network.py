@@ -19,10 +19,10 @@ def distinct_links(staged: DataFrame) -> DataFrame:
 class AudienceNetwork:
     """Repos and the accounts that connect them, as numbered nodes. Use it in a ``with`` block.
 
-    Accounts that touch a single repo connect nothing and are left out. The links are cached twice, partitioned by either
-    side, so a pass shuffles only node values and pre-aggregated messages. The links of a hot node are split over several
-    partitions, each of which gets a copy of the node's value. A lost executor's part of the cache is rebuilt from the
-    stored links.
+    Accounts that touch a single repo connect nothing and are left out. The links are cached twice, partitioned by
+    either side, so a pass shuffles only node values and pre-aggregated messages. The links of a hot node are split over
+    several partitions, each of which gets a copy of the node's value. A lost executor's part of the cache is rebuilt
+    from the stored links.
 
     Attributes:
         repos: Per repo its number ``repo``, ``repo_name``, all its ``actors``, and its links as ``repo_degree``.
@@ -30,11 +30,12 @@ class AudienceNetwork:
     """
 
     def __init__(self, staged: DataFrame) -> None:
-        spark = staged.sparkSession
-        self._links_per_task = hot_key_rows(spark)
+        self._links_per_task = hot_key_rows(staged.sparkSession)
         pairs = distinct_links(staged)
         connecting = pairs.groupBy("actor_login").agg(F.count("*").alias("actor_degree")).where("actor_degree > 1")
-        pairs = Lookup(connecting.withColumn("actor", F.monotonically_increasing_id()), "actor_login").join(pairs, "left")
+        # A lookup is stored before it is used, so a retried task cannot change the numbers.
+        actors = Lookup(connecting.withColumn("actor", F.monotonically_increasing_id()), "actor_login")
+        pairs = actors.join(pairs, "left")
         degrees = pairs.groupBy("repo_name").agg(F.count("*").alias("actors"), F.count("actor").alias("repo_degree"))
         repos = Lookup(degrees.withColumn("repo", F.monotonically_increasing_id()), "repo_name")
         links, size = materialize_measured(
@@ -43,14 +44,7 @@ class AudienceNetwork:
         )
         self.repos: DataFrame = repos.rows
         self.link_count: int = size["links"]
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._links_from = {
-            side: links.select(side, F.pmod(F.xxhash64(other), self._pieces(side)).alias("piece"), other, f"{other}_degree")
-            .repartition(partitions, side, "piece")
-            .sortWithinPartitions(side, "piece")
-            .persist()
-            for side, other in OTHER_SIDE.items()
-        }
+        self._links_from = {side: self._cached_by(links, side) for side in OTHER_SIDE}
 
     def __enter__(self) -> Self:
         return self
@@ -62,12 +56,18 @@ class AudienceNetwork:
     def send(self, nodes: DataFrame, side: str, *values: Column | str) -> DataFrame:
         """Send ``values`` from the ``nodes`` of one side along all their links.
 
-        ``nodes`` has the side's number and degree columns. The result has a row per link, with the receiver's number and
-        degree, and the values.
+        ``nodes`` has the side's number and degree columns. The result has a row per link, with the receiver's number
+        and degree, and the values.
         """
         pieces = F.explode(F.sequence(F.lit(0), self._pieces(side) - 1)).alias("piece")
         copies = nodes.where(F.col(f"{side}_degree") > 0).select(side, pieces, *values)
         return self._links_from[side].join(copies.hint("merge"), [side, "piece"]).drop(side, "piece")
 
+    def _cached_by(self, links: DataFrame, side: str) -> DataFrame:
+        other, partitions = OTHER_SIDE[side], int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece = F.pmod(F.xxhash64(other), self._pieces(side)).alias("piece")
+        outgoing = links.select(side, piece, other, f"{other}_degree")
+        return outgoing.repartition(partitions, side, "piece").sortWithinPartitions(side, "piece").persist()
+
     def _pieces(self, side: str) -> Column:
         return F.ceil(F.col(f"{side}_degree") / self._links_per_task)

@@ -50,9 +50,9 @@ def _as_partner(repos: DataFrame, *keep: str) -> DataFrame:
 
 def _shared_hubs(hub_stars: DataFrame, block_size: int) -> Lookup:
     """The number of hubs common to a group with subjects and any other group. Each hub's work is cut into blocks."""
-    blocks = F.ceil(F.col("starred") / block_size)
+    block = F.pmod(F.xxhash64("hubs"), F.ceil(F.col("starred") / block_size))
     groups = hub_stars.groupBy("actor_login", "starred", "hubs").agg(F.max("is_subject").alias("has_subject"))
-    of_subjects = groups.where("has_subject").select("actor_login", "hubs", F.pmod(F.xxhash64("hubs"), blocks).alias("block"))
+    of_subjects = groups.where("has_subject").select("actor_login", "hubs", block.alias("block"))
     used_blocks = of_subjects.select("actor_login", "block").distinct()
     others = salted_join(groups.selectExpr("actor_login", "hubs AS related_hubs"), used_blocks, ["actor_login"])
     common = of_subjects.join(others, ["actor_login", "block"]).groupBy("hubs", "related_hubs")

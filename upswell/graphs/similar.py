@@ -12,7 +12,7 @@ _ACCOUNTS_PER_EXTRA_MEETING = 8
 
 
 def similar_audiences(staged: DataFrame, min_jaccard: float = 0.4, min_audience: int = 5) -> DataFrame:
-    """The pairs of repos with at least ``min_audience`` accounts each and a Jaccard similarity of ``min_jaccard`` or more.
+    """The pairs of repos with at least ``min_audience`` accounts each whose Jaccard index reaches ``min_jaccard``.
 
     Candidates come from prefix filtering (Xiao et al., 2008; Wang et al., 2012). Each audience is ordered from its most
     widespread account to its rarest. If two audiences share n accounts, the rarest k of these stand at place n - k + 1

@@ -9,24 +9,38 @@ from upswell.operators.ranking import list_by_place, top_rows
 from upswell.operators.skew import Lookup
 from upswell.scratch import materialize
 
+MIN_REPOS = 3
+MAX_GAP_SECONDS = 600
 
-def star_rings(staged: DataFrame, min_repos: int = 3, max_gap_seconds: int = 600) -> DataFrame:
+
+def star_rings(staged: DataFrame, min_repos: int = MIN_REPOS, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """Each account in a ring: the ring's lowest login and size, the account's direct links, and its starred repos.
 
     Two accounts are linked if their first stars on at least ``min_repos`` repos are at most ``max_gap_seconds`` apart.
     A ring is everything connected by such links.
     """
+    links, accounts = _find_links(staged, min_repos, max_gap_seconds)
+    members = connected_components(links).toDF("actor_login", "ring")
+    ring_sizes = Lookup(members.groupBy("ring").agg(F.count("*").alias("ring_size")), "ring")
+    described = ring_sizes.join(members).join(accounts, "actor_login")
+    return described.select("actor_login", "ring", "ring_size", "links", "starred_repos")
+
+
+def ring_accounts(staged: DataFrame, min_repos: int = MIN_REPOS, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
+    """The accounts that are in any ring, which is much less work than telling the rings apart."""
+    return _find_links(staged, min_repos, max_gap_seconds)[1]
+
+
+def _find_links(staged: DataFrame, min_repos: int, max_gap_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The links, and each linked account with its number of ``links`` and of ``starred_repos``."""
     first_stars = staged.where(counts_as("stars")).groupBy("actor_login", "repo_name")
     stars = materialize(first_stars.agg(F.min(F.unix_micros("created_at")).alias("at")))
     per_account = stars.groupBy("actor_login").agg(F.count("*").alias("starred_repos"))
     eligible = Lookup(per_account.where(F.col("starred_repos") >= min_repos), "actor_login")
     links = materialize(lockstep_links(eligible.join(stars, "left_semi"), min_repos, max_gap_seconds * 1_000_000))
-    members = connected_components(links).toDF("actor_login", "ring")
-    ring_sizes = Lookup(members.groupBy("ring").agg(F.count("*").alias("ring_size")), "ring")
     ends = links.select(F.explode(F.array("high", "low")).alias("actor_login"))
     degrees = ends.groupBy("actor_login").agg(F.count("*").alias("links"))
-    described = ring_sizes.join(members).join(degrees, "actor_login").join(eligible.rows, "actor_login")
-    return described.select("actor_login", "ring", "ring_size", "links", "starred_repos")
+    return links, degrees.join(eligible.rows, "actor_login")
 
 
 def lockstep_links(stars: DataFrame, min_repos: int, max_gap: int) -> DataFrame:
@@ -62,7 +76,7 @@ def lockstep_links(stars: DataFrame, min_repos: int, max_gap: int) -> DataFrame:
 
 
 def _near_in_time(stars: DataFrame, max_gap: int) -> DataFrame:
-    """One sorted ``pair`` of accounts per repo that both starred within ``max_gap``, found by joining adjacent slots."""
+    """One sorted ``pair`` of accounts per repo that both starred within ``max_gap``, by joining adjacent slots."""
     account = F.struct(F.element_at("top", -1).alias("last_shown"), "actor_login", "top")
     earlier = stars.select("repo_name", "slot", F.col("at").alias("earlier_at"), account.alias("earlier"))
     own_and_previous = F.explode(F.array("slot", F.col("slot") - 1)).alias("slot")

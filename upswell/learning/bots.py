@@ -27,7 +27,8 @@ def classify_accounts(staged: DataFrame, labels: DataFrame, folder: str) -> Eval
     ``folder``, which must be new, and scores come from the saved copy. If training lacks bots or people, every account
     gets the same probability.
     """
-    verdicts = labels.groupBy("actor_login").agg(F.when(F.min("is_bot") == F.max("is_bot"), F.min("is_bot")).alias("label"))
+    unanimous = F.when(F.min("is_bot") == F.max("is_bot"), F.min("is_bot"))
+    verdicts = labels.groupBy("actor_login").agg(unanimous.alias("label"))
     behaviour = account_behaviour(staged)
     label, held_out = F.col("label"), F.col("held_out")
     accounts, count = materialize_measured(

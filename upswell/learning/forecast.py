@@ -24,7 +24,8 @@ def forecast_next_day(activity: DataFrame, cutoff: date, folder: str, settings:
     from the saved copy. With nothing to learn from, the forecast is today's count.
     """
     features = _features(settings.lookback_days)
-    series = activity.withColumns({"events_today": F.col("events_total"), "age": F.datediff("event_date", first_day(activity))})
+    age = F.datediff("event_date", first_day(activity))
+    series = activity.withColumns({"events_today": F.col("events_total"), "age": age})
     actual = F.when(F.col("event_date") < last_day(activity), F.col("events_next")).alias("actual_next")
     described = busy(with_next_day(series).withColumns(features), settings)
     is_training, target = F.col("event_date") < cutoff, F.log1p("actual_next")

@@ -1,6 +1,6 @@
 """Inferring the language of repos without metadata from the other repos of the accounts active in them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upswell.functions.scores import settled
@@ -31,16 +31,20 @@ def infer_languages(staged: DataFrame, languages: DataFrame, folder: str) -> Eva
     experience = links.where(is_training).groupBy("actor_login", F.col("known_language").alias("language")).count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy("actor_login"))
     ballots = Lookup(experience.select("actor_login", "language", share.alias("vote")), "actor_login")
-    tallies = ballots.join(links.where(~is_training)).groupBy("repo_name", "language").agg(settled(F.sum("vote")).alias("votes"))
+    votes = ballots.join(links.where(~is_training))
+    tallies = votes.groupBy("repo_name", "language").agg(settled(F.sum("vote")).alias("votes"))
     winners = tallies.groupBy("repo_name").agg(most_frequent("language", "votes").alias("winner"))
 
     guessed = repos.rows.where(~is_training).join(winners, "repo_name", "left")
+    predicted = F.coalesce("winner", most_common).alias("predicted_language")
     predictions, quality = materialize_measured(
-        guessed.select("repo_name", "known_language", held_out, F.coalesce("winner", most_common).alias("predicted_language")),
+        guessed.select("repo_name", "known_language", held_out, predicted),
         held_out_repos=F.count_if(held_out),
-        **{
-            name: F.avg(F.when(held_out, (guess == F.col("known_language")).cast("double")))
-            for name, guess in (("accuracy", F.col("predicted_language")), ("accuracy_of_most_common", most_common))
-        },
+        accuracy=_held_out_accuracy(F.col("predicted_language")),
+        accuracy_of_most_common=_held_out_accuracy(most_common),
     )
     return report(predictions, quality, folder)
+
+
+def _held_out_accuracy(guess: Column) -> Column:
+    return F.avg(F.when(F.col("held_out"), (guess == F.col("known_language")).cast("double")))

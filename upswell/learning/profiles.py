@@ -36,6 +36,6 @@ def cluster_repos(
         learners = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster") for seed in range(starts)]
         best = min((learner.fit(points) for learner in learners), key=lambda model: model.summary.trainingCost)
         clustered = best.transform(points).drop("features")
-    centres = clustered.groupBy("cluster").agg(F.count("*").alias("repos"), *[F.avg(share).alias(share) for share in SHARES])
-    centres.write.parquet(f"{folder}/centres")
+    centre = [F.avg(share).alias(share) for share in SHARES]
+    clustered.groupBy("cluster").agg(F.count("*").alias("repos"), *centre).write.parquet(f"{folder}/centres")
     return clustered

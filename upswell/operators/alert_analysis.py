@@ -11,6 +11,7 @@ from upswell.operators.ranking import best_first, first_by, most_frequent, top_r
 from upswell.operators.skew import Lookup, exact_median
 from upswell.operators.trends import (
     daily_measures,
+    ever_busy,
     next_days,
     score_series,
     timeline,
@@ -86,7 +87,8 @@ def explain_alerts(trends: DataFrame, staged: DataFrame, settings: TrendSettings
         .agg(F.count("*").alias("events"))
         .where("alerts OR actor_login IS NOT NULL")
     )
-    absence = F.datediff("event_date", F.lag("event_date").over(Window.partitionBy("repo_name", *facets).orderBy("event_date")))
+    appearances = Window.partitionBy("repo_name", *facets).orderBy("event_date")
+    absence = F.datediff("event_date", F.lag("event_date").over(appearances))
     alert_days = counted.withColumn("is_new", F.coalesce(absence > settings.lookback_days, F.lit(True))).where("alerts")
     of_actor, of_hour = (F.when(F.isnotnull(facet), F.col("events")) for facet in ("actor_login", "hour"))
     return alert_days.groupBy(*REPO_DAY).agg(
@@ -102,11 +104,14 @@ def explain_alerts(trends: DataFrame, staged: DataFrame, settings: TrendSettings
 
 def settings_sweep(activity: DataFrame, profiles: DataFrame, defaults: TrendSettings = DEFAULTS) -> DataFrame:
     """How many repo alerts each settings profile would have raised on each day. A null setting means the default."""
-    profiles = profiles.select("profile", *[F.coalesce(name, F.lit(getattr(defaults, name))).alias(name) for name in _PROFILE_SETTINGS])
+    filled = [F.coalesce(name, F.lit(getattr(defaults, name))).alias(name) for name in _PROFILE_SETTINGS]
     # A lookback under one day behaves like one day: neither gives a deviation.
-    profiles = profiles.withColumn("lookback_days", F.greatest("lookback_days", F.lit(1)))
-    lookbacks, greatest_cap = profiles.agg(F.collect_set("lookback_days"), F.zeroifnull(F.max("max_repo_alerts"))).first()
-    scored = _scores_per_lookback(activity, lookbacks or [defaults.lookback_days]).join(profiles, "lookback_days")
+    profiles = profiles.select("profile", *filled).withColumn("lookback_days", F.greatest("lookback_days", F.lit(1)))
+    lookbacks, least_minimum, greatest_cap = profiles.agg(
+        F.collect_set("lookback_days"), F.zeroifnull(F.min("min_events")), F.zeroifnull(F.max("max_repo_alerts"))
+    ).first()
+    series = ever_busy(daily_measures(activity), least_minimum)
+    scored = _scores_per_lookback(series, lookbacks or [defaults.lookback_days]).join(profiles, "lookback_days")
     scored = materialize(
         scored.where("events_today >= min_events").select(
             "profile",
@@ -133,9 +138,8 @@ def settings_sweep(activity: DataFrame, profiles: DataFrame, defaults: TrendSett
     return cells.join(counts, cell, "left").join(raised, cell, "left").fillna(0)
 
 
-def _scores_per_lookback(activity: DataFrame, lookbacks: list[int]) -> DataFrame:
+def _scores_per_lookback(series: DataFrame, lookbacks: list[int]) -> DataFrame:
     """Every repo-day scored once per lookback. All the windows share one shuffle and one sort."""
-    series = daily_measures(activity)
     for days in lookbacks:
         scores = F.struct(F.lit(days).alias("lookback_days"), "z_events", "growth_events_ratio", "trend_score")
         series = with_scores(with_baseline(series, days)).select(*series.columns, scores.alias(f"over_{days}"))

@@ -1,27 +1,33 @@
-"""Exact distinct counts over sliding spans of days, without sets of members and without a copy per day of the span."""
+"""Who comes to a repo and who comes back, counted exactly without keeping sets of accounts."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from upswell.operators.activity import REPO_DAY, last_day
 from upswell.operators.trends import timeline
 from upswell.settings import DEFAULTS
 
 
+def appearances(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """One row per ``key``, member and day, with the days ``since`` the member's last row and ``until`` its next."""
+    in_time = Window.partitionBy(key, member).orderBy("event_date")
+    seen = rows.select(key, member, "event_date").distinct()
+    return seen.select(
+        key,
+        "event_date",
+        F.datediff("event_date", F.lag("event_date").over(in_time)).alias("since"),
+        F.datediff(F.lead("event_date").over(in_time), "event_date").alias("until"),
+    )
+
+
 def rolling_distinct(rows: DataFrame, key: str, member: str, span_days: int) -> DataFrame:
     """Distinct values of ``member`` per ``key`` on each day with rows.
 
     Returns them for the day (``today``), for the ``span_days`` ending with it (``in_span``), seen for the first time
     (``first_time``) and seen so far (``to_date``). A member adds one to the span when it appears after a long enough
-    absence and takes one away when its last appearance leaves the span, so running sums of daily totals give the counts.
+    absence and takes one away when its last appearance leaves the span, so running daily sums give the counts.
     """
-    appearances = Window.partitionBy(key, member).orderBy("event_date")
-    seen = rows.select(key, member, "event_date").distinct()
-    seen = seen.select(
-        key,
-        "event_date",
-        F.datediff("event_date", F.lag("event_date").over(appearances)).alias("since"),
-        F.datediff(F.lead("event_date").over(appearances), "event_date").alias("until"),
-    )
+    seen = appearances(rows, key, member)
     daily = seen.groupBy(key, "event_date").agg(
         F.count("*").alias("today"),
         F.count_if(F.isnull("since")).alias("first_time"),
@@ -45,3 +51,18 @@ def rolling_actors(staged: DataFrame, span_days: int = DEFAULTS.lookback_days) -
     return rolling_distinct(staged, "repo_name", "actor_login", span_days).toDF(
         "event_date", "repo_name", "actors_today", f"actors_{span_days}d", "first_time_actors", "actors_to_date"
     )
+
+
+def newcomer_retention(staged: DataFrame, within_days: int = 7, min_newcomers: int = 10) -> DataFrame:
+    """For each repo-day with many newcomers, how many of them came back ``within_days``.
+
+    A trend that keeps its newcomers has won users; one that doesn't was a passing link. The last days of the history
+    are left out, because their newcomers haven't had the full time to return.
+    """
+    newcomers = appearances(staged, "repo_name", "actor_login").where("since IS NULL")
+    cohorts = newcomers.groupBy(*REPO_DAY).agg(
+        F.count("*").alias("newcomers"), F.count_if(F.col("until") <= within_days).alias("returned")
+    )
+    is_observed = F.date_add("event_date", within_days) <= last_day(staged)
+    reported = cohorts.where(is_observed & (F.col("newcomers") >= min_newcomers))
+    return reported.withColumn("retention", F.col("returned") / F.col("newcomers"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from upswell.functions.scores import settled, sorted_median, z_score
 from upswell.operators.activity import REPO_DAY, first_day
-from upswell.operators.trends import busy, daily_measures, previous_days, trailing_baseline, with_scores
+from upswell.operators.trends import busy, daily_measures, ever_busy, previous_days, score_series, with_scores
 from upswell.settings import COUNTED_TYPES, DEFAULTS, SCORE_WEIGHTS, TrendSettings
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -18,7 +18,7 @@ def zero_filled_scores(activity: DataFrame, settings: TrendSettings = DEFAULTS)
     No rows are made for silent days. Their effect on mean and deviation follows from how many there are.
     """
     baseline_days = F.least(F.datediff("event_date", first_day(activity)), F.lit(settings.lookback_days))
-    sparse = busy(trailing_baseline(activity, settings), settings).withColumn("baseline_days", baseline_days.cast("bigint"))
+    sparse = score_series(daily_measures(activity), settings).withColumn("baseline_days", baseline_days.cast("bigint"))
     days, active = F.col("baseline_days"), F.col("prior_days")
     active_share = F.try_divide(active, days)
     filled = {}
@@ -35,7 +35,7 @@ def zero_filled_scores(activity: DataFrame, settings: TrendSettings = DEFAULTS)
 def robust_scores(activity: DataFrame, settings: TrendSettings = DEFAULTS) -> DataFrame:
     """Events against the baseline's median and median absolute deviation, which one earlier spike hardly moves."""
     earlier = F.collect_list("events_today").over(previous_days(settings.lookback_days))
-    scored = busy(daily_measures(activity).withColumn("earlier", earlier), settings)
+    scored = busy(ever_busy(daily_measures(activity), settings.min_events).withColumn("earlier", earlier), settings)
     median = F.col("median_prev")
     distances = F.transform("earlier", lambda events: F.abs(events - median))
     return (
@@ -60,7 +60,8 @@ def traffic_adjusted_scores(activity: DataFrame, settings: TrendSettings = DEFAU
     )
     earlier = previous_days(settings.lookback_days)
     mean, deviation = F.avg("share").over(earlier), F.stddev_samp("share").over(earlier)
-    return busy(shares.withColumns({"avg_share_prev": mean, "z_share": z_score(F.col("share"), mean, deviation)}), settings)
+    scores = {"avg_share_prev": mean, "z_share": z_score(F.col("share"), mean, deviation)}
+    return busy(ever_busy(shares, settings.min_events).withColumns(scores), settings)
 
 
 def decayed_baseline_scores(
@@ -72,6 +73,8 @@ def decayed_baseline_scores(
     repo's list of active days, which is no longer than the calendar.
     """
     weight = 2 / (settings.lookback_days + 1)
+    scored_day = "struct<event_date:date,events_today:bigint,mean_prev:double,std_prev:double>"
+    state_type = f"struct<mean:double,variance:double,scored:array<{scored_day}>>"
 
     def advance(state: Column, day: Column) -> Column:
         mean, variance, events = state["mean"], state["variance"], day["events_total"]
@@ -85,8 +88,7 @@ def decayed_baseline_scores(
             .alias("scored"),
         )
 
-    scored_day = "struct<event_date:date,events_today:bigint,mean_prev:double,std_prev:double>"
-    start = F.expr("struct(NULL, NULL, array())").cast(f"struct<mean:double,variance:double,scored:array<{scored_day}>>")
+    start = F.expr("struct(NULL, NULL, array())").cast(state_type)
     histories = (
         activity.repartition("repo_name")
         .groupBy("repo_name")
@@ -105,10 +107,10 @@ def event_type_scores(activity: DataFrame, settings: TrendSettings = DEFAULTS) -
     per_type = []
     for measure in sorted(COUNTED_TYPES):
         today, mean = F.col(measure), F.avg(measure).over(earlier)
-        z = z_score(today, mean, F.stddev_samp(measure).over(earlier))
-        per_type.append(F.struct(F.lit(measure).alias("measure"), today.alias("today"), mean.alias("avg_prev"), z.alias("z")))
+        z = z_score(today, mean, F.stddev_samp(measure).over(earlier)).alias("z")
+        per_type.append(F.struct(F.lit(measure).alias("measure"), today.alias("today"), mean.alias("avg_prev"), z))
     scored = activity.withColumn("types", F.array(*per_type)).where(F.col("events_total") >= settings.min_events)
     z_scores = F.transform("types.z", lambda z: settled(z))
     leader = F.array_position(z_scores, F.array_max(z_scores)) - 1
-    unpivoted = scored.withColumn("leader", leader).select(*REPO_DAY, "leader", F.posexplode("types").alias("index", "type"))
+    unpivoted = scored.withColumn("leader", leader).select("*", F.posexplode("types").alias("index", "type"))
     return unpivoted.selectExpr(*REPO_DAY, "type.*", "index <=> leader AS is_leading")

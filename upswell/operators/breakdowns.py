@@ -31,7 +31,7 @@ def activity_cube(staged: DataFrame, languages: DataFrame, licenses: DataFrame)
         .repartition(*members)
     )
     levels = F.lit(["".join(letters) for letters in product("yn", repeat=len(finest))])
-    grouped = {name: F.when(F.substring("level", index + 1, 1) == "y", F.col(name)) for index, name in enumerate(finest)}
+    grouped = {name: F.when(F.substring("level", at, 1) == "y", F.col(name)) for at, name in enumerate(finest, start=1)}
     in_all_levels = per_member.withColumn("level", F.explode(levels)).withColumns(grouped)
     distinct = in_all_levels.groupBy(*members, "level", *finest).agg(*sums("events", "stars"))
     cube = distinct.groupBy("level", *finest).agg(
@@ -44,16 +44,18 @@ def activity_cube(staged: DataFrame, languages: DataFrame, licenses: DataFrame)
 
 
 def language_weights(languages: DataFrame) -> DataFrame:
-    """Each language's share of a repo's code, over all the repo's rows. Entries without a name or a size are ignored."""
+    """Each language's share of a repo's code, over all its rows. Entries without a name or a size are ignored."""
     entries = languages.select("repo_name", F.inline("language")).dropna().where("bytes > 0")
-    sizes = entries.groupBy("repo_name", F.col("name").alias("language")).agg(F.sum(F.col("bytes").cast("double")).alias("size"))
+    per_language = entries.groupBy("repo_name", F.col("name").alias("language"))
+    sizes = per_language.agg(F.sum(F.col("bytes").cast("double")).alias("size"))
     weight = F.col("size") / F.sum("size").over(Window.partitionBy("repo_name"))
     return sizes.select("repo_name", "language", weight.alias("weight"))
 
 
 def language_byte_shares(activity: DataFrame, languages: DataFrame) -> DataFrame:
     """Credit each repo's daily events and stars to all its languages, in proportion to their code size."""
-    weighted = activity.join(language_weights(languages), "repo_name", "left").fillna({"language": UNKNOWN, "weight": 1.0})
+    without_code = {"language": UNKNOWN, "weight": 1.0}
+    weighted = activity.join(language_weights(languages), "repo_name", "left").fillna(without_code)
     per_language = weighted.groupBy("event_date", "language").agg(
         F.count("*").alias("repos"),
         F.sum(F.col("weight") * F.col("events_total")).alias("weighted_events"),

@@ -86,7 +86,8 @@ def daily_documents(enriched: DataFrame, languages: DataFrame, alerts: DataFrame
 
     Evaluating it fails if an item lacks a name, a date or a severity, because consumers rely on those.
     """
-    documents = as_served(summaries).select("event_date", _complete(SUMMARY_ENDPOINT, summaries).alias(SUMMARY_ENDPOINT))
+    summary = _complete(SUMMARY_ENDPOINT, summaries).alias(SUMMARY_ENDPOINT)
+    documents = as_served(summaries).select("event_date", summary)
     for listing, rows in zip(LISTINGS, (enriched, languages, alerts), strict=True):
         name = listing.endpoint
         per_day = listing.first_rows(rows, listing.default_limit).groupBy("event_date")
@@ -99,4 +100,5 @@ def _complete(endpoint: str, rows: DataFrame) -> Column:
     """A row as a struct, or an error if a required field is null."""
     item = F.struct(*rows.columns)
     is_complete = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in _REQUIRED_FIELDS[endpoint]))
-    return F.when(is_complete, item).otherwise(F.raise_error(F.concat(F.lit(f"incomplete {endpoint} item: "), F.to_json(item))))
+    complaint = F.concat(F.lit(f"incomplete {endpoint} item: "), F.to_json(item))
+    return F.when(is_complete, item).otherwise(F.raise_error(complaint))

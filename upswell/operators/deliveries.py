@@ -1,13 +1,17 @@
 """Events that the archive delivered twice or too late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from upswell.functions.times import shard_date
+from upswell.functions.times import HOUR_SECONDS, period_start, shard_date
 from upswell.operators.events import flatten, has_repo_and_actor, in_own_shard, staged_from_source
+from upswell.operators.skew import Lookup
 
 MAX_DAYS_LATE = 14
 
+# Bands of delay, each with the most hours that may lie between the hour of an event and the hour of its arrival.
+DELAY_BANDS = {"early": -1, "same_hour": 0, "6_hours": 6, "1_day": 24, "3_days": 72, "14_days": 336}
+
 
 def first_deliveries(source: DataFrame) -> DataFrame:
     """Each event's earliest delivery, with how often and until when it was delivered.
@@ -32,6 +36,20 @@ def late_events(source: DataFrame, max_days_late: int = MAX_DAYS_LATE) -> DataFr
     days_late = F.datediff(shard_date(F.col("shard")), "event_date")
     late = flatten(source).where(has_repo_and_actor() & ~in_own_shard() & days_late.between(1, max_days_late))
     event = F.struct("event_date", F.col("type").alias("event_type"), "repo_name", "actor_login")
-    earliest = late.groupBy("event_id").agg(F.min_by(event, "archive_hour").alias("event"))
-    on_time = staged_from_source(source, "event_id").select("event_id").distinct()
-    return earliest.join(on_time, "event_id", "left_anti").select("event.*")
+    earliest = Lookup(late.groupBy("event_id").agg(F.min_by(event, "archive_hour").alias("event")), "event_id")
+    also_on_time = earliest.join(staged_from_source(source, "event_id").select("event_id"), "left_semi").distinct()
+    return earliest.rows.join(also_on_time, "event_id", "left_anti").select("event.*")
+
+
+def delivery_delays(source: DataFrame) -> DataFrame:
+    """Per shard, how long after they happened its rows arrived, and how many of them the daily extract therefore loses.
+
+    This is what to look at when choosing how far back late events are merged, or how long a stream keeps its state.
+    """
+    seconds_late = F.unix_seconds("archive_hour") - F.unix_seconds(period_start("created_at", HOUR_SECONDS))
+    bands = [F.when(seconds_late <= hours * HOUR_SECONDS, band) for band, hours in DELAY_BANDS.items()]
+    delay = F.when(seconds_late.isNull(), "unknown").otherwise(F.coalesce(*bands, F.lit("longer")))
+    per_band = flatten(source).groupBy("shard", delay.alias("delay"))
+    rows = F.count("*")
+    counted = per_band.agg(rows.alias("deliveries"), (rows - F.count_if(in_own_shard())).alias("not_extracted"))
+    return counted.withColumn("share", F.col("deliveries") / F.sum("deliveries").over(Window.partitionBy("shard")))

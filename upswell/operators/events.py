@@ -17,12 +17,14 @@ def in_shards(source: DataFrame, days: Iterable[date]) -> DataFrame:
 
 def archive_days(source: DataFrame) -> list[date]:
     """The days that have a shard, in order. Shards with other names are ignored."""
-    days = source.select("shard").distinct().select(shard_date(F.col("shard")).alias("day")).dropna()
-    return sorted(row.day for row in days.collect())
+    shards = source.select("shard").distinct()
+    return sorted(shards.agg(F.collect_set(shard_date(F.col("shard")))).first()[0])
 
 
 def flatten(source: DataFrame) -> DataFrame:
-    """Add the nested fields and the event's UTC day as plain columns."""
+    """Add the nested fields and the event's UTC day as plain columns. A structured payload becomes JSON text."""
+    if dict(source.dtypes)["payload"] != "string":
+        source = source.withColumn("payload", F.to_json("payload"))
     return source.withColumns(
         {
             "event_date": utc_date("created_at"),

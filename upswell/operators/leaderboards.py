@@ -33,7 +33,8 @@ def rank_movers(activity: DataFrame, settings: TrendSettings = DEFAULTS, size: i
     scores = trending_repos(activity, settings).select(*REPO_DAY, "trend_score")
     ranked = with_place(scores, ["event_date"], [-settled("trend_score"), "repo_name"])
     on_both_days = ranked.selectExpr(
-        "repo_name", "stack(2, event_date, place, NULL, event_date + 1, NULL, place) AS (event_date, place, previous_place)"
+        "repo_name",
+        "stack(2, event_date, place, NULL, event_date + 1, NULL, place) AS (event_date, place, previous_place)",
     )
     places = on_both_days.groupBy(*REPO_DAY).agg(
         *[F.max(name).cast("int").alias(name) for name in ("place", "previous_place")]

@@ -7,11 +7,12 @@ states have no instant and so sort before all changes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upswell.functions.labels import or_unknown, primary_language
+from upswell.functions.labels import primary_language
 from upswell.functions.times import utc_date
 from upswell.operators.dimension import one_label_per_repo
 from upswell.operators.skew import SplitWindow
 from upswell.scratch import materialize
+from upswell.settings import UNKNOWN
 
 _STATE = ["primary_language", "license", "is_present", "changed_at", "change_id"]
 
@@ -37,7 +38,7 @@ def change_states(changes: DataFrame) -> DataFrame:
 
 
 def latest_states(states: DataFrame) -> DataFrame:
-    """Each repo's latest state. Repeats and the order of arrival make no difference, so this can merge batch by batch."""
+    """Each repo's latest state. Repeats and the order of arrival don't matter, so this can merge batch by batch."""
     latest = F.max_by(F.struct(*_STATE), F.struct("changed_at", "change_id"))
     return states.groupBy("repo_name").agg(latest.alias("state")).select("repo_name", "state.*")
 
@@ -51,7 +52,8 @@ def metadata_history(languages: DataFrame, licenses: DataFrame, changes: DataFra
     decided = F.max_by(F.struct("is_present", "primary_language", "license"), F.struct("change_id")).alias("state")
     in_time = SplitWindow(["repo_name"], ["changed_at"])
     per_instant = in_time.split(states.groupBy("repo_name", "changed_at").agg(decided))
-    turns = materialize(in_time.with_lag(per_instant, "state", 1, "previous").where("NOT state <=> previous").drop("previous"))
+    with_previous = in_time.with_lag(per_instant, "state", 1, "previous")
+    turns = materialize(with_previous.where("NOT state <=> previous").drop("previous"))
     periods = in_time.with_lag(turns, "changed_at", -1, "valid_to").where("state.is_present")
     return in_time.with_totals(periods, F.lit(1)).selectExpr(
         "repo_name",
@@ -82,8 +84,8 @@ def label_as_of_day(trends: DataFrame, history: DataFrame) -> DataFrame:
     current = history.where("valid_to IS NULL").selectExpr(
         "repo_name", "primary_language AS current_language", "license AS current_license"
     )
-    labels = [or_unknown(name).alias(name) for name in ("primary_language", "license", "current_language", "current_license")]
-    labelled = trends.join(spans, covers_day, "left").join(current, "repo_name", "left")
+    labels = ["primary_language", "license", "current_language", "current_license"]
+    labelled = trends.join(spans, covers_day, "left").join(current, "repo_name", "left").fillna(UNKNOWN, labels)
     return labelled.select("event_date", "repo_name", "trend_score", *labels).withColumn(
         "relabelled", F.expr("primary_language != current_language OR license != current_license")
     )

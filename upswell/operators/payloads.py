@@ -22,7 +22,7 @@ def field_profile(staged: DataFrame) -> DataFrame:
     payload = F.col("payload")
     # Every readable payload also yields a null field, whose count is the total that shares refer to.
     fields = F.when(is_json_object(payload), F.array_union(F.json_object_keys(payload), F.array(F.lit(None))))
-    occurrences = staged.dropna(subset="event_type").select("event_type", "event_date", F.explode(fields).alias("field"))
+    occurrences = staged.dropna(subset="event_type").withColumn("field", F.explode(fields))
     counted = occurrences.groupBy("event_type", "field").agg(
         F.count("*").alias("events"), F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day")
     )
@@ -52,7 +52,8 @@ def pull_requests(staged: DataFrame) -> DataFrame:
     parsed = staged.where(counts_as("pull_requests")).select(
         "repo_name", F.unix_micros("created_at").alias("at"), json_object(F.col("payload"), _FIELDS).alias("said")
     )
-    steps = parsed.selectExpr("repo_name", "said.number", "said.action", "at", "said.pull_request.merged IS TRUE AS merged")
+    merged = F.expr("said.pull_request.merged IS TRUE").alias("merged")
+    steps = parsed.select("repo_name", "said.number", "said.action", "at", merged)
     steps = materialize(steps.where("number IS NOT NULL AND action IN ('opened', 'closed')"))
     openings = Lookup(steps.where("action = 'opened'").groupBy(*key).agg(F.min("at").alias("opened_at")), *key)
     closing = F.expr("action = 'closed' AND at >= opened_at")

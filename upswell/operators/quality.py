@@ -1,14 +1,16 @@
 """Checks on the inputs, each aimed at a defect that would silently distort the scores."""
 
-import string
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from upswell.functions.labels import folded
 from upswell.functions.strict_json import is_json_object
 from upswell.functions.times import DAY_SECONDS, HOUR_SECONDS, utc_hour_of_day
 from upswell.operators.activity import calendar, sums
+from upswell.operators.dimension import one_language_per_repo
 from upswell.operators.events import flatten, in_own_shard
+from upswell.operators.ranking import most_frequent
+from upswell.operators.trends import timeline
 from upswell.scratch import materialize
 
 DROP_REASONS = ("no_time", "other_day", "no_repo", "no_actor")
@@ -45,14 +47,13 @@ def archive_gaps(staged: DataFrame) -> DataFrame:
     All steps after the first count work on one row per hour.
     """
     hourly = staged.groupBy("event_date", utc_hour_of_day("created_at").alias("hour")).count()
-    daily = hourly.groupBy("event_date").agg(F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"))
-    daily = materialize(daily)
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
+    daily = materialize(hourly.groupBy("event_date").agg(by_hour.alias("counts")))
     all_hours = calendar(daily).join(daily, "event_date", "left").withColumn("hour", F.explode(F.lit(list(range(24)))))
     events = F.zeroifnull(F.col("counts")[F.col("hour")])
+    seconds = F.unix_date("event_date").cast("bigint") * DAY_SECONDS + F.col("hour") * HOUR_SECONDS
     compared = all_hours.select(
-        F.timestamp_seconds(F.unix_date("event_date").cast("bigint") * DAY_SECONDS + F.col("hour") * HOUR_SECONDS).alias(
-            "hour_start"
-        ),
+        F.timestamp_seconds(seconds).alias("hour_start"),
         events.alias("events"),
         F.median(events).over(Window.partitionBy("hour")).alias("usual_events"),
     )
@@ -64,7 +65,6 @@ def metadata_audit(staged: DataFrame, languages: DataFrame, licenses: DataFrame)
 
     ``near_match`` says that a snapshot lacking the repo does hold its name in another case or with other padding.
     """
-    folded = F.translate(F.trim("repo_name"), string.ascii_uppercase, string.ascii_lowercase)
     mentions = (
         staged.selectExpr("repo_name", "1 AS events", "0 AS language_rows", "0 AS license_rows", "NULL AS license")
         .union(languages.selectExpr("repo_name", "0", "1", "0", "NULL"))
@@ -75,9 +75,9 @@ def metadata_audit(staged: DataFrame, languages: DataFrame, licenses: DataFrame)
         .groupBy("repo_name")
         .agg(*sums("events", "language_rows", "license_rows"), F.count_distinct("license").alias("distinct_licenses"))
     )
-    per_name = materialize(per_name.withColumn("folded", folded))
+    per_name = materialize(per_name.withColumn("folded", folded("repo_name")))
     per_spelling = per_name.groupBy("folded").agg(
-        F.max("language_rows").alias("similar_language_rows"), F.max("license_rows").alias("similar_license_rows")
+        F.expr("any(language_rows > 0) AS in_languages"), F.expr("any(license_rows > 0) AS in_licenses")
     )
     suspects = per_name.where("events > 0 AND (language_rows != 1 OR license_rows != 1)")
     return suspects.join(per_spelling, "folded").selectExpr(
@@ -87,5 +87,23 @@ def metadata_audit(staged: DataFrame, languages: DataFrame, licenses: DataFrame)
         "license_rows",
         "greatest(language_rows, 1) * greatest(license_rows, 1) AS dim_rows",
         "distinct_licenses",
-        "(language_rows = 0 AND similar_language_rows > 0) OR (license_rows = 0 AND similar_license_rows > 0) AS near_match",
+        "(language_rows = 0 AND in_languages) OR (license_rows = 0 AND in_licenses) AS near_match",
     )
+
+
+def repo_renames(staged: DataFrame, languages: DataFrame) -> DataFrame:
+    """The days on which a ``repo_id`` goes by a new name, and the language that it loses because of that.
+
+    Baselines and metadata go by name, so a renamed repo starts cold and may turn unknown. A day's name is the most
+    frequent one of the form ``owner/repo``. A change of case or padding is no rename.
+    """
+    well_formed = staged.where(F.isnotnull("repo_id") & F.trim("repo_name").like("_%/_%"))
+    counted = well_formed.groupBy("event_date", "repo_id", "repo_name").count()
+    daily = counted.groupBy("event_date", "repo_id").agg(most_frequent("repo_name", "count").alias("new_name"))
+    renames = daily.withColumn("old_name", F.lag("new_name").over(timeline("repo_id")))
+    renames = renames.where(folded("old_name") != folded("new_name"))
+    known = one_language_per_repo(languages)
+    for age in ("old", "new"):
+        renames = renames.join(known.toDF(f"{age}_name", f"{age}_language"), f"{age}_name", "left")
+    lost = F.when(F.isnull("new_language"), F.col("old_language")).alias("lost_language")
+    return renames.select("event_date", "repo_id", "old_name", "new_name", lost)

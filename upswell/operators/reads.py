@@ -46,12 +46,12 @@ class Listing:
         return as_served(top_rows(rows, ["event_date"], self.order(), limit).select("place", *rows.columns))
 
     def answer(self, rows: DataFrame, day: Day, limit: int, **parameters: str | None) -> DataFrame:
-        """The answer to one call. A parameter that is None lets every row pass."""
+        """The answer to one call, in order of ``place``. A parameter that is None lets every row pass."""
         rows = rows.where(F.col("event_date") == parse_day(day))
         for parameter, value in parameters.items():
             if value is not None:
                 rows = rows.where(F.col(self.filters[parameter]) == value)
-        return self.first_rows(rows, limit)
+        return self.first_rows(rows, limit).orderBy("place").limit(limit)
 
 
 def _alert_order() -> list[Column]:

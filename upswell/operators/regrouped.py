@@ -10,7 +10,7 @@ from upswell.operators.activity import REPO_DAY, actor_activity, type_counts
 from upswell.operators.audiences import rolling_distinct
 from upswell.operators.ranking import first_by, most_frequent
 from upswell.operators.skew import Lookup
-from upswell.operators.trends import TODAY, busy, score_series, with_baseline, with_scores
+from upswell.operators.trends import TODAY, ever_busy, score_series, with_baseline, with_scores
 from upswell.scratch import materialize
 from upswell.settings import DEFAULTS, TrendSettings
 
@@ -42,35 +42,48 @@ def hourly_spikes(
 def scores_without_bots(staged: DataFrame, labels: DataFrame, settings: TrendSettings = DEFAULTS) -> DataFrame:
     """Each busy repo-day's trend score next to the score that people alone would give it.
 
-    An account is a bot if its login says so or any label does. Both series come from one pass over the events.
+    An account is a bot if its login says so or any label does.
     """
-    labelled_bots = labels.where("is_bot").select("actor_login", "is_bot").distinct()
-    per_actor = Lookup(labelled_bots, "actor_login").join(
-        actor_activity(staged).select(*REPO_DAY, "actor_login", "events_total", "stars"), "left"
-    )
-    is_human = F.isnull("is_bot") & ~F.col("actor_login").endswith(BOT_SUFFIX)
+    says_so = F.col("actor_login").endswith(BOT_SUFFIX)
+    compared = scores_without_accounts(staged, labels.where("is_bot"), settings, also_excluded=says_so)
+    names = {f"other_{figure}": f"human_{figure}" for figure in ("events", "actors", "score")}
+    return compared.withColumnsRenamed({**names, "excluded_share": "bot_share"})
+
+
+def scores_without_accounts(
+    staged: DataFrame, accounts: DataFrame, settings: TrendSettings = DEFAULTS, also_excluded: Column | bool = False
+) -> DataFrame:
+    """Each busy repo-day's trend score next to the score that it would have without the logins in ``accounts``.
+
+    ``other_score`` takes both the day and its baseline from the other accounts, and is null if their events are too few
+    to be scored. Both series come from one pass over the events.
+    """
+    listed = Lookup(accounts.select("actor_login", F.lit(True).alias("listed")).distinct(), "actor_login")
+    per_actor = listed.join(actor_activity(staged).select(*REPO_DAY, "actor_login", "events_total", "stars"), "left")
+    is_other = ~(F.isnotnull("listed") | also_excluded)
     measures = {"events": F.col("events_total"), "actors": F.lit(1), "stars": F.col("stars")}
-    # On a day without people their sums are null, which keeps that day out of their baseline.
+    # On a day without other accounts their sums are null, which keeps that day out of their baseline.
     daily = per_actor.groupBy(*REPO_DAY).agg(
-        *[F.sum(count).alias(f"all_{measure}") for measure, count in measures.items()],
-        *[F.sum(F.when(is_human, count)).alias(f"human_{measure}") for measure, count in measures.items()],
+        *[F.sum(count).alias(f"{measure}_today") for measure, count in measures.items()],
+        *[F.sum(F.when(is_other, count)).alias(f"other_{measure}") for measure, count in measures.items()],
     )
-    for who in ("human", "all"):
-        series = daily.withColumns({f"{measure}_today": F.col(f"{who}_{measure}") for measure in measures})
-        scored = with_scores(with_baseline(series, settings.lookback_days))
-        daily = scored.select(*series.columns, F.col("trend_score").alias(f"{who}_score"))
-    return (
-        busy(daily, settings)
-        .fillna(0, ["human_events", "human_actors"])
-        .select(
-            *REPO_DAY,
-            "events_today",
-            F.col("all_score").alias("trend_score"),
-            "human_events",
-            "human_actors",
-            (1 - F.col("human_events") / F.col("events_today")).alias("bot_share"),
-            F.when(F.col("human_events") >= settings.min_events, F.col("human_score")).alias("human_score"),
-        )
+    of_all = with_scores(with_baseline(ever_busy(daily, settings.min_events), settings.lookback_days))
+    others = of_all.selectExpr(
+        *REPO_DAY,
+        "events_today AS all_events",
+        "trend_score AS all_score",
+        *[f"other_{measure} AS {measure}_today" for measure in measures],
+    )
+    of_others = with_scores(with_baseline(others, settings.lookback_days))
+    other_events = F.zeroifnull("events_today")
+    return of_others.where(F.col("all_events") >= settings.min_events).select(
+        *REPO_DAY,
+        F.col("all_events").alias("events_today"),
+        F.col("all_score").alias("trend_score"),
+        other_events.alias("other_events"),
+        F.zeroifnull("actors_today").alias("other_actors"),
+        (1 - other_events / F.col("all_events")).alias("excluded_share"),
+        F.when(other_events >= settings.min_events, F.col("trend_score")).alias("other_score"),
     )
 
 
@@ -94,12 +107,16 @@ def _daily_series(counted: DataFrame, key: str, *extra: Column) -> DataFrame:
     )
 
 
-def owner_trends(staged: DataFrame, settings: TrendSettings = DEFAULTS) -> DataFrame:
-    """Trend scores per owning account or organisation, over all its repos, with its busiest repo of the day."""
-    counted = _by_repo_and_by_actor(staged.withColumn("owner", owner_of("repo_name")), "owner")
+def group_trends(staged: DataFrame, key: str, settings: TrendSettings = DEFAULTS) -> DataFrame:
+    """Trend scores of the groups of repos that the column ``key`` names, each with its busiest repo of the day."""
     repos = [F.count("repo_name").alias("active_repos"), most_frequent("repo_name", "events").alias("top_repo")]
-    scored = score_series(_daily_series(counted, "owner", *repos), settings, key="owner")
-    return scored.select("event_date", "owner", "active_repos", *TODAY, "z_events", "trend_score", "top_repo")
+    scored = score_series(_daily_series(_by_repo_and_by_actor(staged, key), key, *repos), settings, key)
+    return scored.select("event_date", key, "active_repos", *TODAY, "z_events", "trend_score", "top_repo")
+
+
+def owner_trends(staged: DataFrame, settings: TrendSettings = DEFAULTS) -> DataFrame:
+    """Trend scores per owning account or organisation, over all its repos."""
+    return group_trends(staged.withColumn("owner", owner_of("repo_name")), "owner", settings)
 
 
 def scores_across_renames(staged: DataFrame, settings: TrendSettings = DEFAULTS) -> DataFrame:
@@ -109,7 +126,8 @@ def scores_across_renames(staged: DataFrame, settings: TrendSettings = DEFAULTS)
     """
     counted = materialize(_by_repo_and_by_actor(staged.dropna(subset="repo_id"), "repo_id"))
     names = counted.dropna(subset="repo_name")
-    latest = names.groupBy("event_date", "repo_id").agg(first_by("repo_name", -F.col("last_at"), "repo_name").alias("repo_name"))
+    latest_name = first_by("repo_name", -F.col("last_at"), "repo_name")
+    latest = names.groupBy("event_date", "repo_id").agg(latest_name.alias("repo_name"))
     recent = rolling_distinct(names, "repo_id", "repo_name", settings.lookback_days + 1)
     scored = score_series(_daily_series(counted, "repo_id"), settings, key="repo_id")
     named = scored.join(latest, ["event_date", "repo_id"]).join(recent, ["event_date", "repo_id"])

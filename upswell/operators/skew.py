@@ -34,7 +34,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     # A retried task must choose the same salts, so they come from the row and its partition rather than from chance.
     own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
     spread = rows.join(hot, on, "left").select(*rows.columns, own_salt.alias("_salt"))
-    copies = lookup.join(hot, on, "left").select(*lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copies = lookup.join(hot, on, "left").select(*lookup.columns, every_salt.alias("_salt"))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

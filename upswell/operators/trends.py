@@ -1,7 +1,7 @@
 """Scoring each day against its trailing baseline, and the marts built on those scores.
 
-The windows here are partitioned by repo but run over daily counts, so a partition holds at most one row per day, however
-many events the repo has.
+The windows here are partitioned by repo but run over daily counts, so a partition holds at most one row per day,
+however many events the repo has.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -79,9 +79,20 @@ def busy(rows: DataFrame, settings: TrendSettings) -> DataFrame:
     return rows.where(F.col("events_today") >= settings.min_events)
 
 
+def ever_busy(series: DataFrame, min_events: int, key: str = "repo_name") -> DataFrame:
+    """All days of the series that reach ``min_events`` on any day.
+
+    Most repos never do, and so need no baselines. This window shares its shuffle and its sort with theirs.
+    """
+    all_days = timeline(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    with_peak = series.withColumn("_peak", F.max("events_today").over(all_days))
+    return with_peak.where(F.col("_peak") >= min_events).drop("_peak")
+
+
 def score_series(series: DataFrame, settings: TrendSettings = DEFAULTS, key: str = "repo_name") -> DataFrame:
     """Score the busy days of any daily series of the three measures, keeping its other columns."""
-    return with_scores(busy(with_baseline(series, settings.lookback_days, key), settings))
+    baselines = with_baseline(ever_busy(series, settings.min_events, key), settings.lookback_days, key)
+    return with_scores(busy(baselines, settings))
 
 
 def trailing_baseline(activity: DataFrame, settings: TrendSettings = DEFAULTS) -> DataFrame:

@@ -7,14 +7,21 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upswell.days import Day, days_frame, parse_day, yesterday
+from upswell.days import Day, days_frame, days_in, parse_day, yesterday
 from upswell.operators.alerts import all_alerts, daily_summaries
 from upswell.plans.extract import extract_day
-from upswell.plans.marts import rebuild_marts, refresh_day
+from upswell.plans.maintenance import merge_late_events
+from upswell.plans.marts import rebuild_marts, refresh_day, rescore_after
 from upswell.plans.progress import days_at, record_progress
 from upswell.settings import DEFAULTS, TrendSettings
 from upswell.sources.inputs import Inputs
-from upswell.sources.tables import ALERTS_DAILY, DAILY_SUMMARY, TRENDING_LANGUAGES_DAILY, TRENDING_REPOS_ENRICHED
+from upswell.sources.tables import (
+    ALERTS_DAILY,
+    DAILY_REPO_ACTIVITY,
+    DAILY_SUMMARY,
+    TRENDING_LANGUAGES_DAILY,
+    TRENDING_REPOS_ENRICHED,
+)
 from upswell.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -64,6 +71,25 @@ def add_day(
     return rescored
 
 
+def absorb_late_events(
+    warehouse: Warehouse,
+    inputs: Inputs,
+    since: Day | None = None,
+    settings: TrendSettings = DEFAULTS,
+    run_time: datetime | None = None,
+) -> list[date]:
+    """Merge late events into the stored days, or those from ``since`` on, and recompute all that depends on them.
+
+    Returns the days recomputed.
+    """
+    first = date.min if since is None else parse_day(since)
+    stored = [day for day in warehouse.days(DAILY_REPO_ACTIVITY) if day >= first]
+    merged = merge_late_events(warehouse, inputs.source, stored)
+    rescored = rescore_after(warehouse, inputs, days_in(merged), settings)
+    compute_days(warehouse, rescored, settings, run_time)
+    return rescored
+
+
 def compute_day(
     warehouse: Warehouse, day: Day, settings: TrendSettings = DEFAULTS, run_time: datetime | None = None
 ) -> None:
@@ -77,8 +103,8 @@ def compute_days(
     """Replace the alerts and then the summaries of several days. A summary counts the alerts as they are stored."""
     run_time = _as_utc(run_time)
     replace_alerts(warehouse, days, settings, run_time)
-    stored = [warehouse.read(table, days) for table in (TRENDING_REPOS_ENRICHED, TRENDING_LANGUAGES_DAILY, ALERTS_DAILY)]
-    summaries = daily_summaries(days_frame(warehouse.spark, days), *stored, settings)
+    alerts = warehouse.read(ALERTS_DAILY, days)
+    summaries = daily_summaries(days_frame(warehouse.spark, days), *_marts(warehouse, days), alerts, settings)
     warehouse.replace_days(DAILY_SUMMARY, stamped(summaries, run_time), days)
 
 
@@ -87,8 +113,7 @@ def replace_alerts(
 ) -> None:
     """Replace the alerts of some days. A day that no longer has any is emptied."""
     logger.info("Computing alerts for %s", ", ".join(map(str, days)))
-    marts = [warehouse.read(table, days) for table in (TRENDING_REPOS_ENRICHED, TRENDING_LANGUAGES_DAILY)]
-    warehouse.replace_days(ALERTS_DAILY, stamped(all_alerts(*marts, settings), run_time), days)
+    warehouse.replace_days(ALERTS_DAILY, stamped(all_alerts(*_marts(warehouse, days), settings), run_time), days)
 
 
 def stamped(rows: DataFrame, run_time: datetime | None) -> DataFrame:
@@ -96,6 +121,10 @@ def stamped(rows: DataFrame, run_time: datetime | None) -> DataFrame:
     return rows.withColumn("created_at", F.lit(_as_utc(run_time)))
 
 
+def _marts(warehouse: Warehouse, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
+    return warehouse.read(TRENDING_REPOS_ENRICHED, days), warehouse.read(TRENDING_LANGUAGES_DAILY, days)
+
+
 def _as_utc(run_time: datetime | None) -> datetime:
     """A time without a zone is taken to be UTC, not the machine's local time."""
     if run_time is None:

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upswell.days import days_frame
+from upswell.days import days_frame, days_in
+from upswell.functions.times import utc_date
 from upswell.operators.activity import REPO_DAY, daily_repo_activity
 from upswell.operators.deliveries import MAX_DAYS_LATE, late_events
 from upswell.operators.events import archive_days, extract_events, in_shards, staged_from_source
@@ -38,7 +39,7 @@ def repair_raw_days(warehouse: Warehouse, source: DataFrame, days: Sequence[date
     stored = F.col("rows_before")
     action = F.when(stored == F.col("source_rows"), "keep").when(stored == 0, "load").otherwise("reload")
     findings = materialize(findings.withColumn("action", action))
-    wrong = sorted(row.event_date for row in findings.where("action != 'keep'").collect())
+    wrong = days_in(findings.where("action != 'keep'"))
     if wrong:
         extract_days(warehouse, source, wrong)
     return with_count(findings, warehouse.read(RAW_EVENTS, days), "rows_after")
@@ -85,14 +86,20 @@ def _rows_per_day(rows: DataFrame) -> dict[date, int]:
     return dict(rows.groupBy("event_date").count().collect())
 
 
-def merge_late_events(warehouse: Warehouse, source: DataFrame, max_days_late: int = MAX_DAYS_LATE) -> DataFrame:
+def merge_late_events(
+    warehouse: Warehouse, source: DataFrame, days: Sequence[date] | None = None, max_days_late: int = MAX_DAYS_LATE
+) -> DataFrame:
     """Add events that arrived in a later shard to the stored activity, and return the repo-days that have any.
 
     Those repo-days are counted again from all their events rather than incremented. That keeps distinct accounts exact
     and makes a second merge change nothing. A full rebuild knows only the raw table, so merge again after one.
+    With ``days``, other days are left alone, and only the shards that can hold events of those days are read.
     """
+    if days is not None:
+        arrival_days = {day + timedelta(days=delay) for day in days for delay in range(max_days_late + 1)}
+        source = in_shards(source, sorted(arrival_days)).where(utc_date("created_at").isin(list(days)))
     late = materialize(late_events(source, max_days_late))
-    days = sorted(row.event_date for row in late.select("event_date").distinct().collect())
+    days = days_in(late)
     existing = warehouse.read(DAILY_REPO_ACTIVITY, days).select(*REPO_DAY, F.lit("update").alias("action"))
     gains = late.groupBy(*REPO_DAY).agg(F.count("*").alias("late_events"))
     gains = Lookup(gains.join(existing, REPO_DAY, "left").fillna({"action": "insert"}), *REPO_DAY)

@@ -37,7 +37,8 @@ def merge_change_feed(warehouse: Warehouse, changes: DataFrame, batches: int) ->
 
 def current_metadata(warehouse: Warehouse) -> DataFrame:
     """The language and license of every repo that isn't deleted, and when they last changed."""
-    return warehouse.read(REPO_METADATA).where("is_present").select("repo_name", "primary_language", "license", "changed_at")
+    present = warehouse.read(REPO_METADATA).where("is_present")
+    return present.select("repo_name", "primary_language", "license", "changed_at")
 
 
 def rebuild_history(warehouse: Warehouse, inputs: Inputs) -> None:

@@ -1,6 +1,7 @@
 """What the ready-made queries have in common: derived views of an input folder, and trial warehouses."""
 
 import uuid
+from dataclasses import astuple
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from upswell.operators.alerts import all_alerts, daily_summaries
 from upswell.operators.events import staged_from_source
 from upswell.operators.trends import enrich_from_snapshots, trending_languages, trending_repos
 from upswell.plans.daily import stamped
-from upswell.scratch import materialize, scratch_path
+from upswell.scratch import at_scope_end, materialize, scratch_path
 from upswell.sources.inputs import Inputs
 from upswell.sources.tables import TRENDING_LANGUAGES_DAILY, TRENDING_REPOS_ENRICHED
 from upswell.sources.warehouse import Namespaces, Warehouse
@@ -38,6 +39,11 @@ class Derived(Inputs):
         """The clean events of all days."""
         return staged_from_source(self.source)
 
+    @property
+    def staged_with_ids(self) -> DataFrame:
+        """The clean events with their ``repo_id``, which may be null."""
+        return staged_from_source(self.source, "repo_id")
+
     @property
     def activity(self) -> DataFrame:
         """Counts per day and repo."""
@@ -68,8 +74,15 @@ class Derived(Inputs):
 
 
 def trial_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse in the scratch folder, with namespaces of its own."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"), Namespaces.prefixed(f"trial_{uuid.uuid4().hex[:12]}"))
+    """An empty warehouse in a scratch folder, with namespaces of its own that last as long as the folder."""
+    root, namespaces = scratch_path(spark, "warehouse"), Namespaces.prefixed(f"trial_{uuid.uuid4().hex}")
+
+    def drop_namespaces() -> None:
+        for namespace in astuple(namespaces):
+            spark.sql(f"DROP DATABASE IF EXISTS {namespace} CASCADE")
+
+    at_scope_end(drop_namespaces)
+    return Warehouse(spark, root, namespaces)
 
 
 def warehouse_with_marts(data: Derived) -> Warehouse:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from upswell.graphs import communities, forks, influence, related, similar
 from upswell.graphs import star_rings as rings
+from upswell.operators import regrouped
 from upswell.queries.context import Derived
 
 
@@ -28,11 +29,22 @@ def fork_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return forks.fork_lineage(Derived(spark, data_dir).staged)
 
 
+def fork_family_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend scores per project, counting an original repo together with its forks."""
+    return forks.family_trends(Derived(spark, data_dir).staged)
+
+
 def star_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of accounts that star the same repos in lockstep."""
     return rings.star_rings(Derived(spark, data_dir).staged)
 
 
+def scores_without_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend scores beside those that remain without the accounts in star rings."""
+    staged = Derived(spark, data_dir).staged
+    return regrouped.scores_without_accounts(staged, rings.ring_accounts(staged))
+
+
 def repo_community_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community of every active repo, by the accounts that repos share."""
     return communities.find_communities(Derived(spark, data_dir).staged)

@@ -1,6 +1,6 @@
-"""What the exact queries in ``networks`` return, by brute force in DuckDB SQL over views named after the input tables."""
+"""What the exact queries in ``networks`` return, by brute force in DuckDB SQL over views of the input tables."""
 
-from upswell.queries.marts_sql import STAGED, TRENDING_REPOS_DAILY
+from upswell.queries.marts_sql import STAGED, TRENDING_REPOS_DAILY, activity_over, scores_over
 from upswell.queries.upkeep_sql import PAYLOAD_OBJECT
 
 STAR_EVENTS = f"FROM ({STAGED}) WHERE event_type = 'WatchEvent'"
@@ -61,3 +61,23 @@ FROM (SELECT actor_login, min(other) AS ring, count(*) AS ring_size FROM reached
 JOIN (SELECT actor_login, count(*) AS links FROM linked GROUP BY ALL) USING (actor_login)
 JOIN (SELECT actor_login, count(*) AS starred_repos FROM stars GROUP BY ALL) USING (actor_login)
 """
+
+FORK_FAMILY_TRENDS = f"""
+WITH credited AS (
+    SELECT s.*, ifnull(root, repo_name) AS family FROM ({STAGED}) s LEFT JOIN ({FORK_LINEAGE}) USING (repo_name)
+), scored AS ({scores_over(activity_over("SELECT * REPLACE (family AS repo_name) FROM credited"))})
+SELECT event_date, family, active_repos, events_today, actors_today, stars_today, z_events, trend_score, top_repo
+FROM (SELECT * RENAME (repo_name AS family) FROM scored)
+JOIN (SELECT event_date, family, count(*) AS active_repos, first(repo_name ORDER BY -n, repo_name) AS top_repo
+      FROM (SELECT event_date, family, repo_name, count(*) AS n FROM credited GROUP BY ALL) GROUP BY ALL)
+USING (event_date, family)
+"""
+
+SCORES_WITHOUT_RINGS = f"""
+WITH remaining AS ({activity_over(f"FROM ({STAGED}) ANTI JOIN ({STAR_RINGS}) USING (actor_login)")})
+SELECT event_date, repo_name, t.events_today, t.trend_score, ifnull(events_total, 0) AS other_events,
+       ifnull(actors_unique, 0) AS other_actors, 1 - other_events / t.events_today AS excluded_share,
+       o.trend_score AS other_score
+FROM ({TRENDING_REPOS_DAILY}) t LEFT JOIN remaining USING (event_date, repo_name)
+LEFT JOIN ({scores_over("FROM remaining")}) o USING (event_date, repo_name)
+"""

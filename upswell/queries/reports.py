@@ -69,3 +69,8 @@ def payload_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def pull_request_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repo, how many pull requests get closed and merged, and how fast."""
     return payloads.pull_request_cycle_times(Derived(spark, data_dir).staged)
+
+
+def newcomer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For repo-days that drew many newcomers, how many came back within a week."""
+    return audiences.newcomer_retention(Derived(spark, data_dir).staged)

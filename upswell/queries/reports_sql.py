@@ -194,3 +194,10 @@ SELECT repo_name, count(*) AS opened, count(*) FILTER (is_closed) AS closed,
        count(*) FILTER (is_closed AND is_merged) AS merged, median(hours) FILTER (is_closed) AS median_hours
 FROM outcomes GROUP BY repo_name
 """
+
+NEWCOMER_RETENTION = f"""
+SELECT days[1] AS event_date, repo_name, count(*) AS newcomers, count(*) FILTER (days[2] <= days[1] + 7) AS returned,
+       returned / newcomers AS retention
+FROM (SELECT repo_name, actor_login, list_sort(list(DISTINCT event_date)) AS days FROM ({STAGED}) GROUP BY ALL)
+WHERE days[1] + 7 <= {LAST_DAY} GROUP BY days[1], repo_name HAVING count(*) >= 10
+"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from upswell.operators import baselines, regrouped
-from upswell.operators.events import staged_from_source
 from upswell.queries.context import Derived
 
 
@@ -45,7 +44,7 @@ def scores_without_bots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_across_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores per repo id, which survive a rename."""
-    return regrouped.scores_across_renames(staged_from_source(Derived(spark, data_dir).source, "repo_id"))
+    return regrouped.scores_across_renames(Derived(spark, data_dir).staged_with_ids)
 
 
 def owner_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,12 @@ WHERE events_today >= 50
 
 TRAFFIC_ADJUSTED_SCORES = f"""
 SELECT *, avg(share) OVER earlier AS avg_share_prev,
-       (share - avg_share_prev) / if(min(share) OVER earlier < max(share) OVER earlier, stddev(share) OVER earlier, NULL)
+       (share - avg_share_prev)
+       / if(min(share) OVER earlier < max(share) OVER earlier, stddev(share) OVER earlier, NULL)
        AS z_share
 FROM (SELECT event_date, repo_name, events_total AS events_today,
-             (sum(events_total) OVER (PARTITION BY event_date))::BIGINT AS day_events, events_total / day_events AS share
+             (sum(events_total) OVER (PARTITION BY event_date))::BIGINT AS day_events,
+             events_total / day_events AS share
       FROM ({DAILY_REPO_ACTIVITY}))
 WINDOW earlier AS (PARTITION BY repo_name {TWO_WEEKS_BEFORE}) QUALIFY events_today >= 50
 """

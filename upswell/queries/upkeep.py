@@ -62,3 +62,14 @@ def metadata_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payload fields each event type has, how often, and since when."""
     return payloads.field_profile(Derived(spark, data_dir).staged)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each shard's rows arrived, and how many of them the daily extract loses."""
+    return deliveries.delivery_delays(Derived(spark, data_dir).source)
+
+
+def repo_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When repos changed their names, and which language they lost by it."""
+    data = Derived(spark, data_dir)
+    return quality.repo_renames(data.staged_with_ids, data.languages)

@@ -120,3 +120,25 @@ FROM (SELECT event_type, event_date, readable, unnest(list_distinct(json_keys(sa
             FROM (SELECT *, {PAYLOAD_OBJECT} AS said FROM ({STAGED}) WHERE event_type IS NOT NULL)))
 GROUP BY event_type, field
 """
+
+DELIVERY_DELAYS = f"""
+SELECT shard,
+       CASE WHEN hours IS NULL THEN 'unknown' WHEN hours > 336 THEN 'longer' WHEN hours > 72 THEN '14_days'
+            WHEN hours > 24 THEN '3_days' WHEN hours > 6 THEN '1_day' WHEN hours > 0 THEN '6_hours'
+            WHEN hours = 0 THEN 'same_hour' ELSE 'early' END AS delay,
+       count(*) AS deliveries, count(*) FILTER (strftime(event_date, '%Y%m%d') IS DISTINCT FROM shard) AS not_extracted,
+       count(*) / sum(count(*)) OVER (PARTITION BY shard) AS share
+FROM (SELECT *, date_diff('hour', created_at, archive_hour) AS hours FROM ({FLAT_SOURCE})) GROUP BY shard, delay
+"""
+
+REPO_RENAMES = f"""
+WITH daily AS (
+    SELECT event_date, repo_id, repo_name AS new_name FROM ({STAGED})
+    WHERE repo_id IS NOT NULL AND regexp_matches(trim(repo_name, ' '), './.') GROUP BY event_date, repo_id, repo_name
+    QUALIFY row_number() OVER (PARTITION BY event_date, repo_id ORDER BY -count(*), repo_name) = 1
+), known AS (SELECT repo_name, min({PRIMARY_LANGUAGE}) AS name FROM repo_languages GROUP BY ALL)
+SELECT event_date, repo_id, old_name, new_name, if(later.name IS NULL, earlier.name, NULL) AS lost_language
+FROM (SELECT *, lag(new_name) OVER (PARTITION BY repo_id ORDER BY event_date) AS old_name FROM daily)
+LEFT JOIN known earlier ON earlier.repo_name = old_name LEFT JOIN known later ON later.repo_name = new_name
+WHERE {FOLDED_NAME.replace("repo_name", "old_name")} != {FOLDED_NAME.replace("repo_name", "new_name")}
+"""

@@ -1,34 +1,49 @@
 """Intermediate results, kept where every executor can reach them and where the loss of one costs nothing.
 
-Each process works in a uniquely named folder of its own inside the folder named by ``spark.checkpoint.dir``.
+They lie in uniquely named folders inside the folder named by ``spark.checkpoint.dir``. Those made inside a
+``scratch_scope`` are removed when it ends. Others stay, like Spark's own checkpoints.
 """
 
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from upswell.files import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[str, str] = {}
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="upswell-"))
-    return spark.sparkContext.getCheckpointDir()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Write or collect results before that."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
+
+
+def at_scope_end(action: Callable[[], object]) -> None:
+    """Run ``action`` when the innermost ``scratch_scope`` ends, if there is one."""
+    if cleanup := _scope.get():
+        cleanup.callback(action)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path in this process's scratch folder."""
-    shared = _shared_folder(spark)
-    run_folder = _run_folders.setdefault(shared, f"{shared}/upswell-{uuid.uuid4().hex}")
-    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unused path for a scratch folder."""
+    path = f"{_shared_folder(spark)}/upswell-{label}-{uuid.uuid4().hex}"
+
+    def remove() -> None:
+        file_system, own_folder = locate(spark, path)
+        file_system.delete(own_folder, True)
+
+    at_scope_end(remove)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,10 +64,12 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, measured.get
 
 
-def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that this process made. DataFrames that read from them become unusable."""
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    while _run_folders:
-        _, run_folder = _run_folders.popitem()
-        path = context._jvm.org.apache.hadoop.fs.Path(run_folder)
-        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="upswell-"))
+    return context.getCheckpointDir()

@@ -58,7 +58,9 @@ _CREATED = {"created_at": "timestamp"}
 _TODAY = _of_type("bigint", "events_today", "actors_today", "stars_today")
 _LABELLED_REPO = _of_type("string", "repo_name", "primary_language", "license")
 _SCORE_PARTS = [
-    part.format(measure) for measure in SCORE_WEIGHTS for part in ("avg_{}_prev", "std_{}_prev", "growth_{}_ratio", "z_{}")
+    part
+    for measure in SCORE_WEIGHTS
+    for part in (f"avg_{measure}_prev", f"std_{measure}_prev", f"growth_{measure}_ratio", f"z_{measure}")
 ]
 _TOP_REPO = "struct<repo_name:string,trend_score:double,events_today:bigint,actors_today:bigint,stars_today:bigint>"
 _ALERT = {
@@ -225,7 +227,9 @@ UNIQUE_EVENTS = _batch_table("raw", "unique_events", {**_DAY, **_LIVE_EVENT}, ("
 REFUSED_EVENTS = _batch_table("raw", "refused_events", {**_LIVE_EVENT, "archive_hour": "timestamp", "reason": "string"})
 
 ACTIVITY_PARTS = _batch_table(
-    "staging", "activity_parts", {**_REPO_DAY, "actor_login": "string", **_of_type("bigint", "events_total", *COUNTED_TYPES)}
+    "staging",
+    "activity_parts",
+    {**_REPO_DAY, "actor_login": "string", **_of_type("bigint", "events_total", *COUNTED_TYPES)},
 )
 CROSSING_PARTS = _batch_table(
     "staging", "crossing_parts", {**_REPO_DAY, "events_today": "bigint", "earliest": "array<timestamp>"}

@@ -1,5 +1,7 @@
 """Parquet tables in Spark's catalog, with the writes that a job needs to be safely repeatable."""
 
+import json
+import logging
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass, fields
@@ -8,8 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from upswell import files
 from upswell.sources.tables import DECLARED_TABLES, Layout, Table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Namespaces:
@@ -40,7 +45,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespaces: Namespaces | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = files.qualified(spark, root).rstrip("/")
         self.namespaces = namespaces or Namespaces()
         self._registered: set[Table] = set()
 
@@ -61,9 +66,7 @@ class Warehouse:
 
     def was_written(self, table: Table) -> bool:
         """Whether any job, in this session or another, has written to the table."""
-        context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.location(table))
-        return path.getFileSystem(context._jsc.hadoopConfiguration()).exists(path)
+        return files.exists(self.spark, self.location(table))
 
     def days(self, table: Table) -> list[date]:
         """The days that the catalog lists for the table, in order. A day that was emptied may be among them."""
@@ -84,8 +87,9 @@ class Warehouse:
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> list:
         """Replace the partitions that ``rows`` fall in; return the values written of the first partition column."""
         written = Observation()
-        observed = _distribute(table, rows).observe(written, F.collect_set(table.partition_by[0]).alias("values"))
-        self._insert(table, observed, overwrite=True)
+        figures = [F.collect_set(table.partition_by[0]).alias("values"), F.count("*").alias("rows")]
+        self._insert(table, _distribute(table, rows).observe(written, *figures), overwrite=True)
+        logger.info("Wrote %d rows to %s", written.get["rows"], table.name)
         return sorted(written.get["values"])
 
     def replace_days(self, table: Table, rows: DataFrame, days: Sequence[date]) -> None:
@@ -124,19 +128,32 @@ class Warehouse:
     def _register(self, table: Table) -> str:
         """Put the table in the catalog unless it is there, and return its name."""
         name = self.name(table)
-        if table not in self._registered and not self.spark.catalog.tableExists(name):
-            self._create_namespace(getattr(self.namespaces, table.tier))
-            partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-            has_files = self.was_written(table)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet {partitioning}"
-                f" OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_quoted(self.location(table))}"
-            )
-            if partitioning and has_files:
-                self.spark.catalog.recoverPartitions(name)
-        self._registered.add(table)
+        if table not in self._registered:
+            if self.spark.catalog.tableExists(name):
+                self._require_own(table)
+            else:
+                self._create(table)
+            self._registered.add(table)
         return name
 
+    def _create(self, table: Table) -> None:
+        self._create_namespace(getattr(self.namespaces, table.tier))
+        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        has_files = self.was_written(table)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING parquet {partitioning}"
+            f" OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_quoted(self.location(table))}"
+        )
+        if partitioning and has_files:
+            self.spark.catalog.recoverPartitions(self.name(table))
+
+    def _require_own(self, table: Table) -> None:
+        """Refuse to work on a table that has the expected name but belongs to another warehouse."""
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} AS JSON").first()[0]
+        location = json.loads(description).get("location")
+        if location != self.location(table):
+            raise ValueError(f"{self.name(table)} already lies at {location}; choose other namespaces")
+
 
 def _distribute(table: Table, rows: DataFrame) -> DataFrame:
     """Put the columns in storage order and deal the rows to writer tasks as the table's layout asks."""
