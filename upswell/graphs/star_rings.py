@@ -61,11 +61,12 @@ def lockstep_links(stars: DataFrame, min_repos: int, max_gap: int) -> DataFrame:
     met = _near_in_time(shown, max_gap).groupBy("pair").agg(F.count("*").alias("matches"))
     # Of a pair, take the account that starts holding back at the less crowded repo. The other one shows every repo that
     # this one shows, so further matches can only be among this one's held-back stars.
+    holder, other = F.col("pair")[0], F.col("pair")[1]
     held_back = met.select(
-        F.col("pair")[0]["actor_login"].alias("holder"),
-        F.col("pair")[1]["actor_login"].alias("actor_login"),
+        holder["actor_login"].alias("holder"),
+        other["actor_login"].alias("actor_login"),
         "matches",
-        F.inline_outer(F.slice(F.col("pair")[0]["top"], 1, min_repos - 1)).alias("crowd", "repo_name", "held_at"),
+        F.inline_outer(F.slice(holder["top"], 1, F.size(holder["top"]) - 1)).alias("crowd", "repo_name", "held_at"),
     )
     checked = held_back.join(stars.select("actor_login", "repo_name", "at"), ["actor_login", "repo_name"], "left")
     totals = checked.groupBy("holder", "actor_login").agg(

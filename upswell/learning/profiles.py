@@ -29,9 +29,10 @@ def cluster_repos(
     totals = activity.groupBy("repo_name").agg(
         events.alias("events"), *[(F.sum(count) / events).alias(share) for share, count in SHARES.items()]
     )
-    profiles, count = materialize_measured(totals.where(F.col("events") >= settings.min_events), repos=F.count("*"))
+    busy_repos, point = totals.where(F.col("events") >= settings.min_events), F.struct(*SHARES)
+    profiles, found = materialize_measured(busy_repos, different_points=F.min(point) < F.max(point))
     clustered = profiles.withColumn("cluster", F.lit(0))
-    if count["repos"]:
+    if found["different_points"]:
         points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
         learners = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster") for seed in range(starts)]
         best = min((learner.fit(points) for learner in learners), key=lambda model: model.summary.trainingCost)

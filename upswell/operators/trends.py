@@ -82,10 +82,9 @@ def busy(rows: DataFrame, settings: TrendSettings) -> DataFrame:
 def ever_busy(series: DataFrame, min_events: int, key: str = "repo_name") -> DataFrame:
     """All days of the series that reach ``min_events`` on any day.
 
-    Most repos never do, and so need no baselines. This window shares its shuffle and its sort with theirs.
+    Most repos never do, and so need no baselines. This window shares its shuffle with theirs.
     """
-    all_days = timeline(key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    with_peak = series.withColumn("_peak", F.max("events_today").over(all_days))
+    with_peak = series.withColumn("_peak", F.max("events_today").over(Window.partitionBy(key)))
     return with_peak.where(F.col("_peak") >= min_events).drop("_peak")
 
 
