@@ -19,7 +19,9 @@ QUICK_START = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.buffer.pageSize": "1m",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.leafNodeDefaultParallelism": "2",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 # With these, a few rows take the paths that only very large data takes otherwise.
@@ -34,7 +36,7 @@ NOTHING_FITS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session far from UTC, so that any reliance on its time zone shows. As on a cluster, failed tasks are retried."""
+    """A session far from UTC, so that any reliance on its time zone shows. Failed tasks are retried once."""
     config = {
         **QUICK_START,
         "spark.sql.session.timeZone": "Pacific/Chatham",

@@ -59,7 +59,9 @@ def odd_tables() -> dict[str, list]:
         "repo_changes": _changes(random),
         "actor_labels": [(random.choice(ACTORS), random.choice([True, False, False, None])) for _ in range(90)],
         "read_requests": _requests(random),
-        "extract_runs": [(run, random.choice(DAYS).date(), DAYS[0], random.choice(["ok", "ok", "OK"])) for run in range(14)],
+        "extract_runs": [
+            (run_id, random.choice(DAYS).date(), DAYS[0], random.choice(["ok", "ok", "OK"])) for run_id in range(14)
+        ],
         "settings_profiles": [
             {"profile": "standard"},
             ("eager", 3, 1, 0.5, 1.0, 2000),
@@ -132,7 +134,8 @@ def _patterned_events() -> list[dict]:
         events += burst(index, "old/name" if index < 6 else "new/name", 48 + index, 104)
     for chain in (["twin/a", *"bcdefghij", "twin/b"], ["loop/1", "loop/2", "loop/1", "loop/tail"], ["self/a"] * 2):
         for parent, fork in pairwise(chain):
-            events.append(event(DAYS[1], parent, "forker", "ForkEvent", payload=json.dumps({"forkee": {"full_name": fork}})))
+            payload = json.dumps({"forkee": {"full_name": fork}})
+            events.append(event(DAYS[1], parent, "forker", "ForkEvent", payload=payload))
     for seller, repo in product(range(14), range(4)):
         starred_at = DAYS[2] + timedelta(seconds=seller * 200 - 900)
         events.append(event(starred_at, f"bought/{repo}", f"seller{seller * 5 % 14}", "WatchEvent"))

@@ -47,12 +47,12 @@ def test_the_cap_applies_per_day_and_ties_go_by_name(spark):
 
 
 def test_languages_rank_by_total_are_graded_by_average_and_need_no_threshold(spark):
-    scores = {"Many": [3.0] * 4, "Two": [4.0] * 2, "One": [6.0], "Falling": [-1.0], "Last": [-2.0]}
+    scores = {"Many": [3.0] * 4, "Two": [4.0] * 2, "One": [6.0], "Down": [-1.0], "Last": [-2.0]}
     rows = [scored("a", score, language=language) for language, values in scores.items() for score in values]
     raised = alerts.language_alerts(trending_languages(enriched_of(spark, rows)), TrendSettings(max_language_alerts=4))
     assert_rows(
         raised.select("entity", "severity", "trend_score", "events_today"),
-        [("Many", "low", 3.0, 200), ("Two", "medium", 4.0, 100), ("One", "high", 6.0, 50), ("Falling", "low", -1.0, 50)],
+        [("Many", "low", 3.0, 200), ("Two", "medium", 4.0, 100), ("One", "high", 6.0, 50), ("Down", "low", -1.0, 50)],
     )
 
 

@@ -6,6 +6,7 @@ import uuid
 import pytest
 
 from tests.builders import at, event, write_inputs
+from tests.compare import values_of
 from upswell.cli import main
 from upswell.cli.commands import COMMANDS
 from upswell.queries.catalogue import QUERIES
@@ -63,6 +64,7 @@ def test_upkeep_commands(upswell):
     upswell("rebuild")
     upswell("metadata")
     assert [(row["raw_rows"], row["enriched_rows"]) for row in upswell("status")] == [(2, 1), (3, 1)]
+    assert [row["actors_14d"] for row in upswell("reach")] == [2, 3]
     assert [row["other_day"] for row in upswell("audit")] == [0, 0, 0, 1]
 
 
@@ -81,6 +83,21 @@ def test_a_query_is_previewed_or_saved(spark, upswell, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 35
 
 
+@pytest.mark.parametrize(
+    ("training", "scoring", "column"),
+    [
+        (["train-bots"], "score-bots", "bot_probability"),
+        (["train-forecast", "--cutoff", "2025-09-29"], "forecast", "predicted_next"),
+    ],
+)
+def test_a_saved_model_is_used_again(spark, odd_dir, tmp_path, capsys, training, scoring, column):
+    shared = ["--inputs", odd_dir, "--model", str(tmp_path / "model")]
+    main([*training, *shared])
+    assert None not in json.loads(capsys.readouterr().out).values()
+    main([scoring, *shared, "--output", str(tmp_path / "scores")])
+    assert len(set(values_of(spark.read.parquet(str(tmp_path / "scores")), column))) > 10
+
+
 def test_every_query_is_listed_on_one_line(capsys):
     main(["queries"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

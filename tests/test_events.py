@@ -31,8 +31,11 @@ def test_extract_takes_only_events_in_the_shard_of_their_own_day(spark):
     assert Counter(extracted) == {"at midnight": 2, "last second": 1, None: 1}
 
 
-def test_a_structured_payload_is_stored_as_json_text(spark):
-    source = source_of(spark, [event(at(1))]).withColumn("payload", F.struct(F.lit(3).alias("size")))
+def test_a_catalog_table_may_have_a_structured_payload(spark):
+    spark.sql("CREATE DATABASE archive")
+    structured = source_of(spark, [event(at(1))]).withColumn("payload", F.struct(F.lit(3).alias("size")))
+    structured.write.saveAsTable("archive.source_events", format="orc", partitionBy="shard")
+    source = Inputs(spark, "catalog:archive").source
     assert values_of(events.extract_events(source), "payload") == ['{"size":3}']
 
 
@@ -43,7 +46,7 @@ def test_staging_drops_null_names_but_keeps_odd_ones(spark):
 
 
 def test_other_event_types_count_only_in_the_total(spark):
-    types = ["PushEvent", "PushEvent", "PullRequestEvent", "IssuesEvent", "WatchEvent", "watchevent", "CreateEvent", None]
+    types = ["PushEvent"] * 2 + ["PullRequestEvent", "IssuesEvent", "WatchEvent", "watchevent", "CreateEvent", None]
     staged = staged_of(spark, [event(at(1), "a/b", f"user{n % 3}", name) for n, name in enumerate(types)])
     assert_rows(daily_repo_activity(staged), [(day(1), "a/b", 8, 3, 2, 1, 1, 1, 0)])
 

@@ -88,7 +88,7 @@ def test_communities_follow_circles_of_accounts_despite_a_site_wide_bot(spark):
         for circle, number in product("abcdef", range(8))
     }
     members = find_communities(stars_of(spark, {**audiences, "z/alone": {"hermit"}}))
-    found = {(repo[0], name, size) for repo, name, size in rows_of(members, "repo_name", "community", "community_repos")}
+    found = set(rows_of(members.selectExpr("left(repo_name, 1)", "community", "community_repos")))
     assert sorted((circle, name[0], size) for circle, name, size in found) == [
         *[(circle, circle, 8) for circle in "abcdef"],
         ("z", "z", 1),
@@ -111,10 +111,9 @@ def test_components_of_a_long_chain_a_star_and_a_clique(spark):
 def test_roots_of_deep_chains_and_of_loops(spark):
     chain = [(f"fork{depth}", f"fork{depth - 1}") for depth in range(1, 71)]
     looping = [("a", "b"), ("b", "c"), ("c", "a"), ("tail", "a")]
-    assert_rows(
-        find_roots(frame(spark, "repo_name string, parent string", chain + looping)),
-        [(*link, "fork0", depth) for depth, link in enumerate(chain, start=1)] + [(*link, None, None) for link in looping],
-    )
+    rooted = [(*link, "fork0", depth) for depth, link in enumerate(chain, start=1)]
+    endless = [(*link, None, None) for link in looping]
+    assert_rows(find_roots(frame(spark, "repo_name string, parent string", chain + looping)), rooted + endless)
 
 
 @pytest.mark.parametrize("min_repos", [1, 2, 3])

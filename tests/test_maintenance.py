@@ -4,7 +4,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import at, day, event, frame, source_of, write_inputs
 from tests.compare import assert_rows, rows_of, values_of
@@ -20,7 +19,7 @@ from upswell.sources.tables import RAW_EVENTS
 
 @pytest.fixture
 def source(spark):
-    events = [event(at(number, hour), f"repo/{hour % 5}" if hour else None) for number in (1, 2, 3) for hour in range(24)]
+    events = [event(at(n, hour), f"repo/{hour % 5}" if hour else None) for n in (1, 2, 3) for hour in range(24)]
     return source_of(spark, events + events[:2])
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import os
 from datetime import timedelta
 from itertools import count
 
@@ -57,6 +58,8 @@ def test_each_archive_file_is_loaded_once_even_after_a_crash(warehouse, landing)
     with crash_before_writing(tables.REFUSED_LINES):
         ingest.ingest_archive_files(warehouse, str(landing))
     (landing / "1.json.gz").write_bytes(gzip.compress(archive_line("3", "2025-01-02T05:00:00Z").encode() * 2))
+    long_ago = at(2).timestamp()
+    os.utime(landing / "1.json.gz", (long_ago, long_ago))
     for _ in range(2):
         ingest.ingest_archive_files(warehouse, str(landing))
     loaded = warehouse.read(tables.RAW_FILE_EVENTS)
@@ -70,7 +73,15 @@ def test_loaded_files_stand_in_for_a_day_until_it_is_extracted(spark, warehouse,
     (landing / "0.json").write_text("".join(archive_line(str(n), f"2025-01-0{n}T05:00:00Z") for n in (1, 2)))
     ingest.ingest_archive_files(warehouse, str(landing))
     extract_day(warehouse, source_of(spark, [event(at(1), "from/archive")]), day(1))
-    assert_rows(raw_events(warehouse).select("event_date", "repo_name"), [(day(1), "from/archive"), (day(2), "from/file")])
+    combined = raw_events(warehouse).select("event_date", "repo_name")
+    assert_rows(combined, [(day(1), "from/archive"), (day(2), "from/file")])
+
+
+def test_a_batchs_files_are_clustered(warehouse, stream):
+    stream(ingest.unique_events)(*[event(at(1), f"repo/{number * 7 % 50:02}") for number in range(50)])
+    for uri in warehouse.read(tables.UNIQUE_EVENTS).inputFiles():
+        names = values_of(warehouse.spark.read.parquet(uri), "repo_name")
+        assert names == sorted(names)
 
 
 def test_redeliveries_pass_once_and_wrong_clocks_harm_no_other_row(warehouse, stream):

@@ -80,7 +80,8 @@ def test_window_equals_comparing_every_day_with_every_other(spark, lookback):
         past = [events for other, then, events, *_ in rows if other == repo and 0 < (today - then).days <= lookback]
         expected.append((repo, today, len(past), mean(past) if past else None, stdev(past) if past[1:] else None))
     baseline = trends.trailing_baseline(frame(spark, ACTIVITY, rows), TrendSettings(lookback_days=lookback))
-    assert_rows(baseline.select("repo_name", "event_date", "prior_days", "avg_events_prev", "std_events_prev"), expected)
+    statistics = ["prior_days", "avg_events_prev", "std_events_prev"]
+    assert_rows(baseline.select("repo_name", "event_date", *statistics), expected)
 
 
 def test_missing_labels_become_unknown_and_repeated_ones_repeat_the_row(spark, activity):

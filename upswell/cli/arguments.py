@@ -52,7 +52,7 @@ def _setting(name: str, help: str) -> Options:
     return option(_flag(name), f"{help} (default: {default})", type=type(default), default=default)
 
 
-INPUTS = option("--inputs", "folder that holds the input tables", required=True, metavar="FOLDER")
+INPUTS = option("--inputs", "folder of the input tables, or catalog:NAMESPACE", required=True, metavar="LOCATION")
 WAREHOUSE = option("--warehouse", "root folder of the warehouse", required=True, metavar="FOLDER") + option(
     "--namespaces", "catalog names of the three tiers", nargs=3, default=(), metavar=("RAW", "STAGING", "MART")
 )

@@ -1,6 +1,7 @@
 """What each command does, and which options it takes."""
 
 import inspect
+import json
 from argparse import Namespace
 from functools import cached_property
 
@@ -20,13 +21,14 @@ from upswell.cli.arguments import (
     option,
 )
 from upswell.days import parse_day
+from upswell.learning import bots, forecast
 from upswell.operators import reads
-from upswell.plans import daily, extract, inventory, maintenance, marts, metadata, publish
+from upswell.plans import daily, extract, inventory, maintenance, marts, metadata, publish, reach
 from upswell.queries.catalogue import QUERIES
+from upswell.queries.context import Derived
 from upswell.session import build_session
 from upswell.sources import tables
 from upswell.sources.feeds import event_feed, line_feed
-from upswell.sources.inputs import Inputs
 from upswell.sources.warehouse import Warehouse
 from upswell.streaming import ingest, live_trends, signals
 
@@ -43,8 +45,8 @@ class Invocation:
         return build_session()
 
     @cached_property
-    def inputs(self) -> Inputs:
-        return Inputs(self.spark, self.options.inputs)
+    def inputs(self) -> Derived:
+        return Derived(self.spark, self.options.inputs)
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -143,6 +145,14 @@ def _metadata(call: Invocation) -> None:
     metadata.rebuild_history(call.warehouse, call.inputs)
 
 
+def _reach(call: Invocation) -> None:
+    """Sketch the accounts of staged days per language, and show each language's estimated audience."""
+    warehouse, days = call.warehouse, call.options.dates or call.warehouse.days(tables.STAGE_EVENTS)
+    reach.store_sketches(warehouse, warehouse.read(tables.STAGE_EVENTS), call.inputs.languages, days)
+    audiences = reach.language_reach(warehouse).where(F.col("event_date").isin(days))
+    _print(audiences.orderBy("event_date", "primary_language"))
+
+
 def _ingest(call: Invocation) -> None:
     """Load the hourly JSON files that haven't been loaded yet."""
     ingest.ingest_archive_files(call.warehouse, call.options.landing)
@@ -175,6 +185,28 @@ def _stream(call: Invocation) -> None:
     job(feed, call).trigger(**trigger).start().awaitTermination()
 
 
+def _train_bots(call: Invocation) -> None:
+    """Fit and save a model that tells bots from people, and show its held-out quality."""
+    trained = bots.classify_accounts(call.inputs.staged, call.inputs.table("actor_labels"), call.options.model)
+    print(json.dumps(trained.quality))
+
+
+def _score_bots(call: Invocation) -> None:
+    """Write every account's probability of being a bot, by a saved model."""
+    bots.score_accounts(call.inputs.staged, call.options.model).write.parquet(call.options.output)
+
+
+def _train_forecast(call: Invocation) -> None:
+    """Fit and save a model of the next day's events, and show its held-out error."""
+    trained = forecast.forecast_next_day(call.inputs.stored_activity(), call.options.cutoff, call.options.model)
+    print(json.dumps(trained.quality))
+
+
+def _forecast(call: Invocation) -> None:
+    """Write the expected next-day events of every trending repo, by a saved model."""
+    forecast.predict_next_day(call.inputs.stored_activity(), call.options.model).write.parquet(call.options.output)
+
+
 def _queries(call: Invocation) -> None:
     """List the ready-made queries."""
     width = max(map(len, QUERIES))
@@ -201,6 +233,12 @@ def _print(few_rows: DataFrame) -> None:
 
 
 _JOB = INPUTS + WAREHOUSE
+_TRAINING = INPUTS + option("--model", "new folder for the model", required=True, metavar="FOLDER")
+_SCORING = (
+    INPUTS
+    + option("--model", "folder of the model", required=True, metavar="FOLDER")
+    + option("--output", "new folder for the result", required=True, metavar="FOLDER")
+)
 
 COMMANDS = {
     "setup": Command(_setup, WAREHOUSE),
@@ -231,6 +269,7 @@ COMMANDS = {
     ),
     "audit": Command(_audit, _JOB),
     "metadata": Command(_metadata, _JOB),
+    "reach": Command(_reach, _JOB + DATES),
     "ingest": Command(_ingest, WAREHOUSE + LANDING),
     "stream": Command(
         _stream,
@@ -241,6 +280,12 @@ COMMANDS = {
         + option("--max-files", "most files per batch (default: %(default)s)", type=int, default=1000)
         + SETTINGS,
     ),
+    "train-bots": Command(_train_bots, _TRAINING),
+    "score-bots": Command(_score_bots, _SCORING),
+    "train-forecast": Command(
+        _train_forecast, _TRAINING + option("--cutoff", "first day to hold out", type=parse_day, required=True)
+    ),
+    "forecast": Command(_forecast, _SCORING),
     "queries": Command(_queries, []),
     "query": Command(
         _query,

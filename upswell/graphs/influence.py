@@ -24,8 +24,7 @@ def repo_influence(staged: DataFrame, jump: float = 0.15, tolerance: float = 0.0
     That is the test for stopping; unlike a plain bound on residuals, it needs no more passes as the largest repo grows.
     """
     with AudienceNetwork(staged) as network:
-        state = network.repos.selectExpr("repo", "repo_degree", "actors", "1D AS estimate", "0D AS step")
-        scale = 1.0
+        state, scale = _first_guess(network.repos, jump), 1.0
         for passes, (momentum, gain) in enumerate(islice(_chebyshev_weights(jump), max_passes), start=1):
             walked = _walk_once(network, state.withColumn("estimate", F.col("estimate") + F.col("step")), jump)
             residual = F.col("influence") - F.col("estimate")
@@ -43,6 +42,14 @@ def repo_influence(staged: DataFrame, jump: float = 0.15, tolerance: float = 0.0
     raise RuntimeError(f"influence did not come within {tolerance} in {max_passes} passes")
 
 
+def _first_guess(repos: DataFrame, jump: float) -> DataFrame:
+    """Influence in proportion to audience, which is right for a walker who never jumps. A repo without links has 1."""
+    is_linked = F.col("repo_degree") > 0
+    [usual_audience] = repos.where(is_linked).agg(F.avg("actors")).first()
+    estimate = F.when(is_linked, jump + (1 - jump) * F.col("actors") / usual_audience).otherwise(1.0)
+    return repos.select("repo", "repo_degree", "actors", estimate.alias("estimate"), F.lit(0.0).alias("step"))
+
+
 def _walk_once(network: AudienceNetwork, state: DataFrame, jump: float) -> DataFrame:
     """Set ``influence`` to where one step of the walk takes ``estimate``."""
     per_account = F.col("estimate") / F.col("actors")

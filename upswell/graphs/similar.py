@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upswell.graphs.network import distinct_links
-from upswell.operators.skew import Lookup, salted_join, with_place
+from upswell.operators.skew import Lookup, pairing_join, salted_join, with_place
 from upswell.scratch import materialize
 
 # A candidate pair must meet on one more rare account for every so many accounts in its smaller audience.
@@ -54,7 +54,7 @@ def _candidates(small: DataFrame, large: DataFrame, min_jaccard: float, min_audi
     smallest_partner = F.greatest(F.floor(large_size * min_jaccard), F.lit(min_audience))
     small = small.where(F.col("small_place") >= first_place(small_size * 2, small_size))
     large = large.where(F.col("large_place") >= first_place(large_size + smallest_partner, large_size))
-    met = small.join(large, "actor_login").where(
+    met = pairing_join(small, large, ["actor_login"]).where(
         ((small_size < large_size) | (F.col("small") < F.col("large")))
         & small_size.between(smallest_partner, large_size)
         & (F.least("small_place", "large_place") >= first_place(small_size + large_size, small_size))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from upswell.functions.labels import counts_as
 from upswell.graphs.components import connected_components
 from upswell.operators.ranking import list_by_place, top_rows
-from upswell.operators.skew import Lookup
+from upswell.operators.skew import Lookup, pairing_join
 from upswell.scratch import materialize
 
 MIN_REPOS = 3
@@ -84,5 +84,5 @@ def _near_in_time(stars: DataFrame, max_gap: int) -> DataFrame:
     later = stars.select("repo_name", own_and_previous, F.col("at").alias("later_at"), account.alias("later"))
     gap = F.col("later_at") - F.col("earlier_at")
     in_order = (gap > 0) | (F.col("earlier.actor_login") < F.col("later.actor_login"))
-    near = earlier.join(later, ["repo_name", "slot"]).where(gap.between(0, max_gap) & in_order)
+    near = pairing_join(earlier, later, ["repo_name", "slot"]).where(gap.between(0, max_gap) & in_order)
     return near.select(F.sort_array(F.array("earlier", "later")).alias("pair"))

@@ -4,14 +4,13 @@ import math
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upswell.functions.labels import counts_as
 from upswell.functions.times import DAY_SECONDS, utc_hour_of_day
-from upswell.learning.evaluation import Evaluated, is_held_out, report
+from upswell.learning.evaluation import Evaluated, is_held_out, model_path, report, with_vector
 from upswell.operators.activity import type_counts
 from upswell.operators.skew import Lookup
 from upswell.scratch import materialize, materialize_measured
@@ -29,25 +28,23 @@ def classify_accounts(staged: DataFrame, labels: DataFrame, folder: str) -> Eval
     """
     unanimous = F.when(F.min("is_bot") == F.max("is_bot"), F.min("is_bot"))
     verdicts = labels.groupBy("actor_login").agg(unanimous.alias("label"))
-    behaviour = account_behaviour(staged)
+    labelled = account_behaviour(staged).join(verdicts, "actor_login", "left")
     label, held_out = F.col("label"), F.col("held_out")
     accounts, count = materialize_measured(
-        behaviour.join(verdicts, "actor_login", "left").withColumn("held_out", is_held_out("actor_login")),
+        labelled.withColumn("held_out", is_held_out("actor_login")),
         bots=F.count_if(label & ~held_out),
         people=F.count_if(~label & ~held_out),
         held_out_bots=F.count_if(label & held_out),
         held_out_people=F.count_if(~label & held_out),
     )
     accounts = accounts.withColumn("target", label.cast("double"))
-    probability = F.lit((count["bots"] + 1) / (count["bots"] + count["people"] + 2))
     if count["bots"] and count["people"]:
-        features = [name for name in behaviour.columns if name not in ("actor_login", "events")]
-        accounts = VectorAssembler(inputCols=features, outputCol="features").transform(accounts)
         learner = LogisticRegression(labelCol="target", regParam=1e-3, maxIter=50, tol=1e-4)
-        learner.fit(accounts.where(label.isNotNull() & ~held_out)).save(f"{folder}/model")
-        accounts = LogisticRegressionModel.load(f"{folder}/model").transform(accounts)
-        probability = vector_to_array(F.col("probability"))[1]
-    scored = accounts.withColumn("bot_probability", probability)
+        learner.fit(with_vector(accounts.where(label.isNotNull() & ~held_out))).save(model_path(folder))
+        scored = _with_probability(accounts, folder)
+    else:
+        share_of_bots = (count["bots"] + 1) / (count["bots"] + count["people"] + 2)
+        scored = accounts.withColumn("bot_probability", F.lit(share_of_bots))
     area = None
     if count["held_out_bots"] and count["held_out_people"]:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="bot_probability", labelCol="target")
@@ -56,8 +53,13 @@ def classify_accounts(staged: DataFrame, labels: DataFrame, folder: str) -> Eval
     return report(predictions, {**count, "area_under_roc": area}, folder)
 
 
+def score_accounts(staged: DataFrame, folder: str) -> DataFrame:
+    """Every active account's probability of being a bot, by the model that ``classify_accounts`` left in ``folder``."""
+    return _with_probability(account_behaviour(staged), folder).select("actor_login", "events", "bot_probability")
+
+
 def account_behaviour(staged: DataFrame) -> DataFrame:
-    """Each account's ``events``, and numbers that describe what it does, when, and in whose company.
+    """Each account's ``events``, and ``features`` that describe what it does, when, and in whose company.
 
     Events are read once and reduced to one row per account and repo. Sets of hours, days and types are kept as bit
     masks, which merge before the shuffle as distinct counts cannot.
@@ -79,20 +81,19 @@ def account_behaviour(staged: DataFrame) -> DataFrame:
     starring_together = visits.dropna(subset="star_slot").groupBy("repo_name", "star_slot")
     crowds = Lookup(starring_together.agg(F.count("*").alias("crowd")).where("crowd > 1"), "repo_name", "star_slot")
     events = F.sum("events")
-    return (
-        crowds.join(traffic.join(visits), "left")
-        .groupBy("actor_login")
-        .agg(
-            events.alias("events"),
-            F.log(events).alias("log_events"),
-            F.log(F.count("*")).alias("log_repos"),
-            *[F.log(F.bit_count(F.bit_or(name))).alias(f"log_{name}") for name in masks],
-            *[(F.sum(measure) / events).alias(f"share_of_{measure}") for measure in COUNTED_TYPES],
-            (F.hypot(F.sum("clock_x"), F.sum("clock_y")) / events).alias("daily_rhythm"),
-            F.avg(F.log("repo_events")).alias("repo_popularity"),
-            F.avg(F.zeroifnull(F.log("crowd"))).alias("star_crowding"),
-        )
-    )
+    volume = [F.log(events), F.log(F.count("*"))]
+    variety = [F.log(F.bit_count(F.bit_or(name))) for name in masks]
+    type_shares = [F.sum(measure) / events for measure in COUNTED_TYPES]
+    daily_rhythm = F.hypot(F.sum("clock_x"), F.sum("clock_y")) / events
+    company = [F.avg(F.log("repo_events")), F.avg(F.zeroifnull(F.log("crowd")))]
+    features = F.array(*volume, *variety, *type_shares, daily_rhythm, *company)
+    per_account = crowds.join(traffic.join(visits), "left").groupBy("actor_login")
+    return per_account.agg(events.alias("events"), features.alias("features"))
+
+
+def _with_probability(accounts: DataFrame, folder: str) -> DataFrame:
+    classified = LogisticRegressionModel.load(model_path(folder)).transform(with_vector(accounts))
+    return classified.withColumn("bot_probability", vector_to_array(F.col("probability"))[1])
 
 
 def _bit(position: Column) -> Column:

@@ -1,8 +1,9 @@
-"""Holding examples out, and reporting how a model does on them."""
+"""What the models share: their input format, held-out examples, and the layout of a model's folder."""
 
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,16 @@ class Evaluated:
     quality: dict[str, float | None]
 
 
+def with_vector(examples: DataFrame) -> DataFrame:
+    """Turn the array in ``features`` into the vector that Spark's learners take."""
+    return examples.withColumn("features", array_to_vector(F.col("features")))
+
+
+def model_path(folder: str) -> str:
+    """Where a fitted model lies inside its folder."""
+    return f"{folder}/model"
+
+
 def is_held_out(name: str) -> Column:
     """Whether a name is among the fifth that is kept out of training. The choice is the same in every run."""
     return F.crc32(F.col(name).cast("binary")) % _HOLD_OUT_ONE_IN == 0

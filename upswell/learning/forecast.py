@@ -2,14 +2,13 @@
 
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from upswell.learning.evaluation import Evaluated, report
+from upswell.learning.evaluation import Evaluated, model_path, report, with_vector
 from upswell.operators.activity import REPO_DAY, first_day, last_day
-from upswell.operators.trends import busy, previous_days, with_next_day
+from upswell.operators.trends import busy, ever_busy, previous_days, with_next_day
 from upswell.scratch import materialize_measured
 from upswell.settings import DEFAULTS, TrendSettings
 
@@ -23,23 +22,15 @@ def forecast_next_day(activity: DataFrame, cutoff: date, folder: str, settings:
     The model is a ridge regression on logarithms. It is saved in ``folder``, which must be new, and predictions come
     from the saved copy. With nothing to learn from, the forecast is today's count.
     """
-    features = _features(settings.lookback_days)
-    age = F.datediff("event_date", first_day(activity))
-    series = activity.withColumns({"events_today": F.col("events_total"), "age": age})
-    actual = F.when(F.col("event_date") < last_day(activity), F.col("events_next")).alias("actual_next")
-    described = busy(with_next_day(series).withColumns(features), settings)
     is_training, target = F.col("event_date") < cutoff, F.log1p("actual_next")
-    examples, training = materialize_measured(
-        described.select(*REPO_DAY, "events_today", actual, *features), mean=F.avg(F.when(is_training, target))
-    )
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    later, predicted = examples.where(~is_training), F.col("events_today").cast("double")
-    if training["mean"] is not None:
+    examples, training = materialize_measured(_examples(activity, settings), mean=F.avg(F.when(is_training, target)))
+    later = examples.where(~is_training)
+    if training["mean"] is None:
+        predictions = later.drop("features").withColumn("predicted_next", F.col("events_today").cast("double"))
+    else:
         known = examples.where(is_training & target.isNotNull()).withColumn("label", target)
-        LinearRegression(regParam=0.01, solver="normal").fit(known).save(f"{folder}/model")
-        later = LinearRegressionModel.load(f"{folder}/model").transform(later)
-        predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LOG_OF_GREATEST_COUNT)))
-    predictions = later.select(*REPO_DAY, "events_today", "actual_next", predicted.alias("predicted_next"))
+        LinearRegression(regParam=0.01, solver="normal").fit(with_vector(known)).save(model_path(folder))
+        predictions = _with_prediction(later, folder)
     guesses = {
         "model": F.log1p("predicted_next"),
         "same_as_today": F.log1p("events_today"),
@@ -49,16 +40,35 @@ def forecast_next_day(activity: DataFrame, cutoff: date, folder: str, settings:
     return report(predictions, predictions.agg(F.count(target).alias("examples"), *errors).first().asDict(), folder)
 
 
-def _features(lookback_days: int) -> dict[str, Column]:
-    """What is known of a repo at the end of a day. ``age`` is the number of days that the table has before it."""
+def predict_next_day(activity: DataFrame, folder: str, settings: TrendSettings = DEFAULTS) -> DataFrame:
+    """A forecast for every busy repo-day, by the model that ``forecast_next_day`` left in ``folder``."""
+    return _with_prediction(_examples(activity, settings), folder)
+
+
+def _examples(activity: DataFrame, settings: TrendSettings) -> DataFrame:
+    """The busy repo-days with their ``features`` and, except on the table's last day, the next day's events."""
+    days_on_record = F.datediff("event_date", first_day(activity))
+    series = activity.withColumns({"events_today": F.col("events_total"), "days_on_record": days_on_record})
+    series = with_next_day(ever_busy(series, settings.min_events))
+    described = busy(series.withColumn("features", _features(settings.lookback_days)), settings)
+    actual = F.when(F.col("event_date") < last_day(activity), F.col("events_next"))
+    return described.select(*REPO_DAY, "events_today", actual.alias("actual_next"), "features")
+
+
+def _features(lookback_days: int) -> Column:
+    """What is known of a repo at the end of a day."""
     earlier, events = previous_days(lookback_days), F.log1p("events_total")
-    observed_days = F.greatest(F.least("age", F.lit(lookback_days)), F.lit(1))
-    return {
-        **{f"log_{count}": F.log1p(count) for count in ("events_total", "actors_unique", "stars", "pushes")},
-        "log_yesterday": F.zeroifnull(F.sum(events).over(previous_days(1))),
-        "usual_log_events": F.zeroifnull(F.sum(events).over(earlier)) / observed_days,
-        "active_share": F.count("*").over(earlier) / observed_days,
-        "nothing_observed": F.col("age") == 0,
-        "weekend_today": F.weekday("event_date") >= _SATURDAY,
-        "weekend_tomorrow": F.weekday(F.date_add("event_date", 1)) >= _SATURDAY,
-    }
+    observed_days = F.greatest(F.least("days_on_record", F.lit(lookback_days)), F.lit(1))
+    today = [F.log1p(count) for count in ("events_total", "actors_unique", "stars", "pushes")]
+    yesterday = F.zeroifnull(F.sum(events).over(previous_days(1)))
+    usual = F.zeroifnull(F.sum(events).over(earlier)) / observed_days
+    share_of_days_active = F.count("*").over(earlier) / observed_days
+    weekend_today_and_tomorrow = [F.weekday(F.date_add("event_date", ahead)) >= _SATURDAY for ahead in (0, 1)]
+    flags = [flag.cast("double") for flag in (F.col("days_on_record") == 0, *weekend_today_and_tomorrow)]
+    return F.array(*today, yesterday, usual, share_of_days_active, *flags)
+
+
+def _with_prediction(examples: DataFrame, folder: str) -> DataFrame:
+    predicted = LinearRegressionModel.load(model_path(folder)).transform(with_vector(examples))
+    events = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_LOG_OF_GREATEST_COUNT)))
+    return predicted.withColumn("predicted_next", events).drop("features", "prediction")

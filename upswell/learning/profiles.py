@@ -1,10 +1,10 @@
 """Grouping repos by their mix of event types, so that trends can be compared among repos of a kind."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from upswell.learning.evaluation import with_vector
 from upswell.scratch import materialize_measured
 from upswell.settings import DEFAULTS, TrendSettings
 
@@ -33,7 +33,7 @@ def cluster_repos(
     profiles, found = materialize_measured(busy_repos, different_points=F.min(point) < F.max(point))
     clustered = profiles.withColumn("cluster", F.lit(0))
     if found["different_points"]:
-        points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
+        points = with_vector(profiles.withColumn("features", F.array(*SHARES)))
         learners = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster") for seed in range(starts)]
         best = min((learner.fit(points) for learner in learners), key=lambda model: model.summary.trainingCost)
         clustered = best.transform(points).drop("features")

@@ -1,5 +1,6 @@
 """Joins, windows and medians that stay exact and parallel when one key holds a large part of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,13 +22,15 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int | None = None
+) -> DataFrame:
     """An inner, left or semi join in which the hot keys of ``rows`` are spread over several tasks.
 
     Only the lookup rows of hot keys are copied. The list of hot keys is broadcast and therefore limited to the largest
     ones; any other key has at most a ten-thousandth of the rows, and is joined unsplit.
     """
-    on, share = list(on), hot_key_rows(rows.sparkSession)
+    on, share = list(on), rows_per_task or hot_key_rows(rows.sparkSession)
     sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / share).alias("_salts"))
     hot = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), *on).limit(_MOST_SALTED_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
@@ -39,6 +42,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def pairing_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides may have many rows per key, so that keys must be split much sooner.
+
+    Spark's own skew handling looks at a task's input, and misses a small key with a large output.
+    """
+    return salted_join(left, right, on, rows_per_task=math.isqrt(hot_key_rows(left.sparkSession)))
+
+
 class Lookup:
     """A table with few rows per key, computed once and measured, for joining to rows that may have hot keys.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from upswell.operators import sketches
+from upswell.plans import reach
 from upswell.queries.context import Derived, trial_warehouse
-from upswell.sources.tables import LANGUAGE_SKETCHES
 
 
 def approx_daily_actors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,8 +15,8 @@ def approx_daily_actors(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_language_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and language; returns distinct accounts, daily and over 14 days, from those alone."""
     data, warehouse = Derived(spark, data_dir), trial_warehouse(spark)
-    warehouse.replace_all(LANGUAGE_SKETCHES, sketches.language_sketches(data.staged, data.languages))
-    return sketches.language_reach(warehouse.read(LANGUAGE_SKETCHES))
+    reach.store_sketches(warehouse, data.staged, data.languages)
+    return reach.language_reach(warehouse)
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

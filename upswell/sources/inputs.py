@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+CATALOG_PREFIX = "catalog:"
 
 LANGUAGE_LIST = "array<struct<name:string,bytes:bigint>>"
 
@@ -31,17 +34,22 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as ``<name>.parquet``, be that one file or a folder of files.
+    """The input tables at one ``location``.
 
-    A large event archive should be partitioned by ``shard``; jobs that ask for some days then list and read only those.
+    That is either a folder that holds each table as ``<name>.parquet``, be it one file or many, or ``catalog:``
+    followed by a namespace that holds them in any format. A large event archive should be partitioned by ``shard``;
+    jobs that ask for some days then read only those.
     """
 
     spark: SparkSession
-    folder: str
+    location: str
 
     def table(self, name: str) -> DataFrame:
         """Any table in ``SCHEMAS``. Declaring the schema spares Spark a pass over the file footers."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if self.location.startswith(CATALOG_PREFIX):
+            stored = self.spark.table(f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}")
+            return stored.select(*StructType.fromDDL(SCHEMAS[name]).names)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")
 
     @property
     def source(self) -> DataFrame:

@@ -209,7 +209,7 @@ LANGUAGE_SKETCHES = Table(
 def _batch_table(tier: str, name: str, columns: dict[str, str], cluster_by: tuple[str, ...] = ()) -> Table:
     """A table in which every micro-batch has partitions of its own, which a replay of the batch overwrites."""
     partition_by = ("event_date", "batch_id") if "event_date" in columns else ("batch_id",)
-    return Table(tier, name, {**columns, "batch_id": "bigint"}, cluster_by, partition_by)
+    return Table(tier, name, {**columns, "batch_id": "bigint"}, cluster_by, partition_by, Layout.AS_GIVEN)
 
 
 _LIVE_EVENT = {"event_id": "bigint", **_CREATED, **_of_type("string", "type", "repo_name", "actor_login")}
