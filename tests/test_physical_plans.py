@@ -45,6 +45,10 @@ def test_scoring_scans_the_archive_once_without_payloads(spark, odd_dir, plan_of
     assert "repo:struct<name:string>" in columns
 
 
+def test_a_score_of_events_alone_skips_the_distinct_count(spark, odd_dir, plan_of):
+    assert operators(plan_of(scoring.robust_scores(spark, odd_dir)), "Exchange") == 2
+
+
 def test_alerts_are_trimmed_before_their_shuffle(spark, odd_dir, plan_of):
     assert "row_number(), 50, Partial" in plan_of(marts.repo_alerts(spark, odd_dir))
 

@@ -147,6 +147,12 @@ def test_star_windows_cross_midnight_and_batches(warehouse, stream):
     assert_rows(bursts, [(at(1, 23, 30), 3, 2), (at(1, 23, 45), 3, 2)])
 
 
+def test_a_stream_reads_only_what_it_needs(stream, capsys):
+    stream(signals.star_bursts)(event(at(1))).explain()
+    [scan] = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert "payload" not in scan
+
+
 def test_language_hours_count_each_event_once(spark, warehouse, stream, tmp_path):
     folder = write_inputs(tmp_path / "inputs", repo_languages=[("a", [("Go", 1)]), ("a", [("C", 1)])])
     deliver = stream(signals.language_hours, Inputs(spark, folder).languages)

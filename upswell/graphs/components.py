@@ -1,11 +1,12 @@
 """Connected components in a number of passes that grows only with the logarithm of their size."""
 
+from collections.abc import Callable
 from itertools import cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upswell.operators.skew import salted_join
+from upswell.operators.skew import join_for
 from upswell.scratch import materialize_measured
 
 
@@ -15,9 +16,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``high`` and ``low``, with ``high`` the greater. Large-star and small-star steps take
     turns at moving edges to lower nodes, until every component is a star around its lowest (Kiveris et al., 2014).
     """
+    # No step adds edges.
+    join = join_for(edges.sparkSession, edges.count())
     steps, idle_steps = cycle([_large_star, _small_star]), 0
     while idle_steps < 2:
-        rewired = next(steps)(edges).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        rewired = next(steps)(edges, join).groupBy("high", "low").agg(F.max("moved").alias("moved"))
         edges, count = materialize_measured(rewired, moved=F.count_if("moved"))
         edges = edges.drop("moved")
         idle_steps = 0 if count["moved"] else idle_steps + 1
@@ -29,13 +32,13 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Attach every node's higher neighbours to its lowest neighbour."""
-    joined = salted_join(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), ["low"], "left")
+    joined = join(edges, _lowest_neighbours(edges).withColumnRenamed("high", "low"), ["low"], "left")
     return joined.selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
-    joined = salted_join(edges, _lowest_neighbours(edges), ["high"])
+    joined = join(edges, _lowest_neighbours(edges), ["high"])
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "low != lowest AS moved")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from upswell.operators.payloads import fork_parents
 from upswell.operators.regrouped import group_trends
-from upswell.operators.skew import Lookup
+from upswell.operators.skew import Lookup, join_for
 from upswell.scratch import materialize, materialize_measured
 from upswell.settings import DEFAULTS, TrendSettings
 
@@ -34,16 +34,16 @@ def find_roots(parents: DataFrame) -> DataFrame:
 
     In each pass, every unfinished repo takes over the furthest known ancestor of its own furthest known ancestor. That
     doubles the distance covered, so a chain of a million forks needs twenty passes. While any chain with an end is
-    unfinished, every pass finishes part of it; after a pass that finishes nothing, only loops are left. Both sides of
-    the join are stored tables, so Spark's adaptive skew handling splits a much-forked ancestor.
+    unfinished, every pass finishes part of it; after a pass that finishes nothing, only loops are left.
     """
+    join = join_for(parents.sparkSession, parents.count())
     pending = parents.selectExpr("repo_name", "parent", "parent AS ancestor", "1L AS depth", "false AS finished")
     finished: list[DataFrame] = []
     while True:
         known = reduce(DataFrame.unionByName, finished, pending).selectExpr(
             "repo_name AS ancestor", "ancestor AS further", "depth AS further_depth", "finished AS reaches_root"
         )
-        jumped = pending.join(known, "ancestor", "left").selectExpr(
+        jumped = join(pending, known, ["ancestor"], "left").selectExpr(
             "repo_name",
             "parent",
             "coalesce(further, ancestor) AS ancestor",

@@ -22,20 +22,19 @@ def sums(*columns: str) -> list[Column]:
 
 
 def actor_activity(staged: DataFrame) -> DataFrame:
-    """Counts per day, repo and account. With the account in the key, a hot repo spreads over all tasks."""
+    """Counts per day, repo and account."""
     return staged.groupBy(*REPO_DAY, "actor_login").agg(F.count("*").alias("events_total"), *type_counts())
 
 
-def activity_of_actors(per_actor: DataFrame) -> DataFrame:
-    """Add up one row per day, repo and account to daily activity; counting the rows gives the distinct accounts."""
-    return per_actor.groupBy(*REPO_DAY).agg(
-        *sums("events_total"), F.count("*").alias("actors_unique"), *sums(*COUNTED_TYPES)
-    )
-
-
 def daily_repo_activity(staged: DataFrame) -> DataFrame:
-    """Events, exact distinct accounts and five event types per day and repo. Silent days have no row."""
-    return activity_of_actors(actor_activity(staged))
+    """Events, exact distinct accounts and five event types per day and repo. Silent days have no row.
+
+    For the distinct count Spark first groups by account as well, which spreads a hot repo over all tasks. It drops that
+    shuffle where nothing uses ``actors_unique``.
+    """
+    return staged.groupBy(*REPO_DAY).agg(
+        F.count("*").alias("events_total"), F.count_distinct("actor_login").alias("actors_unique"), *type_counts()
+    )
 
 
 def first_day(dated: DataFrame) -> Column:

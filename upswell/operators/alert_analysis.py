@@ -107,11 +107,12 @@ def settings_sweep(activity: DataFrame, profiles: DataFrame, defaults: TrendSett
     filled = [F.coalesce(name, F.lit(getattr(defaults, name))).alias(name) for name in _PROFILE_SETTINGS]
     # A lookback under one day behaves like one day: neither gives a deviation.
     profiles = profiles.select("profile", *filled).withColumn("lookback_days", F.greatest("lookback_days", F.lit(1)))
+    by_lookback = Lookup(profiles, "lookback_days")
     lookbacks, least_minimum, greatest_cap = profiles.agg(
         F.collect_set("lookback_days"), F.zeroifnull(F.min("min_events")), F.zeroifnull(F.max("max_repo_alerts"))
     ).first()
     series = ever_busy(daily_measures(activity), least_minimum)
-    scored = _scores_per_lookback(series, lookbacks or [defaults.lookback_days]).join(profiles, "lookback_days")
+    scored = by_lookback.join(_scores_per_lookback(series, lookbacks or [defaults.lookback_days]))
     scored = materialize(
         scored.where("events_today >= min_events").select(
             "profile",

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from upswell.functions.scores import reaches_any, severity
 from upswell.operators.ranking import best_first, list_by_place, top_rows
-from upswell.operators.trends import TODAY
+from upswell.operators.skew import Lookup
+from upswell.operators.trends import TODAY, enrich_from_snapshots
 from upswell.settings import DEFAULTS, LANGUAGE_SEVERITY_CUTS, REPO_SEVERITY_CUTS, TrendSettings
 
 # Wording of the summary: the day, its distinct trending repos, and its alerts of either type.
@@ -34,6 +35,21 @@ def repo_alerts(enriched: DataFrame, settings: TrendSettings = DEFAULTS) -> Data
     )
 
 
+def repo_alerts_from_snapshots(
+    trends: DataFrame, languages: DataFrame, licenses: DataFrame, settings: TrendSettings = DEFAULTS
+) -> DataFrame:
+    """The same alerts as ``repo_alerts``, from scores that have no labels yet.
+
+    Labelling can repeat a row but never removes one, so only each day's best rows need labels. The snapshots are
+    narrowed to those few repos instead of being shuffled.
+    """
+    order = best_first("trend_score", "repo_name")
+    best = top_rows(trends.where(is_alerting(settings)), ["event_date"], order, settings.max_repo_alerts)
+    contenders = Lookup(best, "repo_name")
+    snapshots = [contenders.join(snapshot, "left_semi") for snapshot in (languages, licenses)]
+    return repo_alerts(enrich_from_snapshots(contenders.rows, *snapshots), settings)
+
+
 def language_alerts(languages: DataFrame, settings: TrendSettings = DEFAULTS) -> DataFrame:
     """Each day's languages with the highest total score, graded by their average score. There is no threshold."""
     order = best_first("total_trend_score", "primary_language")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from upswell.functions.labels import owner_of
+from upswell.functions.labels import counts_as, owner_of
 from upswell.functions.scores import settled, z_score
 from upswell.functions.times import HOUR_SECONDS, period_start
 from upswell.operators.activity import REPO_DAY, actor_activity, type_counts
@@ -87,31 +87,22 @@ def scores_without_accounts(
     )
 
 
-def _by_repo_and_by_actor(staged: DataFrame, key: str) -> DataFrame:
-    """Count the events of each day and ``key`` twice in one pass: once per repo name and once per account."""
-    day = ["event_date", key]
-    sets = staged.groupingSets([[*day, "repo_name"], [*day, "actor_login"]], *day, "repo_name", "actor_login")
-    return sets.agg(
-        F.count("*").alias("events"), *type_counts(["stars"]), F.max(F.unix_micros("created_at")).alias("last_at")
-    )
-
-
-def _daily_series(counted: DataFrame, key: str, *extra: Column) -> DataFrame:
-    """The three scored measures per day and ``key``, and any ``extra`` aggregates, from ``_by_repo_and_by_actor``."""
+def group_trends(staged: DataFrame, key: str, settings: TrendSettings = DEFAULTS) -> DataFrame:
+    """Trend scores of the groups of repos that the column ``key`` names, each with its busiest repo of the day."""
+    day, members = ["event_date", key], ["repo_name", "actor_login"]
+    # One pass counts the events twice, once per repo and once per account. In each counted row the other is null.
+    per_member = staged.groupingSets([[*day, member] for member in members], *day, *members)
+    counted = per_member.agg(F.count("*").alias("events"), *type_counts(["stars"]))
     of_a_repo = F.isnotnull("repo_name")
-    return counted.groupBy("event_date", key).agg(
+    series = counted.groupBy(*day).agg(
+        F.count("repo_name").alias("active_repos"),
         F.sum(F.when(of_a_repo, F.col("events"))).alias("events_today"),
         F.count("actor_login").alias("actors_today"),
         F.sum(F.when(of_a_repo, F.col("stars"))).alias("stars_today"),
-        *extra,
+        most_frequent("repo_name", "events").alias("top_repo"),
     )
-
-
-def group_trends(staged: DataFrame, key: str, settings: TrendSettings = DEFAULTS) -> DataFrame:
-    """Trend scores of the groups of repos that the column ``key`` names, each with its busiest repo of the day."""
-    repos = [F.count("repo_name").alias("active_repos"), most_frequent("repo_name", "events").alias("top_repo")]
-    scored = score_series(_daily_series(_by_repo_and_by_actor(staged, key), key, *repos), settings, key)
-    return scored.select("event_date", key, "active_repos", *TODAY, "z_events", "trend_score", "top_repo")
+    scored = score_series(series, settings, key)
+    return scored.select(*day, "active_repos", *TODAY, "z_events", "trend_score", "top_repo")
 
 
 def owner_trends(staged: DataFrame, settings: TrendSettings = DEFAULTS) -> DataFrame:
@@ -124,13 +115,14 @@ def scores_across_renames(staged: DataFrame, settings: TrendSettings = DEFAULTS)
 
     Each row has the name of the day's latest event, and the number of names seen on the day and in its lookback.
     """
-    counted = materialize(_by_repo_and_by_actor(staged.dropna(subset="repo_id"), "repo_id"))
-    names = counted.dropna(subset="repo_name")
-    latest_name = first_by("repo_name", -F.col("last_at"), "repo_name")
-    latest = names.groupBy("event_date", "repo_id").agg(latest_name.alias("repo_name"))
-    recent = rolling_distinct(names, "repo_id", "repo_name", settings.lookback_days + 1)
-    scored = score_series(_daily_series(counted, "repo_id"), settings, key="repo_id")
-    named = scored.join(latest, ["event_date", "repo_id"]).join(recent, ["event_date", "repo_id"])
-    return named.selectExpr(
-        "event_date", "repo_id", "repo_name", "in_span AS names_seen", "events_today", "z_events", "trend_score"
+    identified, day = staged.dropna(subset="repo_id"), ["event_date", "repo_id"]
+    series = identified.groupBy(*day).agg(
+        F.count("*").alias("events_today"),
+        F.count_distinct("actor_login").alias("actors_today"),
+        F.count_if(counts_as("stars")).alias("stars_today"),
     )
+    names = materialize(identified.groupBy(*day, "repo_name").agg(F.max(F.unix_micros("created_at")).alias("last_at")))
+    latest = names.groupBy(*day).agg(first_by("repo_name", -F.col("last_at"), "repo_name").alias("repo_name"))
+    recent = rolling_distinct(names, "repo_id", "repo_name", settings.lookback_days + 1)
+    named = score_series(series, settings, key="repo_id").join(latest, day).join(recent, day)
+    return named.selectExpr(*day, "repo_name", "in_span AS names_seen", "events_today", "z_events", "trend_score")

@@ -1,7 +1,7 @@
 """Joins, windows and medians that stay exact and parallel when one key holds a large part of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +42,11 @@ def salted_join(
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def join_for(spark: SparkSession, row_count: int) -> Callable[..., DataFrame]:
+    """The join for a left side of known size: the plain one if all its rows together would not make a hot key."""
+    return DataFrame.join if row_count <= hot_key_rows(spark) else salted_join
+
+
 def pairing_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which both sides may have many rows per key, so that keys must be split much sooner.
 

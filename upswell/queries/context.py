@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upswell.operators.activity import calendar, daily_repo_activity
+from upswell.operators.activity import REPO_DAY, calendar, daily_repo_activity
 from upswell.operators.alerts import all_alerts, daily_summaries
 from upswell.operators.events import staged_from_source
 from upswell.operators.trends import enrich_from_snapshots, trending_languages, trending_repos
@@ -59,9 +59,9 @@ class Derived(Inputs):
         """Scores with language and license."""
         return enrich_from_snapshots(self.trends, self.languages, self.licenses)
 
-    def stored_activity(self) -> DataFrame:
-        """Activity computed once, for operators that use it several times and would otherwise reread the events."""
-        return materialize(self.activity)
+    def stored_activity(self, *counts: str) -> DataFrame:
+        """The activity, or only some of its counts, computed once for operators that use it several times."""
+        return materialize(self.activity.select(*REPO_DAY, *counts) if counts else self.activity)
 
     def served(self) -> Served:
         """The four served tables with all days computed, from the first with events to the one after the last."""

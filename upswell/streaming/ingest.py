@@ -23,9 +23,9 @@ def archive_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load a stream of archive lines into the raw tier by day, and quarantine unreadable ones with the reason."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _route(warehouse, parse_lines(batch), batch_id, F.col("status") == ACCEPTED, RAW_FILE_EVENTS, REFUSED_LINES)
+        _route(warehouse, batch, batch_id, F.col("status") == ACCEPTED, RAW_FILE_EVENTS, REFUSED_LINES)
 
-    return batch_writer(lines, warehouse, "archive_lines", handle)
+    return batch_writer(parse_lines(lines), warehouse, "archive_lines", handle)
 
 
 def ingest_archive_files(warehouse: Warehouse, folder: str) -> None:

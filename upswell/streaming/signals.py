@@ -40,11 +40,11 @@ def threshold_crossings(feed: DataFrame, warehouse: Warehouse, settings: TrendSe
 
     aggregate = RunningAggregate(tables.CROSSING_PARTS, tables.THRESHOLD_CROSSINGS, combine)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        events = staged_from_source(batch)
+    def handle(events: DataFrame, batch_id: int) -> None:
         aggregate.add(warehouse, condense(events.withColumn("events_today", F.lit(1)), events), batch_id)
 
-    return batch_writer(feed, warehouse, "threshold_crossings", handle)
+    staged = staged_from_source(feed).select(*REPO_DAY, "created_at")
+    return batch_writer(staged, warehouse, "threshold_crossings", handle)
 
 
 def star_bursts(feed: DataFrame, warehouse: Warehouse, min_stars: int = 10) -> DataStreamWriter:
@@ -63,15 +63,15 @@ def star_bursts(feed: DataFrame, warehouse: Warehouse, min_stars: int = 10) -> D
 
     aggregate = RunningAggregate(tables.STAR_PARTS, tables.STAR_BURSTS, combine)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(stars: DataFrame, batch_id: int) -> None:
         slot = period_start("created_at", _BURST_SLIDE_SECONDS)
         first_window = F.timestamp_seconds(F.unix_seconds(slot) - _BURST_WINDOW_SECONDS + _BURST_SLIDE_SECONDS)
         days = F.explode(F.array_distinct(F.array(utc_date(first_window), "event_date")))
-        stars = staged_from_source(batch).where(counts_as("stars")).withColumn("event_date", days)
-        per_slot = stars.groupBy(*REPO_DAY, slot.alias("slot_start"), "actor_login")
+        per_slot = stars.withColumn("event_date", days).groupBy(*REPO_DAY, slot.alias("slot_start"), "actor_login")
         aggregate.add(warehouse, per_slot.agg(F.count("*").alias("stars")), batch_id)
 
-    return batch_writer(feed, warehouse, "star_bursts", handle)
+    staged = staged_from_source(feed).where(counts_as("stars")).select(*REPO_DAY, "created_at", "actor_login")
+    return batch_writer(staged, warehouse, "star_bursts", handle)
 
 
 def language_hours(feed: DataFrame, warehouse: Warehouse, languages: DataFrame) -> DataStreamWriter:
@@ -88,10 +88,10 @@ def language_hours(feed: DataFrame, warehouse: Warehouse, languages: DataFrame)
 
     aggregate = RunningAggregate(tables.LANGUAGE_HOUR_PARTS, tables.LANGUAGE_HOURS, combine)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        hour = period_start("created_at", HOUR_SECONDS).alias("hour_start")
-        per_repo = staged_from_source(batch).groupBy(*REPO_DAY, hour)
+    def handle(events: DataFrame, batch_id: int) -> None:
+        per_repo = events.groupBy(*REPO_DAY, period_start("created_at", HOUR_SECONDS).alias("hour_start"))
         counted = per_repo.agg(F.count("*").alias("events"), *type_counts(measures))
         aggregate.add(warehouse, combine(counted.join(labels, "repo_name", "left")), batch_id)
 
-    return batch_writer(feed, warehouse, "language_hours", handle)
+    staged = staged_from_source(feed).select(*REPO_DAY, "created_at", "event_type")
+    return batch_writer(staged, warehouse, "language_hours", handle)
