@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upswell.learning.evaluation import with_vector
-from upswell.scratch import materialize_measured
+from upswell.scratch import materialize
 from upswell.settings import DEFAULTS, TrendSettings
 
 SHARES = {
@@ -29,14 +29,15 @@ def cluster_repos(
     totals = activity.groupBy("repo_name").agg(
         events.alias("events"), *[(F.sum(count) / events).alias(share) for share, count in SHARES.items()]
     )
-    busy_repos, point = totals.where(F.col("events") >= settings.min_events), F.struct(*SHARES)
-    profiles, found = materialize_measured(busy_repos, different_points=F.min(point) < F.max(point))
+    profiles = materialize(totals.where(F.col("events") >= settings.min_events))
+    # Spark's k-means fails unless its first steps find k different points. Each step finds at least one.
+    k = profiles.select(*SHARES).distinct().limit(clusters).count()
     clustered = profiles.withColumn("cluster", F.lit(0))
-    if found["different_points"]:
+    if k > 1:
         points = with_vector(profiles.withColumn("features", F.array(*SHARES)))
-        learners = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster") for seed in range(starts)]
+        learners = [KMeans(k=k, initSteps=k - 1, maxIter=100, seed=seed) for seed in range(starts)]
         best = min((learner.fit(points) for learner in learners), key=lambda model: model.summary.trainingCost)
-        clustered = best.transform(points).drop("features")
+        clustered = best.transform(points).drop("features").withColumnRenamed("prediction", "cluster")
     centre = [F.avg(share).alias(share) for share in SHARES]
     clustered.groupBy("cluster").agg(F.count("*").alias("repos"), *centre).write.parquet(f"{folder}/centres")
     return clustered

@@ -157,7 +157,8 @@ class Warehouse:
 
 def _distribute(table: Table, rows: DataFrame) -> DataFrame:
     """Put the columns in storage order and deal the rows to writer tasks as the table's layout asks."""
-    rows = rows.selectExpr(*table.data_columns, *table.partition_by)
+    # If the insert had to cast a partition column, Spark would sort by the result and lose the clustering.
+    rows = rows.select(*table.data_columns, *[F.col(name).cast(table.columns[name]) for name in table.partition_by])
     if table.layout is Layout.AS_GIVEN:
         return rows
     if table.layout is Layout.BALANCED:

@@ -73,17 +73,25 @@ def unique_events(
     )
     judged = flatten(feed).select(*EVENT_IDENTITY, "archive_hour", reason.alias("reason"))
     delay = max_age + _ARRIVAL_SLOT + max_disorder
-    first_seen = (
-        judged.where("reason IS NULL")
-        .withWatermark("created_at", f"{int(delay.total_seconds())} seconds")
-        .dropDuplicates(EVENT_IDENTITY)
-    )
-    routed = first_seen.unionByName(judged.where("reason IS NOT NULL")).withColumn("event_date", utc_date("created_at"))
+    plausible = judged.where("reason IS NULL").withWatermark("created_at", f"{int(delay.total_seconds())} seconds")
+    new_events = _first_seen(plausible).withColumn("event_date", utc_date("created_at"))
+    routed = new_events.unionByName(judged.where("reason IS NOT NULL"), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _route(warehouse, batch, batch_id, F.isnull("reason"), UNIQUE_EVENTS, REFUSED_EVENTS)
 
-    return batch_writer(routed, warehouse, "unique_events", handle)
+    return batch_writer(routed, warehouse, "unique_events", handle).outputMode("update")
+
+
+def _first_seen(events: DataFrame) -> DataFrame:
+    """Each event once, in the first batch that holds it. The stream must run in update mode.
+
+    ``dropDuplicates`` would send all copies of an event to one task, whereas an aggregation merges them before the
+    shuffle. The current time is fixed per batch, also in a replay, so an event is new if it has met only one such time.
+    """
+    per_event = events.withColumn("batch_time", F.current_timestamp()).groupBy(*EVENT_IDENTITY)
+    updated = per_event.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return updated.where("is_new").drop("is_new")
 
 
 def _route(warehouse: Warehouse, batch: DataFrame, batch_id: int, is_good: Column, good: Table, bad: Table) -> None:
