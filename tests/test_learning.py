@@ -14,6 +14,7 @@ from upswell.learning import bots, forecast, languages, moments, profiles
 from upswell.queries import models
 from upswell.queries.context import Derived
 from upswell.queries.marts_sql import DAILY_REPO_ACTIVITY, TRENDING_REPOS_DAILY
+from upswell.scratch import materialize
 from upswell.sources import tables
 from upswell.sources.inputs import SCHEMAS
 
@@ -27,7 +28,7 @@ def data(spark, large_sample_dir):
 
 @pytest.fixture(scope="module")
 def activity(data):
-    return data.stored_activity()
+    return materialize(data.activity)
 
 
 def activity_of(spark, rows):
@@ -48,7 +49,7 @@ def test_the_forecast_beats_both_simple_guesses(activity, tmp_path):
 
 
 def test_the_forecast_knows_nothing_of_later_days(spark, odd_dir, tmp_path):
-    activity, until_cutoff = Derived(spark, odd_dir).stored_activity(), F.col("event_date") <= CUTOFF
+    activity, until_cutoff = Derived(spark, odd_dir).stored_activity(forecast.COUNTS), F.col("event_date") <= CUTOFF
     with_future, without = (
         forecast.forecast_next_day(rows, CUTOFF, str(tmp_path / name)).predictions.drop("actual_next")
         for name, rows in {"all": activity, "past": activity.where(until_cutoff)}.items()

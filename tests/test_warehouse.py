@@ -105,8 +105,8 @@ def test_a_scope_removes_its_own_scratch_and_no_other(spark):
         [inner_file] = materialize(spark.range(3, numPartitions=1)).inputFiles()
         trial = trial_warehouse(spark)
         trial.setup()
-    assert not files.exists(spark, str(Path(inner_file).parent))
-    assert not files.exists(spark, trial.root)
+    assert not files.has_content(spark, str(Path(inner_file).parent))
+    assert not files.has_content(spark, trial.root)
     assert not spark.catalog.databaseExists(trial.namespaces.raw)
     assert outer.count() == 3
 

@@ -198,13 +198,15 @@ def _score_bots(call: Invocation) -> None:
 
 def _train_forecast(call: Invocation) -> None:
     """Fit and save a model of the next day's events, and show its held-out error."""
-    trained = forecast.forecast_next_day(call.inputs.stored_activity(), call.options.cutoff, call.options.model)
+    activity = call.inputs.stored_activity(forecast.COUNTS)
+    trained = forecast.forecast_next_day(activity, call.options.cutoff, call.options.model)
     print(json.dumps(trained.quality))
 
 
 def _forecast(call: Invocation) -> None:
     """Write the expected next-day events of every trending repo, by a saved model."""
-    forecast.predict_next_day(call.inputs.stored_activity(), call.options.model).write.parquet(call.options.output)
+    activity = call.inputs.stored_activity(forecast.COUNTS)
+    forecast.predict_next_day(activity, call.options.model).write.parquet(call.options.output)
 
 
 def _queries(call: Invocation) -> None:

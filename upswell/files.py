@@ -17,7 +17,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, hadoop_path = locate(spark, path)
-    return file_system.exists(hadoop_path)
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, folder = locate(spark, path)
+    file_system.mkdirs(folder)
+
+
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder with anything in it."""
+    file_system, folder = locate(spark, path)
+    return file_system.exists(folder) and file_system.listStatusIterator(folder).hasNext()

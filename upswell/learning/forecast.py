@@ -12,6 +12,9 @@ from upswell.operators.trends import busy, ever_busy, previous_days, with_next_d
 from upswell.scratch import materialize_measured
 from upswell.settings import DEFAULTS, TrendSettings
 
+# The columns of the activity table that the forecast uses.
+COUNTS = ("events_total", "actors_unique", "stars", "pushes")
+
 _SATURDAY = 5
 _LOG_OF_GREATEST_COUNT = 43.0
 
@@ -59,7 +62,7 @@ def _features(lookback_days: int) -> Column:
     """What is known of a repo at the end of a day."""
     earlier, events = previous_days(lookback_days), F.log1p("events_total")
     observed_days = F.greatest(F.least("days_on_record", F.lit(lookback_days)), F.lit(1))
-    today = [F.log1p(count) for count in ("events_total", "actors_unique", "stars", "pushes")]
+    today = [F.log1p(count) for count in COUNTS]
     yesterday = F.zeroifnull(F.sum(events).over(previous_days(1)))
     usual = F.zeroifnull(F.sum(events).over(earlier)) / observed_days
     share_of_days_active = F.count("*").over(earlier) / observed_days

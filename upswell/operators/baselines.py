@@ -109,7 +109,8 @@ def event_type_scores(activity: DataFrame, settings: TrendSettings = DEFAULTS) -
         today, mean = F.col(measure), F.avg(measure).over(earlier)
         z = z_score(today, mean, F.stddev_samp(measure).over(earlier)).alias("z")
         per_type.append(F.struct(F.lit(measure).alias("measure"), today.alias("today"), mean.alias("avg_prev"), z))
-    scored = activity.withColumn("types", F.array(*per_type)).where(F.col("events_total") >= settings.min_events)
+    candidates = ever_busy(activity, settings.min_events, events="events_total")
+    scored = candidates.withColumn("types", F.array(*per_type)).where(F.col("events_total") >= settings.min_events)
     z_scores = F.transform("types.z", lambda z: settled(z))
     leader = F.array_position(z_scores, F.array_max(z_scores)) - 1
     unpivoted = scored.withColumn("leader", leader).select("*", F.posexplode("types").alias("index", "type"))

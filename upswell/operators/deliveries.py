@@ -37,8 +37,10 @@ def late_events(source: DataFrame, max_days_late: int = MAX_DAYS_LATE) -> DataFr
     late = flatten(source).where(has_repo_and_actor() & ~in_own_shard() & days_late.between(1, max_days_late))
     event = F.struct("event_date", F.col("type").alias("event_type"), "repo_name", "actor_login")
     earliest = Lookup(late.groupBy("event_id").agg(F.min_by(event, "archive_hour").alias("event")), "event_id")
-    also_on_time = earliest.join(staged_from_source(source, "event_id").select("event_id"), "left_semi").distinct()
-    return earliest.rows.join(also_on_time, "event_id", "left_anti").select("event.*")
+    on_time = staged_from_source(source, "event_id").select("event_id")
+    if earliest.is_small:
+        on_time = earliest.join(on_time, "left_semi")
+    return earliest.rows.join(on_time.distinct(), "event_id", "left_anti").select("event.*")
 
 
 def delivery_delays(source: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Both are first brought to one form, a *state*: a repo's language, license and pr
 states have no instant and so sort before all changes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from upswell.functions.labels import primary_language
@@ -37,18 +37,22 @@ def change_states(changes: DataFrame) -> DataFrame:
     )
 
 
+def all_states(languages: DataFrame, licenses: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every state of every repo."""
+    return snapshot_states(languages, licenses).unionByName(change_states(changes))
+
+
 def latest_states(states: DataFrame) -> DataFrame:
     """Each repo's latest state. Repeats and the order of arrival don't matter, so this can merge batch by batch."""
     latest = F.max_by(F.struct(*_STATE), F.struct("changed_at", "change_id"))
     return states.groupBy("repo_name").agg(latest.alias("state")).select("repo_name", "state.*")
 
 
-def metadata_history(languages: DataFrame, licenses: DataFrame, changes: DataFrame) -> DataFrame:
+def metadata_history(states: DataFrame) -> DataFrame:
     """One numbered version per longest period in which a repo was present with the same language and license.
 
     ``valid_from`` is inclusive and null for "since always"; ``valid_to`` is exclusive and null for "still valid".
     """
-    states = snapshot_states(languages, licenses).unionByName(change_states(changes))
     decided = F.max_by(F.struct("is_present", "primary_language", "license"), F.struct("change_id")).alias("state")
     in_time = SplitWindow(["repo_name"], ["changed_at"])
     per_instant = in_time.split(states.groupBy("repo_name", "changed_at").agg(decided))
@@ -65,27 +69,27 @@ def metadata_history(languages: DataFrame, licenses: DataFrame, changes: DataFra
     )
 
 
-def label_as_of_day(trends: DataFrame, history: DataFrame) -> DataFrame:
+def label_as_of_day(trends: DataFrame, states: DataFrame) -> DataFrame:
     """Label each scored repo-day with the metadata valid when the day ended, next to today's metadata.
 
-    Versions that begin and end within one day can match nothing and are left out first. That leaves at most one version
-    per repo and day in the join, however often a repo changes.
+    Only a day's last state can matter. Those states and the scores are put in one timeline per repo, which thus has at
+    most two rows per day however often the repo changes, and each score takes the last state before it.
     """
-    spans = history.select(
-        F.col("repo_name").alias("versioned_repo"),
-        "primary_language",
-        "license",
-        utc_date("valid_from").alias("first_day"),
-        utc_date("valid_to").alias("end_day"),
-    ).where("(first_day < end_day) IS NOT FALSE")
-    covers_day = F.expr(
-        "repo_name = versioned_repo AND (first_day <= event_date) IS NOT FALSE AND (event_date < end_day) IS NOT FALSE"
-    )
-    current = history.where("valid_to IS NULL").selectExpr(
-        "repo_name", "primary_language AS current_language", "license AS current_license"
-    )
-    labels = ["primary_language", "license", "current_language", "current_license"]
-    labelled = trends.join(spans, covers_day, "left").join(current, "repo_name", "left").fillna(UNKNOWN, labels)
-    return labelled.select("event_date", "repo_name", "trend_score", *labels).withColumn(
-        "relabelled", F.expr("primary_language != current_language OR license != current_license")
+    last_of_day = F.max_by(F.struct("primary_language", "license"), F.struct("changed_at", "change_id"))
+    daily = states.groupBy("repo_name", utc_date("changed_at").alias("event_date")).agg(last_of_day.alias("labels"))
+    scores = trends.select("event_date", "repo_name", "trend_score")
+    is_score = F.isnull("labels")
+    in_time = Window.partitionBy("repo_name").orderBy("event_date", is_score)
+    then, now = (
+        F.last("labels", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, Window.unboundedFollowing)
     )
+    labels = {
+        "primary_language": then["primary_language"],
+        "license": then["license"],
+        "current_language": now["primary_language"],
+        "current_license": now["license"],
+    }
+    labelled = scores.unionByName(daily, allowMissingColumns=True).withColumns(labels).where(is_score).drop("labels")
+    differs = F.expr("primary_language != current_language OR license != current_license")
+    return labelled.fillna(UNKNOWN, list(labels)).withColumn("relabelled", differs)

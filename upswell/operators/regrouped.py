@@ -28,7 +28,7 @@ def hourly_spikes(
     in_time = Window.partitionBy("repo_name").orderBy(F.unix_seconds("hour_start"))
     earlier = in_time.rangeBetween(-lookback_hours * HOUR_SECONDS, -1)
     mean, deviation = F.avg("events").over(earlier), F.stddev_samp("events").over(earlier)
-    scored = hourly.withColumns(
+    scored = ever_busy(hourly, min_events, events="events").withColumns(
         {
             "prior_hours": F.count("*").over(earlier),
             "avg_events_prev": mean,

@@ -15,7 +15,9 @@ from upswell.operators.ranking import best_first, list_by_place, top_rows
 from upswell.settings import DEFAULTS, SCORE_WEIGHTS, TrendSettings
 from upswell.sources.tables import TRENDING_REPOS_DAILY, TRENDING_REPOS_ENRICHED
 
-TODAY = ["events_today", "actors_today", "stars_today"]
+# The counts that are scored, under their names in the activity table and in the marts.
+SCORED_COUNTS = ("events_total", "actors_unique", "stars")
+TODAY = ("events_today", "actors_today", "stars_today")
 
 
 def timeline(key: str = "repo_name") -> WindowSpec:
@@ -35,9 +37,7 @@ def next_days(days: int) -> WindowSpec:
 
 def daily_measures(activity: DataFrame) -> DataFrame:
     """The three scored measures of the activity table, under their names in the marts."""
-    return activity.selectExpr(
-        *REPO_DAY, "events_total AS events_today", "actors_unique AS actors_today", "stars AS stars_today"
-    )
+    return activity.select(*REPO_DAY, *SCORED_COUNTS).toDF(*REPO_DAY, *TODAY)
 
 
 def with_next_day(series: DataFrame) -> DataFrame:
@@ -79,12 +79,12 @@ def busy(rows: DataFrame, settings: TrendSettings) -> DataFrame:
     return rows.where(F.col("events_today") >= settings.min_events)
 
 
-def ever_busy(series: DataFrame, min_events: int, key: str = "repo_name") -> DataFrame:
-    """All days of the series that reach ``min_events`` on any day.
+def ever_busy(series: DataFrame, min_events: int, key: str = "repo_name", events: str = "events_today") -> DataFrame:
+    """All rows of the series whose ``events`` reach ``min_events`` in any row.
 
     Most repos never do, and so need no baselines. This window shares its shuffle with theirs.
     """
-    with_peak = series.withColumn("_peak", F.max("events_today").over(Window.partitionBy(key)))
+    with_peak = series.withColumn("_peak", F.max(events).over(Window.partitionBy(key)))
     return with_peak.where(F.col("_peak") >= min_events).drop("_peak")
 
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from upswell.operators.metadata_changes import change_states, latest_states, metadata_history, snapshot_states
+from upswell.operators.metadata_changes import (
+    all_states,
+    change_states,
+    latest_states,
+    metadata_history,
+    snapshot_states,
+)
 from upswell.sources.inputs import Inputs
 from upswell.sources.tables import REPO_METADATA, REPO_METADATA_HISTORY
 from upswell.sources.warehouse import Warehouse
@@ -43,8 +49,8 @@ def current_metadata(warehouse: Warehouse) -> DataFrame:
 
 def rebuild_history(warehouse: Warehouse, inputs: Inputs) -> None:
     """Replace the history table by the versions that the snapshots and the whole feed give."""
-    history = metadata_history(inputs.languages, inputs.licenses, inputs.table("repo_changes"))
-    warehouse.replace_all(REPO_METADATA_HISTORY, history)
+    states = all_states(inputs.languages, inputs.licenses, inputs.table("repo_changes"))
+    warehouse.replace_all(REPO_METADATA_HISTORY, metadata_history(states))
 
 
 def _merge_states(warehouse: Warehouse, states: DataFrame) -> None:

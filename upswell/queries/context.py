@@ -1,6 +1,7 @@
 """What the ready-made queries have in common: derived views of an input folder, and trial warehouses."""
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import UTC, date, datetime
 from typing import NamedTuple
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from upswell.operators.activity import REPO_DAY, calendar, daily_repo_activity
 from upswell.operators.alerts import all_alerts, daily_summaries
 from upswell.operators.events import staged_from_source
-from upswell.operators.trends import enrich_from_snapshots, trending_languages, trending_repos
+from upswell.operators.trends import SCORED_COUNTS, enrich_from_snapshots, trending_languages, trending_repos
 from upswell.plans.daily import stamped
 from upswell.scratch import at_scope_end, materialize, scratch_path
 from upswell.sources.inputs import Inputs
@@ -59,9 +60,9 @@ class Derived(Inputs):
         """Scores with language and license."""
         return enrich_from_snapshots(self.trends, self.languages, self.licenses)
 
-    def stored_activity(self, *counts: str) -> DataFrame:
-        """The activity, or only some of its counts, computed once for operators that use it several times."""
-        return materialize(self.activity.select(*REPO_DAY, *counts) if counts else self.activity)
+    def stored_activity(self, counts: Sequence[str] = SCORED_COUNTS) -> DataFrame:
+        """Some counts of the activity, computed once for operators that would otherwise reread the events."""
+        return materialize(self.activity.select(*REPO_DAY, *counts))
 
     def served(self) -> Served:
         """The four served tables with all days computed, from the first with events to the one after the last."""

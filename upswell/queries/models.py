@@ -12,7 +12,7 @@ from upswell.scratch import scratch_path
 
 def forecast_repo_events(spark: SparkSession, data_dir: str, cutoff: Day = date(2025, 9, 28)) -> DataFrame:
     """Next-day events of trending repos from ``cutoff`` on, by a model of the days before."""
-    activity = Derived(spark, data_dir).stored_activity()
+    activity = Derived(spark, data_dir).stored_activity(forecast.COUNTS)
     return forecast.forecast_next_day(activity, parse_day(cutoff), scratch_path(spark, "forecast")).predictions
 
 

@@ -18,7 +18,7 @@ def robust_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of each repo's share of the day's events."""
-    return baselines.traffic_adjusted_scores(Derived(spark, data_dir).stored_activity("events_total"))
+    return baselines.traffic_adjusted_scores(Derived(spark, data_dir).stored_activity(["events_total"]))
 
 
 def decayed_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from upswell.operators import deliveries, metadata_changes, payloads, quality
 from upswell.plans import maintenance, metadata
 from upswell.queries.context import Derived, trial_warehouse
-from upswell.scratch import materialize
 from upswell.sources.tables import DAILY_REPO_ACTIVITY, REPO_METADATA_HISTORY
 
 
@@ -39,8 +38,8 @@ def repo_metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_as_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored repo-days with the metadata of their own day, and whether today's would relabel them."""
     data = Derived(spark, data_dir)
-    history = metadata_changes.metadata_history(data.languages, data.licenses, data.table("repo_changes"))
-    return metadata_changes.label_as_of_day(data.trends, materialize(history))
+    states = metadata_changes.all_states(data.languages, data.licenses, data.table("repo_changes"))
+    return metadata_changes.label_as_of_day(data.trends, states)
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

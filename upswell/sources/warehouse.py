@@ -66,7 +66,7 @@ class Warehouse:
 
     def was_written(self, table: Table) -> bool:
         """Whether any job, in this session or another, has written to the table."""
-        return files.exists(self.spark, self.location(table))
+        return files.has_content(self.spark, self.location(table))
 
     def days(self, table: Table) -> list[date]:
         """The days that the catalog lists for the table, in order. A day that was emptied may be among them."""
@@ -140,6 +140,8 @@ class Warehouse:
         self._create_namespace(getattr(self.namespaces, table.tier))
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
         has_files = self.was_written(table)
+        if not has_files:
+            files.make_folder(self.spark, self.location(table))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING parquet {partitioning}"
             f" OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_quoted(self.location(table))}"
