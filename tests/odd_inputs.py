@@ -46,9 +46,9 @@ LANGUAGE_LISTS = [
 LICENSES = ["mit", "MIT", "gpl", "", None]
 
 
-def odd_tables() -> dict[str, list]:
+def odd_tables(seed: int = 7) -> dict[str, list]:
     """The rows of every input table."""
-    random = Random(7)
+    random = Random(seed)
     named = [HOT_REPO, "twin/a", "twin/b", "old/name", None, *BUSY_REPOS, *QUIET_REPOS[:9], "never/active"]
     return {
         "source_events": _with_delivery_faults(random, _ordinary_events(random)) + _patterned_events(),

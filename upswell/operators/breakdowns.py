@@ -1,8 +1,9 @@
 """All activity, trending or not, broken down by language and license."""
 
-from itertools import product
+import operator
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from upswell.operators.activity import REPO_DAY, sums, type_counts
@@ -13,34 +14,58 @@ from upswell.settings import UNKNOWN
 # Stands in the cube for a dimension that a row isn't grouped by.
 ALL_VALUES = "*"
 
+_DIMENSIONS = ("event_date", "primary_language", "license")
+
 
 def activity_cube(staged: DataFrame, languages: DataFrame, licenses: DataFrame) -> DataFrame:
     """Events, stars, and exact distinct repos and accounts for all eight groupings by day, language and license.
 
     ``level`` has a y or n for each of the three. A plain ``cube`` with two distinct counts would shuffle 24 copies of
-    each event. Here events are first reduced to the finest cells of each repo and each account. Those are brought
-    together per repo or account, where the eight groupings can be made distinct without another shuffle.
+    each event. Here each member, be it a repo or an account, counts in only the first of its cells within a group. That
+    makes distinct counts add up like events, so only the totals of the cells are copied to all levels.
     """
     labels = Lookup(one_label_per_repo(languages, licenses), "repo_name")
     events = labels.join(staged.select(*REPO_DAY, "actor_login", "event_type"), "left")
-    finest, members = ["event_date", "primary_language", "license"], ["repo_name", "actor_login"]
-    per_member = (
+    member_cells = (
         events.fillna(UNKNOWN, ["primary_language", "license"])
-        .groupingSets([[*finest, member] for member in members], *finest, *members)
+        .selectExpr("*", "stack(2, repo_name, true, actor_login, false) AS (member, is_repo)")
+        .groupBy("member", "is_repo", *_DIMENSIONS)
         .agg(F.count("*").alias("events"), *type_counts(["stars"]))
-        .repartition(*members)
     )
-    levels = F.lit(["".join(letters) for letters in product("yn", repeat=len(finest))])
-    grouped = {name: F.when(F.substring("level", at, 1) == "y", F.col(name)) for at, name in enumerate(finest, start=1)}
-    in_all_levels = per_member.withColumn("level", F.explode(levels)).withColumns(grouped)
-    distinct = in_all_levels.groupBy(*members, "level", *finest).agg(*sums("events", "stars"))
-    cube = distinct.groupBy("level", *finest).agg(
-        *[F.sum(F.when(F.isnotnull("repo_name"), F.col(count))).alias(count) for count in ("events", "stars")],
-        F.count("repo_name").alias("repos"),
-        F.count("actor_login").alias("actors"),
+    is_first = _first_cell_in_group(Window.partitionBy("member", "is_repo"))
+    cells = (
+        member_cells.withColumns(is_first)
+        .groupBy("is_repo", *_DIMENSIONS)
+        .agg(*sums("events", "stars"), *[F.count_if(level).alias(level) for level in is_first])
+        .unpivot(["is_repo", *_DIMENSIONS, "events", "stars"], list(is_first), "level", "members")
+    )
+    group = [
+        F.when(F.substring("level", at, 1) == "y", F.col(name).cast("string")).otherwise(ALL_VALUES).alias(name)
+        for at, name in enumerate(_DIMENSIONS, start=1)
+    ]
+    cube = cells.groupBy("level", *group).agg(
+        F.expr("sum(events) FILTER (WHERE is_repo) AS events"),
+        F.expr("sum(stars) FILTER (WHERE is_repo) AS stars"),
+        F.expr("sum(members) FILTER (WHERE is_repo) AS repos"),
+        F.expr("sum(members) FILTER (WHERE NOT is_repo) AS actors"),
     )
-    as_text = cube.withColumn("event_date", F.col("event_date").cast("string"))
-    return as_text.withColumnRenamed("event_date", "event_day").fillna(ALL_VALUES)
+    return cube.withColumnRenamed("event_date", "event_day")
+
+
+def _first_cell_in_group(of_member: WindowSpec) -> dict[str, Column]:
+    """Per level, whether a row is the member's first cell in its group.
+
+    Every subset of three dimensions is the start of one of their three rotations, so three sort orders are enough.
+    """
+    is_first = {}
+    for start in range(len(_DIMENSIONS)):
+        order = _DIMENSIONS[start:] + _DIMENSIONS[:start]
+        previous = {name: F.lag(name).over(of_member.orderBy(*order)) for name in order}
+        changes = [previous["event_date"].isNull(), *[previous[name] != F.col(name) for name in order]]
+        for length, has_changed in enumerate(accumulate(changes, operator.or_)):
+            level = "".join("y" if name in order[:length] else "n" for name in _DIMENSIONS)
+            is_first.setdefault(level, has_changed)
+    return is_first
 
 
 def language_weights(languages: DataFrame) -> DataFrame:

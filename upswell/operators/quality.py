@@ -30,14 +30,16 @@ def source_quality_report(source: DataFrame) -> DataFrame:
     """Account for every row of each shard: why it is dropped or, if it is staged, what is still wrong with it."""
     reason = F.col("drop_reason")
     staged = reason.isNull()
-    per_shard = with_drop_reason(source).groupBy("shard")
+    # Parsed inside the aggregation, the JSON would keep all of it from being compiled.
+    is_bad_payload = staged & ~is_json_object(F.col("payload"))
+    per_shard = with_drop_reason(source).withColumn("is_bad_payload", is_bad_payload).groupBy("shard")
     return per_shard.agg(
         F.count("*").alias("source_rows"),
         *[F.count_if(reason == name).alias(name) for name in DROP_REASONS],
         F.count_if(staged).alias("staged_rows"),
         (F.count_if(staged) - F.count_distinct(F.when(staged, F.col("event_id")))).alias("repeated_rows"),
         F.count_if(staged & F.isnull("type")).alias("no_type"),
-        F.count(F.when(staged & ~is_json_object(F.col("payload")), 1)).alias("bad_payload"),
+        F.count_if("is_bad_payload").alias("bad_payload"),
     )
 
 
