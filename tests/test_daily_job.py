@@ -63,6 +63,13 @@ def test_extract_replaces_a_day_unless_told_to_append(warehouse, inputs):
     assert warehouse.read(tables.RAW_EVENTS).count() == 6
 
 
+def test_a_day_that_the_archive_has_lost_is_kept(warehouse, inputs, caplog):
+    extract.extract_day(warehouse, inputs.source, day(1))
+    extract.extract_day(warehouse, inputs.source.where("shard != '20250101'"), day(1))
+    assert warehouse.read(tables.RAW_EVENTS).count() == 3
+    assert "no events of 2025-01-01" in caplog.text
+
+
 def test_backfill_resumes_after_the_last_complete_step(warehouse, inputs, clean_run):
     assert extract.backfill_raw(warehouse, inputs.source, before=day(3)) == DAYS[:2]
     with crash_before_writing(tables.RAW_EVENTS):

@@ -39,8 +39,10 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
     assert not of_megabytes(65).is_small
 
 
-def test_a_salted_join_spreads_the_hot_key(cramped_spark, skewed):
-    joined = salted_join(frame(cramped_spark, ROWS, skewed), frame(cramped_spark, "key string", [("hot",)]), ["key"])
+@pytest.mark.parametrize("key", ["hot", None])
+def test_a_salted_join_spreads_a_frequent_key(cramped_spark, key):
+    rows = frame(cramped_spark, ROWS, [(key, number, 0.0) for number in range(200)])
+    joined = salted_join(rows, frame(cramped_spark, "key string", [("hot",)]), ["key"], "left")
     per_task = Counter(values_of(joined, F.spark_partition_id()))
     assert per_task.total() == 200
     assert len(per_task) == 3

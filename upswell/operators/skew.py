@@ -1,7 +1,9 @@
 """Joins, windows and medians that stay exact and parallel when one key holds a large part of all rows."""
 
 import math
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int | None = None
 ) -> DataFrame:
-    """An inner, left or semi join in which the hot keys of ``rows`` are spread over several tasks.
+    """An inner, left or semi join in which the hot keys and the null keys of ``rows`` are spread over several tasks.
 
     Only the lookup rows of hot keys are copied. The list of hot keys is broadcast and therefore limited to the largest
     ones; any other key has at most a ten-thousandth of the rows, and is joined unsplit.
@@ -35,7 +37,9 @@ def salted_join(
     hot = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), *on).limit(_MOST_SALTED_KEYS))
     salts = F.coalesce("_salts", F.lit(1))
     # A retried task must choose the same salts, so they come from the row and its partition rather than from chance.
-    own_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    matches_nothing = reduce(operator.or_, map(F.isnull, on))
+    own_salt = F.when(matches_nothing, row_hash).otherwise(F.pmod(row_hash, salts))
     spread = rows.join(hot, on, "left").select(*rows.columns, own_salt.alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copies = lookup.join(hot, on, "left").select(*lookup.columns, every_salt.alias("_salt"))

@@ -18,9 +18,14 @@ BACKFILLED = "backfilled"
 
 
 def extract_days(warehouse: Warehouse, source: DataFrame, days: Sequence[date]) -> None:
-    """Replace some days of the raw table by their shards' events, in one Spark job."""
+    """Replace some days of the raw table by their shards' events, in one Spark job.
+
+    A day of which the archive has no events keeps its stored rows, which may be the only copy left.
+    """
     logger.info("Extracting %s", ", ".join(map(str, days)))
-    warehouse.replace_days(RAW_EVENTS, extract_events(in_shards(source, days)), days)
+    written = warehouse.overwrite_partitions(RAW_EVENTS, extract_events(in_shards(source, days)))
+    for day in sorted(set(days) - set(written)):
+        logger.warning("The archive has no events of %s", day)
 
 
 def extract_day(warehouse: Warehouse, source: DataFrame, day: Day, append: bool = False) -> None:

@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 def repair_raw_days(warehouse: Warehouse, source: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """Extract again the days whose stored row count differs from the archive's, and report on every day checked.
 
-    By default these are the days that have a shard, so a day that the archive no longer holds is not emptied.
+    By default these are the days that have a shard. A day that the archive no longer holds is never emptied.
     """
     days = archive_days(source) if days is None else days
 
