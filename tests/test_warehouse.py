@@ -61,7 +61,7 @@ def test_nothing_survives_replacing_all(filled, things):
 
 
 def test_upsert_replaces_only_rows_with_the_same_keys(filled, things):
-    filled.upsert(TABLE, things((day(1), "a", 7), (day(1), "c", 8)), ["event_date", "name"], [day(1)])
+    filled.upsert(TABLE, things((day(1), "a", 7), (day(1), "c", 8)), ["event_date", "name"])
     assert_rows(filled.read(TABLE), [STORED[0], (day(1), "a", 7), (day(1), "c", 8), *STORED[2:]])
 
 

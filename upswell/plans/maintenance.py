@@ -104,7 +104,7 @@ def merge_late_events(
     gains = late.groupBy(*REPO_DAY).agg(F.count("*").alias("late_events"))
     gains = Lookup(gains.join(existing, REPO_DAY, "left").fillna({"action": "insert"}), *REPO_DAY)
     on_time = gains.join(staged_from_source(in_shards(source, days)).select(*late.columns), "left_semi")
-    warehouse.upsert(DAILY_REPO_ACTIVITY, materialize(daily_repo_activity(on_time.unionByName(late))), REPO_DAY, days)
+    warehouse.upsert(DAILY_REPO_ACTIVITY, daily_repo_activity(on_time.unionByName(late)), REPO_DAY)
     return warehouse.read(DAILY_REPO_ACTIVITY, days).join(gains.rows, REPO_DAY)
 
 

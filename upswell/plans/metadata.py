@@ -10,6 +10,7 @@ from upswell.operators.metadata_changes import (
     metadata_history,
     snapshot_states,
 )
+from upswell.scratch import materialize
 from upswell.sources.inputs import Inputs
 from upswell.sources.tables import REPO_METADATA, REPO_METADATA_HISTORY
 from upswell.sources.warehouse import Warehouse
@@ -54,8 +55,12 @@ def rebuild_history(warehouse: Warehouse, inputs: Inputs) -> None:
 
 
 def _merge_states(warehouse: Warehouse, states: DataFrame) -> None:
+    """Only the repos in ``states`` are compared. If they are few, all others are copied without a shuffle."""
     bucket = F.pmod(F.xxhash64("repo_name"), _BUCKETS).cast("int")
-    if warehouse.was_written(REPO_METADATA):
-        touched = states.agg(F.collect_set(bucket)).first()[0]
-        states = states.unionByName(warehouse.read(REPO_METADATA).where(F.col("bucket").isin(touched)).drop("bucket"))
-    warehouse.overwrite_partitions(REPO_METADATA, latest_states(states).withColumn("bucket", bucket))
+    if not warehouse.was_written(REPO_METADATA):
+        warehouse.overwrite_partitions(REPO_METADATA, latest_states(states).withColumn("bucket", bucket))
+        return
+    incoming = materialize(latest_states(states))
+    rivals = warehouse.read(REPO_METADATA).join(incoming, "repo_name", "left_semi").drop("bucket")
+    winners = latest_states(incoming.unionByName(rivals))
+    warehouse.upsert(REPO_METADATA, winners.withColumn("bucket", bucket), ["repo_name"])

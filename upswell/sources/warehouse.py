@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from upswell import files
+from upswell.scratch import materialize_measured
 from upswell.sources.tables import DECLARED_TABLES, Layout, Table
 
 logger = logging.getLogger(__name__)
@@ -105,10 +106,12 @@ class Warehouse:
         else:
             self._insert(table, _distribute(table, rows), overwrite=True)
 
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str], days: Sequence[date]) -> None:
-        """Insert ``rows``, which lie in ``days``, in place of the stored rows that have the same keys."""
-        kept = self.read(table, days).join(rows, list(keys), "left_anti")
-        self.overwrite_partitions(table, kept.unionByName(rows.selectExpr(*table.columns)))
+    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert ``rows`` in place of stored rows with the same keys, rewriting only the partitions they fall in."""
+        partition = F.col(table.partition_by[0])
+        rows, touched = materialize_measured(rows.select(*table.columns), partitions=F.collect_set(partition))
+        kept = self.read(table).where(partition.isin(touched["partitions"])).join(rows, list(keys), "left_anti")
+        self.overwrite_partitions(table, kept.unionByName(rows))
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         order = [*table.partition_by, *table.cluster_by]

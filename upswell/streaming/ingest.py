@@ -62,8 +62,8 @@ def unique_events(
 
     A time is plausible if it lies before the end of the hour of arrival and at most ``max_age`` before its start. Only
     such rows move the watermark, so a wrong clock harms no other row. The watermark trails by that whole span, plus
-    ``max_disorder`` for files that are picked up out of order. So the state holds a few days of events, and yet no
-    plausible row is ever too late.
+    ``max_disorder``. So the state holds a few days of events, and no plausible row is too late unless its file is
+    picked up after one that arrived over ``max_disorder`` later.
     """
     age = F.unix_micros("archive_hour") - F.unix_micros("created_at")
     reason = (
