@@ -36,11 +36,12 @@ NOTHING_FITS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session far from UTC, so that any reliance on its time zone shows. Failed tasks are retried once."""
+    """A session far from UTC, so that any reliance on its time zone shows. Failed work is retried."""
     config = {
         **QUICK_START,
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.stage.maxConsecutiveAttempts": "20",
     }
     session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("OFF")

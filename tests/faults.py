@@ -1,11 +1,12 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Making things go wrong on purpose: crashes at a chosen point, and lost executors."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Event, Thread
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from upswell import Warehouse
 from upswell.sources.tables import Table
@@ -24,3 +25,25 @@ def crash_before_writing(doomed: Table) -> Iterator[None]:
     with patch.object(Warehouse, "overwrite_partitions", overwrite_or_crash):
         with pytest.raises(Exception, match="planned crash"):
             yield
+
+
+@contextmanager
+def losing_the_executor(spark: SparkSession, every_seconds: float, times: int) -> Iterator[None]:
+    """While the block runs, keep making Spark forget all shuffle output and cached blocks, as after a lost executor."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), Event()
+
+    def lose_repeatedly() -> None:
+        for _ in range(times):
+            if finished.wait(every_seconds):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(cached, False)
+
+    saboteur = Thread(target=lose_repeatedly)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
