@@ -68,11 +68,19 @@ def test_upkeep_commands(upswell):
     assert [row["other_day"] for row in upswell("audit")] == [0, 0, 0, 1]
 
 
-def test_a_stream_catches_up_and_stops(spark, upswell, inputs, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "table", "days"),
+    [
+        ("alerts", "live_repo_alerts", 1),
+        ("crossings", "threshold_crossings", 3),
+        ("language-hours", "language_hours", 3),
+    ],
+)
+def test_a_stream_catches_up_and_stops(spark, upswell, inputs, tmp_path, name, table, days):
     spark.read.parquet(f"{inputs}/source_events.parquet").write.parquet(str(tmp_path / "landing"))
-    upswell("stream", "alerts", "--landing", str(tmp_path / "landing"))
-    [day_folder] = tmp_path.glob("warehouse/*_mart/live_repo_alerts/event_date=*")
-    assert day_folder.name == "event_date=2025-01-03"
+    upswell("stream", name, "--landing", str(tmp_path / "landing"))
+    stored = sorted(folder.name for folder in tmp_path.glob(f"warehouse/*_mart/{table}/event_date=*"))
+    assert (len(stored), stored[-1]) == (days, "event_date=2025-01-03")
 
 
 def test_a_query_is_previewed_or_saved(spark, upswell, tmp_path):

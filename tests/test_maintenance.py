@@ -62,6 +62,14 @@ def test_a_day_lost_while_its_files_were_swapped_is_restored(fragmented, source)
     assert_rows(fragmented.read(RAW_EVENTS), extract_events(source))
 
 
+def test_a_compacted_copy_that_lacks_rows_replaces_nothing(fragmented, monkeypatch):
+    write_all, before = fragmented.replace_all, set(fragmented.read(RAW_EVENTS).inputFiles())
+    monkeypatch.setattr(fragmented, "replace_all", lambda table, rows: write_all(table, rows.distinct()))
+    with pytest.raises(RuntimeError, match="nothing was replaced"):
+        maintenance.compact_raw_table(fragmented)
+    assert set(fragmented.read(RAW_EVENTS).inputFiles()) == before
+
+
 def test_late_events_are_merged_once(spark, warehouse):
     on_time, late = event(at(1), "a", "ada"), event(at(1), "a", "ada", "WatchEvent", arrived=at(2))
     redelivered = [{**row, "shard": "20250103", "archive_hour": at(3)} for row in (on_time, late)]

@@ -46,6 +46,8 @@ class Invocation:
 
     @cached_property
     def inputs(self) -> Derived:
+        if self.options.inputs is None:
+            raise SystemExit("this needs --inputs")
         return Derived(self.spark, self.options.inputs)
 
     @cached_property
@@ -124,7 +126,7 @@ def _repair(call: Invocation) -> None:
 
 
 def _compact(call: Invocation) -> None:
-    """Rewrite raw days into few files that each hold a range of repos."""
+    """Rewrite raw days into few files, bringing each repo's rows together."""
     maintenance.compact_raw_table(call.warehouse, call.options.dates)
 
 
@@ -276,8 +278,9 @@ COMMANDS = {
     "stream": Command(
         _stream,
         option("name", "the live table to keep", choices=_STREAMS)
-        + _JOB
+        + WAREHOUSE
         + LANDING
+        + option("--inputs", "where the metadata snapshots are, for the streams that label repos", metavar="LOCATION")
         + option("--every", "keep running, with a batch this often (default: catch up)", type=int, metavar="SECONDS")
         + option("--max-files", "most files per batch (default: %(default)s)", type=int, default=1000)
         + SETTINGS,

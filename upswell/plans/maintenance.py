@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,7 @@ from upswell.operators.quality import source_quality_report, with_drop_reason
 from upswell.operators.skew import Lookup
 from upswell.plans.extract import extract_days
 from upswell.scratch import materialize
-from upswell.sources.tables import COMPACTED_RAW_EVENTS, DAILY_REPO_ACTIVITY, DROPPED_EVENTS, RAW_EVENTS, Layout
+from upswell.sources.tables import COMPACTED_RAW_EVENTS, DAILY_REPO_ACTIVITY, DROPPED_EVENTS, RAW_EVENTS
 from upswell.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -54,7 +53,7 @@ def compact_raw_table(warehouse: Warehouse, days: Sequence[date] | None = None)
     _restore_interrupted_compaction(warehouse)
     raw = warehouse.read(RAW_EVENTS, days)
     warehouse.replace_all(COMPACTED_RAW_EVENTS, raw)
-    expected = _rows_per_day(warehouse.read(RAW_EVENTS, days))
+    expected = _rows_per_day(raw)
     if _rows_per_day(warehouse.read(COMPACTED_RAW_EVENTS)) != expected:
         _clear_holding_table(warehouse)
         raise RuntimeError("the compacted copy does not have the raw table's row counts; nothing was replaced")
@@ -74,8 +73,7 @@ def _restore_interrupted_compaction(warehouse: Warehouse) -> None:
 
 
 def _publish_compacted(warehouse: Warehouse, days: Sequence[date]) -> None:
-    without_shuffle = replace(RAW_EVENTS, layout=Layout.AS_GIVEN)
-    warehouse.overwrite_partitions(without_shuffle, warehouse.read(COMPACTED_RAW_EVENTS, days))
+    warehouse.overwrite_partitions(RAW_EVENTS, warehouse.read(COMPACTED_RAW_EVENTS, days))
 
 
 def _clear_holding_table(warehouse: Warehouse) -> None:
