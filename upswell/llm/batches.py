@@ -51,6 +51,12 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of ``flat_bytes``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def text_function(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from upswell.llm.batches import flat_bytes
+from upswell.llm.batches import binary_array, flat_bytes
 
 # The split pattern of the common byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,11 +46,19 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = flat_bytes(texts)
     starts_piece = np.zeros(len(data) + 1, bool)
     if len(data) > 1:
-        starts_piece[1:-1] = _BORDERS[np.ndarray(len(data) - 1, "<u2", data, strides=(1,))]
+        starts_piece[1:-1] = _BORDERS.take(np.ndarray(len(data) - 1, "<u2", data, strides=(1,)))
     starts_piece[offsets] = True
-    cuts = np.flatnonzero(starts_piece).astype(np.int32)
-    pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return pieces, np.searchsorted(cuts, offsets)
+    cuts = np.flatnonzero(starts_piece)
+    return binary_array(data, cuts), np.searchsorted(cuts, offsets)
+
+
+def strung_together(pieces: pa.Array, most: int) -> pa.Array:
+    """Texts of up to ``most`` consecutive pieces that give the same ids, for a tokenizer that is slow to start a text."""
+    data, offsets = flat_bytes(pieces)
+    joints = offsets[1:-1]
+    holds = _BORDERS[data[joints - 1] + 256 * data[joints].astype(np.int32)]
+    holds[most - 1 :: most] = False
+    return binary_array(data, np.concatenate([[0], joints[~holds], offsets[-1:]]))
 
 
 class PieceEncoder:

@@ -15,18 +15,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from upswell.llm.batches import SLICE_BYTES, Batches, map_batches, offsets_of, text_slices
-from upswell.llm.columns import row_key, utf8
+from upswell.llm.batches import SLICE_BYTES, Batches, binary_array, flat_bytes, map_batches, offsets_of, text_slices
+from upswell.llm.columns import or_empty, row_key
 from upswell.llm.frames import releasing_shuffles
 from upswell.llm.grammar import Grammar, compress
-from upswell.llm.pieces import IDS_TYPE, PieceEncoder
+from upswell.llm.pieces import IDS_TYPE, PieceEncoder, strung_together
 from upswell.llm.vocabulary import broadcast_file
 
 _SHARD = (
     "offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, symbol_bytes int,"
     " terminals binary, rules binary, lengths binary, sequence binary, marks binary"
 )
+_PIECES_PER_TEXT = 64
 _PART = "part int, part_start long"
 # Shards are few and large, so row groups are closed by size from the first row on.
 _FILE_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
@@ -40,7 +42,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
     is just the end id. Null ids come last, equal ids go by a hash of the text, and a repeated row is written each time.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), row_key().text_hash.alias("hash"), utf8().alias("text"))
+    text = F.make_valid_utf8(or_empty()).cast("binary")
+    texts = docs.select(F.col("doc_id").cast("long"), row_key().text_hash.alias("hash"), text.alias("text"))
     order = [F.asc_nulls_last("doc_id"), "hash"]
     to_shards = partial(_shards, tokenizer=broadcast_file(spark, tokenizer_file), end_id=end_id, size=shard_bytes)
     shards = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), to_shards, _SHARD)
@@ -84,16 +87,27 @@ def _encoder(tokenizer_json: bytes) -> Callable[[pa.Array], pa.Array]:
     tokenizer.no_padding()
 
     def encode(texts: pa.Array) -> pa.Array:
-        strings = [text.decode(errors="replace") for text in texts.to_pylist()]
-        return pa.array([found.ids for found in tokenizer.encode_batch_fast(strings, add_special_tokens=False)], IDS_TYPE)
+        encodings = tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        return pa.array((encoding.ids for encoding in encodings), IDS_TYPE)
 
-    return PieceEncoder(encode).encode if _splits_by_pattern(json.loads(tokenizer_json)) else encode
+    if not _splits_by_pattern(json.loads(tokenizer_json)):
+        return encode
+    # A byte-level token is spelled with one character per byte.
+    token_bytes = np.array([len(tokenizer.id_to_token(id_) or "") for id_ in range(tokenizer.get_vocab_size())])
+
+    def encode_pieces(pieces: pa.Array) -> pa.Array:
+        ids = encode(strung_together(pieces, _PIECES_PER_TEXT)).flatten()
+        first_ids = np.searchsorted(offsets_of(token_bytes[ids.to_numpy()]), flat_bytes(pieces)[1])
+        return pa.ListArray.from_arrays(first_ids.astype(np.int32), ids)
+
+    return PieceEncoder(encode_pieces).encode
 
 
 def _splits_by_pattern(config: dict) -> bool:
     usual = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     only_special = all(token["special"] for token in config.get("added_tokens", []))
-    return only_special and not config.get("normalizer") and usual.items() <= (config.get("pre_tokenizer") or {}).items()
+    splits = usual.items() <= (config.get("pre_tokenizer") or {}).items() and not config.get("normalizer")
+    return splits and only_special and all(char in config["model"]["vocab"] for char in ByteLevel.alphabet())
 
 
 def _shards(batches: Batches, tokenizer: Broadcast, end_id: int, size: int) -> Batches:
@@ -129,12 +143,11 @@ def _grammar(shard: dict) -> Grammar:
 def _documents(batches: Batches) -> Batches:
     for shard in (row for batch in batches for row in batch.to_pylist()):
         ids, offsets = _grammar(shard).expand(), offsets_of(shard["doc_tokens"])
-        buffers = [None, pa.py_buffer(offsets * ids.itemsize), pa.py_buffer(ids)]
         columns = {
             "doc_id": pa.array(shard["doc_ids"], pa.int64()),
             "start": shard["start"] + offsets[:-1],
             "n_tokens": np.diff(offsets),
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary()),
+            "ids": binary_array(ids, offsets * ids.itemsize),
         }
         yield pa.record_batch(columns)
 
