@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import Column, DataFrame
 
-from upswell.sources.inputs import SCHEMAS
-
 
 def _plain(value):
     """Structs become tuples, and instants become UTC clock times without a zone."""
@@ -60,10 +58,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the input tables in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(statement)
 
 

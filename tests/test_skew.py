@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from tests.compare import assert_rows, values_of
 from upswell.operators.ranking import top_rows
-from upswell.operators.skew import Lookup, SplitWindow, exact_median, salted_join, with_place
+from upswell.operators.skew import Lookup, SplitWindow, exact_median, pairing_join, salted_join, with_place
 
 ROWS = "key string, id int, value double"
 LOOKUP = [("hot", "x"), ("hot", "y"), ("key1", "z"), ("unused", "w"), (None, "v")]
@@ -82,3 +82,11 @@ def test_top_rows_with_any_limit(spark, limit):
     rows = spark.range(5000, numPartitions=2).withColumn("key", F.lit("hot"))
     first = top_rows(rows, ["key"], [F.desc("id")], limit)
     assert_rows(first.select("id", "place"), [(5000 - place, place) for place in range(1, limit + 1)])
+
+
+def test_a_pairing_join_splits_every_large_key(cramped_spark, monkeypatch):
+    monkeypatch.setattr("upswell.operators.skew._MOST_SALTED_KEYS", 1)
+    left = frame(cramped_spark, ROWS, [(f"key{number % 5}", number, 0.0) for number in range(500)])
+    paired = pairing_join(left, left.select("key", F.col("id").alias("other")), ["key"])
+    spread = paired.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count("*"), F.count_distinct("task"))
+    assert_rows(spread, [(f"key{number}", 100 * 100, 3) for number in range(5)])

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from upswell.functions.names import exact_column, spare_name
 from upswell.scratch import materialize, materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.upswell.maxBroadcastBytes"
@@ -24,26 +25,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", rows_per_task: int | None = None
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or semi join in which the hot keys and the null keys of ``rows`` are spread over several tasks.
 
     Only the lookup rows of hot keys are copied. The list of hot keys is broadcast and therefore limited to the largest
     ones; any other key has at most a ten-thousandth of the rows, and is joined unsplit.
     """
-    on, share = list(on), rows_per_task or hot_key_rows(rows.sparkSession)
-    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / share).alias("_salts"))
-    hot = F.broadcast(sizes.where("_salts > 1").orderBy(F.desc("_salts"), *on).limit(_MOST_SALTED_KEYS))
-    salts = F.coalesce("_salts", F.lit(1))
-    # A retried task must choose the same salts, so they come from the row and its partition rather than from chance.
-    row_hash = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    matches_nothing = reduce(operator.or_, map(F.isnull, on))
-    own_salt = F.when(matches_nothing, row_hash).otherwise(F.pmod(row_hash, salts))
-    spread = rows.join(hot, on, "left").select(*rows.columns, own_salt.alias("_salt"))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    copies = lookup.join(hot, on, "left").select(*lookup.columns, every_salt.alias("_salt"))
-    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+    salts = spare_name()
+    hot = _hot_keys(rows, on, hot_key_rows(rows.sparkSession), salts)
+    largest = F.broadcast(hot.orderBy(F.desc(salts), *on).limit(_MOST_SALTED_KEYS))
+    return _join_on_salts(*[side.join(largest, list(on), "left") for side in (rows, lookup)], on, how, salts)
 
 
 def join_for(spark: SparkSession, row_count: int) -> Callable[..., DataFrame]:
@@ -54,9 +45,30 @@ def join_for(spark: SparkSession, row_count: int) -> Callable[..., DataFrame]:
 def pairing_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which both sides may have many rows per key, so that keys must be split much sooner.
 
-    Spark's own skew handling looks at a task's input, and misses a small key with a large output.
+    Spark's own skew handling looks at a task's input, and misses a small key with a large output. Here every such key
+    is split, however many there are.
     """
-    return salted_join(left, right, on, rows_per_task=math.isqrt(hot_key_rows(left.sparkSession)))
+    salts = spare_name()
+    hot = Lookup(_hot_keys(left, on, math.isqrt(hot_key_rows(left.sparkSession)), salts), *on)
+    if hot.is_empty:
+        return left.join(right, list(on))
+    return _join_on_salts(hot.join(left, "left"), hot.join(right, "left"), on, "inner", salts)
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str], rows_per_task: int, salts: str) -> DataFrame:
+    return rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias(salts)).where(F.col(salts) > 1)
+
+
+def _join_on_salts(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salts: str) -> DataFrame:
+    """Both sides say in the column ``salts`` over how many tasks their key is spread; null means one."""
+    count = F.coalesce(salts, F.lit(1))
+    hashable = [exact_column(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    # A retried task must choose the same salts, so they come from the row and its partition rather than from chance.
+    row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
+    matches_nothing = reduce(operator.or_, map(F.isnull, on))
+    spread = rows.withColumn(salts, F.when(matches_nothing, row_hash).otherwise(F.pmod(row_hash, count)))
+    copies = lookup.withColumn(salts, F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.join(copies, [*on, salts], how).drop(salts)
 
 
 class Lookup:
@@ -71,7 +83,7 @@ class Lookup:
         self.rows, size = materialize_measured(rows, bytes=F.zeroifnull(F.sum(row_bytes)))
         self.on = list(on)
         limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        self.is_small = size["bytes"] <= limit
+        self.is_small, self.is_empty = size["bytes"] <= limit, not size["bytes"]
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, as the left side, to this table."""

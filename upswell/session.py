@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. The library itself works with any classic session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,3 +30,18 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("upswell").config(map={**SESSION_DEFAULTS, **(config or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def with_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        # A block that found the value in place leaves the restoring to the one, in any thread, that set it.
+        if before is None:
+            spark.conf.unset(key)
+        elif before != value:
+            spark.conf.set(key, before)
