@@ -1,27 +1,20 @@
 """Steps on DataFrames that several text operators share."""
 
-import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from upswell.functions.names import exact_column, spare_name
 from upswell.llm.columns import row_key
 from upswell.scratch import materialize, materialize_measured
+from upswell.session import with_setting
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of each write in the block when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Let Spark free the shuffle files of each write in a block when it ends, not at some later garbage collection."""
+    return with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -37,11 +30,6 @@ def stored_and_counted(rows: DataFrame, condition: Column | None = None) -> tupl
     return table, measured["count"]
 
 
-def spare_name() -> str:
-    """A name for a temporary column that cannot clash with a caller's columns."""
-    return f"_{uuid.uuid4().hex}"
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute a struct once and add its fields as columns."""
     name = spare_name()
@@ -63,7 +51,7 @@ def keeping_columns(
 ) -> DataFrame:
     """The rows that a step returns, with just their former columns as they were, apart from those ``changed``."""
     saved = {name: spare_name() for name in rows.columns}
-    result = step(rows.withColumns({spare: _column(name) for name, spare in saved.items()}))
+    result = step(rows.withColumns({spare: exact_column(name) for name, spare in saved.items()}))
     return result.select(*[(changed or {}).get(name, F.col(spare)).alias(name) for name, spare in saved.items()])
 
 
@@ -73,14 +61,9 @@ def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     Among rows that share a key, the other columns decide, so that reruns agree.
     """
     link, place = spare_name(), spare_name()
-    others = F.to_json(F.struct(*[_column(name) for name in docs.columns if name != "text"]))
+    others = F.to_json(F.struct(*[exact_column(name) for name in docs.columns if name != "text"]))
     numbered = docs.withColumn(link, row_key()).withColumn(
         place, F.row_number().over(Window.partitionBy(link).orderBy(others, F.isnull("text")))
     )
     single = numbered.where(F.col(place) == 1)
     return single.join(chosen.select(F.col("key").alias(link)), link, "left_semi").drop(link, place)
-
-
-def _column(name: str) -> Column:
-    """A column by its exact name, even if that has dots."""
-    return F.col("`" + name.replace("`", "``") + "`")

@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from upswell.functions.names import spare_name
 from upswell.llm.columns import WORD, let, or_empty, row_key
-from upswell.llm.frames import attach, spare_name, stored, with_fields
+from upswell.llm.frames import attach, stored, with_fields
 from upswell.operators.skew import salted_join
 
 _SYMBOL = r"[#*$%&|<>]"
