@@ -1,24 +1,37 @@
 """Reading JSON text that may be cut off, followed by rubbish, or not an object at all.
 
-Spark's JSON parsers stop after the first value and ignore what follows. Here the text is put inside a frame whose last
-field is reached only if the text is exactly one complete value.
+Spark's JSON parsers stop after the first value and ignore what follows. Here the text is put in a list between two marks,
+and the list comes out as just these three items only if the text is exactly one complete value. The marks are a hash of
+the text, so the text can neither close the list early nor start another in its place.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
-_FRAME_OF_ONE_OBJECT = "named_struct('_values', array(struct()), '_frame_closed', true, '_error', CAST(NULL AS STRING))"
 
 
-def _parse_framed(text: Column, fields: str) -> Column:
-    framed = F.concat(F.lit('{"_values":['), text, F.lit('],"_frame_closed":true}'))
-    return F.from_json(framed, f"_values array<struct<{fields}>>, _frame_closed boolean, _error string", _STRICT)
+def _parse_framed(text: Column, *fields: str) -> Column:
+    """The frame, as a list of one, so that an array function can use it several times for one parse."""
+    mark = F.concat(F.lit('{"_mark":"'), _mark(text), F.lit('"}'))
+    framed = F.concat(F.lit('{"_values":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+    schema = f"_values array<struct<{', '.join([*fields, '_mark:string'])}>>, _error string"
+    return F.array(F.from_json(framed, schema, _STRICT))
+
+
+def _mark(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _is_clean(frame: Column, text: Column) -> Column:
+    first, value, last = (F.get(frame["_values"], index) for index in range(3))
+    is_whole = (F.size(frame["_values"]) == 3) & (first["_mark"] == last["_mark"]) & (last["_mark"] == _mark(text))
+    return F.coalesce(frame["_error"].isNull() & is_whole & value.isNotNull(), F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one complete JSON object and nothing else. Never null."""
-    return _parse_framed(text, "").eqNullSafe(F.expr(_FRAME_OF_ONE_OBJECT))
+    return F.exists(_parse_framed(text), lambda frame: _is_clean(frame, text))
 
 
 def json_object(text: Column, fields: str) -> Column:
@@ -30,11 +43,11 @@ def json_object(text: Column, fields: str) -> Column:
     """
 
     def unframe(frame: Column) -> Column:
-        is_clean = frame["_error"].isNull() & frame["_frame_closed"] & (F.size(frame["_values"]) == 1)
+        value = frame["_values"][1].dropFields("_mark")
         partly_typed = F.from_json(text, f"struct<{fields}>", _STRICT)
-        return F.when(is_clean, frame["_values"][0]).when(is_json_object(text), partly_typed)
+        return F.when(_is_clean(frame, text), value).when(is_json_object(text), partly_typed)
 
-    return F.explode(F.transform(F.array(_parse_framed(text, fields)), unframe))
+    return F.explode(F.transform(_parse_framed(text, fields), unframe))
 
 
 def variant_text(value: Column) -> Column:

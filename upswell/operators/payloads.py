@@ -14,7 +14,7 @@ from upswell.scratch import materialize
 # A push that claims more commits than this is taken to be corrupt.
 MAX_COMMITS_PER_PUSH = 1_000_000_000
 
-_FIELDS = "action:string, size:bigint, number:bigint, pull_request:struct<merged:boolean>"
+_FIELDS = "action:string, size:double, number:bigint, pull_request:struct<merged:boolean>"
 
 
 def field_profile(staged: DataFrame) -> DataFrame:
@@ -33,11 +33,15 @@ def field_profile(staged: DataFrame) -> DataFrame:
 
 
 def payload_activity(staged: DataFrame) -> DataFrame:
-    """Commits, pull requests opened and merged, issues opened and closed, and unreadable payloads per day and repo."""
+    """Commits, pull requests opened and merged, issues opened and closed, and unreadable payloads per day and repo.
+
+    JSON has one type of number, so a push's size is whole by its value: ``3.0`` and ``1e2`` count, ``2.5`` does not.
+    """
     parsed = staged.select(*REPO_DAY, "event_type", json_object(F.col("payload"), _FIELDS).alias("said"))
     size, opened, closed = F.col("said.size"), F.col("said.action") == "opened", F.col("said.action") == "closed"
+    is_plausible = size.between(0, MAX_COMMITS_PER_PUSH) & (size == F.rint(size))
     return parsed.groupBy(*REPO_DAY).agg(
-        F.sum(F.when(counts_as("pushes") & size.between(0, MAX_COMMITS_PER_PUSH), size).otherwise(0)).alias("commits"),
+        F.sum(F.when(counts_as("pushes") & is_plausible, size).otherwise(0).cast("bigint")).alias("commits"),
         F.count_if(counts_as("pull_requests") & opened).alias("prs_opened"),
         F.count_if(counts_as("pull_requests") & closed & F.col("said.pull_request.merged")).alias("prs_merged"),
         F.count_if(counts_as("issues") & opened).alias("issues_opened"),

@@ -165,14 +165,15 @@ WHERE s.event_date <= d.event_date GROUP BY ALL
 
 PARSED_PAYLOADS = f"""
 SELECT *, said->>'action' AS action, (said->'pull_request'->'merged')::VARCHAR = 'true' AS is_merged,
-       if(json_type(said, 'size') LIKE '%INT', try_cast(said->>'size' AS BIGINT), NULL) AS size,
+       if(json_type(said, 'size') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(said->>'size' AS DOUBLE), NULL) AS size,
        if(json_type(said, 'number') LIKE '%INT', try_cast(said->>'number' AS BIGINT), NULL) AS number
 FROM (SELECT *, {PAYLOAD_OBJECT} AS said FROM ({STAGED}))
 """
 
 PAYLOAD_ACTIVITY = f"""
 SELECT event_date, repo_name,
-       ifnull(sum(size) FILTER (event_type = 'PushEvent' AND size BETWEEN 0 AND 1e9), 0)::BIGINT AS commits,
+       ifnull(sum(size) FILTER (event_type = 'PushEvent' AND size BETWEEN 0 AND 1e9 AND size = floor(size)), 0)::BIGINT
+       AS commits,
        count(*) FILTER (event_type = 'PullRequestEvent' AND action = 'opened') AS prs_opened,
        count(*) FILTER (event_type = 'PullRequestEvent' AND action = 'closed' AND is_merged) AS prs_merged,
        count(*) FILTER (event_type = 'IssuesEvent' AND action = 'opened') AS issues_opened,
