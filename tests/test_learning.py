@@ -158,3 +158,9 @@ def test_counts_that_move_together_give_no_weights_and_no_distances(spark):
     activity = activity_of(spark, [(day(number), "a", row[0], *row) for number, row in enumerate(counts, start=1)])
     assert values_of(moments.fit_score_weights(activity), "fitted_weight") == [None] * 4
     assert set(rows_of(moments.unusual_activity_mixes(activity), "distance", "is_unusual")) == {(None, False)}
+
+
+def test_active_days_and_event_types_are_counted_exactly(spark):
+    kinds = "Push Release PullRequest Member Delete Public Issues Watch Fork Create Gollum IssueComment".split()
+    events = [event(at(1, n % 5) + timedelta(days=n), event_type=f"{kinds[n % 12]}Event") for n in range(100)]
+    assert rows_of(bots.account_behaviour(staged_of(spark, events)), "hours", "days", "types") == [(5, 100, 12)]

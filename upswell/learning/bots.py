@@ -5,7 +5,7 @@ import math
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upswell.functions.labels import counts_as
@@ -59,19 +59,19 @@ def score_accounts(staged: DataFrame, folder: str) -> DataFrame:
 
 
 def account_behaviour(staged: DataFrame) -> DataFrame:
-    """Each account's ``events``, and ``features`` that describe what it does, when, and in whose company.
+    """Each account's ``events``, ``hours``, ``days`` and ``types``, and ``features`` of what it does and with whom.
 
-    Events are read once and reduced to one row per account and repo. Sets of hours, days and types are kept as bit
-    masks, which merge before the shuffle as distinct counts cannot.
+    Events are first reduced to one row per account and repo. Hours, days and types are counted exactly, through sets
+    that merge before the shuffle and that the clock, the calendar and the site's list of types keep small.
     """
     seconds = F.unix_seconds("created_at")
     time_of_day = seconds * (2 * math.pi / DAY_SECONDS)
-    masks = {"hours": utc_hour_of_day("created_at"), "days": F.unix_date("event_date"), "types": F.hash("event_type")}
+    kinds = {"hours": utc_hour_of_day("created_at"), "days": F.col("event_date"), "types": F.struct("event_type")}
+    varieties = staged.groupBy("actor_login").agg(*[F.size(F.collect_set(kinds[name])).alias(name) for name in kinds])
     visits = materialize(
         staged.groupBy("actor_login", "repo_name").agg(
             F.count("*").alias("events"),
             *type_counts(),
-            *[F.bit_or(_bit(position)).alias(name) for name, position in masks.items()],
             F.sum(F.cos(time_of_day)).alias("clock_x"),
             F.sum(F.sin(time_of_day)).alias("clock_y"),
             F.floor(F.min(F.when(counts_as("stars"), seconds)) / _CROWD_SECONDS).alias("star_slot"),
@@ -82,20 +82,15 @@ def account_behaviour(staged: DataFrame) -> DataFrame:
     crowds = Lookup(starring_together.agg(F.count("*").alias("crowd")).where("crowd > 1"), "repo_name", "star_slot")
     events = F.sum("events")
     volume = [F.log(events), F.log(F.count("*"))]
-    variety = [F.log(F.bit_count(F.bit_or(name))) for name in masks]
     type_shares = [F.sum(measure) / events for measure in COUNTED_TYPES]
     daily_rhythm = F.hypot(F.sum("clock_x"), F.sum("clock_y")) / events
     company = [F.avg(F.log("repo_events")), F.avg(F.zeroifnull(F.log("crowd")))]
-    features = F.array(*volume, *variety, *type_shares, daily_rhythm, *company)
+    features = F.array(*volume, *type_shares, daily_rhythm, *company)
     per_account = crowds.join(traffic.join(visits), "left").groupBy("actor_login")
-    return per_account.agg(events.alias("events"), features.alias("features"))
+    described = per_account.agg(events.alias("events"), features.alias("features")).join(varieties, "actor_login")
+    return described.withColumn("features", F.concat("features", F.array(*map(F.log, kinds))))
 
 
 def _with_probability(accounts: DataFrame, folder: str) -> DataFrame:
     classified = LogisticRegressionModel.load(model_path(folder)).transform(with_vector(accounts))
     return classified.withColumn("bot_probability", vector_to_array(F.col("probability"))[1])
-
-
-def _bit(position: Column) -> Column:
-    """A 64-bit mask with one bit set. Positions wrap around."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
