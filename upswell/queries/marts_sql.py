@@ -11,7 +11,9 @@ FROM source_events
 
 EXTRACTED = f"FROM ({FLAT_SOURCE}) WHERE strftime(event_date, '%Y%m%d') = shard"
 
-STAGED = f"SELECT * RENAME (type AS event_type) FROM ({EXTRACTED}) WHERE repo_name || actor_login IS NOT NULL"
+STAGED = f"""
+SELECT * RENAME (type AS event_type) FROM ({EXTRACTED}) WHERE repo_name IS NOT NULL AND actor_login IS NOT NULL
+"""
 
 EVENT_TYPE_HISTOGRAM = """
 SELECT row_number() OVER (ORDER BY count(*) DESC, type NULLS LAST)::INT AS place, type, count(*) AS events
@@ -24,14 +26,13 @@ STAGE_EVENTS = f"SELECT event_date, created_at, event_type, repo_name, actor_log
 def activity_over(events: str) -> str:
     """Daily counts per ``repo_name`` of any statement that gives staged events."""
     return f"""
-    SELECT event_date, repo_name, len(types) AS events_total, list_unique(logins)::BIGINT AS actors_unique,
-           len([1 FOR t IN types IF t = 'PushEvent']) AS pushes,
-           len([1 FOR t IN types IF t = 'PullRequestEvent']) AS pull_requests,
-           len([1 FOR t IN types IF t = 'IssuesEvent']) AS issues,
-           len([1 FOR t IN types IF t = 'WatchEvent']) AS stars,
-           len([1 FOR t IN types IF t = 'ForkEvent']) AS forks
-    FROM (SELECT event_date, repo_name, list(event_type) AS types, list(actor_login) AS logins
-          FROM ({events}) GROUP BY ALL)
+    SELECT event_date, repo_name, count(*) AS events_total, count(DISTINCT actor_login) AS actors_unique,
+           count(*) FILTER (event_type = 'PushEvent') AS pushes,
+           count(*) FILTER (event_type = 'PullRequestEvent') AS pull_requests,
+           count(*) FILTER (event_type = 'IssuesEvent') AS issues,
+           count(*) FILTER (event_type = 'WatchEvent') AS stars,
+           count(*) FILTER (event_type = 'ForkEvent') AS forks
+    FROM ({events}) GROUP BY event_date, repo_name
     """
 
 
@@ -69,12 +70,12 @@ TRAILING_BASELINE = baseline_over(DAILY_REPO_ACTIVITY)
 TRENDING_REPOS_DAILY = scores_over(DAILY_REPO_ACTIVITY)
 
 PRIMARY_LANGUAGE = """
-list_min([e.name FOR e IN language IF e.bytes IS NOT DISTINCT FROM list_max([x.bytes FOR x IN language])])
+(SELECT first(entry.name ORDER BY entry.bytes DESC NULLS LAST, entry.name NULLS LAST) FROM unnest(language) AS t(entry))
 """
 
 REPO_DIM = f"""
 SELECT repo_name, {PRIMARY_LANGUAGE} AS primary_language, ifnull(language, []) AS all_languages, license
-FROM (SELECT repo_name FROM ({STAGED}) GROUP BY ALL)
+FROM (SELECT DISTINCT repo_name FROM ({STAGED}))
 LEFT JOIN repo_languages USING (repo_name) LEFT JOIN repo_licenses USING (repo_name)
 """
 
@@ -92,40 +93,39 @@ FROM ({TRENDING_REPOS_DAILY}) JOIN ({REPO_DIM}) USING (repo_name)
 """
 
 TRENDING_LANGUAGES_DAILY = f"""
-SELECT event_date, primary_language, len(repos) AS trending_repos_count,
-       list_sum([r.events_today FOR r IN repos])::BIGINT AS events_today_total,
-       list_sum([r.actors_today FOR r IN repos])::BIGINT AS actors_today_total,
-       list_sum([r.stars_today FOR r IN repos])::BIGINT AS stars_today_total,
-       list_avg([r.trend_score FOR r IN repos]) AS avg_trend_score,
-       list_sum([r.trend_score FOR r IN repos]) AS total_trend_score, repos[:5] AS top_repos
-FROM (SELECT event_date, primary_language,
-             list(struct_pack(repo_name, trend_score, events_today, actors_today, stars_today)
-                  ORDER BY -round(trend_score, 9), repo_name) AS repos
-      FROM ({TRENDING_REPOS_ENRICHED}) GROUP BY ALL)
+SELECT event_date, primary_language, count(*) AS trending_repos_count,
+       sum(events_today)::BIGINT AS events_today_total, sum(actors_today)::BIGINT AS actors_today_total,
+       sum(stars_today)::BIGINT AS stars_today_total,
+       avg(trend_score) AS avg_trend_score, sum(trend_score) AS total_trend_score,
+       list(struct_pack(repo_name, trend_score, events_today, actors_today, stars_today)
+            ORDER BY round(trend_score, 9) DESC, repo_name)[:5] AS top_repos
+FROM ({TRENDING_REPOS_ENRICHED}) GROUP BY event_date, primary_language
 """
 
-IS_ALERTING = "round(greatest(z_events, growth_events_ratio), 9) >= 3"
+IS_ALERTING = "(round(z_events, 9) >= 3 OR round(growth_events_ratio, 9) >= 3)"
 
 REPO_SEVERITY = """
-if(round(z_events, 9) >= 6 OR round(growth_events_ratio, 9) >= 10, 'high',
-   if(round(z_events, 9) >= 4 OR round(growth_events_ratio, 9) >= 5, 'medium', 'low'))
+CASE WHEN round(z_events, 9) >= 6 OR round(growth_events_ratio, 9) >= 10 THEN 'high'
+     WHEN round(z_events, 9) >= 4 OR round(growth_events_ratio, 9) >= 5 THEN 'medium' ELSE 'low' END
 """
 
 REPO_ALERTS = f"""
 SELECT event_date, 'repo' AS alert_type, repo_name AS entity, {REPO_SEVERITY} AS severity,
        trend_score, z_events, growth_events_ratio, events_today, actors_today, stars_today, primary_language
 FROM ({TRENDING_REPOS_ENRICHED}) WHERE {IS_ALERTING}
-QUALIFY row_number() OVER (PARTITION BY event_date ORDER BY -round(trend_score, 9), repo_name, primary_language) <= 50
+QUALIFY row_number() OVER (PARTITION BY event_date
+                           ORDER BY round(trend_score, 9) DESC, repo_name, primary_language) <= 50
 """
 
 LANGUAGE_ALERTS = f"""
 SELECT event_date, 'language' AS alert_type, primary_language AS entity,
-       if(round(avg_trend_score, 9) >= 6, 'high', if(round(avg_trend_score, 9) >= 4, 'medium', 'low')) AS severity,
+       CASE WHEN round(avg_trend_score, 9) >= 6 THEN 'high'
+            WHEN round(avg_trend_score, 9) >= 4 THEN 'medium' ELSE 'low' END AS severity,
        avg_trend_score AS trend_score, NULL::DOUBLE AS z_events, NULL::DOUBLE AS growth_events_ratio,
        events_today_total AS events_today, actors_today_total AS actors_today, stars_today_total AS stars_today,
        primary_language
 FROM ({TRENDING_LANGUAGES_DAILY})
-QUALIFY row_number() OVER (PARTITION BY event_date ORDER BY -round(total_trend_score, 9), primary_language) <= 20
+QUALIFY row_number() OVER (PARTITION BY event_date ORDER BY round(total_trend_score, 9) DESC, primary_language) <= 20
 """
 
 ALL_ALERTS = f"FROM ({REPO_ALERTS}) UNION ALL FROM ({LANGUAGE_ALERTS})"
@@ -136,16 +136,20 @@ def summaries_of(days: str) -> str:
     return f"""
     SELECT event_date,
            printf('Daily trend summary for %s: Trending repos analyzed: %d. Repo alerts: %d. Language alerts: %d.',
-                  event_date::VARCHAR, ifnull(list_unique(repos), 0), ifnull(repo_alerts, 0),
-                  least(ifnull(len(languages), 0), 20)) AS summary_text,
-           ifnull(repos[:5], []) AS top_repos, ifnull(languages[:5], []) AS top_languages
+                  event_date::VARCHAR, ifnull(repos, 0), ifnull(repo_alerts, 0),
+                  ifnull(language_alerts, 0)) AS summary_text,
+           ifnull(best_repos, []) AS top_repos, ifnull(best_languages, []) AS top_languages
     FROM ({days})
-    LEFT JOIN (SELECT event_date, list(repo_name ORDER BY -round(trend_score, 9), repo_name) AS repos
-               FROM ({TRENDING_REPOS_ENRICHED}) GROUP BY ALL) USING (event_date)
+    LEFT JOIN (SELECT event_date, count(DISTINCT repo_name) AS repos,
+                      list(repo_name ORDER BY round(trend_score, 9) DESC, repo_name)[:5] AS best_repos
+               FROM ({TRENDING_REPOS_ENRICHED}) GROUP BY event_date) USING (event_date)
     LEFT JOIN (SELECT event_date,
-                      list(primary_language ORDER BY -round(total_trend_score, 9), primary_language) AS languages
-               FROM ({TRENDING_LANGUAGES_DAILY}) GROUP BY ALL) USING (event_date)
-    LEFT JOIN (SELECT event_date, count(*) AS repo_alerts FROM ({REPO_ALERTS}) GROUP BY ALL) USING (event_date)
+                      list(primary_language
+                           ORDER BY round(total_trend_score, 9) DESC, primary_language)[:5] AS best_languages
+               FROM ({TRENDING_LANGUAGES_DAILY}) GROUP BY event_date) USING (event_date)
+    LEFT JOIN (SELECT event_date, count(*) FILTER (alert_type = 'repo') AS repo_alerts,
+                      count(*) FILTER (alert_type = 'language') AS language_alerts
+               FROM ({ALL_ALERTS}) GROUP BY event_date) USING (event_date)
     """
 
 
