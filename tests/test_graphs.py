@@ -1,16 +1,20 @@
 """Network analyses against brute force, on small networks with hubs, crowds, long chains and loops."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, pairwise, product
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import at, day, event, frame, staged_of
 from tests.compare import assert_rows, rows_of
+from upswell import scratch
+from upswell.graphs import communities
 from upswell.graphs.communities import find_communities, trending_communities
 from upswell.graphs.components import connected_components
 from upswell.graphs.forks import find_roots
@@ -18,7 +22,7 @@ from upswell.graphs.influence import repo_influence
 from upswell.graphs.network import AudienceNetwork
 from upswell.graphs.related import related_repos
 from upswell.graphs.similar import similar_audiences
-from upswell.graphs.star_rings import lockstep_links, ring_accounts
+from upswell.graphs.star_rings import lockstep, ring_accounts, star_rings
 from upswell.operators.trends import TODAY
 
 
@@ -43,15 +47,19 @@ def audiences():
     return {**found, "mirror": max(found.values(), key=len) | {"copyist"}}
 
 
-@pytest.mark.parametrize("hub_stars", [1, 12, 1000])
-def test_related_repos_are_exact_whoever_counts_as_a_hub(spark, audiences, hub_stars):
-    subjects, expected = list(audiences)[::2], []
+def most_related(audiences, subjects):
     for subject in subjects:
         partners = [(other, *overlap(audiences, subject, other)) for other in audiences if other != subject]
         ranked = sorted([row for row in partners if row[1] >= 2], key=lambda row: (-row[2], -row[1], row[0]))
-        expected += [(subject, place, *row) for place, row in enumerate(ranked[:5], start=1)]
+        yield from ((subject, place, *row) for place, row in enumerate(ranked[:5], start=1))
+
+
+@pytest.mark.parametrize(("hub_stars", "hubs"), [(1, 1024), (1, 3), (12, 1024), (1000, 1024)])
+def test_related_repos_are_exact_whoever_counts_as_a_hub(spark, audiences, hub_stars, hubs):
+    subjects = list(audiences)[::2]
     wanted = frame(spark, "repo_name string", [(name,) for name in subjects * 2])
-    assert_rows(related_repos(stars_of(spark, audiences), wanted, hub_stars=hub_stars), expected)
+    found = related_repos(stars_of(spark, audiences), wanted, hub_stars=hub_stars, hubs=hubs)
+    assert_rows(found, most_related(audiences, subjects))
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.4, 0.75])
@@ -101,6 +109,18 @@ def test_communities_follow_circles_of_accounts_despite_a_site_wide_bot(spark):
     )
 
 
+def test_communities_keep_their_best_sweep_and_raise_at_the_limit(spark, audiences):
+    def spoil_from_the_second_sweep(*arguments):
+        labels, modularity = adopt(*arguments)
+        return (labels.withColumn("label", F.lit(0)), 0.0) if adopting.call_count > 2 else (labels, modularity)
+
+    adopt, staged = communities._adopt_labels, stars_of(spark, audiences)
+    with patch.object(communities, "_adopt_labels", side_effect=spoil_from_the_second_sweep) as adopting:
+        assert max(rows_of(find_communities(staged), "community_repos")) < (30,)
+    with pytest.raises(RuntimeError, match="not settled"):
+        find_communities(staged, max_sweeps=1)
+
+
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):
     chain, leaves, clique = Random(1).sample(range(40), 40), range(100, 130), range(200, 205)
     edges = [*pairwise(chain), *[(leaf, 130) for leaf in leaves], *combinations(clique, 2)]
@@ -127,8 +147,33 @@ def test_holding_back_crowded_repos_loses_no_link(spark, min_repos):
         return sum(abs(times[first][repo] - times[second][repo]) <= 10 for repo in times[first].keys() & times[second])
 
     rows = [(actor, repo, time) for actor, starred in times.items() for repo, time in starred.items()]
-    links = lockstep_links(frame(spark, "actor_login string, repo_name string, at bigint", rows), min_repos, 10)
-    assert_rows(links, [(high, low) for low, high in combinations(sorted(times), 2) if matches(low, high) >= min_repos])
+    accounts, bridges = lockstep(frame(spark, "actor_login string, repo_name string, at bigint", rows), min_repos, 10)
+    links = [pair for pair in combinations(times, 2) if matches(*pair) >= min_repos]
+    assert_rows(accounts.select("actor_login", "links"), Counter(sum(links, ())).items())
+    clique = dict(rows_of(accounts, "actor_login", "clique"))
+    assert all(matches(*pair) >= min_repos for pair in combinations(clique, 2) if clique[pair[0]] == clique[pair[1]])
+    ends = [sorted({clique[one], clique[other]}, reverse=True) for one, other in links]
+    assert_rows(bridges, {tuple(pair) for pair in ends if len(pair) == 2})
+
+
+def test_a_star_farm_is_not_paired_up(spark):
+    """Fifty thousand accounts star three repos within five minutes, across a full hour."""
+    staged = spark.range(50_000).select(
+        F.col("id").cast("string").alias("actor_login"), F.explode(F.lit(["x", "y", "z"])).alias("repo_name")
+    )
+    seconds = int(at(1).timestamp()) - 150 + F.pmod(F.xxhash64("actor_login", "repo_name"), F.lit(300))
+    staged = staged.withColumns({"event_type": F.lit("WatchEvent"), "created_at": F.timestamp_seconds(seconds)})
+    assert_rows(star_rings(staged).groupBy("ring", "ring_size", "links").count(), [("0", 50_000, 49_999, 50_000)])
+
+
+def test_hubs_that_overlap_at_random_store_no_table_of_pairs(spark, tmp_path):
+    random = Random(0)
+    audiences = {f"repo{n}": {f"hub{hub}" for hub in range(30) if random.random() < 0.5} for n in range(400)}
+    staged = stars_of(spark, audiences)
+    with patch.object(scratch, "_shared_folder", return_value=str(tmp_path)):
+        assert_rows(related_repos(staged, staged), most_related(audiences, audiences))
+    stored = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 5 * sum(map(len, audiences.values()))
 
 
 def test_only_an_accounts_first_star_on_a_repo_counts(spark):

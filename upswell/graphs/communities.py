@@ -1,6 +1,7 @@
 """Communities of repos that draw on the same accounts, as a grouping that needs no metadata."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +17,15 @@ logger = logging.getLogger(__name__)
 
 
 def find_communities(
-    staged: DataFrame, resolution: float = 2.0, min_gain: float = 0.02, max_sweeps: int = 10
+    staged: DataFrame, resolution: float = 2.0, min_gain: float = 0.02, max_sweeps: int = 100
 ) -> DataFrame:
     """Each repo with its ``actors``, its ``community`` and that community's number of repos.
 
     This is label propagation that climbs bipartite modularity (Barber and Clark, 2009). In turn, every account and then
     every repo joins the community to which it has most links beyond those expected by chance. That correction keeps a
     site-wide bot or a huge repo from pulling everything together, and a higher ``resolution`` strengthens it, giving
-    smaller communities. Sweeps end when one adds less than ``min_gain`` to the modularity.
+    smaller communities. Sweeps end when one adds less than ``min_gain`` to the modularity, and the best one is
+    kept. If that takes more than ``max_sweeps``, RuntimeError is raised.
 
     A community is named after its repo with most accounts. A repo that shares no account is a community of its own.
     """
@@ -31,14 +33,18 @@ def find_communities(
         # Hashes of names, unlike node numbers, break ties in the same way however the data is partitioned.
         own_label = F.xxhash64("repo_name")
         repos = network.repos.select("repo", "repo_degree", own_label.alias("label"))
-        previous = 0.0
+        best = -math.inf
         for sweep in range(1, max_sweeps + 1):
             actors, _ = _adopt_labels(network, repos, "repo", resolution)
-            repos, modularity = _adopt_labels(network, actors, "actor", resolution)
+            relabelled, modularity = _adopt_labels(network, actors, "actor", resolution)
             logger.info("Modularity after sweep %d: %.3f", sweep, modularity)
-            if sweep > 1 and modularity - previous < min_gain:
+            gain = modularity - best
+            if gain > 0:
+                repos, best = relabelled, modularity
+            if gain <= 0 or gain < min_gain:
                 break
-            previous = modularity
+        else:
+            raise RuntimeError(f"the communities had not settled after {max_sweeps} sweeps")
     members = network.repos.join(repos.select("repo", "label"), "repo", "left")
     members = members.select("repo_name", "actors", F.coalesce("label", own_label).alias("label"))
     named = members.groupBy("label").agg(

@@ -1,75 +1,107 @@
-"""The repos whose stargazers overlap most with those of a trending repo."""
+"""The repos whose stargazers overlap most with those of a trending repo.
 
-from pyspark.sql import DataFrame
+An ordinary account pairs each subject that it starred with a few other repos, so that work is linear in the stars. A
+*hub*, an account with very many stars, would make it quadratic. Each repo therefore carries its hubs as a bitmap, and
+the hubs that a pair shares are counted from the two bitmaps.
+
+A first ranking is made of the pairs that ordinary accounts give and a few likely others. Its last place is a bar that
+any further pair must reach through hubs alone. Most subjects have too few hubs for that. For the rest, pairs are tested
+as they are formed, and only each subject's best are ever shuffled or stored. The result is exact.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upswell.functions.labels import counts_as
 from upswell.graphs.network import distinct_links
 from upswell.operators.ranking import top_rows
-from upswell.operators.skew import Lookup, salted_join
-from upswell.scratch import materialize_measured
+from upswell.operators.skew import Lookup, pairing_join, salted_join
+from upswell.scratch import materialize, materialize_measured
 
 _SUBJECT = ["repo_name", "stargazers", "hubs"]
 _PARTNER = ["related_repo", "related_stargazers", "related_hubs"]
+_SMALLEST_FIRST = ["related_stargazers", "related_repo"]
+_WORD_BITS = 64
 
 
 def related_repos(
-    staged: DataFrame, subjects: DataFrame, size: int = 5, min_shared: int = 2, hub_stars: int = 100
+    staged: DataFrame, subjects: DataFrame, size: int = 5, min_shared: int = 2, hub_stars: int = 100, hubs: int = 1024
 ) -> DataFrame:
     """For each ``repo_name`` in ``subjects``, the ``size`` repos with the highest Jaccard similarity of stargazers.
 
-    The result is exact. An ordinary account pairs each subject that it starred with at most ``hub_stars`` other repos,
-    so that work is linear in the stars. A *hub*, an account with more stars, would make it quadratic. Repos are
-    therefore grouped by their set of hubs, and what hubs contribute is counted once per pair of groups.
+    The bitmaps hold the ``hubs`` accounts with most stars, if those are more than ``hub_stars``. All other accounts
+    count as ordinary ones, so neither setting changes the result.
     """
     stars = distinct_links(staged.where(counts_as("stars")))
-    connecting = stars.groupBy("actor_login").agg(F.count("*").alias("starred")).where("starred > 1")
-    stars = Lookup(connecting, "actor_login").join(stars, "left")
-    is_hub = F.col("starred") > hub_stars
-    # A 128-bit fingerprint of the set of hubs, which needs no list of them.
-    hubs = F.struct(*[F.bit_xor(F.when(is_hub, F.xxhash64(F.lit(seed), "actor_login"))) for seed in range(2)])
-    profiles = stars.groupBy("repo_name").agg(F.count("*").alias("stargazers"), hubs.alias("hubs"))
+    connecting = materialize(stars.groupBy("actor_login").agg(F.count("*").alias("starred")).where("starred > 1"))
+    busiest = connecting.where(F.col("starred") > hub_stars).orderBy(F.desc("starred"), "actor_login").limit(hubs)
+    numbered = busiest.select("actor_login", (F.row_number().over(Window.orderBy("actor_login")) - 1).alias("hub"))
+    numbered, found = materialize_measured(numbered, hubs=F.count("*"))
+    words = found["hubs"] // _WORD_BITS + 1
+    stars = Lookup(connecting.join(F.broadcast(numbered), "actor_login", "left"), "actor_login").join(stars, "left")
+
+    profiles = stars.groupBy("repo_name").agg(F.count("*").alias("stargazers"), _bitmap(words).alias("hubs"))
     wanted = subjects.select("repo_name", F.lit(True).alias("is_subject")).distinct()
     repos = Lookup(profiles.where(F.col("stargazers") >= min_shared).join(wanted, "repo_name", "left"), "repo_name")
-    stars, found = materialize_measured(repos.join(stars.dropna(subset="starred")), hub_stars=F.count_if(is_hub))
+    stars = materialize(repos.join(stars.dropna(subset="starred")))
 
-    ordinary = stars.where(~is_hub)
-    met = ordinary.where("is_subject").join(_as_partner(ordinary, "actor_login"), "actor_login")
-    pairs = met.groupBy(*_SUBJECT, *_PARTNER).agg(F.count("*").alias("shared"))
-    if found["hub_stars"]:
-        pairs = _add_hubs(pairs, repos.rows, _shared_hubs(stars.where(is_hub), hub_stars), size)
-    scored = pairs.where((F.col("repo_name") != F.col("related_repo")) & (F.col("shared") >= min_shared))
-    scored = scored.withColumn("jaccard", F.expr("shared / (stargazers + related_stargazers - shared)"))
-    best = top_rows(scored, ["repo_name"], [F.desc("jaccard"), F.desc("shared"), "related_repo"], size)
-    return best.select("repo_name", "place", "related_repo", "shared", "jaccard")
+    def ranked(pairs: DataFrame) -> DataFrame:
+        counted = pairs.groupBy(*_SUBJECT, *_PARTNER).agg(F.sum("ordinary").alias("ordinary"))
+        scored = _scored(counted.where("repo_name != related_repo"), words).where(F.col("shared") >= min_shared)
+        return top_rows(scored, ["repo_name"], _best_first(), size)
 
+    ordinary, by_hubs = stars.where("hub IS NULL"), stars.where("hub IS NOT NULL")
+    met = pairing_join(ordinary.where("is_subject"), _as_partner(ordinary, "actor_login"), ["actor_login"])
+    pairs = _pairs(met, ordinary=1)
+    if found["hubs"]:
+        likely = F.broadcast(top_rows(_as_partner(by_hubs, "hub"), ["hub"], _SMALLEST_FIRST, size + 1))
+        first = materialize(ranked(pairs.unionByName(_pairs(by_hubs.where("is_subject").join(likely, "hub")))))
+        bars = first.where(F.col("place") == size).selectExpr("repo_name", "jaccard AS bar")
+        pairs = first.select(*pairs.columns).unionByName(_through_hubs(by_hubs, bars, words, size, min_shared))
+    return ranked(pairs).select("repo_name", "place", "related_repo", "shared", "jaccard")
 
-def _as_partner(repos: DataFrame, *keep: str) -> DataFrame:
-    return repos.select(*_SUBJECT, *keep).toDF(*_PARTNER, *keep)
 
+def _through_hubs(hub_stars: DataFrame, bars: DataFrame, words: int, size: int, min_shared: int) -> DataFrame:
+    """The best pairs that reach their subject's bar by hubs alone, with one to spare in case it is the subject itself.
 
-def _shared_hubs(hub_stars: DataFrame, block_size: int) -> Lookup:
-    """The number of hubs common to a group with subjects and any other group. Each hub's work is cut into blocks."""
-    block = F.pmod(F.xxhash64("hubs"), F.ceil(F.col("starred") / block_size))
-    groups = hub_stars.groupBy("actor_login", "starred", "hubs").agg(F.max("is_subject").alias("has_subject"))
-    of_subjects = groups.where("has_subject").select("actor_login", "hubs", block.alias("block"))
-    used_blocks = of_subjects.select("actor_login", "block").distinct()
-    others = salted_join(groups.selectExpr("actor_login", "hubs AS related_hubs"), used_blocks, ["actor_login"])
-    common = of_subjects.join(others, ["actor_login", "block"]).groupBy("hubs", "related_hubs")
-    return Lookup(common.agg(F.count("*").alias("shared_hubs")), "hubs", "related_hubs")
+    Subjects that are alike are searched for once, and of the repos with one bitmap only the smallest can make a list.
+    """
+    alike = ["stargazers", "hubs", "bar"]
+    of_subjects = hub_stars.where("is_subject").join(bars, "repo_name", "left").fillna(0.0, "bar")
+    # A partner shares at least ``needed`` of the subject's hubs, and so one of those that follow the first needed - 1.
+    needed = F.greatest(F.ceil(F.col("bar") * F.col("stargazers") - 1e-6), F.lit(min_shared))
+    place = F.row_number().over(Window.partitionBy("repo_name").orderBy(F.desc("starred"), "hub"))
+    probing = materialize(of_subjects.withColumn("place", place).where(F.col("place") >= needed))
 
+    all_partners = _as_partner(hub_stars, "hub")
+    smallest = top_rows(all_partners, ["hub", "related_hubs"], _SMALLEST_FIRST, size + 1).drop("place")
+    met = pairing_join(probing.select(*alike, "hub").distinct(), smallest, ["hub"])
+    scored = _scored(met.withColumn("ordinary", F.lit(0)), words)
+    reaching = scored.where((F.col("shared") >= min_shared) & (F.col("jaccard") >= F.col("bar")))
+    # A pair comes once for each hub on which it meets, and a dense rank gives all those the same place.
+    placed = reaching.withColumn("place", F.dense_rank().over(Window.partitionBy(*alike).orderBy(*_best_first())))
+    best = placed.where(F.col("place") <= size + 1).select(*alike, *_PARTNER).distinct()
+    return _pairs(salted_join(probing.select("repo_name", *alike).distinct(), best, alike))
 
-def _add_hubs(pairs: DataFrame, repos: DataFrame, shared_hubs: Lookup, size: int) -> DataFrame:
-    """Add the common hubs to ``pairs``, and add the pairs that could make a list by sharing nothing else.
 
-    Among repos that share the same number of hubs with a subject, those with fewest stargazers are most similar. So
-    only the first ``size`` of them matter, and one more in case the subject itself is among them.
-    """
-    smallest_first = ["related_stargazers", "related_repo"]
-    smallest = top_rows(_as_partner(repos), ["related_hubs"], smallest_first, size + 1)
-    reachable = salted_join(shared_hubs.rows, smallest, ["related_hubs"])
-    contenders = top_rows(reachable, ["hubs", "shared_hubs"], smallest_first, size + 1)
-    through_hubs = salted_join(repos.where("is_subject"), contenders, ["hubs"])
-    candidates = pairs.unionByName(through_hubs.select(*_SUBJECT, *_PARTNER, F.lit(0).alias("shared")))
-    distinct = candidates.groupBy(*_SUBJECT, *_PARTNER).agg(F.max("shared").alias("shared"))
-    return shared_hubs.join(distinct, "left").withColumn("shared", F.col("shared") + F.zeroifnull("shared_hubs"))
+def _bitmap(words: int) -> Column:
+    bit = f"shiftleft(1L, hub % {_WORD_BITS})"
+    return F.array(*[F.expr(f"bit_or(if(hub DIV {_WORD_BITS} = {word}, {bit}, 0))") for word in range(words)])
+
+
+def _scored(pairs: DataFrame, words: int) -> DataFrame:
+    shared = sum((F.expr(f"bit_count(hubs[{word}] & related_hubs[{word}])") for word in range(words)), F.col("ordinary"))
+    counted = pairs.withColumn("shared", shared)
+    return counted.withColumn("jaccard", F.expr("shared / (stargazers + related_stargazers - shared)"))
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("jaccard"), F.desc("shared"), F.asc("related_repo")]
+
+
+def _as_partner(repos: DataFrame, *keep: str) -> DataFrame:
+    return repos.select(*_SUBJECT, *keep).toDF(*_PARTNER, *keep)
+
+
+def _pairs(met: DataFrame, ordinary: int = 0) -> DataFrame:
+    return met.select(*_SUBJECT, *_PARTNER, F.lit(ordinary).alias("ordinary"))

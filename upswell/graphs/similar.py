@@ -16,8 +16,9 @@ def similar_audiences(staged: DataFrame, min_jaccard: float = 0.4, min_audience:
 
     Candidates come from prefix filtering (Xiao et al., 2008; Wang et al., 2012). Each audience is ordered from its most
     widespread account to its rarest. If two audiences share n accounts, the rarest k of these stand at place n - k + 1
-    or later in both, so only those places are joined. Site-wide bots stand first and never produce a pair, whereas they
-    would flood the buckets of MinHash; and no similar pair is missed. Candidates are then counted exactly.
+    or later in both, so only those places are joined. No similar pair is missed, and candidates are then counted
+    exactly. Site-wide bots, which would flood the buckets of MinHash, stand first. They produce pairs only for
+    audiences that consist largely of such accounts, and then the result itself grows with the square of those repos.
     """
     links = distinct_links(staged)
     sizes = links.groupBy("repo_name").agg(F.count("*").alias("size")).where(F.col("size") >= min_audience)

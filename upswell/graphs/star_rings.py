@@ -1,4 +1,14 @@
-"""Rings of accounts that star the same repos in lockstep, and so inflate trend scores."""
+"""Rings of accounts that star the same repos in lockstep, and so inflate trend scores.
+
+Pairing up all accounts that star a repo at about the same time would take quadratic work. Two things spare most of it,
+and neither loses a link.
+
+*Cliques.* Each repo's time is cut into slots as long as the largest gap. Accounts that have their ``min_repos`` most
+crowded stars in the same slots are all linked to each other, as those of a star farm are. They are counted, not paired.
+
+*Holding back.* Every account holds back its stars on its ``min_repos - 1`` most crowded repos. Two linked accounts still
+meet on the least crowded repo that they share, and the stars held back are checked only for pairs that have met.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +16,16 @@ from pyspark.sql import functions as F
 from upswell.functions.labels import counts_as
 from upswell.graphs.components import connected_components
 from upswell.operators.ranking import list_by_place, top_rows
-from upswell.operators.skew import Lookup, pairing_join
+from upswell.operators.skew import Lookup, pairing_join, with_place
 from upswell.scratch import materialize
 
 MIN_REPOS = 3
 MAX_GAP_SECONDS = 600
 
+# The ways to shift a repo's slots, of which the one that keeps its crowds together best is taken.
+_SHIFTS = 4
+_CELL = ["repo_name", "slot"]
+
 
 def star_rings(staged: DataFrame, min_repos: int = MIN_REPOS, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """Each account in a ring: the ring's lowest login and size, the account's direct links, and its starred repos.
@@ -19,70 +33,103 @@ def star_rings(staged: DataFrame, min_repos: int = MIN_REPOS, max_gap_seconds: i
     Two accounts are linked if their first stars on at least ``min_repos`` repos are at most ``max_gap_seconds`` apart.
     A ring is everything connected by such links.
     """
-    links, accounts = _find_links(staged, min_repos, max_gap_seconds)
-    members = connected_components(links).toDF("actor_login", "ring")
-    ring_sizes = Lookup(members.groupBy("ring").agg(F.count("*").alias("ring_size")), "ring")
-    described = ring_sizes.join(members).join(accounts, "actor_login")
-    return described.select("actor_login", "ring", "ring_size", "links", "starred_repos")
+    accounts, bridges = lockstep(_first_stars(staged), min_repos, max_gap_seconds * 1_000_000)
+    joined = Lookup(connected_components(bridges).toDF("clique", "component"), "clique").join(accounts, "left")
+    members = materialize(joined.withColumn("component", F.coalesce("component", "clique")))
+    rings = members.groupBy("component").agg(F.min("actor_login").alias("ring"), F.count("*").alias("ring_size"))
+    return Lookup(rings, "component").join(members).select("actor_login", "ring", "ring_size", "links", "starred_repos")
 
 
 def ring_accounts(staged: DataFrame, min_repos: int = MIN_REPOS, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """The accounts that are in any ring, which is much less work than telling the rings apart."""
-    return _find_links(staged, min_repos, max_gap_seconds)[1]
+    accounts, _ = lockstep(_first_stars(staged), min_repos, max_gap_seconds * 1_000_000)
+    return accounts.select("actor_login", "links", "starred_repos")
+
 
+def lockstep(stars: DataFrame, min_repos: int, max_gap: int) -> tuple[DataFrame, DataFrame]:
+    """From one star per ``actor_login`` and ``repo_name``, given ``at`` some time: the linked accounts, and bridges.
 
-def _find_links(staged: DataFrame, min_repos: int, max_gap_seconds: int) -> tuple[DataFrame, DataFrame]:
-    """The links, and each linked account with its number of ``links`` and of ``starred_repos``."""
-    first_stars = staged.where(counts_as("stars")).groupBy("actor_login", "repo_name")
-    stars = materialize(first_stars.agg(F.min(F.unix_micros("created_at")).alias("at")))
+    Each account has its number of ``links`` and of ``starred_repos``, and its ``clique``. A bridge names two cliques,
+    ``high`` and ``low``, between which there is a link. Single links are never stored.
+    """
     per_account = stars.groupBy("actor_login").agg(F.count("*").alias("starred_repos"))
     eligible = Lookup(per_account.where(F.col("starred_repos") >= min_repos), "actor_login")
-    links = materialize(lockstep_links(eligible.join(stars, "left_semi"), min_repos, max_gap_seconds * 1_000_000))
-    ends = links.select(F.explode(F.array("high", "low")).alias("actor_login"))
-    degrees = ends.groupBy("actor_login").agg(F.count("*").alias("links"))
-    return links, degrees.join(eligible.rows, "actor_login")
+    stars = _in_slots(eligible.join(stars), max_gap)
+    accounts = _in_cliques(stars, min_repos)
+    links = _links_between_cliques(stars, accounts, min_repos, max_gap)
+    ends = links.selectExpr("stack(2, holder, other_clique, other, holder_clique) AS (account, neighbour)")
+    outward = materialize(ends.groupBy("account", "neighbour").count())
+
+    reached = outward.groupBy("account").agg(F.sum("count").alias("outside"))
+    counted = accounts.join(reached, "account", "left").selectExpr(
+        "actor_login", "clique_size - 1 + zeroifnull(outside) AS links", "starred_repos", "clique"
+    )
+    bridges = Lookup(accounts.select("account", "clique"), "account").join(outward).where("clique > neighbour")
+    return counted.where("links > 0"), bridges.selectExpr("clique AS high", "neighbour AS low").distinct()
+
 
+def _first_stars(staged: DataFrame) -> DataFrame:
+    starred = staged.where(counts_as("stars")).groupBy("actor_login", "repo_name")
+    return materialize(starred.agg(F.min(F.unix_micros("created_at")).alias("at")))
 
-def lockstep_links(stars: DataFrame, min_repos: int, max_gap: int) -> DataFrame:
-    """The pairs of accounts, as ``high`` and ``low``, whose stars are at most ``max_gap`` apart on ``min_repos`` repos.
 
-    Pairing up the crowd on a viral repo would take quadratic time, and isn't needed. Rank repos by their densest crowd,
-    and let every account hold back its stars on its ``min_repos - 1`` most crowded ones. A linked pair still meets on
-    the least crowded repo that it shares. The stars held back are then checked only for pairs that have met.
+def _in_slots(stars: DataFrame, max_gap: int) -> DataFrame:
+    """Add each star's ``slot``, and the ``crowd`` in the fullest slot of its repo."""
+    ticks = stars.withColumn("tick", F.floor(F.col("at").cast("decimal(20)") * _SHIFTS / max(max_gap, 1)))
+    slot = F.floor((F.col("tick") + F.col("shift")) / _SHIFTS)
+    shifted = ticks.groupBy("repo_name", "tick").count().withColumn("shift", F.explode(F.lit([*range(_SHIFTS)])))
+    filled = shifted.groupBy("repo_name", "shift", slot).agg(F.sum("count").alias("crowd"))
+    options = filled.groupBy("repo_name", "shift").agg(F.expr("sum(crowd * crowd) AS pairs"), F.max("crowd").alias("crowd"))
+    best = options.groupBy("repo_name").agg(F.max(F.struct("pairs", "shift", "crowd")).alias("best"))
+    placed = Lookup(best.select("repo_name", "best.shift", "best.crowd"), "repo_name").join(ticks)
+    return materialize(placed.select(*stars.columns, "crowd", slot.alias("slot")))
+
+
+def _in_cliques(stars: DataFrame, min_repos: int) -> DataFrame:
+    """Per account: the stars ``held`` back, the most crowded other one as ``last_shown``, and its clique.
+
+    Accounts are numbered in the order of ``last_shown``, so one shows its star on any repo that a lower one shows.
     """
-    stars = stars.withColumn("slot", F.floor(F.col("at") / max(max_gap, 1)))
-    crowds = stars.groupBy("repo_name", "slot").count().groupBy("repo_name").agg(F.max("count").alias("crowd"))
-    stars = materialize(Lookup(crowds, "repo_name").join(stars))
-    star = F.struct("crowd", "repo_name", "at")
     most_crowded = top_rows(stars, ["actor_login"], [F.desc("crowd"), F.desc("repo_name")], min_repos)
-    # The last entry of ``top`` is the most crowded star that the account does show; those before it are held back.
-    tops = Lookup(most_crowded.groupBy("actor_login").agg(list_by_place(star).alias("top")), "actor_login")
-    shown = tops.join(stars).where(star <= F.element_at("top", -1))
-    met = _near_in_time(shown, max_gap).groupBy("pair").agg(F.count("*").alias("matches"))
-    # Of a pair, take the account that starts holding back at the less crowded repo. The other one shows every repo that
-    # this one shows, so further matches can only be among this one's held-back stars.
-    holder, other = F.col("pair")[0], F.col("pair")[1]
-    held_back = met.select(
-        holder["actor_login"].alias("holder"),
-        other["actor_login"].alias("actor_login"),
-        "matches",
-        F.inline_outer(F.slice(holder["top"], 1, F.size(holder["top"]) - 1)).alias("crowd", "repo_name", "held_at"),
-    )
-    checked = held_back.join(stars.select("actor_login", "repo_name", "at"), ["actor_login", "repo_name"], "left")
-    totals = checked.groupBy("holder", "actor_login").agg(
-        (F.first("matches") + F.count_if(F.abs(F.col("at") - F.col("held_at")) <= max_gap)).alias("matches")
+    tops = most_crowded.groupBy("actor_login", "starred_repos").agg(
+        F.slice(list_by_place(F.struct("repo_name", "at")), 1, min_repos - 1).alias("held"),
+        F.min(F.struct("crowd", "repo_name")).alias("last_shown"),
+        list_by_place(F.struct(*_CELL)).alias("cells"),
     )
-    linked = totals.where(F.col("matches") >= min_repos)
-    return linked.selectExpr("greatest(holder, actor_login) AS high", "least(holder, actor_login) AS low")
+    numbered = materialize(with_place(materialize(tops), [], ["last_shown", "actor_login"]))
+    cliques = numbered.groupBy("cells").agg(F.min("place").alias("clique"), F.count("*").alias("clique_size"))
+    return materialize(Lookup(cliques, "cells").join(numbered).withColumnRenamed("place", "account").drop("cells"))
+
+
+def _links_between_cliques(stars: DataFrame, accounts: DataFrame, min_repos: int, max_gap: int) -> DataFrame:
+    """The linked accounts ``holder`` and ``other`` of different cliques, with those cliques."""
+    known = Lookup(accounts.select("actor_login", "account", "clique", "last_shown"), "actor_login").join(stars)
+    is_shown = F.struct("crowd", "repo_name") <= F.col("last_shown")
+    stars = materialize(known.select(*_CELL, "at", "account", "clique", is_shown.alias("shown")))
+    pair = ["holder", "holder_clique", "other", "other_clique"]
+    met = _near_in_time(stars.where("shown"), max_gap).toDF(*pair).groupBy(*pair).agg(F.count("*").alias("matches"))
+    # The higher account shows all that the lower one shows, so further matches are among those the lower one holds.
+    holders = Lookup(accounts.selectExpr("account AS holder", "held"), "holder")
+    held = holders.join(met).select(*pair, "matches", F.inline_outer("held").alias("repo_name", "held_at"))
+    checked = held.join(stars.selectExpr("account AS other", "repo_name", "at"), ["other", "repo_name"], "left")
+    further = F.count_if(F.abs(F.col("at") - F.col("held_at")) <= max_gap)
+    totals = checked.groupBy(*pair).agg((F.first("matches") + further).alias("matches"))
+    return totals.where(F.col("matches") >= min_repos)
 
 
 def _near_in_time(stars: DataFrame, max_gap: int) -> DataFrame:
-    """One sorted ``pair`` of accounts per repo that both starred within ``max_gap``, by joining adjacent slots."""
-    account = F.struct(F.element_at("top", -1).alias("last_shown"), "actor_login", "top")
-    earlier = stars.select("repo_name", "slot", F.col("at").alias("earlier_at"), account.alias("earlier"))
+    """Two accounts with their different cliques, lower first, for each repo that both starred within ``max_gap``.
+
+    A star is first matched with the other cliques in its own and the next slot, so it never passes its clique's members.
+    """
+    who = F.struct("account", "clique")
+    earlier = stars.select(*_CELL, F.col("at").alias("earlier_at"), who.alias("earlier"))
     own_and_previous = F.explode(F.array("slot", F.col("slot") - 1)).alias("slot")
-    later = stars.select("repo_name", own_and_previous, F.col("at").alias("later_at"), account.alias("later"))
+    later = stars.select("repo_name", own_and_previous, "clique", F.col("at").alias("later_at"), who.alias("later"))
+    cliques = later.select(*_CELL, "clique").distinct()
+    strangers = pairing_join(earlier, cliques, _CELL).where("earlier.clique != clique")
     gap = F.col("later_at") - F.col("earlier_at")
-    in_order = (gap > 0) | (F.col("earlier.actor_login") < F.col("later.actor_login"))
-    near = pairing_join(earlier, later, ["repo_name", "slot"]).where(gap.between(0, max_gap) & in_order)
-    return near.select(F.sort_array(F.array("earlier", "later")).alias("pair"))
+    in_order = (gap > 0) | (F.col("earlier.account") < F.col("later.account"))
+    near = pairing_join(later, strangers, [*_CELL, "clique"]).where(gap.between(0, max_gap) & in_order)
+    lower, higher = F.least("earlier", "later"), F.greatest("earlier", "later")
+    return near.select(lower.account, lower.clique, higher.account, higher.clique)
