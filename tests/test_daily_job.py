@@ -1,8 +1,10 @@
 """The scheduled job: restarts, incremental days and missed days must all end where one clean run ends."""
 
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import at, day, event, write_inputs
 from tests.compare import assert_rows, rows_of, values_of
@@ -11,7 +13,9 @@ from upswell import Inputs, TrendSettings
 from upswell.days import yesterday
 from upswell.plans import daily, extract, inventory, marts
 from upswell.queries.context import trial_warehouse
+from upswell.session import with_setting
 from upswell.sources import tables
+from upswell.sources.ranges import ROWS_PER_FILE_SETTING
 
 SETTINGS = TrendSettings(lookback_days=3, min_events=2)
 RUN_TIME = at(7, 2)
@@ -90,6 +94,25 @@ def test_a_stopped_run_goes_no_further_and_can_be_restarted(warehouse, inputs, c
         assert_rows(warehouse.read(table), clean_run[table])
 
 
+def test_a_rerun_with_the_same_run_time_picks_up_a_corrected_shard(spark, warehouse, tmp_path):
+    for rows in (60, 90):
+        folder = write_inputs(tmp_path / str(rows), source_events=[event(at(1)) for _ in range(rows)])
+        daily.run_day(warehouse, Inputs(spark, folder), day(1), SETTINGS, RUN_TIME)
+        assert rows_of(inventory.run_status(warehouse, [day(1)]), "raw_rows", "staged_rows") == [(rows, rows)]
+
+
+def test_a_days_files_overlap_only_at_their_edges_or_on_a_hot_repo(spark, warehouse, tmp_path):
+    events = [event(at(1, n // 60, n % 60), f"repo/{n * 37 % 200:03}" if n % 3 else "repo/100") for n in range(1200)]
+    inputs = Inputs(spark, write_inputs(tmp_path, source_events=events))
+    with with_setting(spark, ROWS_PER_FILE_SETTING, "100"):
+        daily.run_day(warehouse, inputs, day(1))
+    for table in (tables.RAW_EVENTS, tables.STAGE_EVENTS):
+        per_file = warehouse.read(table).groupBy("_metadata.file_path")
+        spans = sorted(row[1:] for row in rows_of(per_file.agg(F.min("repo_name"), F.max("repo_name"), F.count("*"))))
+        assert len(spans) == 12 and max(rows for *_, rows in spans) < 200
+        assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
 def test_new_and_missed_days_are_added_without_touching_others(warehouse, inputs, clean_run):
     build(warehouse, inputs, [day(1), day(3), day(4), day(5)])
     first_files = files_of(warehouse, day(1))

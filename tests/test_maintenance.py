@@ -2,10 +2,11 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from tests.builders import at, day, event, frame, source_of, write_inputs
+from tests.builders import at, day, event, frame, source_of, staged_of, write_inputs
 from tests.compare import assert_rows, rows_of, values_of
 from tests.faults import crash_before_writing
 from upswell import Inputs
@@ -62,6 +63,25 @@ def test_a_day_lost_while_its_files_were_swapped_is_restored(fragmented, source)
     assert_rows(fragmented.read(RAW_EVENTS), extract_events(source))
 
 
+def test_compaction_goes_in_groups_sizes_files_and_skips_what_is_compact(fragmented, source):
+    day_bytes = sum(path.stat().st_size for path in Path(fragmented.root.removeprefix("file:")).rglob("*.parquet")) // 3
+    with patch.object(maintenance, "rewrite_days", wraps=maintenance.rewrite_days) as rewrite:
+        maintenance.compact_raw_table(fragmented, file_bytes=day_bytes * 2 // 3, files_per_step=1)
+    assert [call.args[1:] for call in rewrite.call_args_list] == [([day(number)], 2) for number in (1, 2, 3)]
+    assert maintenance.compact_raw_table(fragmented) == []
+    assert_rows(fragmented.read(RAW_EVENTS), extract_events(source))
+    assert fragmented.read(tables.HELD_RAW_EVENTS).isEmpty()
+
+
+def test_a_stopped_compaction_does_not_undo_a_later_repair(fragmented, source):
+    extract.extract_day(fragmented, source, day(2), append=True)
+    with crash_before_writing(RAW_EVENTS):
+        maintenance.compact_raw_table(fragmented)
+    maintenance.repair_raw_days(fragmented, source)
+    maintenance.compact_raw_table(fragmented)
+    assert_rows(fragmented.read(RAW_EVENTS), extract_events(source))
+
+
 def test_a_compacted_copy_that_lacks_rows_replaces_nothing(fragmented, monkeypatch):
     write_all, before = fragmented.replace_all, set(fragmented.read(RAW_EVENTS).inputFiles())
     monkeypatch.setattr(fragmented, "replace_all", lambda table, rows: write_all(table, rows.distinct()))
@@ -85,6 +105,22 @@ def test_late_events_are_merged_once(spark, warehouse):
     )
 
 
+def test_late_events_add_to_a_day_whose_shards_are_gone(spark, warehouse, tmp_path):
+    on_time = [event(at(1)) for _ in range(60)]
+    daily.run_day(warehouse, Inputs(spark, write_inputs(tmp_path, source_events=on_time)), day(1))
+    for arrival, total in [(2, 61), (3, 62)]:
+        redelivered = {**on_time[0], "shard": f"2025010{arrival}", "archive_hour": at(arrival)}
+        merged = maintenance.merge_late_events(warehouse, source_of(spark, [event(at(1), arrived=at(arrival)), redelivered]))
+        assert values_of(merged, "events_total") == [total]
+
+
+def test_a_count_whose_events_are_nowhere_is_not_lowered(spark, warehouse):
+    warehouse.replace_all(tables.DAILY_REPO_ACTIVITY, daily_repo_activity(staged_of(spark, [event(at(1))] * 2)))
+    with pytest.raises(RuntimeError, match="2025-01-01 are missing"):
+        maintenance.merge_late_events(warehouse, source_of(spark, [event(at(1), arrived=at(2))]))
+    assert values_of(warehouse.read(tables.DAILY_REPO_ACTIVITY), "events_total") == [2]
+
+
 def test_dropped_rows_are_quarantined_under_their_first_reason(spark, warehouse):
     rows = {
         "no_time": event(None, None, arrived=at(1)),
@@ -111,6 +147,21 @@ def test_metadata_batches_may_repeat_and_come_in_any_order(spark, warehouse, tmp
     )
 
 
+def test_a_few_changes_rewrite_no_file_and_many_are_folded_in(spark, warehouse, tmp_path):
+    def merge(numbers):
+        changes = [(number, f"repo/{number}", at(1), "delete", None, None) for number in numbers]
+        metadata.merge_changes(warehouse, frame(spark, SCHEMAS["repo_changes"], changes))
+        return set(warehouse.read(tables.REPO_METADATA).inputFiles()), metadata.current_metadata(warehouse).count()
+
+    licenses = [(f"repo/{number}", "mit") for number in range(1000)]
+    metadata.load_snapshots(warehouse, Inputs(spark, write_inputs(tmp_path, repo_licenses=licenses)))
+    at_first = set(warehouse.read(tables.REPO_METADATA).inputFiles())
+    files, repos = merge(range(50))
+    assert at_first < files and repos == 950
+    files, repos = merge(range(400))
+    assert not at_first & files and repos == 600 and warehouse.read(tables.REPO_METADATA).count() == 1000
+
+
 def compute_with_repo(warehouse, on: date, repo: str | None):
     row = (on, repo, "C", "mit", 2**53 + 1, 1, 0, None, 7.0, 0.1 + 0.2)
     warehouse.replace_days(

@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from tests.builders import at, day, event, source_of
+from tests.builders import at, day, event, frame, source_of
 from upswell import Inputs, TrendSettings
 from upswell.operators import reads
+from upswell.operators.dimension import new_dim_rows
 from upswell.operators.events import extract_events, in_shards
 from upswell.plans.marts import score_days
 from upswell.queries import marts, scoring
 from upswell.queries.catalogue import queries_in
+from upswell.session import with_setting
 from upswell.sources import tables
 
 SCORING_QUERIES = queries_in(marts, scoring)
@@ -77,3 +79,12 @@ def test_a_read_query_touches_one_day(warehouse, plan_of, read, table):
 def test_rescoring_a_day_reads_only_its_lookback(warehouse, plan_of):
     scores = score_days(warehouse.read(tables.DAILY_REPO_ACTIVITY), [day(9)], TrendSettings(lookback_days=2))
     assert re.search(r"PartitionFilters: .* IN \(2025-01-07,2025-01-08,2025-01-09\)", plan_of(scores))
+
+
+def test_adding_repos_narrows_each_snapshot_before_any_shuffle(spark, odd_dir, capsys):
+    inputs, names = Inputs(spark, odd_dir), frame(spark, "repo_name string", [("ada/engine",)])
+    with with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        new_dim_rows(names, names.limit(0), inputs.languages, inputs.licenses).explain()
+    between_shuffles = capsys.readouterr().out.split("Exchange hashpartitioning")
+    scanning = [part for part in between_shuffles if re.search(r"FileScan parquet \[.*(language|license)#", part)]
+    assert len(scanning) == 2 and all(re.search("BroadcastHashJoin.*LeftSemi", part) for part in scanning)

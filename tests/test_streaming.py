@@ -3,8 +3,10 @@
 import gzip
 import json
 import os
+from contextlib import nullcontext
 from datetime import timedelta
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,14 +14,16 @@ import pytest
 from tests.builders import arrow_table, at, day, event, source_of, staged_of, write_inputs
 from tests.compare import assert_rows, values_of
 from tests.faults import crash_before_writing
-from upswell import Inputs, TrendSettings
+from upswell import Inputs, TrendSettings, Warehouse
 from upswell.operators.activity import daily_repo_activity
 from upswell.plans.extract import extract_day
-from upswell.plans.marts import raw_events
+from upswell.plans.inventory import run_status
+from upswell.plans.maintenance import compact_raw_table
+from upswell.plans.marts import rebuild_marts
 from upswell.sources import tables
 from upswell.sources.feeds import event_feed
 from upswell.sources.inputs import SCHEMAS
-from upswell.streaming import ingest, live_trends, signals
+from upswell.streaming import ingest, live_trends, signals, sinks
 
 
 @pytest.fixture
@@ -69,12 +73,20 @@ def test_each_archive_file_is_loaded_once_even_after_a_crash(warehouse, landing)
     assert_rows(refused, [("bad_json", "{cut off"), ("bad_time", undated.strip())])
 
 
-def test_loaded_files_stand_in_for_a_day_until_it_is_extracted(spark, warehouse, landing):
-    (landing / "0.json").write_text("".join(archive_line(str(n), f"2025-01-0{n}T05:00:00Z") for n in (1, 2)))
-    ingest.ingest_archive_files(warehouse, str(landing))
-    extract_day(warehouse, source_of(spark, [event(at(1), "from/archive")]), day(1))
-    combined = raw_events(warehouse).select("event_date", "repo_name")
-    assert_rows(combined, [(day(1), "from/archive"), (day(2), "from/file")])
+def test_a_loaded_line_reaches_staging_unless_that_event_was_extracted(spark, warehouse, landing, tmp_path):
+    times = {"extracted": "01T05", "its twin": "01T05", "late": "01T09", "next day": "02T05"}
+    for number, (name, time) in enumerate(times.items()):
+        (landing / f"{number}.json").write_text(archive_line(name, f"2025-01-{time}:00:00Z"))
+        ingest.ingest_archive_files(warehouse, str(landing))
+    extract_day(warehouse, source_of(spark, [event(at(1, 5), "from/file", event_type=None), event(at(1, 7))]), day(1))
+    with patch.object(Warehouse, "drop_partitions", side_effect=OSError), pytest.raises(OSError):
+        compact_raw_table(warehouse)
+    assert values_of(run_status(warehouse, [day(1)]), "raw_rows") == [4]
+    compact_raw_table(warehouse)
+    assert len(warehouse.read(tables.RAW_FILE_EVENTS, [day(1)]).inputFiles()) == 1
+    rebuild_marts(warehouse, Inputs(spark, write_inputs(tmp_path / "inputs")))
+    staged = warehouse.read(tables.STAGE_EVENTS).select("created_at")
+    assert_rows(staged, [(at(1, 5),), (at(1, 5),), (at(1, 7),), (at(1, 9),), (at(2, 5),)])
 
 
 def test_a_batchs_files_are_clustered(warehouse, stream):
@@ -91,12 +103,29 @@ def test_redeliveries_pass_once_and_wrong_clocks_harm_no_other_row(warehouse, st
     with crash_before_writing(tables.REFUSED_EVENTS):
         deliver({**first, "archive_hour": at(6)}, oldest, event(at(3) - second, arrived=at(6)))
     newest = event(at(20))
-    query = deliver(newest)
+    deliver(newest)
     passed = warehouse.read(tables.UNIQUE_EVENTS).select("event_id")
     assert_rows(passed, [(row["event_id"],) for row in (first, oldest, newest)])
     reasons = values_of(warehouse.read(tables.REFUSED_EVENTS), "reason")
     assert sorted(reasons) == ["in_the_future", "in_the_future", "no_time", "too_old"]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+
+
+def test_a_file_nine_days_out_of_order_is_stored_once(warehouse, stream):
+    deliver, events = stream(ingest.unique_events), [event(at(number)) for number in (10, 11, 2, 12)]
+    for row in [*events, events[2]]:
+        assert not deliver(row).lastProgress.stateOperators
+    assert_rows(warehouse.read(tables.UNIQUE_EVENTS).select("event_id"), [(row["event_id"],) for row in events])
+
+
+def test_the_parts_that_a_batch_reads_stay_few(spark, warehouse, stream):
+    deliver, delivered = stream(live_trends.daily_activity), []
+    for number in range(20):
+        delivered.append(event(at(1), f"repo/{number % 3}", f"user{number % 2}"))
+        with crash_before_writing(tables.DAILY_REPO_ACTIVITY) if number == sinks.MAX_PARTS + 1 else nullcontext():
+            deliver(delivered[-1])
+        assert len(warehouse.read(tables.ACTIVITY_PARTS).inputFiles()) <= sinks.MAX_PARTS + 1
+    assert warehouse.read(tables.ACTIVITY_PARTS).count() < 10
+    assert_rows(warehouse.read(tables.DAILY_REPO_ACTIVITY), daily_repo_activity(staged_of(spark, delivered)))
 
 
 def test_live_activity_equals_the_batch_table(spark, warehouse, stream):
@@ -127,7 +156,8 @@ def test_live_alerts_are_pushed_out_and_withdrawn(spark, warehouse, stream, tmp_
     assert alerts_after(a={1: 9}, b={1: 9}) == []
 
 
-def test_a_late_event_moves_a_crossing_earlier(warehouse, stream):
+def test_a_late_event_moves_a_crossing_earlier(warehouse, stream, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_PARTS", 1)
     deliver = stream(signals.threshold_crossings, TrendSettings(min_events=3))
 
     def crossings_after(*hours):
@@ -139,9 +169,11 @@ def test_a_late_event_moves_a_crossing_earlier(warehouse, stream):
     assert_rows(crossings_after(1), [(7, at(1, 1), at(1, 5))])
 
 
-def test_star_windows_cross_midnight_and_batches(warehouse, stream):
+def test_star_windows_cross_midnight_and_batches(warehouse, stream, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_PARTS", 1)
     deliver = stream(signals.star_bursts, 3)
-    deliver(event(at(1, 23, 50), "a", "ada", "WatchEvent"), event(at(1, 23, 45), "a", "bo", "WatchEvent"))
+    deliver(event(at(1, 23, 50), "a", "ada", "WatchEvent"))
+    deliver(event(at(1, 23, 45), "a", "bo", "WatchEvent"))
     deliver(event(at(2, 0, 15), "a", "ada", "WatchEvent"), event(at(2, 0, 1), "a", "cy"))
     bursts = warehouse.read(tables.STAR_BURSTS).select("window_start", "stars", "stargazers")
     assert_rows(bursts, [(at(1, 23, 30), 3, 2), (at(1, 23, 45), 3, 2)])

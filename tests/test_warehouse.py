@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.builders import day, frame
-from tests.compare import assert_rows
+from tests.compare import assert_rows, values_of
 from upswell import Namespaces, Warehouse, files, scratch_scope
 from upswell.queries.context import trial_warehouse
 from upswell.scratch import CHECKPOINT_SETTING, materialize, materialize_measured, scratch_path
@@ -73,6 +73,18 @@ def test_a_failed_write_leaves_the_stored_rows(spark, filled):
     assert_rows(filled.read(TABLE), STORED)
 
 
+def test_an_unpartitioned_table_is_replaced_whole_or_not_at_all(spark, warehouse, things, caplog):
+    table = Table("mart", "undated", COLUMNS, cluster_by=("name",), partition_by=(), layout=Layout.AS_GIVEN)
+    with caplog.at_level("INFO", "upswell"):
+        warehouse.replace_all(table, things(*STORED[:3]).coalesce(1))
+    assert "Wrote 3 rows to undated" in caplog.text
+    with pytest.raises(Exception, match="planned failure"):
+        warehouse.replace_all(table, materialize(things(*STORED)).withColumn("size", F.raise_error("planned failure")))
+    assert values_of(warehouse.read(table), "name") == ["a", "a", "b"]
+    warehouse.replace_all(table, things())
+    assert warehouse.read(table).isEmpty()
+
+
 def test_a_new_catalog_finds_the_tables_by_their_folders(spark, filled):
     spark.sql(f"DROP TABLE {filled.name(TABLE)}")
     reopened = Warehouse(spark, filled.root, filled.namespaces)

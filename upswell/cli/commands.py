@@ -23,7 +23,7 @@ from upswell.cli.arguments import (
 from upswell.days import parse_day
 from upswell.learning import bots, forecast
 from upswell.operators import reads
-from upswell.plans import daily, extract, inventory, maintenance, marts, metadata, publish, reach
+from upswell.plans import daily, extract, inventory, maintenance, marts, metadata, publish, raw_tier, reach
 from upswell.queries.catalogue import QUERIES
 from upswell.queries.context import Derived
 from upswell.session import build_session
@@ -83,7 +83,7 @@ def _run(call: Invocation) -> None:
 
 def _status(call: Invocation) -> None:
     """Show the rows that each step of the daily job has stored."""
-    days = call.options.dates or call.warehouse.days(tables.RAW_EVENTS)
+    days = call.options.dates or raw_tier.raw_days(call.warehouse)
     _print(inventory.run_status(call.warehouse, days).orderBy("event_date"))
 
 

@@ -40,7 +40,7 @@ def late_events(source: DataFrame, max_days_late: int = MAX_DAYS_LATE) -> DataFr
     on_time = staged_from_source(source, "event_id").select("event_id")
     if earliest.is_small:
         on_time = earliest.join(on_time, "left_semi")
-    return earliest.rows.join(on_time.distinct(), "event_id", "left_anti").select("event.*")
+    return earliest.rows.join(on_time.distinct(), "event_id", "left_anti").select("event_id", "event.*")
 
 
 def delivery_delays(source: DataFrame) -> DataFrame:

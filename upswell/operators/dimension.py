@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upswell.functions.labels import primary_language
+from upswell.operators.skew import Lookup
+from upswell.scratch import materialize
 
 
 def with_metadata(rows: DataFrame, languages: DataFrame, licenses: DataFrame) -> DataFrame:
@@ -28,6 +30,19 @@ def repo_dim(activity: DataFrame, languages: DataFrame, licenses: DataFrame) ->
     return with_metadata(active_repos(activity), languages, licenses)
 
 
+def narrowed_to(rows: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Each table's rows of the repos in ``rows``. If that list measures small, no table is shuffled for it."""
+    wanted = Lookup(active_repos(rows), "repo_name")
+    return [wanted.join(table, "left_semi") for table in tables]
+
+
+def new_dim_rows(activity: DataFrame, dim: DataFrame, languages: DataFrame, licenses: DataFrame) -> DataFrame:
+    """The rows that ``dim`` lacks for a little more activity. Only the rows of its repos take part in the joins."""
+    [known] = narrowed_to(activity, dim.select("repo_name"))
+    new = materialize(active_repos(activity).join(known, "repo_name", "left_anti"))
+    return with_metadata(new, *narrowed_to(new, languages, licenses))
+
+
 def one_language_per_repo(languages: DataFrame) -> DataFrame:
     """The lowest primary language of each repo that has any, for totals in which no event may count twice."""
     known = languages.select("repo_name", primary_language("language").alias("primary_language"))

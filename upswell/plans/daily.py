@@ -12,7 +12,6 @@ from upswell.operators.alerts import all_alerts, daily_summaries
 from upswell.plans.extract import extract_day
 from upswell.plans.maintenance import merge_late_events
 from upswell.plans.marts import rebuild_marts, refresh_day, rescore_after
-from upswell.plans.progress import days_at, record_progress
 from upswell.settings import DEFAULTS, TrendSettings
 from upswell.sources.inputs import Inputs
 from upswell.sources.tables import (
@@ -36,17 +35,13 @@ def run_day(
 ) -> date:
     """Extract a day (yesterday by default), rebuild all marts, and write the day's alerts and summary.
 
-    Every step replaces its own output, so a run that stopped anywhere can simply be started again. A restart that names
-    the same ``run_time`` skips the extract and the rebuild if both had finished.
+    Every step replaces its own output, so a run that stopped anywhere can simply be started again.
     """
     day = yesterday() if day is None else parse_day(day)
     run_time = _as_utc(run_time)
-    rebuilt = f"marts rebuilt by the run of {run_time.isoformat()} with {settings}"
     warehouse.setup()
-    if day not in days_at(warehouse, rebuilt):
-        extract_day(warehouse, inputs.source, day)
-        rebuild_marts(warehouse, inputs, settings)
-        record_progress(warehouse, rebuilt, [day])
+    extract_day(warehouse, inputs.source, day)
+    rebuild_marts(warehouse, inputs, settings)
     compute_day(warehouse, day, settings, run_time)
     return day
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from upswell.days import Day, parse_day
 from upswell.operators.events import archive_days, extract_events, in_shards
 from upswell.plans.progress import days_at, record_progress
-from upswell.sources.tables import RAW_EVENTS
+from upswell.plans.raw_tier import store_extracted
 from upswell.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ def extract_days(warehouse: Warehouse, source: DataFrame, days: Sequence[date])
     A day of which the archive has no events keeps its stored rows, which may be the only copy left.
     """
     logger.info("Extracting %s", ", ".join(map(str, days)))
-    written = warehouse.overwrite_partitions(RAW_EVENTS, extract_events(in_shards(source, days)))
+    written = store_extracted(warehouse, extract_events(in_shards(source, days), "event_id"))
     for day in sorted(set(days) - set(written)):
         logger.warning("The archive has no events of %s", day)
 
@@ -32,7 +32,7 @@ def extract_day(warehouse: Warehouse, source: DataFrame, day: Day, append: bool
     """Load one day, replacing what is stored for it. With ``append`` the stored rows stay, so a rerun doubles them."""
     days = [parse_day(day)]
     if append:
-        warehouse.append(RAW_EVENTS, extract_events(in_shards(source, days)))
+        store_extracted(warehouse, extract_events(in_shards(source, days), "event_id"), append=True)
     else:
         extract_days(warehouse, source, days)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upswell.days import days_frame
+from upswell.plans.raw_tier import raw_events
 from upswell.sources import tables
 from upswell.sources.warehouse import Warehouse
 
@@ -64,7 +65,7 @@ def run_status(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     """How far the daily job has come with some days: the rows that each of its steps has stored, and the summary."""
     alerts, summaries = warehouse.read(tables.ALERTS_DAILY, days), warehouse.read(tables.DAILY_SUMMARY, days)
     steps = {
-        "raw_rows": warehouse.read(tables.RAW_EVENTS, days),
+        "raw_rows": raw_events(warehouse, days),
         "staged_rows": warehouse.read(tables.STAGE_EVENTS, days),
         "enriched_rows": warehouse.read(tables.TRENDING_REPOS_ENRICHED, days),
         "repo_alerts": alerts.where("alert_type = 'repo'"),
@@ -80,7 +81,7 @@ def run_status(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
 
 def raw_day_coverage(warehouse: Warehouse) -> DataFrame:
     """Per raw day: its rows, those that staging will drop, its repos, and the span of time that it covers."""
-    per_day = warehouse.read(tables.RAW_EVENTS).groupBy("event_date")
+    per_day = raw_events(warehouse).groupBy("event_date")
     return per_day.agg(
         F.count("*").alias("raw_rows"),
         F.count_if(F.isnull("repo_name")).alias("null_repo_rows"),
@@ -93,7 +94,7 @@ def raw_day_coverage(warehouse: Warehouse) -> DataFrame:
 
 def raw_day_volumes(warehouse: Warehouse) -> DataFrame:
     """Per raw day: its rows, distinct repos and accounts, and the size of its payloads."""
-    sized = warehouse.read(tables.RAW_EVENTS).withColumn("payload_bytes", F.zeroifnull(F.octet_length("payload")))
+    sized = raw_events(warehouse).withColumn("payload_bytes", F.zeroifnull(F.octet_length("payload")))
     return sized.groupBy("event_date").agg(
         F.count("*").alias("raw_rows"),
         F.count_distinct("repo_name").alias("repos"),

@@ -1,10 +1,10 @@
 """Keeping stored events right and tidy: repair, compaction, late arrivals and quarantine."""
 
-import logging
+import math
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from upswell.days import days_frame, days_in
@@ -15,18 +15,27 @@ from upswell.operators.events import archive_days, extract_events, in_shards, st
 from upswell.operators.quality import source_quality_report, with_drop_reason
 from upswell.operators.skew import Lookup
 from upswell.plans.extract import extract_days
-from upswell.scratch import materialize
-from upswell.sources.tables import COMPACTED_RAW_EVENTS, DAILY_REPO_ACTIVITY, DROPPED_EVENTS, RAW_EVENTS
+from upswell.plans.raw_tier import extracted_ids, finish_swap, rewrite_days
+from upswell.scratch import materialize, materialize_measured
+from upswell.sources.batches import fold_batches
+from upswell.sources.ranges import in_ranges
+from upswell.sources.tables import (
+    DAILY_REPO_ACTIVITY,
+    DROPPED_EVENTS,
+    LATE_EVENTS,
+    RAW_EVENTS,
+    RAW_FILE_EVENTS,
+    STAGE_EVENTS,
+)
 from upswell.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def repair_raw_days(warehouse: Warehouse, source: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """Extract again the days whose stored row count differs from the archive's, and report on every day checked.
 
     By default these are the days that have a shard. A day that the archive no longer holds is never emptied.
     """
+    finish_swap(warehouse)
     days = archive_days(source) if days is None else days
 
     def with_count(report: DataFrame, rows: DataFrame, name: str) -> DataFrame:
@@ -44,44 +53,35 @@ def repair_raw_days(warehouse: Warehouse, source: DataFrame, days: Sequence[date
     return with_count(findings, warehouse.read(RAW_EVENTS, days), "rows_after")
 
 
-def compact_raw_table(warehouse: Warehouse, days: Sequence[date] | None = None) -> None:
-    """Rewrite days of the raw table, all by default, into few files clustered by repo.
+def compact_raw_table(
+    warehouse: Warehouse, days: Sequence[date] | None = None, file_bytes: int = 128 << 20, files_per_step: int = 8192
+) -> list[date]:
+    """Rewrite raw days, all by default, into files of about ``file_bytes`` clustered by repo. Returns those rewritten.
 
-    The days are first copied to a holding table and counted there, and the copy is kept until the raw table has been
-    replaced. If an earlier compaction stopped in the middle of that replacement, its days are restored first.
+    Days that are compact already are skipped. The others go in groups of about ``files_per_step`` files, which bounds
+    the extra storage and what a stop can cost. Events loaded from hourly files are folded into one partition per day.
     """
-    _restore_interrupted_compaction(warehouse)
-    raw = warehouse.read(RAW_EVENTS, days)
-    warehouse.replace_all(COMPACTED_RAW_EVENTS, raw)
-    expected = _rows_per_day(raw)
-    if _rows_per_day(warehouse.read(COMPACTED_RAW_EVENTS)) != expected:
-        _clear_holding_table(warehouse)
-        raise RuntimeError("the compacted copy does not have the raw table's row counts; nothing was replaced")
-    _publish_compacted(warehouse, list(expected))
-    _clear_holding_table(warehouse)
-
-
-def _restore_interrupted_compaction(warehouse: Warehouse) -> None:
-    if not warehouse.was_written(COMPACTED_RAW_EVENTS):
-        return
-    held = _rows_per_day(warehouse.read(COMPACTED_RAW_EVENTS))
-    stored = _rows_per_day(warehouse.read(RAW_EVENTS, held))
-    damaged = sorted(day for day, rows in held.items() if stored.get(day, 0) < rows)
-    if damaged:
-        logger.warning("Restoring %s from an interrupted compaction", ", ".join(map(str, damaged)))
-        _publish_compacted(warehouse, damaged)
-
-
-def _publish_compacted(warehouse: Warehouse, days: Sequence[date]) -> None:
-    warehouse.overwrite_partitions(RAW_EVENTS, warehouse.read(COMPACTED_RAW_EVENTS, days))
-
-
-def _clear_holding_table(warehouse: Warehouse) -> None:
-    warehouse.replace_all(COMPACTED_RAW_EVENTS, warehouse.read(RAW_EVENTS, days=[]))
-
-
-def _rows_per_day(rows: DataFrame) -> dict[date, int]:
-    return dict(rows.groupBy("event_date").count().collect())
+    finish_swap(warehouse)
+    if warehouse.was_written(RAW_FILE_EVENTS):
+        fold_batches(warehouse, RAW_FILE_EVENTS, days, lambda rows: in_ranges(rows, "repo_name"))
+    pending, group, size = _fragmented_days(warehouse, days, file_bytes), [], 0
+    for day, day_bytes in pending.items():
+        group, size = [*group, day], size + day_bytes
+        if size >= files_per_step * file_bytes or day == max(pending):
+            rewrite_days(warehouse, group, math.ceil(size / file_bytes))
+            group, size = [], 0
+    return list(pending)
+
+
+def _fragmented_days(warehouse: Warehouse, days: Sequence[date] | None, file_bytes: int) -> dict[date, int]:
+    """The bytes of each day whose files overlap or are far too many, in order of days. Only repo names are read."""
+    per_file = warehouse.read(RAW_EVENTS, days).groupBy("event_date", "_metadata.file_path", "_metadata.file_size")
+    spans = per_file.agg(F.min("repo_name").alias("first"), F.max("repo_name").alias("last"))
+    overlaps = F.lag("last").over(Window.partitionBy("event_date").orderBy("first", "last")) > F.col("first")
+    per_day = spans.withColumn("overlaps", overlaps).groupBy("event_date")
+    too_many = F.count("*") > 2 * F.ceil(F.sum("file_size") / file_bytes)
+    judged = per_day.agg(F.sum("file_size"), (F.bool_or("overlaps") | too_many).alias("fragmented"))
+    return dict(sorted(judged.where("fragmented").drop("fragmented").collect()))
 
 
 def merge_late_events(
@@ -89,21 +89,43 @@ def merge_late_events(
 ) -> DataFrame:
     """Add events that arrived in a later shard to the stored activity, and return the repo-days that have any.
 
-    Those repo-days are counted again from all their events rather than incremented. That keeps distinct accounts exact
-    and makes a second merge change nothing. A full rebuild knows only the raw table, so merge again after one.
-    With ``days``, other days are left alone, and only the shards that can hold events of those days are read.
+    Late events are stored, and their repo-days are counted again from these and the staged events. That keeps distinct
+    accounts exact, makes a second merge change nothing, and works after the archive has lost any of the shards. If the
+    events behind a stored count are nowhere to be found, RuntimeError is raised before anything is written.
+
+    A full rebuild knows only the raw table, so merge again after one. With ``days``, other days are left alone, and
+    only the shards that can hold events of those days are read.
     """
     if days is not None:
         arrival_days = {day + timedelta(days=delay) for day in days for delay in range(max_days_late + 1)}
         source = in_shards(source, sorted(arrival_days)).where(utc_date("created_at").isin(list(days)))
-    late = materialize(late_events(source, max_days_late))
+    merged, found = warehouse.read(LATE_EVENTS, days), Lookup(late_events(source, max_days_late), "event_id")
+    counted_ids = extracted_ids(warehouse, days_in(found.rows)).unionByName(merged.select("event_id"))
+    new = materialize(found.rows.join(found.join(counted_ids, "left_semi").distinct(), "event_id", "left_anti"))
+    late = merged.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+
     days = days_in(late)
-    existing = warehouse.read(DAILY_REPO_ACTIVITY, days).select(*REPO_DAY, F.lit("update").alias("action"))
-    gains = late.groupBy(*REPO_DAY).agg(F.count("*").alias("late_events"))
-    gains = Lookup(gains.join(existing, REPO_DAY, "left").fillna({"action": "insert"}), *REPO_DAY)
-    on_time = gains.join(staged_from_source(in_shards(source, days)).select(*late.columns), "left_semi")
-    warehouse.upsert(DAILY_REPO_ACTIVITY, daily_repo_activity(on_time.unionByName(late)), REPO_DAY)
-    return warehouse.read(DAILY_REPO_ACTIVITY, days).join(gains.rows, REPO_DAY)
+    stored = warehouse.read(DAILY_REPO_ACTIVITY, days).selectExpr(*REPO_DAY, "events_total AS stored")
+    gains = late.groupBy(*REPO_DAY).agg(F.count("*").alias("late_events"), F.count("is_new").alias("new"))
+    gains = Lookup(gains.join(stored, REPO_DAY, "left"), *REPO_DAY)
+    on_time = gains.join(_on_time_events(warehouse, source, days), "left_semi")
+    recounted, check = materialize_measured(
+        daily_repo_activity(on_time.unionByName(late.select(*on_time.columns))).join(gains.rows, REPO_DAY),
+        short_days=F.collect_set(F.expr("if(events_total - new < stored, string(event_date), NULL)")),
+    )
+    if check["short_days"]:
+        raise RuntimeError(f"events counted on {', '.join(sorted(check['short_days']))} are missing; nothing was merged")
+    warehouse.append(LATE_EVENTS, new)
+    warehouse.upsert(DAILY_REPO_ACTIVITY, recounted, REPO_DAY)
+    actions = gains.rows.selectExpr(*REPO_DAY, "late_events", "if(stored IS NULL, 'insert', 'update') AS action")
+    return warehouse.read(DAILY_REPO_ACTIVITY, days).join(actions, REPO_DAY)
+
+
+def _on_time_events(warehouse: Warehouse, source: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The stored staged events of some days. The archive stands in only for days that were never staged."""
+    columns = [*REPO_DAY, "event_type", "actor_login"]
+    unstaged = staged_from_source(in_shards(source, set(days) - set(warehouse.days(STAGE_EVENTS))))
+    return warehouse.read(STAGE_EVENTS, days).select(*columns).unionByName(unstaged.select(*columns))
 
 
 def audit_source(warehouse: Warehouse, source: DataFrame) -> DataFrame:

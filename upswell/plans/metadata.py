@@ -10,14 +10,15 @@ from upswell.operators.metadata_changes import (
     metadata_history,
     snapshot_states,
 )
-from upswell.scratch import materialize
 from upswell.sources.inputs import Inputs
 from upswell.sources.tables import REPO_METADATA, REPO_METADATA_HISTORY
 from upswell.sources.warehouse import Warehouse
 
-# The current table is split by a hash of the name, so that a merge rewrites only the parts that it touches and swaps
-# them in after the job has succeeded. Any number of tasks may write one part. Changing this needs an empty table.
-_BUCKETS = 8
+# The current table has two layers. A merge only appends to the recent one, and readers take each repo's latest state.
+# Once the recent layer has grown beyond one of these limits, it is folded into the settled one.
+_SETTLED, _RECENT = "settled", "recent"
+_MAX_RECENT_SHARE = 0.25
+_MAX_EXTRA_FILES = 64
 
 
 def load_snapshots(warehouse: Warehouse, inputs: Inputs) -> None:
@@ -44,7 +45,7 @@ def merge_change_feed(warehouse: Warehouse, changes: DataFrame, batches: int) ->
 
 def current_metadata(warehouse: Warehouse) -> DataFrame:
     """The language and license of every repo that isn't deleted, and when they last changed."""
-    present = warehouse.read(REPO_METADATA).where("is_present")
+    present = _current_states(warehouse).where("is_present")
     return present.select("repo_name", "primary_language", "license", "changed_at")
 
 
@@ -55,12 +56,24 @@ def rebuild_history(warehouse: Warehouse, inputs: Inputs) -> None:
 
 
 def _merge_states(warehouse: Warehouse, states: DataFrame) -> None:
-    """Only the repos in ``states`` are compared. If they are few, all others are copied without a shuffle."""
-    bucket = F.pmod(F.xxhash64("repo_name"), _BUCKETS).cast("int")
-    if not warehouse.was_written(REPO_METADATA):
-        warehouse.overwrite_partitions(REPO_METADATA, latest_states(states).withColumn("bucket", bucket))
+    if not warehouse.partitions(REPO_METADATA):
+        warehouse.overwrite_partitions(REPO_METADATA, latest_states(states).withColumn("layer", F.lit(_SETTLED)))
         return
-    incoming = materialize(latest_states(states))
-    rivals = warehouse.read(REPO_METADATA).join(incoming, "repo_name", "left_semi").drop("bucket")
-    winners = latest_states(incoming.unionByName(rivals))
-    warehouse.upsert(REPO_METADATA, winners.withColumn("bucket", bucket), ["repo_name"])
+    warehouse.append(REPO_METADATA, latest_states(states).withColumn("layer", F.lit(_RECENT)))
+    settled, recent = _layers(warehouse)
+    extra_files = len(recent.inputFiles()) - len(settled.inputFiles())
+    if extra_files > _MAX_EXTRA_FILES or recent.count() > _MAX_RECENT_SHARE * settled.count():
+        # After a stop between these two writes some states are in both layers, which changes nothing for readers.
+        warehouse.overwrite_partitions(REPO_METADATA, _current_states(warehouse).withColumn("layer", F.lit(_SETTLED)))
+        warehouse.drop_partitions(REPO_METADATA, [{"layer": _RECENT}])
+
+
+def _current_states(warehouse: Warehouse) -> DataFrame:
+    """Only the repos with recent states are compared. If they are few, all others pass without a shuffle."""
+    settled, recent = _layers(warehouse)
+    contested = latest_states(settled.join(recent, "repo_name", "left_semi").unionByName(recent))
+    return settled.join(recent, "repo_name", "left_anti").unionByName(contested)
+
+
+def _layers(warehouse: Warehouse) -> list[DataFrame]:
+    return [warehouse.read(REPO_METADATA).where(F.col("layer") == name).drop("layer") for name in (_SETTLED, _RECENT)]

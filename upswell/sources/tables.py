@@ -17,11 +17,18 @@ class Layout(Enum):
     AS_GIVEN = auto()
     """No shuffle, for rows that already arrive in pieces of a good size. Payloads then never cross the network."""
 
+    AS_READ = auto()
+    """No shuffle, and no task reads from two files, so that a table keeps the ranges of the one that it is made from."""
+
     ONE_FILE = auto()
     """One file per partition, for tables whose partitions don't grow with the number of events."""
 
     RANGES = auto()
-    """Files that don't overlap in the clustering key. Finding the ranges takes an extra pass over the rows."""
+    """One shuffle, into files that overlap in the clustering column only at their edges."""
+
+
+# The constant partition of a table that has no others. It lets a write swap the whole table in only once it succeeded.
+WHOLE = "whole"
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,6 +50,11 @@ class Table:
         """The columns in DDL."""
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def partition_columns(self) -> dict[str, str]:
+        """The columns that name the folders, with their types."""
+        return {name: self.columns[name] for name in self.partition_by} or {WHOLE: "int"}
+
     @property
     def data_columns(self) -> list[str]:
         """The columns that are stored inside the files."""
@@ -78,14 +90,14 @@ RAW_EVENTS = Table(
     "raw_events",
     {**_DAY, **_CREATED, **_of_type("string", "type", "repo_name", "actor_login", "payload")},
     cluster_by=("repo_name",),
-    layout=Layout.AS_GIVEN,
+    layout=Layout.RANGES,
 )
 STAGE_EVENTS = Table(
     "staging",
     "stage_events",
     {**_DAY, **_CREATED, **_of_type("string", "event_type", "repo_name", "actor_login", "payload")},
     cluster_by=("repo_name",),
-    layout=Layout.AS_GIVEN,
+    layout=Layout.AS_READ,
 )
 DAILY_REPO_ACTIVITY = Table(
     "staging",
@@ -154,13 +166,13 @@ DERIVED_TABLES = (
 # Tables of the maintenance jobs.
 
 JOB_PROGRESS = Table("raw", "job_progress", {"milestone": "string", **_DAY}, partition_by=(), layout=Layout.AS_GIVEN)
-COMPACTED_RAW_EVENTS = Table(
-    "raw",
-    "compacted_raw_events",
-    RAW_EVENTS.columns,
-    cluster_by=("event_date", "repo_name"),
-    partition_by=(),
-    layout=Layout.RANGES,
+HELD_RAW_EVENTS = Table("raw", "held_raw_events", RAW_EVENTS.columns, partition_by=(), layout=Layout.AS_GIVEN)
+SWAPPING_DAYS = Table("raw", "swapping_days", _DAY, partition_by=(), layout=Layout.AS_GIVEN)
+LATE_EVENTS = Table(
+    "staging",
+    "late_events",
+    {**_DAY, "event_id": "bigint", **_of_type("string", "event_type", "repo_name", "actor_login")},
+    cluster_by=("repo_name",),
 )
 DROPPED_EVENTS = Table(
     "raw",
@@ -178,9 +190,9 @@ DROPPED_EVENTS = Table(
 REPO_METADATA = Table(
     "staging",
     "repo_metadata",
-    {**_LABELLED_REPO, "is_present": "boolean", "changed_at": "timestamp", "change_id": "bigint", "bucket": "int"},
+    {**_LABELLED_REPO, "is_present": "boolean", "changed_at": "timestamp", "change_id": "bigint", "layer": "string"},
     cluster_by=("repo_name",),
-    partition_by=("bucket",),
+    partition_by=("layer",),
     layout=Layout.AS_GIVEN,
 )
 REPO_METADATA_HISTORY = Table(

@@ -3,7 +3,8 @@
 import json
 import logging
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import astuple, dataclass, fields
 from datetime import date
 
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from upswell import files
 from upswell.scratch import materialize_measured
-from upswell.sources.tables import DECLARED_TABLES, Layout, Table
+from upswell.session import with_setting
+from upswell.sources.ranges import in_ranges
+from upswell.sources.tables import DECLARED_TABLES, WHOLE, Layout, Table
 
 logger = logging.getLogger(__name__)
 
@@ -69,10 +72,14 @@ class Warehouse:
         """Whether any job, in this session or another, has written to the table."""
         return files.has_content(self.spark, self.location(table))
 
+    def partitions(self, table: Table) -> list[dict[str, str]]:
+        """The values of the partition columns, as text, for each partition that the catalog lists."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._register(table)}").collect()
+        return [dict(part.split("=") for part in row[0].split("/")) for row in listed]
+
     def days(self, table: Table) -> list[date]:
-        """The days that the catalog lists for the table, in order. A day that was emptied may be among them."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self._register(table)}").collect()
-        return sorted({date.fromisoformat(re.search("event_date=([^/]+)", row[0])[1]) for row in partitions})
+        """The days that the catalog lists for the table, in order."""
+        return sorted({date.fromisoformat(partition["event_date"]) for partition in self.partitions(table)})
 
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The table's current rows, optionally of some days only. A table that was never written is empty."""
@@ -81,17 +88,13 @@ class Warehouse:
         rows = self.spark.table(name).selectExpr(*table.columns)
         return rows if days is None else rows.where(F.col("event_date").isin(list(days)))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. Unlike the other writes, this one doubles them when it is repeated."""
-        self._insert(table, _distribute(table, rows), overwrite=False)
+    def append(self, table: Table, rows: DataFrame) -> list:
+        """Add rows, in files as they are partitioned. Unlike the other writes, this doubles them when it is repeated."""
+        return self._insert(table, rows, Layout.AS_GIVEN, overwrite=False)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> list:
         """Replace the partitions that ``rows`` fall in; return the values written of the first partition column."""
-        written = Observation()
-        figures = [F.collect_set(table.partition_by[0]).alias("values"), F.count("*").alias("rows")]
-        self._insert(table, _distribute(table, rows).observe(written, *figures), overwrite=True)
-        logger.info("Wrote %d rows to %s", written.get["rows"], table.name)
-        return sorted(written.get["values"])
+        return self._insert(table, rows, table.layout, overwrite=True)
 
     def replace_days(self, table: Table, rows: DataFrame, days: Sequence[date]) -> None:
         """Make ``rows`` the whole content of ``days``. A day without rows is emptied; other days are not touched."""
@@ -100,11 +103,11 @@ class Warehouse:
 
     def replace_all(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        if table.partition_by:
-            written = self.overwrite_partitions(table, rows)
+        written = self.overwrite_partitions(table, rows)
+        if not written:
+            self.clear(table)
+        elif table.partition_by:
             self._empty_days(table, set(self.days(table)) - set(written))
-        else:
-            self._insert(table, _distribute(table, rows), overwrite=True)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert ``rows`` in place of stored rows with the same keys, rewriting only the partitions they fall in."""
@@ -113,17 +116,31 @@ class Warehouse:
         kept = self.read(table).where(partition.isin(touched["partitions"])).join(rows, list(keys), "left_anti")
         self.overwrite_partitions(table, kept.unionByName(rows))
 
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        order = [*table.partition_by, *table.cluster_by]
-        (rows.sortWithinPartitions(*order) if order else rows).write.insertInto(self._register(table), overwrite)
+    def drop_partitions(self, table: Table, partitions: Iterable[Mapping[str, object]]) -> None:
+        """Overwrite partitions with nothing, which a dynamic overwrite cannot do, and take them out of the catalog."""
+        no_rows = f"SELECT {', '.join(['NULL'] * len(table.data_columns))} WHERE false"
+        for partition in partitions:
+            spec = ", ".join(f"{name} = {_quoted(str(value))}" for name, value in partition.items())
+            self.spark.sql(f"INSERT OVERWRITE {self._register(table)} PARTITION ({spec}) {no_rows}")
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({spec})")
+
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self.drop_partitions(table, self.partitions(table))
+
+    def _insert(self, table: Table, rows: DataFrame, layout: Layout, overwrite: bool) -> list:
+        written, order = Observation(), [*table.partition_columns, *table.cluster_by]
+        figures = [F.collect_set(order[0]).alias("values"), F.count("*").alias("rows")]
+        ordered = _distribute(table, rows, layout).observe(written, *figures).sortWithinPartitions(*order)
+        with _one_file_per_task(rows.sparkSession) if layout is Layout.AS_READ else nullcontext():
+            ordered.write.insertInto(self._register(table), overwrite)
+        logger.info("Wrote %d rows to %s", written.get["rows"], table.name)
+        return sorted(written.get["values"])
 
     def _empty_days(self, table: Table, days: set[date]) -> None:
-        """Overwrite days with nothing, which a dynamic overwrite cannot do: it never sees a day without rows."""
-        if not days:
-            return
-        no_rows = f"SELECT {', '.join(['NULL'] * len(table.data_columns))} WHERE false"
-        for day in sorted(days.intersection(self.days(table))):
-            self.spark.sql(f"INSERT OVERWRITE {self.name(table)} PARTITION (event_date = DATE '{day}') {no_rows}")
+        if days:
+            listed = self.partitions(table)
+            self.drop_partitions(table, [one for one in listed if date.fromisoformat(one["event_date"]) in days])
 
     def _create_namespace(self, namespace: str) -> None:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {_quoted(f'{self.root}/{namespace}')}")
@@ -141,15 +158,16 @@ class Warehouse:
 
     def _create(self, table: Table) -> None:
         self._create_namespace(getattr(self.namespaces, table.tier))
-        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        columns = ", ".join(f"{name} {kind}" for name, kind in {**table.columns, **table.partition_columns}.items())
+        partitioning = f"PARTITIONED BY ({', '.join(table.partition_columns)})"
         has_files = self.was_written(table)
         if not has_files:
             files.make_folder(self.spark, self.location(table))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.schema}) USING parquet {partitioning}"
+            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}) USING parquet {partitioning}"
             f" OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_quoted(self.location(table))}"
         )
-        if partitioning and has_files:
+        if has_files:
             self.spark.catalog.recoverPartitions(self.name(table))
 
     def _require_own(self, table: Table) -> None:
@@ -160,19 +178,24 @@ class Warehouse:
             raise ValueError(f"{self.name(table)} already lies at {location}; choose other namespaces")
 
 
-def _distribute(table: Table, rows: DataFrame) -> DataFrame:
-    """Put the columns in storage order and deal the rows to writer tasks as the table's layout asks."""
+def _distribute(table: Table, rows: DataFrame, layout: Layout) -> DataFrame:
+    """Put the columns in storage order and deal the rows to writer tasks as the layout asks."""
+    if not table.partition_by:
+        rows = rows.withColumn(WHOLE, F.lit(0))
     # If the insert had to cast a partition column, Spark would sort by the result and lose the clustering.
-    rows = rows.select(*table.data_columns, *[F.col(name).cast(table.columns[name]) for name in table.partition_by])
-    if table.layout is Layout.AS_GIVEN:
-        return rows
-    if table.layout is Layout.BALANCED:
+    rows = rows.select(*table.data_columns, *[F.col(name).cast(kind) for name, kind in table.partition_columns.items()])
+    if layout is Layout.BALANCED:
         return rows.hint("rebalance", *table.partition_by)
-    if table.layout is Layout.ONE_FILE:
+    if layout is Layout.ONE_FILE:
         # With the number of tasks stated, Spark doesn't merge them into one that writes all the files in turn.
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
-    # The last range key lets a boundary fall inside a hot repo, even among identical rows.
-    return rows.repartitionByRange(*table.partition_by, *table.cluster_by, F.spark_partition_id())
+    return in_ranges(rows, table.cluster_by[0]) if layout is Layout.RANGES else rows
+
+
+def _one_file_per_task(spark: SparkSession) -> AbstractContextManager:
+    """Spark gives a task no second file if opening one counts as a whole task's worth of bytes."""
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return with_setting(spark, "spark.sql.files.openCostInBytes", str(split_bytes))
 
 
 def _quoted(text: str) -> str:

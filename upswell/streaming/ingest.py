@@ -2,14 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from upswell.days import days_in
 from upswell.functions.times import utc_date, utc_text
 from upswell.operators.events import flatten
+from upswell.operators.skew import Lookup
+from upswell.scratch import materialize
+from upswell.sources.batches import read_batches
 from upswell.sources.feeds import ACCEPTED, line_feed, parse_lines
-from upswell.sources.tables import RAW_FILE_EVENTS, REFUSED_EVENTS, REFUSED_LINES, UNIQUE_EVENTS, Table
+from upswell.sources.tables import RAW_FILE_EVENTS, REFUSED_EVENTS, REFUSED_LINES, UNIQUE_EVENTS
 from upswell.sources.warehouse import Warehouse
 from upswell.streaming.sinks import batch_writer, write_batch
 
@@ -23,7 +27,9 @@ def archive_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Load a stream of archive lines into the raw tier by day, and quarantine unreadable ones with the reason."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _route(warehouse, batch, batch_id, F.col("status") == ACCEPTED, RAW_FILE_EVENTS, REFUSED_LINES)
+        parsed = materialize(batch.withColumn("line", F.when(F.col("status") != ACCEPTED, F.col("line"))))
+        write_batch(warehouse, RAW_FILE_EVENTS, parsed.where(F.col("status") == ACCEPTED), batch_id)
+        write_batch(warehouse, REFUSED_LINES, parsed.where(F.col("status") != ACCEPTED), batch_id)
 
     return batch_writer(parse_lines(lines), warehouse, "archive_lines", handle)
 
@@ -38,7 +44,7 @@ def ingest_archive_files(warehouse: Warehouse, folder: str) -> None:
 
 def loaded_lines(warehouse: Warehouse) -> DataFrame:
     """Every line loaded so far: its status, and either the event read from it or the line as it was."""
-    accepted = warehouse.read(RAW_FILE_EVENTS).select(
+    accepted = read_batches(warehouse, RAW_FILE_EVENTS).select(
         F.lit(ACCEPTED).alias("status"), "event_id", "event_date", "created_at", "type", "repo_name", "actor_login"
     )
     refused = warehouse.read(REFUSED_LINES).selectExpr("status", "line AS bad_line")
@@ -52,18 +58,11 @@ def loaded_lines_per_hour(warehouse: Warehouse) -> DataFrame:
     return per_hour.agg(F.count("*").alias("lines"), F.count_distinct("repo_name").alias("repos"))
 
 
-def unique_events(
-    feed: DataFrame,
-    warehouse: Warehouse,
-    max_age: timedelta = timedelta(hours=72),
-    max_disorder: timedelta = timedelta(hours=24),
-) -> DataStreamWriter:
+def unique_events(feed: DataFrame, warehouse: Warehouse, max_age: timedelta = timedelta(hours=72)) -> DataStreamWriter:
     """Pass each event of the feed on once, and set aside rows whose time is missing or implausible.
 
-    A time is plausible if it lies before the end of the hour of arrival and at most ``max_age`` before its start. Only
-    such rows move the watermark, so a wrong clock harms no other row. The watermark trails by that whole span, plus
-    ``max_disorder``. So the state holds a few days of events, and no plausible row is too late unless its file is
-    picked up after one that arrived over ``max_disorder`` later.
+    A time is plausible if it lies before the end of the hour of arrival and at most ``max_age`` before its start. An
+    event is new unless an earlier batch stored it under its day. There is no watermark, so files may come in any order.
     """
     age = F.unix_micros("archive_hour") - F.unix_micros("created_at")
     reason = (
@@ -72,33 +71,19 @@ def unique_events(
         .when(age > max_age // _MICROSECOND, "too_old")
     )
     judged = flatten(feed).select(*EVENT_IDENTITY, "archive_hour", reason.alias("reason"))
-    delay = max_age + _ARRIVAL_SLOT + max_disorder
-    plausible = judged.where("reason IS NULL").withWatermark("created_at", f"{int(delay.total_seconds())} seconds")
-    new_events = _first_seen(plausible).withColumn("event_date", utc_date("created_at"))
-    routed = new_events.unionByName(judged.where("reason IS NOT NULL"), allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _route(warehouse, batch, batch_id, F.isnull("reason"), UNIQUE_EVENTS, REFUSED_EVENTS)
+        rows = materialize(batch.withColumn("event_date", utc_date("created_at")))
+        write_batch(warehouse, UNIQUE_EVENTS, _unseen(warehouse, rows.where("reason IS NULL"), batch_id), batch_id)
+        write_batch(warehouse, REFUSED_EVENTS, rows.where("reason IS NOT NULL"), batch_id)
 
-    return batch_writer(routed, warehouse, "unique_events", handle).outputMode("update")
+    return batch_writer(judged, warehouse, "unique_events", handle)
 
 
-def _first_seen(events: DataFrame) -> DataFrame:
-    """Each event once, in the first batch that holds it. The stream must run in update mode.
-
-    ``dropDuplicates`` would send all copies of an event to one task, whereas an aggregation merges them before the
-    shuffle. The current time is fixed per batch, also in a replay, so an event is new if it has met only one such time.
-    """
-    per_event = events.withColumn("batch_time", F.current_timestamp()).groupBy(*EVENT_IDENTITY)
-    updated = per_event.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    return updated.where("is_new").drop("is_new")
-
-
-def _route(warehouse: Warehouse, batch: DataFrame, batch_id: int, is_good: Column, good: Table, bad: Table) -> None:
-    """Split a batch between two tables, computing it only once."""
-    batch.persist()
-    try:
-        write_batch(warehouse, good, batch.where(is_good), batch_id)
-        write_batch(warehouse, bad, batch.where(~is_good), batch_id)
-    finally:
-        batch.unpersist()
+def _unseen(warehouse: Warehouse, events: DataFrame, batch_id: int) -> DataFrame:
+    """The distinct events that no earlier batch stored. Inside a struct, nulls equal each other."""
+    event = F.struct(*EVENT_IDENTITY).alias("event")
+    arrived = Lookup(events.select("event_date", *EVENT_IDENTITY).distinct().select("event_date", event), "event")
+    earlier = warehouse.read(UNIQUE_EVENTS, days_in(arrived.rows)).where(F.col("batch_id") < batch_id)
+    seen = arrived.join(earlier.select(event), "left_semi")
+    return arrived.rows.join(seen, "event", "left_anti").select("event_date", "event.*")

@@ -33,12 +33,14 @@ def threshold_crossings(feed: DataFrame, warehouse: Warehouse, settings: TrendSe
         first_times = top_rows(times, REPO_DAY, ["created_at"], threshold).groupBy(*REPO_DAY)
         return totals.join(first_times.agg(F.collect_list("created_at").alias("earliest")), REPO_DAY)
 
+    def merge(parts: DataFrame) -> DataFrame:
+        return condense(parts, parts.withColumn("created_at", F.explode("earliest")))
+
     def combine(parts: DataFrame) -> DataFrame:
-        merged = condense(parts, parts.withColumn("created_at", F.explode("earliest")))
         moments = {"first_at": F.array_min("earliest"), "crossed_at": F.array_max("earliest")}
-        return merged.where(F.col("events_today") >= threshold).withColumns(moments)
+        return merge(parts).where(F.col("events_today") >= threshold).withColumns(moments)
 
-    aggregate = RunningAggregate(tables.CROSSING_PARTS, tables.THRESHOLD_CROSSINGS, combine)
+    aggregate = RunningAggregate(tables.CROSSING_PARTS, tables.THRESHOLD_CROSSINGS, REPO_DAY, merge, combine)
 
     def handle(events: DataFrame, batch_id: int) -> None:
         aggregate.add(warehouse, condense(events.withColumn("events_today", F.lit(1)), events), batch_id)
@@ -61,7 +63,10 @@ def star_bursts(feed: DataFrame, warehouse: Warehouse, min_stars: int = 10) -> D
         counted = per_window.agg(*sums("stars"), F.count_distinct("actor_login").alias("stargazers"))
         return counted.where(F.col("stars") >= min_stars)
 
-    aggregate = RunningAggregate(tables.STAR_PARTS, tables.STAR_BURSTS, combine)
+    def condense(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*REPO_DAY, "slot_start", "actor_login").agg(*sums("stars"))
+
+    aggregate = RunningAggregate(tables.STAR_PARTS, tables.STAR_BURSTS, REPO_DAY, condense, combine)
 
     def handle(stars: DataFrame, batch_id: int) -> None:
         slot = period_start("created_at", _BURST_SLIDE_SECONDS)
@@ -80,13 +85,13 @@ def language_hours(feed: DataFrame, warehouse: Warehouse, languages: DataFrame)
     A batch is counted per hour and repo before it is labelled, so a hot repo brings one row per hour to the join.
     """
     labels = materialize(one_language_per_repo(languages))
-    measures = ["pushes", "stars", "forks"]
+    hour, measures = ["event_date", "hour_start"], ["pushes", "stars", "forks"]
 
     def combine(parts: DataFrame) -> DataFrame:
         language = or_unknown("primary_language").alias("primary_language")
-        return parts.groupBy("event_date", "hour_start", language).agg(*sums("events", *measures))
+        return parts.groupBy(*hour, language).agg(*sums("events", *measures))
 
-    aggregate = RunningAggregate(tables.LANGUAGE_HOUR_PARTS, tables.LANGUAGE_HOURS, combine)
+    aggregate = RunningAggregate(tables.LANGUAGE_HOUR_PARTS, tables.LANGUAGE_HOURS, hour, combine, combine)
 
     def handle(events: DataFrame, batch_id: int) -> None:
         per_repo = events.groupBy(*REPO_DAY, period_start("created_at", HOUR_SECONDS).alias("hour_start"))
