@@ -1,11 +1,7 @@
 """Identifying the language of documents with a model learned from those that are labelled."""
 
-from functools import partial
-
-import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upswell.llm.batches import text_function
@@ -17,6 +13,7 @@ UNDETERMINED = "und"
 
 # Characters in the training examples drawn from each document. Short ones teach the model where it may be wrong.
 _EXAMPLE_CHARS = (12, 24, 48, 96, 192, 384)
+_MOST_REDRAWS = 8
 _CALIBRATE_ON_EVERY = 5
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
@@ -27,17 +24,16 @@ def fit_language_model(
     """Learn from ``text`` and ``lang`` alone, of rows that have a label and a letter.
 
     The sample is bounded: up to ``per_language`` distinct texts of each language and ``max_documents`` in all, chosen
-    by a hash of the text, and of each six passages from anywhere in it. Every fifth text is kept from training to
-    calibrate the scores, so that predictions that are not rejected are right with about the given ``precision``.
+    by a hash of the text, and of each six passages from anywhere in it. Where both bounds leave room, texts are drawn
+    from several times. Every fifth text is kept from training to calibrate the scores, so that predictions that are not
+    rejected are right with about the given ``precision``.
     """
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select(
         "lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = labelled.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language)
-    chosen = F.broadcast(ranked.orderBy("place", "lang").limit(max_documents))
-    passages = text_function(docs.sparkSession, partial(_passages, seed=seed), "array<string>")
-    sample = sorted(labelled.join(chosen, ["lang", "draw"]).select("place", "lang", passages(utf8())).distinct().collect())
+    chosen = labelled.join(F.broadcast(_chosen(labelled, per_language, max_documents)), ["lang", "draw"])
+    passages = F.flatten(F.transform(F.sequence(F.lit(1), "times"), _passages))
+    sample = sorted(chosen.select("place", "lang", passages).distinct().collect())
 
     def examples(calibrating: bool) -> list[tuple[str, str]]:
         wanted = [row for row in sample if (row.place % _CALIBRATE_ON_EVERY == 0) == calibrating]
@@ -62,10 +58,18 @@ def identify_language(docs: DataFrame, model: SubwordModel) -> DataFrame:
     return predicted.withColumn("rejected", F.col("score") < model.threshold)
 
 
-def _passages(texts: pa.Array, seed: int) -> pa.Array:
-    def draw(data: bytes) -> list[str]:
-        text, random = data.decode(errors="replace"), np.random.default_rng(xxhash.xxh64_intdigest(data, seed))
-        starts = [random.integers(max(len(text) - chars, 0) + 1) for chars in _EXAMPLE_CHARS]
-        return [text[start : start + chars] for start, chars in zip(starts, _EXAMPLE_CHARS)]
+def _chosen(labelled: DataFrame, per_language: int, max_documents: int) -> DataFrame:
+    """The texts of the sample, with their ``place`` in their language and how many ``times`` to draw from each."""
+    of_language = Window.partitionBy("lang")
+    ranked = labelled.select("lang", "draw").distinct().withColumn("place", F.rank().over(of_language.orderBy("draw")))
+    sample = ranked.where(F.col("place") <= per_language).orderBy("place", "lang").limit(max_documents)
+    room = [per_language / F.count("*").over(of_language), max_documents / F.count("*").over(Window.partitionBy())]
+    return sample.withColumn("times", F.floor(F.least(*room, F.lit(_MOST_REDRAWS))))
+
+
+def _passages(number: Column) -> Column:
+    def passage(chars: int) -> Column:
+        starts = F.greatest(F.length("text") - chars, F.lit(0)) + 1
+        return F.substring("text", (F.pmod(F.xxhash64("draw", number, F.lit(chars)), starts) + 1).cast("int"), chars)
 
-    return pa.array([draw(data) for data in texts.to_pylist()], pa.list_(pa.string()))
+    return F.array(*map(passage, _EXAMPLE_CHARS))
