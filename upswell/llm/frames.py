@@ -62,8 +62,8 @@ def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     link, place = spare_name(), spare_name()
     others = F.to_json(F.struct(*[exact_column(name) for name in docs.columns if name != "text"]))
-    numbered = docs.withColumn(link, row_key()).withColumn(
-        place, F.row_number().over(Window.partitionBy(link).orderBy(others, F.isnull("text")))
-    )
-    single = numbered.where(F.col(place) == 1)
+    # With exactly the type of the other side, the window and the join share one shuffle of the texts.
+    keyed = docs.withColumn(link, row_key().cast(chosen.schema["key"].dataType))
+    number = F.row_number().over(Window.partitionBy(link).orderBy(others, F.isnull("text")))
+    single = keyed.withColumn(place, number).where(F.col(place) == 1)
     return single.join(chosen.select(F.col("key").alias(link)), link, "left_semi").drop(link, place)
