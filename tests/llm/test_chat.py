@@ -84,7 +84,8 @@ def test_hostile_texts_come_back_exactly(spark, template):
     said = [("assistant" if number % 2 else text[:20], text) for number, text in enumerate(texts)]
     formatted = format_conversations(frame(spark, TURNS, [(1, at, *turn) for at, turn in enumerate(said)]), template)
     text, spans = F.col("formatted"), F.col("loss_spans")
-    [(written, turns, masked)] = rows_of(formatted.select(text, template.read_turns(text), template.read_masked(text, spans)))
+    read_back = formatted.select(text, template.read_turns(text), template.read_masked(text, spans))
+    [(written, turns, masked)] = rows_of(read_back)
     assert turns == said
     assert masked == "".join(text for role, text in said if role == "assistant")
     assert written.count(template.closing) == len(said)

@@ -26,7 +26,8 @@ def brute_force(rows):
         groups[folded(text)].append(doc_id)
     for content, ids in groups.items():
         keep_id = max((doc_id for doc_id in ids if doc_id is not None), default=None)
-        yield from ((doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(content).hexdigest()) for doc_id in ids)
+        for doc_id in ids:
+            yield doc_id, keep_id, len(ids), doc_id == keep_id, hashlib.sha256(content).hexdigest()
 
 
 def test_groups_match_brute_force(any_spark):

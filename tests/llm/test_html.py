@@ -27,6 +27,9 @@ BODY = f"<h1>Flood</h1><p>{FIRST}</p><h2>What next</h2><p>{SECOND}</p><ul><li>St
 ARTICLE = f"Flood\n{FIRST}\nWhat next\n{SECOND}\nStay away\nListen\nEnd."
 LINKS = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "Sport")) + "</ul>"
 
+TAGS = "p li td tr h1 a b svg div br form article".split()
+SOUP = ["<", ">", "</", "x", " ", '"', "=", *[f"<{end}{tag}>" for end in ("", "/") for tag in TAGS]]
+
 PAGES = {
     "semantic": f"""<header><h1><a href=/>Town Post</a></h1><nav>{LINKS}</nav></header><main><article>{BODY}
         <footer>Filed under weather</footer></article><section id=comments><h2>Comments</h2><article><p>{CHATTER}</p>
@@ -66,8 +69,7 @@ def test_blocks(html, texts):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from(["<", ">", "</", "x", " ", '"', "=", *[f"<{end}{tag}>" for end in ("", "/") for tag in
-       ("p", "li", "td", "tr", "h1", "a", "b", "svg", "div", "br", "form", "article")]]), max_size=30).map("".join))
+@given(st.lists(st.sampled_from(SOUP), max_size=30).map("".join))
 def test_no_tag_soup_breaks_extraction(model, html):
     assert "<p>" not in main_text(html, model)
 
@@ -87,15 +89,18 @@ def test_viterbi_and_the_gradient_match_enumeration():
     parameters = np.random.default_rng(0).normal(size=likelihood.size)
 
     def scores(at, chain):
-        return {labels: total_score(likelihood.model(at), chain, labels) for labels in product([0, 1], repeat=len(chain.edges))}
+        labellings = product([0, 1], repeat=len(chain.labels))
+        return {labels: total_score(likelihood.model(at), chain, labels) for labels in labellings}
 
     def log_likelihood(at):
-        return sum(scores(at, one)[tuple(one.labels)] - np.logaddexp.reduce([*scores(at, one).values()]) for one in chains)
+        observed = sum(scores(at, chain)[tuple(chain.labels)] for chain in chains)
+        return observed - sum(np.logaddexp.reduce([*scores(at, chain).values()]) for chain in chains)
 
     for chain in chains:
         found = likelihood.model(parameters).viterbi(chain.features, chain.edges)
         assert scores(parameters, chain)[tuple(found)] == max(scores(parameters, chain).values())
-    slopes = [(log_likelihood(parameters + step) - log_likelihood(parameters)) / 1e-6 for step in 1e-6 * np.eye(len(parameters))]
+    nudged = parameters + 1e-6 * np.eye(len(parameters))
+    slopes = [(log_likelihood(at) - log_likelihood(parameters)) / 1e-6 for at in nudged]
     assert likelihood.gradient(parameters) == pytest.approx(slopes, abs=1e-4)
 
 
@@ -106,13 +111,14 @@ def test_pages_written_by_hand(model, name):
 
 def test_held_out_accuracy(spark, model):
     pairs = rows_of(extract_main_text(example_pages(spark, 300, seed=1), model), "text", "main_text")
-    found, wanted = ({(page, line) for page, text in enumerate(side) for line in text.split("\n")} for side in zip(*pairs))
+    found, wanted = ({(n, line) for n, text in enumerate(side) for line in text.split("\n")} for side in zip(*pairs))
     assert len(found & wanted) > 0.96 * max(len(found), len(wanted))
 
 
 def test_odd_pages(spark, model):
     long_page = "<article>" + "<div>" * 5000 + f"<p>{FIRST}" * 5000
-    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), (long_page, "\n".join([FIRST] * 5000)), *[(BODY, ARTICLE)] * 2]
+    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), (long_page, "\n".join([FIRST] * 5000))]
+    cases += [(BODY, ARTICLE)] * 2
     pages = frame(spark, "html string, text int, draw string", [(html, 0, "mine") for html, _ in cases])
     assert_rows(extract_main_text(pages, model), [(*case, "mine") for case in cases])
     assert extract_main_text(pages.limit(0), model).isEmpty()

@@ -80,6 +80,7 @@ def test_with_next_to_nothing_to_learn_from(spark, rows, expected):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    judged = predicted_languages(spark, sample_dir).where("held_out").join(read_table(spark, sample_dir, "documents"), "doc_id")
+    held_out = predicted_languages(spark, sample_dir).where("held_out")
+    judged = held_out.join(read_table(spark, sample_dir, "documents"), "doc_id")
     count, accuracy = judged.agg(F.count("*"), F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()
     assert count > 200 and accuracy > 0.97

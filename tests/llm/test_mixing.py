@@ -14,7 +14,7 @@ def of_sizes(spark, sizes):
 
 
 def test_weights_go_by_code_point_and_the_excess_is_shared_again(any_spark):
-    # Of 1500 words, "Z" is capped at once and "é" only after the first sharing. That leaves 900 for five units of weight.
+    # Of 1500 words, "Z" is capped at once and "é" after the first sharing. That leaves 900 for a weight of 5.
     docs = of_sizes(any_spark, {"Z": 10, "a": 200, "b": 300, "é": 290, None: 200})
     rates = source_rates(docs, Mixture((5, 2, 1), budget=1.5, max_rate=2)).select("source", "weight", "target", "rate")
     assert_rows(rates, [("Z", 5, 20, 2), ("a", 2, 360, 1.8), ("b", 1, 180, 0.6), ("é", 5, 580, 2), (None, 2, 360, 1.8)])
@@ -23,7 +23,8 @@ def test_weights_go_by_code_point_and_the_excess_is_shared_again(any_spark):
 def test_named_weights_and_a_budget_beyond_all_caps(spark):
     docs = of_sizes(spark, {"a": 10, None: 30, "unnamed": 50, "empty": 0})
     rates = source_rates(docs, Mixture({"a": 1, None: 3, "empty": 9}, budget=10, max_rate=3))
-    assert_rows(rates.select("source", "target", "rate"), [("a", 30, 3), (None, 90, 3), ("unnamed", 0, 0), ("empty", 0, 0)])
+    expected = [("a", 30, 3), (None, 90, 3), ("unnamed", 0, 0), ("empty", 0, 0)]
+    assert_rows(rates.select("source", "target", "rate"), expected)
 
 
 def test_copies_come_near_the_target_and_reruns_agree(spark):
@@ -40,7 +41,8 @@ def test_copies_come_near_the_target_and_reruns_agree(spark):
 
 def test_odd_rows_are_all_planned(any_spark):
     planned = results(plan_mix(documents(any_spark, ODD_ROWS), Mixture([1], max_rate=2)), "doc_id", "size", "copies")
-    assert_rows([row[:2] for row in planned], [(doc_id, len((text or "").encode().split())) for doc_id, text, _ in ODD_ROWS])
+    sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text, _ in ODD_ROWS]
+    assert_rows([row[:2] for row in planned], sizes)
     assert all(0 <= copies <= 2 for *_, copies in planned)
 
 

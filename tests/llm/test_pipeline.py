@@ -88,7 +88,9 @@ def test_built_in_operators_run_no_python_and_shuffle_no_text(spark, corpus_dir,
 
 def test_the_reports_agree_with_each_other(spark, corpus_dir):
     round_trip = queries.token_round_trip(spark, corpus_dir).withColumn("with_end", F.col("n_tokens") + 1)
-    assert_rows(queries.stored_tokens(spark, corpus_dir).select("doc_id", "n_tokens"), round_trip.select("doc_id", "with_end"))
+    in_files = queries.stored_tokens(spark, corpus_dir)
+    assert_rows(in_files.select("doc_id", "n_tokens"), round_trip.select("doc_id", "with_end"))
     untouched = queries.repeated_passages(spark, corpus_dir).where("n_removed = 0 AND n_spans = 0")
-    assert set() < set(rows_of(untouched, "doc_id", "kept_sha256")) < set(rows_of(round_trip, "doc_id", "decoded_sha256"))
+    whole_texts = set(rows_of(round_trip, "doc_id", "decoded_sha256"))
+    assert set() < set(rows_of(untouched, "doc_id", "kept_sha256")) < whole_texts
     assert (2, "0" * 16, 1, 3) in rows_of(queries.near_copies(spark, corpus_dir))

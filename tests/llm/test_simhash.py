@@ -37,7 +37,8 @@ def groups(codes, links):
 def clustered_codes(seed, centres, each):
     random = Random(seed)
     around = [random.getrandbits(64) for _ in range(centres)] * each
-    return sorted({centre ^ sum(1 << bit for bit in random.sample(range(64), random.randint(0, 6))) for centre in around})
+    flips = [sum(1 << bit for bit in random.sample(range(64), random.randint(0, 6))) for _ in around]
+    return sorted({centre ^ flipped for centre, flipped in zip(around, flips)})
 
 
 def test_gray_ranks_undo_the_gray_code():

@@ -3,8 +3,8 @@
 Encodings form a monoid: the empty one is neutral, and ``join(encode(a), encode(b)) == encode(a + b)``. So a string is
 encoded by halving it down to single bytes and joining the results on the way up.
 
-A join only has to re-encode a window around the border, because a list of tokens is the encoding of its bytes exactly if
-every two neighbours are the encoding of theirs. Until some merge crosses a border between tokens, any two neighbours
+A join only has to re-encode a window around the border, because a list of tokens is the encoding of its bytes exactly
+if every two neighbours are the encoding of theirs. Until some merge crosses a border between tokens, any two neighbours
 go through the same merges as they would alone; so the first merge to cross a border would also cross it in that pair.
 """
 

@@ -62,9 +62,9 @@ class ChatTemplate:
         """All text under a loss mask, unescaped, with nothing between the spans."""
 
         def cut(data: Column) -> Column:
-            return F.transform(spans, lambda span: F.substring(data, span.start + 1, span.stop - span.start).cast("string"))
+            return F.transform(spans, lambda span: F.substring(data, span.start + 1, span.stop - span.start))
 
-        return self.unescape(F.concat_ws("", let(formatted.cast("binary"), cut)))
+        return self.unescape(F.concat_ws("", let(formatted.cast("binary"), cut).cast("array<string>")))
 
     def _codes(self) -> list[tuple[Column, Column]]:
         controls = (_ESCAPE, self.opening, self.closing, *self.reserved)

@@ -73,7 +73,8 @@ class Layout:
         """One for each choice of optional fields."""
         optional = [f"$.{name}" for name in self.optional]
         choices = (missing for count in range(len(optional) + 1) for missing in combinations(optional, count))
-        return {hashlib.sha256("\n".join(sorted(self.paths() - {*missing})).encode()).hexdigest() for missing in choices}
+        listings = ("\n".join(sorted(self.paths() - {*missing})) for missing in choices)
+        return {hashlib.sha256(listing.encode()).hexdigest() for listing in listings}
 
 
 _SYSTEM = FixedTurn("system", ("system",))
@@ -102,8 +103,8 @@ LAYOUTS = (
 def recognise(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add the ``fingerprint``, ``layout`` and list of ``turns`` of the JSON text in the column ``record``.
 
-    For typed columns, pass ``to_json(struct(...))``. A record that is null, is no JSON, or fits no layout keeps its row,
-    with null as layout and turns. A message's null role or text becomes the empty text.
+    For typed columns, pass ``to_json(struct(...))``. A record that is null, is no JSON, or fits no layout keeps its
+    row, with null as layout and turns. A message's null role or text becomes the empty text.
     """
     names = _names_by_fingerprint(layouts)
     known = sorted(set().union(*(layout.paths() for layout in layouts)))
@@ -127,7 +128,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """One row per turn, with ``conv_id``, ``turn`` to sort by, ``role``, ``text`` and ``layout``.
 
     ``records`` has ``conv_id``, ``record``, and a ``part`` that orders the records of one conversation, null last. A
-    record that ``recognise`` cannot read gives one row with null layout, role and text.
+    record that ``recognise`` cannot read gives one row with null layout, role and text, so that it can be
+    counted or set aside; left in, it is formatted as an empty turn.
     """
     found = recognise(records.select("conv_id", "part", "record"), layouts)
     rows = found.select("conv_id", "part", "layout", F.posexplode_outer("turns").alias("index", "one"))

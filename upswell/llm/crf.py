@@ -12,7 +12,7 @@ _PENALTY = 0.3
 
 
 class Chain(NamedTuple):
-    """A labelled sequence. ``edges`` gives the kind of each item's link to the one before, which picks the transitions."""
+    """A labelled sequence. ``edges`` gives the kind of each item's link to the one before."""
 
     features: Sequence[Sequence[str]]
     edges: Sequence[int]

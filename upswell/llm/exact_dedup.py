@@ -31,7 +31,7 @@ from upswell.scratch import scratch_path
 
 _ENTRY = "key long, content binary, group_size long, keep_id long, keep_hash long"
 _ENTRY_ARROW = pa.schema(
-    {"key": pa.int64(), "content": pa.binary(), "group_size": pa.int64(), "keep_id": pa.int64(), "keep_hash": pa.int64()}
+    {"key": pa.int64(), "content": pa.binary()} | dict.fromkeys(("group_size", "keep_id", "keep_hash"), pa.int64())
 )
 _DIRECTORY = "depth int, prefix int, folder string"
 _ENTRY_OVERHEAD_BYTES = 300
@@ -56,8 +56,8 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 class TextIndex:
     """The distinct texts of all documents inserted so far, stored under ``path`` on any file system of Spark's.
 
-    A bucket is split once it would exceed ``bucket_bytes``. Texts are keyed by the highest ``key_bits`` of a hash; fewer
-    bits make longer chains but the same results. Always open an index with the same ``key_bits``.
+    A bucket is split once it would exceed ``bucket_bytes``. Texts are keyed by the highest ``key_bits`` of a hash;
+    fewer bits make longer chains but the same results. Always open an index with the same ``key_bits``.
     """
 
     spark: SparkSession

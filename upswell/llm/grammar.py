@@ -65,7 +65,7 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Replace pairs until symbols run out or a pass no longer pays. Symbols take two bytes if the ids in use allow it."""
+    """Replace pairs until symbols run out or a pass no longer pays. A symbol takes two bytes if that is enough."""
     used = np.zeros(ids.max(initial=0) + 1, bool)
     used[ids] = True
     terminals = np.flatnonzero(used).astype("<u4")
@@ -113,7 +113,7 @@ def _most_frequent(pairs: np.ndarray, quota: int) -> np.ndarray:
 
 
 def _ranks(pairs: np.ndarray, best: np.ndarray) -> np.ndarray:
-    """Each pair's index in ``best``, or its length. One that shares its slot with a better one waits for the next pass."""
+    """Each pair's index in ``best``, or its length. One whose slot a better one took waits for the next pass."""
     bits = (_SLOTS_PER_PAIR * len(best) + 1).bit_length()
     shift = pairs.dtype.type(8 * pairs.itemsize - bits)
     table = np.full(1 << bits, len(best), np.int32)

@@ -1,8 +1,8 @@
 """A hierarchical index for Hamming search over fingerprints in Gray order (after Tang et al., 2015).
 
 Neighbours in Gray order agree on many bits. A few neighbours at a time get a parent that takes over the bits on which
-they all agree, and so on upwards. Each bit of a fingerprint is thus stored once on its path from the root. A search adds
-up the differences along the way, and gives up a whole group as soon as they exceed the limit.
+they all agree, and so on upwards. Each bit of a fingerprint is thus stored once on its path from the root. A search
+adds up the differences along the way, and gives up a whole group as soon as they exceed the limit.
 """
 
 from collections.abc import Iterator

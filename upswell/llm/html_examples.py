@@ -50,7 +50,8 @@ class _Composer:
         body = "".join(self._passage() for _ in range(self._random.choice([1, 1, 2, 3, 4, 6, 9, 14])))
         if self._chance(0.3):
             body = self._wrap("content", body, "section")
-        return self._wrap("content", title + self._some(social=0.1) + body + self._marked("footer", "comment"), "article")
+        whole = title + self._some(social=0.1) + body + self._marked("footer", "comment")
+        return self._wrap("content", whole, "article")
 
     def _passage(self) -> str:
         kind, count = self._random.random(), self._random.randint(2, 4)
@@ -101,7 +102,8 @@ class _Composer:
             case "menu" | "social":
                 return self._links(2) if self._chance(0.85) else self._line()
             case "header":
-                return _tagged(self._random.choice(["h1", "div"]), _link(self._words(1, 3))) + _tagged("p", self._line())
+                site = _tagged(self._random.choice(["h1", "div"]), _link(self._words(1, 3)))
+                return site + _tagged("p", self._line())
             case "footer":
                 return self._links(2) * self._chance(0.5) + "&copy; " * self._chance(0.7) + some_text()
             case "sidebar":

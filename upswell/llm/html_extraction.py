@@ -15,19 +15,20 @@ from upswell.llm.html_features import EDGE_KINDS, page_features
 
 _CHAIN = "draw long, features array<string>, edges array<int>, labels array<int>"
 _CHAIN_ARROW = pa.schema(
-    {"draw": pa.int64(), "features": pa.list_(pa.string()), "edges": pa.list_(pa.int32()), "labels": pa.list_(pa.int32())}
+    {"draw": pa.int64(), "features": pa.list_(pa.string())} | dict.fromkeys(("edges", "labels"), pa.list_(pa.int32()))
 )
 
 
 def fit_extractor(labelled: DataFrame, max_pages: int = 2000, max_blocks: int = 400) -> ChainModel:
     """Learn from pages with ``html`` and the ``main_text`` wanted, one block a line, such as ``example_pages``.
 
-    The sample is bounded: ``max_pages``, chosen by a hash among those with up to ``max_blocks`` blocks. A model that had
-    no page to learn from keeps nothing.
+    The sample is bounded: ``max_pages``, chosen by a hash among those with up to ``max_blocks`` blocks. A model that
+    had no page to learn from keeps nothing.
     """
     pages = labelled.select(F.xxhash64("html", "main_text").alias("draw"), utf8("html"), or_empty("main_text"))
     sample = map_batches(pages, partial(_chains, max_blocks=max_blocks), _CHAIN).orderBy("draw").limit(max_pages)
-    return train([Chain([*map(str.split, row.features)], row.edges, row.labels) for row in sample.collect()], EDGE_KINDS)
+    chains = [Chain([*map(str.split, row.features)], row.edges, row.labels) for row in sample.collect()]
+    return train(chains, EDGE_KINDS)
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:

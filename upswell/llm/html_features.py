@@ -99,7 +99,8 @@ def _inherit(outer: _Context, tag: str, names: str) -> _Context:
         own = own - {"header"} | {"headline"}
     furniture = sorted(own - {"content", "headline"})
     nearest = furniture[0] if furniture else max(own, default=outer.nearest)
-    return _Context(outer.tags | (_TRACKED_TAGS & {tag}), outer.parts | own, nearest, outer.furniture or bool(furniture))
+    tags = outer.tags | (_TRACKED_TAGS & {tag})
+    return _Context(tags, outer.parts | own, nearest, outer.furniture or bool(furniture))
 
 
 def _contexts(blocks: list[Block], elements: list[Element]) -> dict[Element, _Context]:
@@ -127,7 +128,7 @@ def _container(block: Block) -> Element:
 
 
 def _densest(blocks: Iterable[Block], title: Block | None) -> Element | None:
-    """The element whose children hold the most text outside links. Grandchildren count half, the title's part thrice."""
+    """The element with most text outside links in its children. Grandchildren count half; the title's, thrice."""
     scores: Counter[Element] = Counter()
     for block in blocks:
         container, chars = _container(block), len(block.text) * (1 - block.link_share)

@@ -59,7 +59,7 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per ``source``: its words (``source_size``), ``weight``, the words wanted (``target``) and their ratio ``rate``."""
+    """Per ``source``: its words (``source_size``), ``weight``, the words wanted (``target``) and its ``rate``."""
     sizes = stored(docs.groupBy("source").agg(F.sum(word_count(or_empty())).alias("source_size")))
     sources = stored(_with_weights(sizes, mixture.weights).withColumn("cap", F.col("source_size") * mixture.max_rate))
     target = F.least("cap", F.col("weight") * _words_per_weight(sources, mixture.budget))

@@ -53,7 +53,7 @@ def cut_into_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def strung_together(pieces: pa.Array, most: int) -> pa.Array:
-    """Texts of up to ``most`` consecutive pieces that give the same ids, for a tokenizer that is slow to start a text."""
+    """Texts of up to ``most`` consecutive pieces that give the same ids. A tokenizer is slow to start a text."""
     data, offsets = flat_bytes(pieces)
     joints = offsets[1:-1]
     holds = _BORDERS[data[joints - 1] + 256 * data[joints].astype(np.int32)]

@@ -21,7 +21,7 @@ from upswell.scratch import scratch_path
 
 
 def chat_digests(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format the conversations in chat records of any known layout, and digest what can be read back from the output."""
+    """Format chat records of any known layout, and digest what can be read back from the output."""
     formatted = format_conversations(canonical_turns(records), template)
     read_back = formatted.select(
         "conv_id",

@@ -16,7 +16,8 @@ WITH docs AS MATERIALIZED (
     SELECT doc, count(DISTINCT covered) AS n_repeat_words
     FROM (SELECT doc, place + unnest([0, 1, 2]) AS covered FROM repeated) GROUP BY doc
 ), lines AS (
-    SELECT *, trim(regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'), '[0-9]+', '0', 'g'), ' ') AS form
+    SELECT *, trim(regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'), '[0-9]+', '0', 'g'), ' ')
+           AS form
     FROM (SELECT doc, source, md5(text) AS content, unnest(string_split(text, chr(10))) AS line FROM docs)
     WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
 ), counted AS (
@@ -32,7 +33,8 @@ WITH docs AS MATERIALIZED (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
            len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, coalesce(n_dup_lines, 0) AS n_dup_lines,
            coalesce(n_repeat_words, 0) AS n_repeat_words, coalesce(n_removed_lines, 0) AS n_removed_lines,
-           coalesce(removed, 0)::BIGINT AS n_removed_chars, 10 * coalesce(removed, 0) > 7 * (length(text) + 1) AS depleted
+           coalesce(removed, 0)::BIGINT AS n_removed_chars,
+           10 * coalesce(removed, 0) > 7 * (length(text) + 1) AS depleted
     FROM docs LEFT JOIN repeats USING (doc) LEFT JOIN line_counts USING (doc)
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,

@@ -49,7 +49,7 @@ def drop_near_duplicates(
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The bits that are set in over half the hashes of a text's shingles, with A-Z in lower case, as a signed number."""
+    """The bits set in over half the hashes of a text's shingles, with A-Z in lower case, as a signed number."""
     words = text.lower().split()
     width = min(shingle_words, len(words))
     shingles = map(b" ".join, zip(*(words[skipped:] for skipped in range(width))))

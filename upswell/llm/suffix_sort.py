@@ -67,7 +67,8 @@ def _with_successors(wanted: np.ndarray, rising: np.ndarray) -> np.ndarray:
 def _induce(text: np.ndarray, direct: np.ndarray, falling: np.ndarray) -> np.ndarray:
     """Scan the buckets of first bytes upwards, appending each suffix's falling predecessor to the bucket of its own.
 
-    Within a bucket the falling suffixes come first, in the order of their successors, which the scan has passed already.
+    Within a bucket the falling suffixes come first, in the order of their successors, which the scan has passed
+    already.
     """
     bounds = np.searchsorted(text[direct], np.arange(257))
     queues: list[list[np.ndarray]] = [[] for _ in range(256)]

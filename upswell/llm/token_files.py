@@ -31,15 +31,20 @@ _SHARD = (
 _PIECES_PER_TEXT = 64
 _PART = "part int, part_start long"
 # Shards are few and large, so row groups are closed by size from the first row on.
-_FILE_OPTIONS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
+_FILE_OPTIONS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, shard_bytes: int = SLICE_BYTES) -> None:
     """Write the ids of all texts, each followed by ``end_id``, to a new folder, in ascending order of ``doc_id``.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library. No special tokens are added, and their spellings in a
-    text are ordinary text. A shard covers about ``shard_bytes`` of text and never parts a document. A null or empty text
-    is just the end id. Null ids come last, equal ids go by a hash of the text, and a repeated row is written each time.
+    text are ordinary text. A shard covers about ``shard_bytes`` of text and never parts a document. A null or empty
+    text is just the end id. Null ids come last, equal ids go by a hash of the text, and a repeated row is written each
+    time.
     """
     spark = docs.sparkSession
     text = F.make_valid_utf8(or_empty()).cast("binary")
@@ -56,12 +61,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Per document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian 32-bit bytes."""
+    """Per document: ``doc_id``, its ``start`` in the stream, ``n_tokens``, and ``ids`` as little-endian uint32."""
     return map_batches(_placed_shards(spark, path), _documents, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """The ids of the stream from ``start`` up to ``stop``: one row per shard touched, with its ``start`` and ``ids``."""
+    """The ids from ``start`` up to ``stop``: one row per shard touched, with its ``start`` and ``ids``."""
     touched = _placed_shards(spark, path).where(
         F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
     )
