@@ -110,8 +110,8 @@ def test_late_events_add_to_a_day_whose_shards_are_gone(spark, warehouse, tmp_pa
     daily.run_day(warehouse, Inputs(spark, write_inputs(tmp_path, source_events=on_time)), day(1))
     for arrival, total in [(2, 61), (3, 62)]:
         redelivered = {**on_time[0], "shard": f"2025010{arrival}", "archive_hour": at(arrival)}
-        merged = maintenance.merge_late_events(warehouse, source_of(spark, [event(at(1), arrived=at(arrival)), redelivered]))
-        assert values_of(merged, "events_total") == [total]
+        source = source_of(spark, [event(at(1), arrived=at(arrival)), redelivered])
+        assert values_of(maintenance.merge_late_events(warehouse, source), "events_total") == [total]
 
 
 def test_a_count_whose_events_are_nowhere_is_not_lowered(spark, warehouse):

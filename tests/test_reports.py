@@ -38,9 +38,11 @@ def with_ids(spark, rows):
 
 
 def test_an_alert_names_its_leading_account_type_and_hour(spark):
-    burst = [event(at(4, 9), "a", "bo", "WatchEvent")] * 3 + [event(at(4, 7), "a", name) for name in ("ada", "cy", "cy")]
+    burst = [event(at(4, 9), "a", "bo", "WatchEvent")] * 3
+    burst += [event(at(4, 7), "a", name) for name in ("ada", "cy", "cy")]
     staged = staged_of(spark, quiet_days("a") + burst)
-    explained = alert_analysis.explain_alerts(trending_repos(daily_repo_activity(staged), FOURTH_DAY), staged, FOURTH_DAY)
+    trends = trending_repos(daily_repo_activity(staged), FOURTH_DAY)
+    explained = alert_analysis.explain_alerts(trends, staged, FOURTH_DAY)
     assert_rows(explained, [(day(4), "a", 6, "bo", 0.5, "PushEvent", 7, 3, 2)])
 
 
@@ -81,7 +83,8 @@ def test_the_cube_counts_a_member_once_per_group(spark):
 def test_events_are_shared_among_languages_by_code_size(spark):
     languages = languages_of(spark, ("a", [("C", 1), ("Go", 2), (None, 9), ("Zig", 0)]), ("a", [("Go", 1)]))
     shares = breakdowns.language_byte_shares(activity_of(spark, a=[8], b=[2]), languages)
-    assert_rows(shares.select("language", "weighted_events", "day_share"), [("C", 2, 0.2), ("Go", 6, 0.6), ("Unknown", 2, 0.2)])
+    expected = [("C", 2, 0.2), ("Go", 6, 0.6), ("Unknown", 2, 0.2)]
+    assert_rows(shares.select("language", "weighted_events", "day_share"), expected)
 
 
 def test_a_leaderboards_week_ends_on_sunday(spark):
@@ -94,7 +97,8 @@ def test_a_leaderboards_week_ends_on_sunday(spark):
 
 
 def test_each_cold_start_has_its_reason(spark):
-    histories = {"new": [0, 0, 0, 0, 23], "revived": [1, 0, 0, 0, 22], "one_day": [0, 0, 0, 1, 21], "flat": [0, 0, 2, 2, 20]}
+    histories = {"new": [0, 0, 0, 0, 23], "revived": [1, 0, 0, 0, 22], "one_day": [0, 0, 0, 1, 21]}
+    histories |= {"flat": [0, 0, 2, 2, 20]}
     cold = leaderboards.cold_start_repos(activity_of(spark, warm=[0, 0, 1, 2, 30], **histories), SETTINGS)
     assert_rows(cold.select("place", "repo_name", "reason"), [(n, name, name) for n, name in enumerate(histories, 1)])
 
@@ -103,7 +107,8 @@ def test_an_hour_is_scored_against_the_active_hours_before_it(spark):
     counts = {0: 9, 5: 1, 6: 2, 8: 3, 9: 5}
     staged = staged_of(spark, [event(at(1, hour, minute)) for hour, count in counts.items() for minute in range(count)])
     spikes = regrouped.hourly_spikes(staged, lookback_hours=4, min_events=5)
-    assert_rows(spikes.select("hour_start", "prior_hours", "z_events", "is_spike"), [(at(1, 0), 0, None, False), (at(1, 9), 3, 3.0, True)])
+    expected = [(at(1, 0), 0, None, False), (at(1, 9), 3, 3.0, True)]
+    assert_rows(spikes.select("hour_start", "prior_hours", "z_events", "is_spike"), expected)
 
 
 def test_an_owner_is_scored_over_all_its_repos(spark):
@@ -113,7 +118,8 @@ def test_an_owner_is_scored_over_all_its_repos(spark):
 
 
 def test_a_family_is_scored_with_the_forks_of_its_forks(spark):
-    forks = [event(at(4), old, "ada", "ForkEvent", payload=f'{{"forkee": {{"full_name": "{new}"}}}}') for old, new in ("ab", "bc")]
+    said = {"a": '{"forkee": {"full_name": "b"}}', "b": '{"forkee": {"full_name": "c"}}'}
+    forks = [event(at(4), parent, "ada", "ForkEvent", payload=payload) for parent, payload in said.items()]
     scored = family_trends(staged_of(spark, quiet_days("a") + forks + [event(at(4), "c")] * 4), FOURTH_DAY)
     assert_rows(scored, [(day(4), "a", 3, 6, 1, 0, 4.0, 2.4, "c")])
 
@@ -134,7 +140,8 @@ def test_a_score_without_the_accounts_of_rings(spark):
 
 
 def test_an_hour_with_under_a_fifth_of_the_usual_events_is_a_gap(spark):
-    staged = staged_of(spark, [event(at(n, 3)) for n, count in enumerate([10, 2, 1, 0, 10, 10, 10], 1) for _ in range(count)])
+    counts = [10, 2, 1, 0, 10, 10, 10]
+    staged = staged_of(spark, [event(at(number, 3)) for number, count in enumerate(counts, 1) for _ in range(count)])
     assert_rows(quality.archive_gaps(staged).where("is_gap"), [(at(3, 3), 1, 10.0, True), (at(4, 3), 0, 10.0, True)])
 
 
@@ -150,7 +157,7 @@ def test_the_audit_lists_missing_and_repeated_metadata(spark):
 
 def test_logged_calls_get_their_answers_or_their_first_fault(spark):
     scores = [("a", "C", 1.0), ("b", "Go", 3.0), ("c", "C", 2.0)]
-    repos = [{"event_date": day(1), "repo_name": n, "primary_language": lang, "trend_score": s} for n, lang, s in scores]
+    repos = [dict(zip(("repo_name", "primary_language", "trend_score"), row), event_date=day(1)) for row in scores]
     served = [frame(spark, table.schema, rows) for table, rows in zip(SERVED_TABLES, (repos, [], [], []), strict=True)]
     cases = [
         ({}, "ok", ["b", "c", "a"]),
@@ -161,14 +168,17 @@ def test_logged_calls_get_their_answers_or_their_first_fault(spark):
         ({"date_text": "2025-02-30", "limit_text": "0"}, "bad_date", None),
         ({"endpoint": "users", "date_text": None}, "bad_endpoint", None),
     ]
-    calls = [{"request_id": n, "endpoint": "repos", "date_text": "2025-01-01", **case[0]} for n, case in enumerate(cases)]
+    usual = {"endpoint": "repos", "date_text": "2025-01-01"}
+    calls = [{"request_id": number, **usual, **case[0]} for number, case in enumerate(cases)]
     answers = answer_requests(frame(spark, SCHEMAS["read_requests"], calls), *served)
     assert_rows(answers, [(number, *case[1:]) for number, case in enumerate(cases)])
 
 
 def test_a_size_counts_if_its_value_is_a_whole_number(spark):
-    sizes = [event(at(1), payload=f'{{"size": {size}}}') for size in ("2", "3.0", "1e2", "2.5", '"7"', "-1", "1e10", '"NaN"')]
-    merged = event(at(1), event_type="PullRequestEvent", payload='{"action": "closed", "pull_request": {"merged": true}}')
+    spellings = ["2", "3.0", "1e2", "2.5", '"7"', "-1", "1e10", '"NaN"']
+    sizes = [event(at(1), payload=f'{{"size": {size}}}') for size in spellings]
+    merge = '{"action": "closed", "pull_request": {"merged": true}}'
+    merged = event(at(1), event_type="PullRequestEvent", payload=merge)
     opened = event(at(1), event_type="IssuesEvent", payload='{"action": "opened", "size": 9}')
     broken = [event(at(1), payload=text) for text in (None, '{"size":2}],"x":[1')]
     counted = payloads.payload_activity(staged_of(spark, [*sizes, merged, opened, *broken]))

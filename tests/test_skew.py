@@ -88,5 +88,6 @@ def test_a_pairing_join_splits_every_large_key(cramped_spark, monkeypatch):
     monkeypatch.setattr("upswell.operators.skew._MOST_SALTED_KEYS", 1)
     left = frame(cramped_spark, ROWS, [(f"key{number % 5}", number, 0.0) for number in range(500)])
     paired = pairing_join(left, left.select("key", F.col("id").alias("other")), ["key"])
-    spread = paired.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count("*"), F.count_distinct("task"))
+    per_key = paired.withColumn("task", F.spark_partition_id()).groupBy("key")
+    spread = per_key.agg(F.count("*"), F.count_distinct("task"))
     assert_rows(spread, [(f"key{number}", 100 * 100, 3) for number in range(5)])

@@ -1,8 +1,8 @@
 """Reading JSON text that may be cut off, followed by rubbish, or not an object at all.
 
-Spark's JSON parsers stop after the first value and ignore what follows. Here the text is put in a list between two marks,
-and the list comes out as just these three items only if the text is exactly one complete value. The marks are a hash of
-the text, so the text can neither close the list early nor start another in its place.
+Spark's JSON parsers stop after the first value and ignore what follows. Here the text is put in a list between two
+marks, and the list comes out as just these three items only if the text is exactly one complete value. The marks are a
+hash of the text, so the text can neither close the list early nor start another in its place.
 """
 
 from pyspark.sql import Column

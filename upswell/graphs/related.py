@@ -90,8 +90,8 @@ def _bitmap(words: int) -> Column:
 
 
 def _scored(pairs: DataFrame, words: int) -> DataFrame:
-    shared = sum((F.expr(f"bit_count(hubs[{word}] & related_hubs[{word}])") for word in range(words)), F.col("ordinary"))
-    counted = pairs.withColumn("shared", shared)
+    shared_hubs = [F.expr(f"bit_count(hubs[{word}] & related_hubs[{word}])") for word in range(words)]
+    counted = pairs.withColumn("shared", sum(shared_hubs, F.col("ordinary")))
     return counted.withColumn("jaccard", F.expr("shared / (stargazers + related_stargazers - shared)"))
 
 

@@ -6,8 +6,8 @@ and neither loses a link.
 *Cliques.* Each repo's time is cut into slots as long as the largest gap. Accounts that have their ``min_repos`` most
 crowded stars in the same slots are all linked to each other, as those of a star farm are. They are counted, not paired.
 
-*Holding back.* Every account holds back its stars on its ``min_repos - 1`` most crowded repos. Two linked accounts still
-meet on the least crowded repo that they share, and the stars held back are checked only for pairs that have met.
+*Holding back.* Every account holds back its stars on its ``min_repos - 1`` most crowded repos. Two linked accounts
+still meet on the least crowded repo that they share, and the stars held back are checked only for pairs that have met.
 """
 
 from pyspark.sql import DataFrame
@@ -79,7 +79,9 @@ def _in_slots(stars: DataFrame, max_gap: int) -> DataFrame:
     slot = F.floor((F.col("tick") + F.col("shift")) / _SHIFTS)
     shifted = ticks.groupBy("repo_name", "tick").count().withColumn("shift", F.explode(F.lit([*range(_SHIFTS)])))
     filled = shifted.groupBy("repo_name", "shift", slot).agg(F.sum("count").alias("crowd"))
-    options = filled.groupBy("repo_name", "shift").agg(F.expr("sum(crowd * crowd) AS pairs"), F.max("crowd").alias("crowd"))
+    options = filled.groupBy("repo_name", "shift").agg(
+        F.expr("sum(crowd * crowd) AS pairs"), F.max("crowd").alias("crowd")
+    )
     best = options.groupBy("repo_name").agg(F.max(F.struct("pairs", "shift", "crowd")).alias("best"))
     placed = Lookup(best.select("repo_name", "best.shift", "best.crowd"), "repo_name").join(ticks)
     return materialize(placed.select(*stars.columns, "crowd", slot.alias("slot")))
@@ -120,7 +122,8 @@ def _links_between_cliques(stars: DataFrame, accounts: DataFrame, min_repos: int
 def _near_in_time(stars: DataFrame, max_gap: int) -> DataFrame:
     """Two accounts with their different cliques, lower first, for each repo that both starred within ``max_gap``.
 
-    A star is first matched with the other cliques in its own and the next slot, so it never passes its clique's members.
+    A star is first matched with the other cliques in its own and the next slot, so it never passes its clique's
+    members.
     """
     who = F.struct("account", "clique")
     earlier = stars.select(*_CELL, F.col("at").alias("earlier_at"), who.alias("earlier"))

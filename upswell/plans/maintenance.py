@@ -113,8 +113,8 @@ def merge_late_events(
         daily_repo_activity(on_time.unionByName(late.select(*on_time.columns))).join(gains.rows, REPO_DAY),
         short_days=F.collect_set(F.expr("if(events_total - new < stored, string(event_date), NULL)")),
     )
-    if check["short_days"]:
-        raise RuntimeError(f"events counted on {', '.join(sorted(check['short_days']))} are missing; nothing was merged")
+    if short_days := ", ".join(sorted(check["short_days"])):
+        raise RuntimeError(f"events counted on {short_days} are missing; nothing was merged")
     warehouse.append(LATE_EVENTS, new)
     warehouse.upsert(DAILY_REPO_ACTIVITY, recounted, REPO_DAY)
     actions = gains.rows.selectExpr(*REPO_DAY, "late_events", "if(stored IS NULL, 'insert', 'update') AS action")

@@ -44,4 +44,8 @@ def _cuts_below(key: Column, cuts: list[str]) -> Column:
     """How many of the sorted cuts are less than the key, by binary search."""
     listed = F.from_json(F.lit(json.dumps(cuts)), "array<string>")
     steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(listed, at + step - 1) < key, step).otherwise(0))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(listed, at + step - 1) < key, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -18,7 +18,7 @@ class Layout(Enum):
     """No shuffle, for rows that already arrive in pieces of a good size. Payloads then never cross the network."""
 
     AS_READ = auto()
-    """No shuffle, and no task reads from two files, so that a table keeps the ranges of the one that it is made from."""
+    """No shuffle, and no task reads from two files, so that a table keeps the ranges of its source."""
 
     ONE_FILE = auto()
     """One file per partition, for tables whose partitions don't grow with the number of events."""

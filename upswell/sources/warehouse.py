@@ -89,7 +89,7 @@ class Warehouse:
         return rows if days is None else rows.where(F.col("event_date").isin(list(days)))
 
     def append(self, table: Table, rows: DataFrame) -> list:
-        """Add rows, in files as they are partitioned. Unlike the other writes, this doubles them when it is repeated."""
+        """Add rows, in files as they are partitioned. Unlike the other writes, this doubles them if repeated."""
         return self._insert(table, rows, Layout.AS_GIVEN, overwrite=False)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame) -> list:
