@@ -40,8 +40,8 @@ def both(request):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(texts, min_size=1, max_size=4))
 def test_ids_match_tiktoken_with_or_without_the_memory_of_pieces(both, batch):
-    tree, reference = both
-    expected, encoded = [reference.encode_ordinary(text) for text in batch], [text.encode() for text in batch]
+    tree, peer = both
+    expected, encoded = [peer.encode_ordinary(text) for text in batch], [text.encode() for text in batch]
     assert [tree.encode(text) for text in encoded] == expected
     assert [tree.decode(np.array(ids, int)) for ids in expected] == encoded
     forgetful = PieceEncoder(lambda pieces: pa.array(map(tree.encode, pieces.to_pylist()), IDS_TYPE), memory_bytes=200)
@@ -51,16 +51,16 @@ def test_ids_match_tiktoken_with_or_without_the_memory_of_pieces(both, batch):
 
 def test_every_assigned_character_falls_in_the_same_class(both):
     """For code points that were assigned only lately, any two regex engines agree only if they are equally recent."""
-    tree, reference = both
+    tree, peer = both
     chars = [char for char in map(chr, range(0x35000)) if unicodedata.category(char) not in ("Cn", "Cs")]
     text = "".join(f"{char}'s " for char in chars)
-    assert tree.encode(text.encode()) == reference.encode_ordinary(text)
+    assert tree.encode(text.encode()) == peer.encode_ordinary(text)
 
 
 @pytest.mark.parametrize("text", ["a" * 20_001, "ab" * 4999 + "a", "=" * 7777, " " * 3000, "1234567" * 999])
 def test_long_runs_whose_joins_reach_far(both, text):
-    tree, reference = both
-    assert tree.encode(text.encode()) == reference.encode_ordinary(text)
+    tree, peer = both
+    assert tree.encode(text.encode()) == peer.encode_ordinary(text)
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -69,18 +69,18 @@ def test_joining_is_a_monoid_for_any_ranks(seed):
     merged = random.sample([bytes(token) for size in range(2, 6) for token in product(b"ab", repeat=size)], 30)
     tokens = [bytes([byte]) for byte in range(256)] + merged
     rank_file = b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
-    tree, reference = TreeBpe(rank_file), library(rank_file)
+    tree, peer = TreeBpe(rank_file), library(rank_file)
     for _ in range(100):
         parts = [bytes(random.choices(b"ab", k=size)) for size in (random.randint(0, 20), random.randint(0, 9), 6)]
         a, b, c = map(tree.reduce, parts)
-        whole = tuple(reference.encode_ordinary(b"".join(parts).decode()))
+        whole = tuple(peer.encode_ordinary(b"".join(parts).decode()))
         assert tree.join(tree.join(a, b), c) == tree.join(a, tree.join(b, c)) == whole
 
 
 def test_tables_are_encoded_and_decoded(spark):
     path, docs = tokenizer_file(RANK_FILE), documents(spark, ODD_ROWS)
-    reference = library(Path(path).read_bytes())
-    expected = [(doc_id, reference.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text, _ in ODD_ROWS]
+    peer = library(Path(path).read_bytes())
+    expected = [(doc_id, peer.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text, _ in ODD_ROWS]
     assert_rows(results(bpe.decode(bpe.encode(docs, path), path), "doc_id", "ids", "decoded"), expected)
     assert_rows(results(bpe.round_trip(docs, path), "doc_id", "ids", "decoded"), expected)
     assert bpe.round_trip(documents(spark, []), path).isEmpty()

@@ -43,6 +43,11 @@ PAGES = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>&copy; Town Post | <a href=/>Imprint</a></table>",
     "one form": f'<form id="page"><div class="nav">{LINKS}</div><div id="main">{BODY}</div></form>',
     "own header": f"<nav>{LINKS}</nav><article>{BODY.replace('<h1>Flood</h1>', '<header><h1>Flood</h1></header>')}",
+    "misleading names": f'<nav>{LINKS}</nav><div class="sidebar-left"><article class="comments-open">{BODY}</article>',
+    "unnamed comments": f"<div>{LINKS}</div><article>{BODY}</article><div class=x1><p>{CHATTER}<p>{CHATTER}</div>",
+    "site name": f"<div><h1>Town Post</h1>{LINKS}</div><div>{BODY}</div><div><div><a href=/>Al</a><p>{CHATTER}</div>",
+    "line breaks": f"<table><td>{LINKS}<td>{'<br><br>'.join(ARTICLE.splitlines())}</table><div>&copy; Town Post</div>",
+    "announced comments": f"<main>{BODY}<section><h2>2 Comments</h2><p>{CHATTER}<p>{CHATTER}</section></main>",
     "nothing else": BODY,
 }
 

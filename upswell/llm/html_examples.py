@@ -15,7 +15,7 @@ from upswell.llm.html_features import PART_TAGS, PART_WORDS
 _SYLLABLES = [consonant + vowel for consonant in "bdklmnrst" for vowel in "aeiou"]
 
 
-def example_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataFrame:
+def example_pages(spark: SparkSession, count: int = 1500, seed: int = 0) -> DataFrame:
     """``count`` pages with their ``html`` and their true ``main_text``."""
 
     def compose(batches: Batches) -> Batches:
@@ -29,9 +29,10 @@ def example_pages(spark: SparkSession, count: int = 900, seed: int = 0) -> DataF
 class _Composer:
     def __init__(self, seed: str) -> None:
         self._random = Random(seed)
-        self._manner = self._random.choice(["semantic", "semantic", "named", "named", "bare"])
-        self._paragraph_tag = self._random.choice(["p", "p", "p", "p", "div"])
+        self._manner = self._random.choice(["semantic", "named", "bare"])
+        self._paragraph_form = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br>"])
         self._main: list[str] = []
+        self._in_article = False
 
     def page(self) -> tuple[str, str]:
         above = self._some(notice=0.3, header=0.6, menu=0.9, advert=0.4, form=0.1)
@@ -44,6 +45,7 @@ class _Composer:
         return f"<html><body>{self._nest(body)}</body></html>", "\n".join(self._main)
 
     def _article(self) -> str:
+        self._in_article = True
         title = self._kept(self._random.choice(["h1"] * 6 + ["h2"]), self._line()) if self._chance(0.9) else ""
         if title and self._manner == "semantic" and self._chance(0.25):
             title = f"<header>{title}</header>"
@@ -51,7 +53,8 @@ class _Composer:
         if self._chance(0.3):
             body = self._wrap("content", body, "section")
         whole = title + self._some(social=0.1) + body + self._marked("footer", "comment")
-        return self._wrap("content", whole, "article")
+        self._in_article = False
+        return self._wrap("content", whole, "article") if self._chance(0.9) else whole
 
     def _passage(self) -> str:
         kind, count = self._random.random(), self._random.randint(2, 4)
@@ -76,7 +79,7 @@ class _Composer:
         if self._chance(0.25) and len(words) > 2:
             at = self._random.randrange(len(words) - 2)
             words[at : at + 2] = [_link(" ".join(words[at : at + 2]))]
-        return _tagged(self._paragraph_tag, " ".join(words))
+        return self._paragraph_form.format(" ".join(words))
 
     def _kept(self, tag: str, text: str) -> str:
         self._main.append(text)
@@ -102,7 +105,8 @@ class _Composer:
             case "menu" | "social":
                 return self._links(2) if self._chance(0.85) else self._line()
             case "header":
-                site = _tagged(self._random.choice(["h1", "div"]), _link(self._words(1, 3)))
+                name = self._words(1, 3)
+                site = _tagged(self._random.choice(["h1", "div"]), self._random.choice([name, _link(name)]))
                 return site + _tagged("p", self._line())
             case "footer":
                 return self._links(2) * self._chance(0.5) + "&copy; " * self._chance(0.7) + some_text()
@@ -119,7 +123,7 @@ class _Composer:
         semantic = tag or PART_TAGS.get(part, [None])[0]
         if self._manner == "semantic" and semantic and self._chance(0.85):
             return _tagged(semantic, inside)
-        unnamed = self._manner == "bare" or (not self._main and part != "content" and self._chance(0.15))
+        unnamed = self._manner == "bare" or (not self._in_article and self._chance(0.2))
         name = "box" if unnamed else self._random.choice(PART_WORDS[part])
         tag = self._random.choice(["div", "div", "div", "section"])
         return f'<{tag} class="{name}">{inside}</{tag}>'

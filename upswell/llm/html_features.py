@@ -1,6 +1,6 @@
 """What the extraction model sees of each leaf block: its ancestors, its text and its place on the page.
 
-No feature names a word of the text, so a model carries over to other languages that put spaces between words.
+Apart from a few headings, no feature depends on the words of the text, so a model carries over to other languages.
 """
 
 import re
@@ -41,8 +41,15 @@ _PART_OF_WORD = {word: part for part, words in PART_WORDS.items() for word in wo
 _TRACKED_TAGS = frozenset([*_PART_OF_TAG, "blockquote", "figure", "ol", "section", "table", "ul"])
 # Names such as "has-sidebar" and "category-social" do not say what the element itself is.
 _QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Headings that name a part as well as a class would.
+_ANNOUNCEMENT = re.compile(
+    r"[\d\W]*(?:(?P<comments>comments?|replies|kommentare|commentaires|comentarios)|(?P<ad>advertisement))[\d\W]*",
+    re.IGNORECASE,
+)
 _LENGTH_STEPS = (12, 30, 60, 120, 250, 500)
 _LINK_STEPS = (0.01, 0.4, 0.8)
+_TITLE_BONUS = 3
+_SHORTEST_ARTICLE = 200
 _SENTENCE_ENDS = ".!?\"”…。！？"
 
 
@@ -57,11 +64,16 @@ class _Context(NamedTuple):
 
 def page_features(blocks: list[Block], elements: list[Element]) -> tuple[list[list[str]], list[int]]:
     """The names of each block's features, and how far in the tree it lies from the block before: 0, 1 or 2."""
-    contexts = _contexts(blocks, elements)
+    held = _totals(((block.element, 1) for block in blocks), elements)
+    containers = {block: _container(block.element.box, held) for block in blocks}
+    contexts = _contexts(elements, _wrappers(blocks, elements, held), _announced(containers))
     open_blocks = [block for block in blocks if not contexts[block.element].furniture]
-    title = next((block for block in open_blocks if block.element.box.tag == "h1" and block.link_share < 1), None)
-    in_densest = _inside(_densest(open_blocks, title), elements)
-    near_title = _inside(_container(title) if title else None, elements)
+    density = _text_density({block: containers[block] for block in open_blocks})
+    title = max(filter(_is_headline, open_blocks), key=lambda block: density[containers[block]], default=None)
+    if title:
+        density[containers[title]] *= _TITLE_BONUS
+    in_densest = _inside(max(density, key=density.get, default=None), elements)
+    near_title = _inside(containers.get(title), elements)
     marked = max((_marking(contexts[block.element]) for block in open_blocks), default=0)
 
     features, side = [], "before_title" if title else "no_title"
@@ -77,6 +89,7 @@ def page_features(blocks: list[Block], elements: list[Element]) -> tuple[list[li
             f"length={bisect(_LENGTH_STEPS, len(block.text))}",
             f"links={bisect(_LINK_STEPS, block.link_share)}",
             f"sentence={block.text[-1] in _SENTENCE_ENDS}",
+            f"prose={_unlinked_chars(block) > _LENGTH_STEPS[2]},densest={block.element in in_densest}",
             f"copyright={'©' in block.text}",
             f"densest={block.element in in_densest},near_title={block.element in near_title},{side}",
         )
@@ -88,14 +101,15 @@ def page_features(blocks: list[Block], elements: list[Element]) -> tuple[list[li
                 *(f"{zone}:{trait}" for trait in traits),
             ]
         )
-    return features, [_distance(*pair) for pair in zip(blocks[:1] + blocks, blocks)]
+    places = list(containers.values())
+    return features, [_distance(*pair) for pair in zip(places[:1] + places, places)]
 
 
 @lru_cache(maxsize=4096)
 def _inherit(outer: _Context, tag: str, names: str) -> _Context:
     words = re.findall("[a-z]+", _QUALIFIER.sub("", names))
     own = {_PART_OF_TAG.get(tag), *map(_PART_OF_WORD.get, words)} - {None}
-    if "header" in own and ("article" in outer.tags or "content" in own):
+    if "header" in own and (outer.tags & {"article", "main"} or "content" in own):
         own = own - {"header"} | {"headline"}
     furniture = sorted(own - {"content", "headline"})
     nearest = furniture[0] if furniture else max(own, default=outer.nearest)
@@ -103,18 +117,40 @@ def _inherit(outer: _Context, tag: str, names: str) -> _Context:
     return _Context(tags, outer.parts | own, nearest, outer.furniture or bool(furniture))
 
 
-def _contexts(blocks: list[Block], elements: list[Element]) -> dict[Element, _Context]:
-    """An element that wraps a whole page with a headline, such as one form around everything, is no furniture."""
-    held = Counter(block.element for block in blocks)
+def _totals(amounts: Iterable[tuple[Element, float]], elements: list[Element]) -> dict[Element, float]:
+    """For each element, the sum of the amounts in it and below it."""
+    totals = dict.fromkeys(elements, 0)
+    for element, amount in amounts:
+        totals[element] += amount
     for element in reversed(elements[1:]):
-        held[element.parent] += held[element]
-    has_headline = any(block.element.box.tag == "h1" for block in blocks)
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _wrappers(blocks: list[Block], elements: list[Element], held: dict[Element, float]) -> set[Element]:
+    """Elements around a headline and most of the page. Whatever they are called, they are no furniture."""
+    headlines = _totals(((block.element, 1) for block in blocks if _is_headline(block)), elements)
+    chars = _totals(((block.element, _unlinked_chars(block)) for block in blocks), elements)
+    most = max(chars[elements[0]] / 2, _SHORTEST_ARTICLE)
+    around = (one for one in elements if headlines[one] and one.tag != "header")
+    return {one for one in around if chars[one] > most or held[one] == len(blocks)}
+
+
+def _announced(containers: dict[Block, Element]) -> dict[Element, str]:
+    """Further names for the containers that begin with a heading such as "3 comments"."""
+    first_blocks = {container: block for block, container in reversed(containers.items())}
+    headings = {container: _ANNOUNCEMENT.fullmatch(block.text) for container, block in first_blocks.items()}
+    return {container: heading.lastgroup for container, heading in headings.items() if heading}
+
+
+def _contexts(elements: list[Element], wrappers: set[Element], headings: dict[Element, str]) -> dict[Element, _Context]:
     contexts = {elements[0]: _Context()}
     for element in elements[1:]:
-        outer = contexts[element.parent]
-        own = _inherit(outer, element.tag, element.names)
-        wraps_page = own.furniture and has_headline and element.tag in ("div", "form") and held[element] == len(blocks)
-        contexts[element] = outer if wraps_page or element.tag in ("html", "body") else own
+        outer, names = contexts[element.parent], f"{element.names} {headings.get(element, '')}"
+        own = outer if element.tag in ("html", "body") else _inherit(outer, element.tag, names)
+        if own.furniture and element in wrappers:
+            own = _inherit(outer, element.tag, "") if element.tag in PART_TAGS["content"] else outer
+        contexts[element] = own
     return contexts
 
 
@@ -123,20 +159,26 @@ def _marking(context: _Context) -> int:
     return 2 if "article" in context.tags else int("content" in context.parts)
 
 
-def _container(block: Block) -> Element:
-    return block.element.box.parent or block.element.box
+def _is_headline(block: Block) -> bool:
+    return block.element.box.tag == "h1" and block.link_share < 1
 
 
-def _densest(blocks: Iterable[Block], title: Block | None) -> Element | None:
-    """The element with most text outside links in its children. Grandchildren count half; the title's, thrice."""
-    scores: Counter[Element] = Counter()
-    for block in blocks:
-        container, chars = _container(block), len(block.text) * (1 - block.link_share)
-        scores[container] += chars
-        scores[container.parent or container] += chars / 2
-    if title:
-        scores[_container(title)] *= 3
-    return max(scores, key=scores.get, default=None)
+def _unlinked_chars(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
+
+
+def _container(box: Element, held: dict[Element, float]) -> Element:
+    """The element in which a block stands beside others."""
+    return box if not box.parent or (held[box] > 1 and box.tag != "p") else box.parent
+
+
+def _text_density(containers: dict[Block, Element]) -> Counter[Element]:
+    """The text outside links in each container's own blocks, and half of that in its children's."""
+    density: Counter[Element] = Counter()
+    for block, container in containers.items():
+        density[container] += _unlinked_chars(block)
+        density[container.parent or container] += _unlinked_chars(block) / 2
+    return density
 
 
 def _inside(top: Element | None, elements: list[Element]) -> set[Element]:
@@ -147,8 +189,7 @@ def _inside(top: Element | None, elements: list[Element]) -> set[Element]:
     return found
 
 
-def _distance(one: Block, other: Block) -> int:
-    first, second = _container(one), _container(other)
+def _distance(first: Element, second: Element) -> int:
     if first is second:
         return 0
     return 1 if first.parent is second or second.parent is first else 2
