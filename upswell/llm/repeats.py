@@ -78,7 +78,8 @@ def _segments_with_company(pieces: DataFrame, window: int, anchor_bytes: int, se
 
     filled = let(F.col("bytes"), lambda text: F.transform("segments", lambda segment: with_bytes(text, segment)))
     rows = pieces.join(wanted, "piece").select("key", F.inline(filled))
-    salt = F.pmod(F.xxhash64("key", "start"), F.col("tasks"))
+    # The partition tells repeated rows apart and, unlike chance, is the same in a retried task.
+    salt = F.pmod(F.xxhash64("key", "start", F.spark_partition_id()), F.col("tasks"))
     return rows.select("key", "start", "bytes", "anchor", salt.alias("salt"), (F.col("tasks") > 1).alias("spread"))
 
 

@@ -51,7 +51,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, s
     texts = docs.select(F.col("doc_id").cast("long"), row_key().text_hash.alias("hash"), text.alias("text"))
     order = [F.asc_nulls_last("doc_id"), "hash"]
     to_shards = partial(_shards, tokenizer=broadcast_file(spark, tokenizer_file), end_id=end_id, size=shard_bytes)
-    shards = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), to_shards, _SHARD)
+    # The last range key lets a boundary fall among repeated rows.
+    in_order = texts.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
+    shards = map_batches(in_order, to_shards, _SHARD)
     with releasing_shuffles(spark):
         shards.withColumn("part", F.spark_partition_id()).write.options(**_FILE_OPTIONS).parquet(f"{path}/shards")
 
