@@ -12,7 +12,7 @@ import hashlib
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from upswell.files import locate
-from upswell.llm.batches import SLICE_BYTES, Batches, make_importable, map_batches, text_function, text_slices
+from upswell.llm.batches import SLICE_BYTES, Batches, map_batches, text_function, text_slices
 from upswell.llm.columns import row_key, utf8
 from upswell.llm.frames import attach, one_row_each, releasing_shuffles, stored
 from upswell.llm.hash_directory import MAX_DEPTH, Bucket, Directory, owners_of
@@ -72,14 +72,15 @@ class TextIndex:
         if len(folders) == 1:
             directory.split(0, math.ceil(math.log2(self.spark.sparkContext.defaultParallelism)))
         texts = docs.select(utf8().alias("content"), F.col("doc_id").cast("long"), row_key().text_hash.alias("hash"))
-        arriving = map_batches(texts, partial(_combine, key_bits=self.key_bits), _ENTRY)
-        touched = self._make_room(directory, arriving, self._read(folders))
+        combine = partial(_combine, key_bits=self.key_bits)
+        touched = self._make_room(directory, map_batches(texts, combine, _ENTRY), self._read(folders))
 
         # A bucket is rewritten whole, into as many parts as it was split into.
         outdated = {before.bucket_around(bucket) for bucket in touched} | (folders.keys() - set(directory.buckets))
-        entries = arriving.unionByName(self._read({old: folders[old] for old in outdated}).select(*arriving.columns))
-        written = self._write_buckets(directory, entries)
-        rows = [(*bucket, written.get(bucket.number) or folders.get(bucket)) for bucket in directory.buckets]
+        present = self._read({old: folders[old] for old in outdated}).select(*_ENTRY_ARROW.names)
+        routed = _with_owner(texts, directory, _ENTRY, combine).unionByName(_with_owner(present, directory, _ENTRY))
+        written = self._write_buckets(routed, len(directory.buckets))
+        rows = [(*bucket, written.get(owner) or folders.get(bucket)) for owner, bucket in enumerate(directory.buckets)]
         table = pa.table(dict(zip(("depth", "prefix", "folder"), zip(*rows))))
         self.spark.createDataFrame(table, _DIRECTORY).coalesce(1).write.parquet(f"{self.path}/directory/{version + 1}")
 
@@ -129,7 +130,7 @@ class TextIndex:
         both = new.unionByName(present.select("key", "n_bytes", F.lit(False).alias("new")))
         sizes = stored(both.groupBy("key", "n_bytes").agg(F.max("new").alias("new")))
         while True:
-            loads = sizes.groupBy(self._owner(directory).alias("owner")).agg(
+            loads = _with_owner(sizes, directory, sizes.schema.toDDL()).groupBy("owner").agg(
                 (F.sum(F.col("n_bytes") + _ENTRY_OVERHEAD_BYTES) / self.bucket_bytes).alias("fill"),
                 (F.min("key") < F.max("key")).alias("divisible"),
                 F.max("new").alias("new"),
@@ -140,26 +141,29 @@ class TextIndex:
             for load in overfull:
                 directory.split(load.owner, math.ceil(math.log2(load.fill)))
 
-    def _owner(self, directory: Directory) -> Column:
-        make_importable(self.spark)
-        slots = self.spark.sparkContext.broadcast(directory.slots)
-
-        def owner(keys: pa.Array) -> pa.Array:
-            return pa.array(owners_of(slots.value, keys.to_numpy()))
-
-        return F.arrow_udf(owner, "int")("key")
-
-    def _write_buckets(self, directory: Directory, entries: DataFrame) -> dict[int, str]:
-        """Merge the entries in one task per bucket, and return the folders written, by the number of their bucket."""
-        routed = entries.withColumn("owner", self._owner(directory)).repartitionById(len(directory.buckets), "owner")
-        merged = map_batches(routed.drop("owner"), _merge, _ENTRY).withColumns(
+    def _write_buckets(self, routed: DataFrame, owners: int) -> dict[int, str]:
+        """Merge the entries in one task per ``owner``, and return the folder that each of them wrote."""
+        owned = routed.repartitionById(owners, "owner").drop("owner")
+        merged = map_batches(owned, _merge, _ENTRY).withColumns(
             {"n_bytes": F.length("content"), "text_sha256": F.sha2("content", 256), "owner": F.spark_partition_id()}
         )
         folder = f"buckets/{uuid.uuid4().hex}"
         with releasing_shuffles(self.spark):
             merged.write.partitionBy("owner").parquet(f"{self.path}/{folder}")
-        names = self._folders(f"{folder}/owner=*")
-        return {directory.buckets[int(name.removeprefix("owner="))].number: f"{folder}/{name}" for name in names}
+        return {int(name.removeprefix("owner=")): f"{folder}/{name}" for name in self._folders(f"{folder}/owner=*")}
+
+
+def _with_owner(
+    rows: DataFrame, directory: Directory, schema: str, prepare: Callable[[Batches], Batches] = iter
+) -> DataFrame:
+    """Add the ``owner`` of each ``key``. ``prepare`` first brings the rows to ``schema``, in the same Python worker."""
+    slots = rows.sparkSession.sparkContext.broadcast(directory.slots)
+
+    def route(batches: Batches) -> Batches:
+        for batch in prepare(batches):
+            yield batch.append_column("owner", pa.array(owners_of(slots.value, batch["key"].to_numpy())))
+
+    return map_batches(rows, route, f"{schema}, owner int")
 
 
 def _scratch_index(docs: DataFrame) -> TextIndex:

@@ -15,11 +15,6 @@ class Bucket(NamedTuple):
     depth: int
     prefix: int
 
-    @property
-    def number(self) -> int:
-        """A name that no other bucket of any depth has."""
-        return 1 << self.depth | self.prefix
-
 
 class Directory:
     """One slot for each value of a key's highest ``depth`` bits. A shallower bucket fills several adjacent slots."""
