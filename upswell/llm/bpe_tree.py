@@ -22,7 +22,7 @@ Ids = tuple[int, ...]
 _SPLIT = regex.compile(SPLIT_PATTERN)
 # Only short halves and windows recur, and leaving out the others bounds the memory of the caches.
 _CACHED_LENGTH = 16
-_CACHE_ENTRIES = 1 << 17
+_CACHE_ENTRIES = 1 << 16
 _DECODED_AT_ONCE = 1024
 
 

@@ -64,7 +64,7 @@ def strung_together(pieces: pa.Array, most: int) -> pa.Array:
 class PieceEncoder:
     """Encodes texts through ``encode_pieces``, and remembers about ``memory_bytes`` of recently used pieces."""
 
-    def __init__(self, encode_pieces: Callable[[pa.Array], pa.Array], memory_bytes: int = 64 << 20) -> None:
+    def __init__(self, encode_pieces: Callable[[pa.Array], pa.Array], memory_bytes: int = 48 << 20) -> None:
         self._encode_pieces, self._memory_bytes = encode_pieces, memory_bytes
         self._pieces, self._ids = pa.array([], pa.binary()), pa.array([], IDS_TYPE)
         self._idle = np.zeros(0, np.int32)
@@ -74,6 +74,8 @@ class PieceEncoder:
         pieces, first_pieces = cut_into_pieces(texts)
         coded = pieces.dictionary_encode()
         ids = self._ids_of(coded.dictionary).take(coded.indices)
+        # The remembered arrays were just replaced by longer ones, and Arrow would keep the memory of the old.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
