@@ -3,6 +3,7 @@
 Everything here is made of Spark's built-in functions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from upswell.operators.skew import salted_join
 _SYMBOL = r"[#*$%&|<>]"
 _UNUSUAL_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 _WINDOW_WORDS = 3
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,9 @@ class QualityRules:
     min_remaining_share: float = 0.3
 
 
-def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), host: Column | str = "source") -> DataFrame:
+def apply_quality_rules(
+    docs: DataFrame, rules: QualityRules = QualityRules(), host: Column | str = "source"
+) -> DataFrame:
     """Judge every document, and add its text without boilerplate as ``clean_text``.
 
     Also adds the counts of ``text_signals``, ``n_removed_lines``, ``n_removed_chars`` (each line with its line break)
@@ -89,20 +93,32 @@ def text_signals(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the positions that such windows cover."""
-    starts = F.sequence(F.lit(1), F.size(words) - (_WINDOW_WORDS - 1))
-    windows = F.transform(
-        starts, lambda at: F.struct(F.concat_ws(" ", F.slice(words, at, _WINDOW_WORDS)).alias("words"), at.alias("at"))
-    )
+    """Count the words in windows that occur twice. Only windows whose hash does are compared by their words."""
+
+    def hashed(at: Column) -> Column:
+        window_hash = F.xxhash64(*[F.get(words, at + step) for step in range(_WINDOW_WORDS)])
+        return F.shiftleft(window_hash, _PLACE_BITS).bitwiseOR(at)
 
-    def with_twin(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, i: one.words.isin(F.get(ordered, i - 1).words, F.get(ordered, i + 1).words))
+    def spelled(packed: Column) -> Column:
+        at = packed.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        return F.struct(F.slice(words, at + 1, _WINDOW_WORDS).alias("words"), at.alias("at"))
 
-    repeated = let(F.sort_array(windows), with_twin)
-    covered = F.transform(repeated, lambda one: F.sequence(one.at, one.at + (_WINDOW_WORDS - 1)))
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), hashed)
+    suspects = _with_twin(windows, lambda packed: F.shiftright(packed, _PLACE_BITS))
+    repeated = _with_twin(F.transform(suspects, spelled), lambda window: window.words)
+    covered = F.transform(repeated, lambda window: F.sequence(window.at, window.at + (_WINDOW_WORDS - 1)))
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Sorting the items must make those neighbours."""
+
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*[key(F.get(ordered, at + by)) for by in (-1, 1)]))
+
+    return let(F.sort_array(items), twins)
+
+
 def _normalised(line: Column) -> Column:
     """Lines that differ only in case, spacing or their numbers, such as dates and counters, are the same line."""
     return F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), _UNUSUAL_SPACE, " "), "[0-9]+", "0"))
