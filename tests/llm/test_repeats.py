@@ -2,9 +2,10 @@
 
 import os
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from upswell.llm.repeats import remove_repeats
 from upswell.llm.suffix_sort import common_prefixes, suffix_array
 
 few_bytes = st.lists(st.sampled_from(b"\x00\x01ab\xff"), max_size=60).map(bytes)
+periodic_bytes = st.builds(lambda motif, size: (motif * size)[:size], st.binary(max_size=4), st.integers(0, 30))
 
 
 def brute_force(rows, window):
@@ -49,14 +51,19 @@ def test_suffixes_are_sorted_and_their_common_prefixes_right(text, depth, random
     assert common_prefixes(np.frombuffer(text, np.uint8), order, depth).tolist() == shared
 
 
-@settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(few_bytes, min_size=1, max_size=5), st.integers(2, 14), st.integers(1, 14))
-def test_segments_cover_each_window_once_and_equal_windows_share_an_anchor(texts, window, anchor_bytes):
-    anchors = {}
-    for text, segments in zip(texts, anchored_segments(pa.array(texts), window, min(anchor_bytes, window)).to_pylist()):
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(few_bytes | periodic_bytes, min_size=1, max_size=5), st.integers(2, 14), st.integers(1, 14))
+def test_equal_windows_share_an_anchor_that_has_several_segments(texts, window, anchor_bytes):
+    with patch("upswell.llm.anchors._WINDOWS_AT_ONCE", 7):
+        segmented = anchored_segments(pa.array(texts), window, min(anchor_bytes, window)).to_pylist()
+    anchors, segment_counts = defaultdict(list), Counter(one["anchor"] for segments in segmented for one in segments)
+    for text, segments in zip(texts, segmented, strict=True):
         covered = [(at, one["anchor"]) for one in segments for at in range(one["start"], one["start"] + one["windows"])]
         assert [at for at, _ in covered] == list(range(len(text) - window + 1))
-        assert all(anchors.setdefault(text[at : at + window], anchor) == anchor for at, anchor in covered)
+        for at, anchor in covered:
+            anchors[text[at : at + window]].append(anchor)
+    for first, *others in anchors.values():
+        assert not others or (set(others) == {first} and segment_counts[first] > 1)
 
 
 def test_repeats_of_200_bytes_go_and_shorter_ones_stay(spark):
@@ -66,6 +73,8 @@ def test_repeats_of_200_bytes_go_and_shorter_ones_stay(spark):
         *[f"{edge}{short[:199]}{edge}" for edge in "34"],
         *[across[:100], across[100:], across],
         f"{prose('twice', 40)} between {prose('twice', 40)}",
+        # These repeat only by overlapping themselves, the first two of them by one byte too few.
+        *["q" * 200, ("xyz" * 99)[:202], "r" * 201, ("uvw" * 99)[:203], f"{prose('around', 9)}{' again' * 40} end"],
         # These end in characters that share their first byte, so the removed run ends inside one.
         *[prose("cut", 40) + last for last in "éè"],
         prose("long", 30_000)[50_000:150_000],

@@ -18,11 +18,17 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def anchored_segments(texts: pa.Array, window: int, anchor_bytes: int) -> pa.Array:
-    """For each text, cut its windows into segments: runs of at most ``window`` windows that have the same anchor."""
+    """For each text, cut its windows into segments: runs of at most ``window`` windows that have the same anchor.
+
+    A window that occurs twice, even overlapping itself, always has an anchor with at least two segments.
+    """
     data, offsets = flat_bytes(texts)
-    changes, anchors = _anchor_changes(data, window, anchor_bytes)
+    changes, anchors, handovers = _scan(data, window, anchor_bytes)
     # The texts were scanned as one, so runs are now cut at their borders, and lose the windows that straddle one.
     cuts = np.union1d(changes, offsets[:-1])
+    # Between two equal windows of one run lies a handover, so one more cut, at the run's first, gives it company.
+    following = np.searchsorted(handovers, cuts, "right")
+    cuts = np.union1d(cuts, handovers[following[following < len(handovers)]])
     text = np.searchsorted(offsets[:-1], cuts, "right") - 1
     stops = np.minimum(np.append(cuts[1:], len(data)), offsets[text + 1] - window + 1)
     parts = np.maximum(-((cuts - stops) // window), 0)
@@ -37,17 +43,22 @@ def anchored_segments(texts: pa.Array, window: int, anchor_bytes: int) -> pa.Arr
     return pa.ListArray.from_arrays(first_segments, pa.StructArray.from_arrays(fields.values(), list(fields)))
 
 
-def _anchor_changes(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which the anchor differs from that of the window before, and the anchors there."""
-    positions, values, previous = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], None
+def _scan(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The windows whose anchor differs from the one before, those anchors, and the handovers.
+
+    At a handover the string that gave the anchor has slid out, but another one in the window gives the same.
+    """
+    changes, values, handovers = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for at in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        hashes = _string_hashes(data[at : at + _WINDOWS_AT_ONCE + window - 1], anchor_bytes)
+        # Each portion begins with the last window of the one before.
+        hashes = _string_hashes(data[at : at + _WINDOWS_AT_ONCE + window], anchor_bytes)
         anchors = _widened(hashes, 1, window - anchor_bytes + 1, np.minimum)
-        changed = np.flatnonzero(np.append(anchors[0] != previous, anchors[1:] != anchors[:-1]))
-        positions.append(at + changed)
+        stays = anchors[1:] == anchors[:-1]
+        changed = np.flatnonzero(np.append(at == 0, ~stays))
+        changes.append(at + changed)
         values.append(anchors[changed])
-        previous = anchors[-1]
-    return np.concatenate(positions), np.concatenate(values)
+        handovers.append(at + 1 + np.flatnonzero(stays & (hashes[: len(stays)] == anchors[:-1])))
+    return np.concatenate(changes), np.concatenate(values), np.concatenate(handovers)
 
 
 def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
