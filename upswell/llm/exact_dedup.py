@@ -18,6 +18,7 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,14 +74,18 @@ class TextIndex:
             directory.split(0, math.ceil(math.log2(self.spark.sparkContext.defaultParallelism)))
         texts = docs.select(utf8().alias("content"), F.col("doc_id").cast("long"), row_key().text_hash.alias("hash"))
         combine = partial(_combine, key_bits=self.key_bits)
-        touched = self._make_room(directory, map_batches(texts, combine, _ENTRY), self._read(folders))
+        occupied = self._make_room(directory, map_batches(texts, combine, _ENTRY), self._read(folders))
 
         # A bucket is rewritten whole, into as many parts as it was split into.
-        outdated = {before.bucket_around(bucket) for bucket in touched} | (folders.keys() - set(directory.buckets))
+        outdated = {before.bucket_around(bucket) for bucket, gets_texts in occupied.items() if gets_texts}
+        outdated |= folders.keys() - set(directory.buckets)
         present = self._read({old: folders[old] for old in outdated}).select(*_ENTRY_ARROW.names)
         routed = _with_owner(texts, directory, _ENTRY, combine).unionByName(_with_owner(present, directory, _ENTRY))
         written = self._write_buckets(routed, len(directory.buckets))
-        rows = [(*bucket, written.get(owner) or folders.get(bucket)) for owner, bucket in enumerate(directory.buckets)]
+        for owner, bucket in enumerate(directory.buckets):
+            if bucket in occupied and before.bucket_around(bucket) in outdated:
+                folders[bucket] = f"{written}/owner={owner}"
+        rows = [(*bucket, folders.get(bucket)) for bucket in directory.buckets]
         table = pa.table(dict(zip(("depth", "prefix", "folder"), zip(*rows))))
         self.spark.createDataFrame(table, _DIRECTORY).coalesce(1).write.parquet(f"{self.path}/directory/{version + 1}")
 
@@ -108,41 +113,41 @@ class TextIndex:
 
     def _latest(self) -> tuple[int, dict[Bucket, str | None]]:
         """The highest version that was begun, and the buckets of the last one that was finished."""
-        begun = max(map(int, self._folders("directory/*")), default=0)
-        finished = max(map(int, self._folders("directory/*/part-*", above=True)), default=0)
+        begun = max((int(folder.getName()) for folder in self._matching("directory/*")), default=0)
+        finished = max((int(file.getParent().getName()) for file in self._matching("directory/*/part-*")), default=0)
         if not finished:
             return begun, {Bucket(0, 0): None}
         rows = self.spark.read.schema(_DIRECTORY).parquet(f"{self.path}/directory/{finished}").collect()
         return begun, {Bucket(row.depth, row.prefix): row.folder for row in rows}
 
-    def _folders(self, pattern: str, above: bool = False) -> list[str]:
+    def _matching(self, pattern: str) -> list[JavaObject]:
         file_system, wanted = locate(self.spark, f"{self.path}/{pattern}")
-        paths = [status.getPath() for status in file_system.globStatus(wanted) or []]
-        return [(path.getParent() if above else path).getName() for path in paths]
+        return [status.getPath() for status in file_system.globStatus(wanted) or []]
 
     def _read(self, folders: dict[Bucket, str | None]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders.values() if folder]
         return self.spark.read.schema(f"{_ENTRY}, n_bytes int, text_sha256 string").parquet(*paths)
 
-    def _make_room(self, directory: Directory, arriving: DataFrame, present: DataFrame) -> list[Bucket]:
-        """Split until every bucket fits or holds a single key, and return the buckets that get new texts."""
+    def _make_room(self, directory: Directory, arriving: DataFrame, present: DataFrame) -> dict[Bucket, bool]:
+        """Split until every bucket fits or holds a single key. Says for each one with texts whether any is new."""
         new = arriving.select("key", F.length("content").alias("n_bytes"), F.lit(True).alias("new"))
         both = new.unionByName(present.select("key", "n_bytes", F.lit(False).alias("new")))
         sizes = stored(both.groupBy("key", "n_bytes").agg(F.max("new").alias("new")))
         while True:
-            loads = _with_owner(sizes, directory, sizes.schema.toDDL()).groupBy("owner").agg(
+            by_owner = _with_owner(sizes, directory, sizes.schema.toDDL()).groupBy("owner")
+            loads = by_owner.agg(
                 (F.sum(F.col("n_bytes") + _ENTRY_OVERHEAD_BYTES) / self.bucket_bytes).alias("fill"),
                 (F.min("key") < F.max("key")).alias("divisible"),
                 F.max("new").alias("new"),
             ).collect()
             overfull = [x for x in loads if x.fill > 1 and x.divisible and directory.buckets[x.owner].depth < MAX_DEPTH]
             if not overfull:
-                return [directory.buckets[load.owner] for load in loads if load.new]
+                return {directory.buckets[load.owner]: load.new for load in loads}
             for load in overfull:
                 directory.split(load.owner, math.ceil(math.log2(load.fill)))
 
-    def _write_buckets(self, routed: DataFrame, owners: int) -> dict[int, str]:
-        """Merge the entries in one task per ``owner``, and return the folder that each of them wrote."""
+    def _write_buckets(self, routed: DataFrame, owners: int) -> str:
+        """Merge the entries in one task per ``owner``, and return the new folder that holds their folders."""
         owned = routed.repartitionById(owners, "owner").drop("owner")
         merged = map_batches(owned, _merge, _ENTRY).withColumns(
             {"n_bytes": F.length("content"), "text_sha256": F.sha2("content", 256), "owner": F.spark_partition_id()}
@@ -150,7 +155,7 @@ class TextIndex:
         folder = f"buckets/{uuid.uuid4().hex}"
         with releasing_shuffles(self.spark):
             merged.write.partitionBy("owner").parquet(f"{self.path}/{folder}")
-        return {int(name.removeprefix("owner=")): f"{folder}/{name}" for name in self._folders(f"{folder}/owner=*")}
+        return folder
 
 
 def _with_owner(
