@@ -41,7 +41,7 @@ def check(spark, rows, window, **options):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(few_bytes.filter(len), st.integers(1, 12), st.randoms())
+@given(st.lists(few_bytes | periodic_bytes, max_size=4).map(b"".join).filter(len), st.integers(1, 12), st.randoms())
 def test_suffixes_are_sorted_and_their_common_prefixes_right(text, depth, random):
     starts = np.array(sorted(random.sample(range(len(text)), random.randint(1, len(text)))))
     order = suffix_array(np.frombuffer(text, np.uint8), starts, depth)

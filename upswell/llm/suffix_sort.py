@@ -73,21 +73,28 @@ def _induce(text: np.ndarray, direct: np.ndarray, falling: np.ndarray) -> np.nda
     bounds = np.searchsorted(text[direct], np.arange(257))
     queues: list[list[np.ndarray]] = [[] for _ in range(256)]
     order = [direct[:0]]
+    in_run = falling & np.append(text[:-1] == text[1:], False)
+    steps_down, run_starts = falling & ~in_run, np.flatnonzero(in_run & ~np.roll(in_run, 1))
 
     def scan(suffixes: np.ndarray) -> None:
         order.append(suffixes)
-        before = suffixes - 1
-        before = before[falling[before]]
+        before = suffixes[steps_down[suffixes - 1]] - 1
         heads = text[before]
         before, sizes, at = before[np.argsort(heads, kind="stable")], np.bincount(heads), 0
         for head in np.flatnonzero(sizes).tolist():
             queues[head].append(before[at : (at := at + sizes[head])])
 
+    def with_runs(suffixes: np.ndarray) -> np.ndarray:
+        """Predecessors with the same byte join the bucket being scanned: all first ones, then all second ones."""
+        lengths, ends_run = np.ones_like(suffixes), in_run[suffixes - 1]
+        ends = suffixes[ends_run]
+        lengths[ends_run] += ends - run_starts[np.searchsorted(run_starts, ends) - 1]
+        back = ranges(np.zeros_like(lengths), lengths)
+        return (suffixes.repeat(lengths) - back)[np.argsort(back, kind="stable")]
+
     for byte, queue in enumerate(queues):
-        while queue:
-            waiting = np.concatenate(queue)
-            queue.clear()
-            scan(waiting)
+        if queue:
+            scan(with_runs(np.concatenate(queue)))
         if bounds[byte] < bounds[byte + 1]:
             scan(direct[bounds[byte] : bounds[byte + 1]])
     return np.concatenate(order)
