@@ -1,6 +1,7 @@
 """The input tables and the settings that the ready-made queries and the corpus pipeline share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from upswell.llm.mixing import Mixture
 
@@ -17,5 +18,5 @@ END_OF_DOCUMENT = 0
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of ``SCHEMAS`` from a folder that holds it as ``<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of ``SCHEMAS`` from a folder that holds it as ``<name>.parquet``. Other columns are left out."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet").to(StructType.fromDDL(SCHEMAS[name]))
