@@ -2,16 +2,17 @@
 
 from datetime import datetime
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import at, day, event, write_inputs
+from tests.builders import at, day, event, frame, write_inputs
 from tests.compare import assert_rows, rows_of, values_of
 from tests.faults import crash_before_writing
 from upswell import Inputs, TrendSettings
 from upswell.days import yesterday
-from upswell.plans import daily, extract, inventory, marts
+from upswell.plans import corrections, daily, drilldown, extract, inventory, marts
 from upswell.queries.context import trial_warehouse
 from upswell.session import with_setting
 from upswell.sources import tables
@@ -99,6 +100,16 @@ def test_a_rerun_with_the_same_run_time_picks_up_a_corrected_shard(spark, wareho
         folder = write_inputs(tmp_path / str(rows), source_events=[event(at(1)) for _ in range(rows)])
         daily.run_day(warehouse, Inputs(spark, folder), day(1), SETTINGS, RUN_TIME)
         assert rows_of(inventory.run_status(warehouse, [day(1)]), "raw_rows", "staged_rows") == [(rows, rows)]
+    extracts = warehouse.read(tables.RUN_LEDGER).where("place = 1 AND bytes_processed > 0").drop("bytes_processed")
+    assert_rows(extracts, [(run, 1, "extract", "raw_events", "ok", n, n, n) for run, n in [(1, 60), (2, 90)]])
+
+
+def test_a_failed_write_is_recorded_and_leaves_the_earlier_rows(warehouse, inputs):
+    extract.extract_day(warehouse, inputs.source, day(1))
+    broken = inputs.source.withColumn("payload", F.raise_error("planned failure").cast("string"))
+    with pytest.raises(Exception, match="planned failure"):
+        daily.run_day(warehouse, Mock(source=broken), day(1))
+    assert_rows(warehouse.read(tables.RUN_LEDGER), [(1, 1, "extract", "raw_events", "failed", 3, 0, 3, 0)])
 
 
 def test_a_days_files_overlap_only_at_their_edges_or_on_a_hot_repo(spark, warehouse, tmp_path):
@@ -111,6 +122,38 @@ def test_a_days_files_overlap_only_at_their_edges_or_on_a_hot_repo(spark, wareho
         spans = sorted(row[1:] for row in rows_of(per_file.agg(F.min("repo_name"), F.max("repo_name"), F.count("*"))))
         assert len(spans) == 12 and max(rows for *_, rows in spans) < 200
         assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+        found = drilldown.read_repo_events(warehouse, table.tier, "repo/007", day(1), day(2))
+        assert values_of(found, "repo_name") == ["repo/007"] * 4
+
+
+@pytest.mark.parametrize("call", [("mart", day(1), day(1)), ("raw", day(2), day(1)), ("raw", "1' OR '1", day(1))])
+def test_a_senseless_call_for_events_is_refused(warehouse, call):
+    with pytest.raises(ValueError):
+        drilldown.read_repo_events(warehouse, call[0], "steady", *call[1:])
+
+
+def test_an_erasure_that_was_stopped_ends_as_if_the_account_had_never_been(spark, warehouse, tmp_path, clean_run):
+    traces = [event(at(n), repo, "gone") for n, repo in [(2, "steady"), (3, "only/theirs"), (7, "steady")] * 9]
+    inputs = Inputs(spark, write_inputs(tmp_path, source_events=EVENTS + traces, **METADATA))
+    extract.extract_day(warehouse, inputs.source, day(7))
+    build(warehouse, inputs, DAYS)
+    accounts, first_files = frame(spark, "actor_login string", [("gone",), (None,)]), files_of(warehouse, day(1))
+    with crash_before_writing(tables.DAILY_REPO_ACTIVITY):
+        corrections.erase_accounts(warehouse, inputs, accounts, SETTINGS)
+    corrections.erase_accounts(warehouse, inputs, accounts, SETTINGS)
+    extract.extract_day(warehouse, inputs.source, day(2))
+    assert files_of(warehouse, day(1)) == first_files
+    for table in ALL_TABLES:
+        assert_rows(warehouse.read(table), clean_run[table])
+
+
+def test_relabelling_equals_a_rebuild_but_touches_no_event(spark, warehouse, inputs, tmp_path, clean_run):
+    build(warehouse, Inputs(spark, write_inputs(tmp_path, source_events=EVENTS)), DAYS)
+    staged_files = set(warehouse.read(tables.STAGE_EVENTS).inputFiles())
+    corrections.relabel_history(warehouse, inputs.languages, inputs.licenses, SETTINGS)
+    assert set(warehouse.read(tables.STAGE_EVENTS).inputFiles()) == staged_files
+    for table in ALL_TABLES:
+        assert_rows(warehouse.read(table), clean_run[table])
 
 
 def test_new_and_missed_days_are_added_without_touching_others(warehouse, inputs, clean_run):

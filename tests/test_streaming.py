@@ -11,14 +11,15 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_table, at, day, event, source_of, staged_of, write_inputs
+from tests.builders import arrow_table, at, day, event, frame, source_of, staged_of, write_inputs
 from tests.compare import assert_rows, values_of
 from tests.faults import crash_before_writing
 from upswell import Inputs, TrendSettings, Warehouse
 from upswell.operators.activity import daily_repo_activity
+from upswell.plans.corrections import erase_accounts
 from upswell.plans.extract import extract_day
 from upswell.plans.inventory import run_status
-from upswell.plans.maintenance import compact_raw_table
+from upswell.plans.maintenance import compact_raw_table, merge_late_events
 from upswell.plans.marts import rebuild_marts
 from upswell.sources import tables
 from upswell.sources.feeds import event_feed
@@ -89,6 +90,19 @@ def test_a_loaded_line_reaches_staging_unless_that_event_was_extracted(spark, wa
     assert_rows(staged, [(at(1, 5),), (at(1, 5),), (at(1, 7),), (at(1, 9),), (at(2, 5),)])
 
 
+def test_an_erased_account_leaves_loaded_files_and_late_events_for_good(spark, warehouse, landing, tmp_path):
+    late = [event(at(1), "late", actor, arrived=at(2)) for actor in ("ada", "bo")]
+    inputs = Inputs(spark, write_inputs(tmp_path / "inputs", source_events=late))
+    for number in (1, 2):
+        (landing / f"{number}.json").write_text(archive_line(str(number), "2025-01-01T05:00:00Z"))
+        ingest.ingest_archive_files(warehouse, str(landing))
+        merge_late_events(warehouse, inputs.source)
+        erased = erase_accounts(warehouse, inputs, frame(spark, "actor_login string", [("ada",)]))
+        assert_rows(erased, [(day(1), 2)] if number == 1 else [])
+    assert warehouse.read(tables.RAW_FILE_EVENTS).isEmpty()
+    assert_rows(warehouse.read(tables.DAILY_REPO_ACTIVITY).select("repo_name", "events_total"), [("late", 1)])
+
+
 def test_a_batchs_files_are_clustered(warehouse, stream):
     stream(ingest.unique_events)(*[event(at(1), f"repo/{number * 7 % 50:02}") for number in range(50)])
     for uri in warehouse.read(tables.UNIQUE_EVENTS).inputFiles():

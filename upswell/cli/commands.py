@@ -23,7 +23,19 @@ from upswell.cli.arguments import (
 from upswell.days import parse_day
 from upswell.learning import bots, forecast
 from upswell.operators import reads
-from upswell.plans import daily, extract, inventory, maintenance, marts, metadata, publish, raw_tier, reach
+from upswell.plans import (
+    corrections,
+    daily,
+    drilldown,
+    extract,
+    inventory,
+    maintenance,
+    marts,
+    metadata,
+    publish,
+    raw_tier,
+    reach,
+)
 from upswell.queries.catalogue import QUERIES
 from upswell.queries.context import Derived
 from upswell.session import build_session
@@ -87,6 +99,20 @@ def _status(call: Invocation) -> None:
     _print(inventory.run_status(call.warehouse, days).orderBy("event_date"))
 
 
+def _ledger(call: Invocation) -> None:
+    """Show what each write of the latest runs took in and stored."""
+    entries = call.warehouse.read(tables.RUN_LEDGER)
+    latest = entries.agg(F.max("run_number")).scalar()
+    _print(entries.where(F.col("run_number") > latest - call.options.runs).orderBy("run_number", "place"))
+
+
+def _events(call: Invocation) -> None:
+    """Save the stored events of one repo over a range of days."""
+    options = call.options
+    events = drilldown.read_repo_events(call.warehouse, options.tier, options.repo, options.first, options.last)
+    events.write.parquet(options.output)
+
+
 def _repos(call: Invocation) -> None:
     """List a day's trending repos, best first."""
     enriched, options = call.warehouse.read(tables.TRENDING_REPOS_ENRICHED), call.options
@@ -135,6 +161,17 @@ def _merge_late(call: Invocation) -> None:
     daily.absorb_late_events(call.warehouse, call.inputs, call.options.since, call.settings, call.options.run_time)
 
 
+def _relabel(call: Invocation) -> None:
+    """Give all stored days the languages and licenses of the current snapshots, without reading any event."""
+    corrections.relabel_history(call.warehouse, call.inputs.languages, call.inputs.licenses, call.settings)
+
+
+def _erase(call: Invocation) -> None:
+    """Delete the events of some accounts for good, and correct all that was derived from them."""
+    accounts = call.spark.read.parquet(call.options.accounts)
+    _print(corrections.erase_accounts(call.warehouse, call.inputs, accounts, call.settings).orderBy("event_date"))
+
+
 def _audit(call: Invocation) -> None:
     """Quarantine the archive rows that never reach staging, and account for every shard."""
     _print(maintenance.audit_source(call.warehouse, call.inputs.source).orderBy("shard"))
@@ -260,6 +297,16 @@ COMMANDS = {
         + RUN_TIME,
     ),
     "status": Command(_status, WAREHOUSE + DATES),
+    "ledger": Command(_ledger, WAREHOUSE + option("--runs", "how many (default: %(default)s)", type=int, default=1)),
+    "events": Command(
+        _events,
+        option("repo", "the repo's exact name")
+        + WAREHOUSE
+        + option("--tier", "the table to read (default: %(default)s)", choices=drilldown.TIERS, default="staging")
+        + option("--first", "first UTC day", type=parse_day, required=True)
+        + option("--last", "last UTC day", type=parse_day, required=True)
+        + option("--output", "new folder for the events", required=True, metavar="FOLDER"),
+    ),
     "repos": Command(_repos, WAREHOUSE + DATE + listing_options(reads.REPOS)),
     "languages": Command(_languages, WAREHOUSE + DATE + listing_options(reads.LANGUAGES)),
     "alerts": Command(_alerts, WAREHOUSE + DATE + listing_options(reads.ALERTS)),
@@ -271,6 +318,8 @@ COMMANDS = {
     "merge-late": Command(
         _merge_late, _JOB + option("--since", "leave earlier days alone", type=parse_day) + SETTINGS + RUN_TIME
     ),
+    "relabel": Command(_relabel, _JOB + SETTINGS),
+    "erase": Command(_erase, _JOB + option("--accounts", "Parquet table of actor_login", required=True) + SETTINGS),
     "audit": Command(_audit, _JOB),
     "metadata": Command(_metadata, _JOB),
     "reach": Command(_reach, _JOB + DATES),

@@ -4,12 +4,14 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from upswell.days import Day, days_frame, days_in, parse_day, yesterday
 from upswell.operators.alerts import all_alerts, daily_summaries
+from upswell.operators.events import in_shards
 from upswell.plans.extract import extract_day
+from upswell.plans.ledger import Ledger
 from upswell.plans.maintenance import merge_late_events
 from upswell.plans.marts import rebuild_marts, refresh_day, rescore_after
 from upswell.settings import DEFAULTS, TrendSettings
@@ -25,6 +27,9 @@ from upswell.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The time of a run: now, a given one, or one for each day as an expression of ``event_date``.
+Stamp = datetime | Column | None
+
 
 def run_day(
     warehouse: Warehouse,
@@ -35,14 +40,19 @@ def run_day(
 ) -> date:
     """Extract a day (yesterday by default), rebuild all marts, and write the day's alerts and summary.
 
-    Every step replaces its own output, so a run that stopped anywhere can simply be started again.
+    Every step replaces its own output, so a run that stopped anywhere can simply be started again. Every write is
+    recorded in the ledger.
     """
     day = yesterday() if day is None else parse_day(day)
     run_time = _as_utc(run_time)
     warehouse.setup()
-    extract_day(warehouse, inputs.source, day)
-    rebuild_marts(warehouse, inputs, settings)
-    compute_day(warehouse, day, settings, run_time)
+    ledger = Ledger(warehouse)
+    with ledger.step("extract", in_shards(inputs.source, [day])):
+        extract_day(warehouse, inputs.source, day)
+    with ledger.step("transform"):
+        rebuild_marts(warehouse, inputs, settings)
+    with ledger.step("compute"):
+        compute_day(warehouse, day, settings, run_time)
     return day
 
 
@@ -60,9 +70,13 @@ def add_day(
     """
     day = yesterday() if day is None else parse_day(day)
     warehouse.setup()
-    extract_day(warehouse, inputs.source, day)
-    rescored = refresh_day(warehouse, inputs, day, settings)
-    compute_days(warehouse, rescored, settings, run_time)
+    ledger = Ledger(warehouse, count_tables=False)
+    with ledger.step("extract", in_shards(inputs.source, [day])):
+        extract_day(warehouse, inputs.source, day)
+    with ledger.step("transform"):
+        rescored = refresh_day(warehouse, inputs, day, settings)
+    with ledger.step("compute"):
+        compute_days(warehouse, rescored, settings, run_time)
     return rescored
 
 
@@ -93,10 +107,10 @@ def compute_day(
 
 
 def compute_days(
-    warehouse: Warehouse, days: Sequence[date], settings: TrendSettings = DEFAULTS, run_time: datetime | None = None
+    warehouse: Warehouse, days: Sequence[date], settings: TrendSettings = DEFAULTS, run_time: Stamp = None
 ) -> None:
     """Replace the alerts and then the summaries of several days. A summary counts the alerts as they are stored."""
-    run_time = _as_utc(run_time)
+    run_time = _as_column(run_time)
     replace_alerts(warehouse, days, settings, run_time)
     alerts = warehouse.read(ALERTS_DAILY, days)
     summaries = daily_summaries(days_frame(warehouse.spark, days), *_marts(warehouse, days), alerts, settings)
@@ -104,22 +118,26 @@ def compute_days(
 
 
 def replace_alerts(
-    warehouse: Warehouse, days: Sequence[date], settings: TrendSettings = DEFAULTS, run_time: datetime | None = None
+    warehouse: Warehouse, days: Sequence[date], settings: TrendSettings = DEFAULTS, run_time: Stamp = None
 ) -> None:
     """Replace the alerts of some days. A day that no longer has any is emptied."""
     logger.info("Computing alerts for %s", ", ".join(map(str, days)))
     warehouse.replace_days(ALERTS_DAILY, stamped(all_alerts(*_marts(warehouse, days), settings), run_time), days)
 
 
-def stamped(rows: DataFrame, run_time: datetime | None) -> DataFrame:
+def stamped(rows: DataFrame, run_time: Stamp) -> DataFrame:
     """Add the time of the run, now by default, as ``created_at``."""
-    return rows.withColumn("created_at", F.lit(_as_utc(run_time)))
+    return rows.withColumn("created_at", _as_column(run_time))
 
 
 def _marts(warehouse: Warehouse, days: Sequence[date]) -> tuple[DataFrame, DataFrame]:
     return warehouse.read(TRENDING_REPOS_ENRICHED, days), warehouse.read(TRENDING_LANGUAGES_DAILY, days)
 
 
+def _as_column(run_time: Stamp) -> Column:
+    return run_time if isinstance(run_time, Column) else F.lit(_as_utc(run_time))
+
+
 def _as_utc(run_time: datetime | None) -> datetime:
     """A time without a zone is taken to be UTC, not the machine's local time."""
     if run_time is None:

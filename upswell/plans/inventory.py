@@ -1,6 +1,6 @@
 """Reports on what a warehouse holds, for checking a job after it has run."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import astuple
 from datetime import date
 from functools import reduce
@@ -72,11 +72,30 @@ def run_status(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
         "language_alerts": alerts.where("alert_type = 'language'"),
         "summary_rows": summaries,
     }
+    status = _rows_per_day(days_frame(warehouse.spark, days), steps)
+    return status.join(summaries.select("event_date", "summary_text"), "event_date", "left")
+
+
+def day_sizes(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
+    """How some days narrow down from raw events to alerts, with their greatest trend score."""
+    trends = warehouse.read(tables.TRENDING_REPOS_DAILY, days)
+    steps = {
+        "raw_rows": raw_events(warehouse, days),
+        "staged_rows": warehouse.read(tables.STAGE_EVENTS, days),
+        "active_repos": warehouse.read(tables.DAILY_REPO_ACTIVITY, days),
+        "trending_repos": trends,
+    }
+    alerts = {"alerts": warehouse.read(tables.ALERTS_DAILY, days)}
+    sizes = _rows_per_day(days_frame(warehouse.spark, days), steps | alerts)
+    best = trends.groupBy("event_date").agg(F.max("trend_score").alias("max_score"))
+    return sizes.join(best, "event_date", "left").select("event_date", *steps, "max_score", *alerts)
+
+
+def _rows_per_day(days: DataFrame, steps: Mapping[str, DataFrame]) -> DataFrame:
     tagged = [rows.select("event_date", F.lit(step).alias("step")) for step, rows in steps.items()]
     per_day = reduce(DataFrame.unionByName, tagged).groupBy("event_date")
     counts = per_day.agg(*[F.count_if(F.col("step") == step).alias(step) for step in steps])
-    status = days_frame(warehouse.spark, days).join(counts, "event_date", "left").fillna(0)
-    return status.join(summaries.select("event_date", "summary_text"), "event_date", "left")
+    return days.join(counts, "event_date", "left").fillna(0)
 
 
 def raw_day_coverage(warehouse: Warehouse) -> DataFrame:

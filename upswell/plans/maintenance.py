@@ -15,7 +15,7 @@ from upswell.operators.events import archive_days, extract_events, in_shards, st
 from upswell.operators.quality import source_quality_report, with_drop_reason
 from upswell.operators.skew import Lookup
 from upswell.plans.extract import extract_days
-from upswell.plans.raw_tier import extracted_ids, finish_swap, rewrite_days
+from upswell.plans.raw_tier import extracted_ids, finish_swap, rewrite_days, without_erased
 from upswell.scratch import materialize, materialize_measured
 from upswell.sources.batches import fold_batches
 from upswell.sources.ranges import in_ranges
@@ -42,7 +42,8 @@ def repair_raw_days(warehouse: Warehouse, source: DataFrame, days: Sequence[date
         counts = rows.groupBy("event_date").agg(F.count("*").alias(name))
         return report.join(counts, "event_date", "left").fillna(0, name)
 
-    findings = with_count(days_frame(warehouse.spark, days), extract_events(in_shards(source, days)), "source_rows")
+    wanted = without_erased(warehouse, extract_events(in_shards(source, days)))
+    findings = with_count(days_frame(warehouse.spark, days), wanted, "source_rows")
     findings = with_count(findings, warehouse.read(RAW_EVENTS, days), "rows_before")
     stored = F.col("rows_before")
     action = F.when(stored == F.col("source_rows"), "keep").when(stored == 0, "load").otherwise("reload")
@@ -99,7 +100,8 @@ def merge_late_events(
     if days is not None:
         arrival_days = {day + timedelta(days=delay) for day in days for delay in range(max_days_late + 1)}
         source = in_shards(source, sorted(arrival_days)).where(utc_date("created_at").isin(list(days)))
-    merged, found = warehouse.read(LATE_EVENTS, days), Lookup(late_events(source, max_days_late), "event_id")
+    merged = warehouse.read(LATE_EVENTS, days)
+    found = Lookup(without_erased(warehouse, late_events(source, max_days_late)), "event_id")
     counted_ids = extracted_ids(warehouse, days_in(found.rows)).unionByName(merged.select("event_id"))
     new = materialize(found.rows.join(found.join(counted_ids, "left_semi").distinct(), "event_id", "left_anti"))
     late = merged.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)

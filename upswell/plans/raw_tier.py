@@ -1,7 +1,7 @@
 """What all jobs share about the raw tier: one view of its events, and one way to write the raw table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -13,7 +13,7 @@ from upswell.days import days_frame, days_in
 from upswell.operators.skew import Lookup
 from upswell.sources.batches import read_batches
 from upswell.sources.ranges import in_ranges
-from upswell.sources.tables import HELD_RAW_EVENTS, RAW_EVENTS, RAW_FILE_EVENTS, SWAPPING_DAYS, Layout
+from upswell.sources.tables import ERASED_ACCOUNTS, HELD_RAW_EVENTS, RAW_EVENTS, RAW_FILE_EVENTS, SWAPPING_DAYS, Layout
 from upswell.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -44,9 +44,17 @@ def raw_days(warehouse: Warehouse) -> list[date]:
     return sorted({day for table in written for day in warehouse.days(table)})
 
 
+def without_erased(warehouse: Warehouse, events: DataFrame) -> DataFrame:
+    """Leave out the events of accounts that were erased from the warehouse."""
+    if not warehouse.was_written(ERASED_ACCOUNTS):
+        return events
+    return Lookup(warehouse.read(ERASED_ACCOUNTS), "actor_login").join(events, "left_anti")
+
+
 def store_extracted(warehouse: Warehouse, events: DataFrame, append: bool = False) -> list[date]:
     """Write raw events, in place of their days or in addition, and keep each ``event_id``. Returns the days written."""
     finish_swap(warehouse)
+    events = without_erased(warehouse, events)
     if append:
         days = warehouse.append(RAW_EVENTS, in_ranges(events, "repo_name"))
     else:
@@ -62,19 +70,24 @@ def extracted_ids(warehouse: Warehouse, days: Sequence[date]) -> DataFrame:
     return spark.read.schema("event_id bigint").parquet(*[one for one in folders if files.has_content(spark, one)])
 
 
-def rewrite_days(warehouse: Warehouse, days: Sequence[date], file_count: int) -> None:
-    """Replace some days of the raw table by the same rows in about ``file_count`` clustered files.
+def rewrite_days(
+    warehouse: Warehouse,
+    days: Sequence[date],
+    file_count: int | None = None,
+    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
+    """Replace some days of the raw table by the rows to ``keep`` of them, in about ``file_count`` clustered files.
 
     The raw table may be the only copy, so a counted copy is held until the swap has succeeded.
     """
-    raw = warehouse.read(RAW_EVENTS, days)
+    raw = keep(warehouse.read(RAW_EVENTS, days))
     warehouse.replace_all(HELD_RAW_EVENTS, raw)
     if _rows_per_day(warehouse.read(HELD_RAW_EVENTS)) != _rows_per_day(raw):
         warehouse.clear(HELD_RAW_EVENTS)
         raise RuntimeError("the held copy does not have the raw table's row counts; nothing was replaced")
     warehouse.replace_all(SWAPPING_DAYS, days_frame(warehouse.spark, days))
     clustered = in_ranges(warehouse.read(HELD_RAW_EVENTS), "repo_name", file_count)
-    warehouse.overwrite_partitions(replace(RAW_EVENTS, layout=Layout.AS_GIVEN), clustered)
+    warehouse.replace_days(replace(RAW_EVENTS, layout=Layout.AS_GIVEN), clustered, days)
     finish_swap(warehouse)
 
 
@@ -85,9 +98,9 @@ def finish_swap(warehouse: Warehouse) -> None:
     """
     if warehouse.was_written(SWAPPING_DAYS) and (days := days_in(warehouse.read(SWAPPING_DAYS))):
         held, stored = (_rows_per_day(warehouse.read(table, days)) for table in (HELD_RAW_EVENTS, RAW_EVENTS))
-        if damaged := sorted(day for day, rows in held.items() if stored.get(day) != rows):
-            logger.warning("Restoring %s from an interrupted compaction", ", ".join(map(str, damaged)))
-            warehouse.overwrite_partitions(RAW_EVENTS, warehouse.read(HELD_RAW_EVENTS, damaged))
+        if damaged := [day for day in days if stored.get(day) != held.get(day)]:
+            logger.warning("Restoring %s from an interrupted rewrite", ", ".join(map(str, damaged)))
+            warehouse.replace_days(RAW_EVENTS, warehouse.read(HELD_RAW_EVENTS), damaged)
         warehouse.clear(SWAPPING_DAYS)
         warehouse.clear(HELD_RAW_EVENTS)
 

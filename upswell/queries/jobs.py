@@ -4,13 +4,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from upswell.days import Day, parse_day
+from upswell.days import Day, days_in, parse_day
+from upswell.operators.activity import calendar
 from upswell.operators.events import archive_days
-from upswell.plans import daily, extract, inventory, marts
+from upswell.plans import corrections, daily, extract, inventory, marts
 from upswell.queries.context import EXAMPLE_DAY, EXAMPLE_RUN_TIME, Derived, trial_warehouse, warehouse_with_marts
 from upswell.settings import TrendSettings
 from upswell.sources.inputs import Inputs
-from upswell.sources.tables import ALERTS_DAILY, DAILY_SUMMARY, RAW_EVENTS, TRENDING_REPOS_ENRICHED
+from upswell.sources.tables import ALERTS_DAILY, DAILY_REPO_ACTIVITY, DAILY_SUMMARY, RAW_EVENTS, TRENDING_REPOS_ENRICHED
 from upswell.sources.warehouse import Warehouse
 
 
@@ -21,6 +22,15 @@ def warehouse_with_raw_days(inputs: Inputs, before: date = date.max) -> Warehous
     return warehouse
 
 
+def complete_warehouse(inputs: Inputs) -> Warehouse:
+    """A trial warehouse with all days extracted, derived and computed."""
+    warehouse = warehouse_with_raw_days(inputs)
+    marts.rebuild_marts(warehouse, inputs)
+    days = days_in(calendar(warehouse.read(DAILY_REPO_ACTIVITY), days_after=1))
+    daily.compute_days(warehouse, days, run_time=EXAMPLE_RUN_TIME)
+    return warehouse
+
+
 def setup_tables(spark: SparkSession, data_dir: str, day: Day = EXAMPLE_DAY) -> DataFrame:
     """Set up a warehouse, load a day and set it up again; lists the columns and row counts of its tables."""
     warehouse = trial_warehouse(spark)
@@ -87,3 +97,13 @@ def replace_day_alerts(spark: SparkSession, data_dir: str, day: Day = EXAMPLE_DA
     daily.replace_alerts(warehouse, [day], TrendSettings(max_repo_alerts=2, max_language_alerts=1))
     daily.replace_alerts(warehouse, [day - timedelta(days=1)], TrendSettings(max_repo_alerts=0, max_language_alerts=0))
     return warehouse.read(ALERTS_DAILY).select("event_date", "alert_type", "entity", "severity", "trend_score")
+
+
+def erase_accounts(spark: SparkSession, data_dir: str, day: Day = EXAMPLE_DAY) -> DataFrame:
+    """Erase the accounts labelled as bots, then extract a day again; returns what each day lost and still holds."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = complete_warehouse(inputs)
+    days = warehouse.days(RAW_EVENTS)
+    erased = corrections.erase_accounts(warehouse, inputs, inputs.table("actor_labels").where("is_bot"))
+    extract.extract_day(warehouse, inputs.source, day)
+    return erased.join(inventory.day_sizes(warehouse, days), "event_date", "right").fillna(0, "erased_rows")

@@ -73,3 +73,26 @@ FROM (FROM ({ALL_ALERTS}) WHERE event_date NOT IN ({DAY}, {DAY} - 1)
       (SELECT a.* FROM ({LANGUAGE_ALERTS}) a JOIN ({TRENDING_LANGUAGES_DAILY}) USING (event_date, primary_language)
        WHERE event_date = {DAY} ORDER BY -round(total_trend_score, 9), entity LIMIT 1))
 """
+
+
+def _after_erasure(statement: str) -> str:
+    return statement.replace("source_events", "remaining_events")
+
+
+def _rows_per_day(statement: str, name: str) -> str:
+    return f"(SELECT event_date, count(*) AS {name} FROM ({statement}) GROUP BY event_date)"
+
+
+ERASE_ACCOUNTS = f"""
+WITH remaining_events AS (FROM source_events ANTI JOIN actor_labels ON actor.login = actor_login AND is_bot)
+SELECT event_date, at_first - ifnull(extracted, 0) AS erased_rows, ifnull(extracted, 0) AS raw_rows,
+       ifnull(staged, 0) AS staged_rows, ifnull(active, 0) AS active_repos, ifnull(trending, 0) AS trending_repos,
+       max_score, ifnull(raised, 0) AS alerts
+FROM {_rows_per_day(EXTRACTED, "at_first")}
+LEFT JOIN {_rows_per_day(_after_erasure(EXTRACTED), "extracted")} USING (event_date)
+LEFT JOIN {_rows_per_day(_after_erasure(STAGED), "staged")} USING (event_date)
+LEFT JOIN {_rows_per_day(_after_erasure(DAILY_REPO_ACTIVITY), "active")} USING (event_date)
+LEFT JOIN {_rows_per_day(_after_erasure(ALL_ALERTS), "raised")} USING (event_date)
+LEFT JOIN (SELECT event_date, count(*) AS trending, max(trend_score) AS max_score
+           FROM ({_after_erasure(TRENDING_REPOS_DAILY)}) GROUP BY event_date) USING (event_date)
+"""

@@ -9,10 +9,27 @@ from pyspark.sql import functions as F
 
 from upswell.days import Day, parse_day
 from upswell.operators import bulk_reads, reads
-from upswell.plans import daily, publish
+from upswell.operators.events import stage_events
+from upswell.plans import daily, drilldown, publish
+from upswell.plans.raw_tier import raw_events
 from upswell.queries.context import EXAMPLE_DAY, EXAMPLE_RUN_TIME, Derived, trial_warehouse, warehouse_with_marts
+from upswell.queries.jobs import warehouse_with_raw_days
 from upswell.scratch import scratch_path
-from upswell.sources.tables import ALERTS_DAILY, DAILY_SUMMARY, TRENDING_LANGUAGES_DAILY, TRENDING_REPOS_ENRICHED
+from upswell.settings import DEFAULTS
+from upswell.sources.tables import (
+    ALERTS_DAILY,
+    DAILY_SUMMARY,
+    STAGE_EVENTS,
+    TRENDING_LANGUAGES_DAILY,
+    TRENDING_REPOS_ENRICHED,
+)
+
+# Example calls for stored events, each with its tier and repo.
+_CALLS = {
+    "raw": ("raw", "thrandle-org/first-steps"),
+    "staged": ("staging", "Ombrisk-Works/lantern.ui"),
+    "busiest": ("staging", "quorvex-hub/status-ledger"),
+}
 
 
 def read_trending_repos(
@@ -58,6 +75,14 @@ def read_summary(spark: SparkSession, data_dir: str, day: Day = EXAMPLE_DAY) ->
     return reads.read_summary(summaries, day).unionByName(reads.read_summary(summaries, day + timedelta(days=1)))
 
 
+def read_repo_events(spark: SparkSession, data_dir: str, day: Day = EXAMPLE_DAY) -> DataFrame:
+    """The stored events of three repos on a day and in its baseline."""
+    warehouse, last = warehouse_with_raw_days(Derived(spark, data_dir)), parse_day(day)
+    warehouse.replace_all(STAGE_EVENTS, stage_events(raw_events(warehouse)))
+    span = last - timedelta(days=DEFAULTS.lookback_days), last
+    return _by_request({name: drilldown.read_repo_events(warehouse, *call, *span) for name, call in _CALLS.items()})
+
+
 def answer_read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and answer the whole log of read calls."""
     data = Derived(spark, data_dir)

@@ -1,7 +1,13 @@
 """What the queries in ``serving`` return, stated in DuckDB SQL over views named after the input tables."""
 
 from upswell.queries.jobs_sql import DAILY_RUN, DAY
-from upswell.queries.marts_sql import ALL_ALERTS, DAILY_SUMMARIES, TRENDING_LANGUAGES_DAILY, TRENDING_REPOS_ENRICHED
+from upswell.queries.marts_sql import (
+    ALL_ALERTS,
+    DAILY_SUMMARIES,
+    EXTRACTED,
+    TRENDING_LANGUAGES_DAILY,
+    TRENDING_REPOS_ENRICHED,
+)
 
 REPO_ORDER = "-round(trend_score, 9), repo_name, primary_language, license"
 LANGUAGE_ORDER = "-round(total_trend_score, 9), primary_language"
@@ -21,6 +27,14 @@ SELECT row_number() OVER (ORDER BY {LANGUAGE_ORDER})::INT AS place, * REPLACE (e
 FROM ({TRENDING_LANGUAGES_DAILY}) t WHERE t.event_date = {DAY} QUALIFY place <= 20
 """
 
+READ_REPO_EVENTS = f"""
+SELECT request, event_date, created_at, type AS event_type, repo_name, actor_login, payload
+FROM ({EXTRACTED})
+JOIN (VALUES ('raw', 'thrandle-org/first-steps'), ('staged', 'Ombrisk-Works/lantern.ui'),
+             ('busiest', 'quorvex-hub/status-ledger')) calls(request, repo_name) USING (repo_name)
+WHERE event_date BETWEEN {DAY} - 14 AND {DAY} AND (request = 'raw' OR actor_login IS NOT NULL)
+"""
+
 READ_ALERTS = f"""
 SELECT request, row_number() OVER (PARTITION BY request ORDER BY {ALERT_ORDER})::INT AS place,
        a.* REPLACE (event_date::VARCHAR AS event_date), '2025-10-02 02:00:00+00' AS created_at

@@ -168,6 +168,19 @@ DERIVED_TABLES = (
 JOB_PROGRESS = Table("raw", "job_progress", {"milestone": "string", **_DAY}, partition_by=(), layout=Layout.AS_GIVEN)
 HELD_RAW_EVENTS = Table("raw", "held_raw_events", RAW_EVENTS.columns, partition_by=(), layout=Layout.AS_GIVEN)
 SWAPPING_DAYS = Table("raw", "swapping_days", _DAY, partition_by=(), layout=Layout.AS_GIVEN)
+ERASED_ACCOUNTS = Table("raw", "erased_accounts", {"actor_login": "string"}, partition_by=(), layout=Layout.AS_GIVEN)
+UNCORRECTED_DAYS = Table("raw", "uncorrected_days", _DAY, partition_by=(), layout=Layout.AS_GIVEN)
+RUN_LEDGER = Table(
+    "mart",
+    "run_ledger",
+    {
+        **_of_type("int", "run_number", "place"),
+        **_of_type("string", "step", "table_name", "status"),
+        **_of_type("bigint", "source_rows", "rows_written", "rows_after", "bytes_processed"),
+    },
+    partition_by=(),
+    layout=Layout.AS_GIVEN,
+)
 LATE_EVENTS = Table(
     "staging",
     "late_events",

@@ -3,12 +3,13 @@
 import json
 import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import astuple, dataclass, fields
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from upswell import files
@@ -39,6 +40,15 @@ class Namespaces:
         return cls(*(f"{prefix}_{tier.name}" for tier in fields(cls)))
 
 
+class Write(NamedTuple):
+    """What one write to a table stored: its rows, and their ``size`` in bytes before compression."""
+
+    table: Table
+    succeeded: bool = False
+    rows: int = 0
+    size: int = 0
+
+
 class Warehouse:
     """The tables under one root folder.
 
@@ -52,6 +62,7 @@ class Warehouse:
         self.root = files.qualified(spark, root).rstrip("/")
         self.namespaces = namespaces or Namespaces()
         self._registered: set[Table] = set()
+        self._listeners: list[Callable[[Write], object]] = []
 
     def setup(self) -> None:
         """Create the three namespaces and the declared tables, leaving alone whatever exists."""
@@ -128,14 +139,29 @@ class Warehouse:
         """Leave the table without rows."""
         self.drop_partitions(table, self.partitions(table))
 
+    @contextmanager
+    def reporting_to(self, listener: Callable[[Write], object]) -> Iterator[None]:
+        """Tell a listener of every write in a block."""
+        self._listeners.append(listener)
+        try:
+            yield
+        finally:
+            self._listeners.remove(listener)
+
     def _insert(self, table: Table, rows: DataFrame, layout: Layout, overwrite: bool) -> list:
-        written, order = Observation(), [*table.partition_columns, *table.cluster_by]
-        figures = [F.collect_set(order[0]).alias("values"), F.count("*").alias("rows")]
-        ordered = _distribute(table, rows, layout).observe(written, *figures).sortWithinPartitions(*order)
-        with _one_file_per_task(rows.sparkSession) if layout is Layout.AS_READ else nullcontext():
-            ordered.write.insertInto(self._register(table), overwrite)
-        logger.info("Wrote %d rows to %s", written.get["rows"], table.name)
-        return sorted(written.get["values"])
+        written, order, outcome = Observation(), [*table.partition_columns, *table.cluster_by], Write(table)
+        figures = [F.collect_set(order[0]).alias("values"), F.count("*").alias("rows"), _size(table).alias("size")]
+        try:
+            ordered = _distribute(table, rows, layout).observe(written, *figures).sortWithinPartitions(*order)
+            with _one_file_per_task(rows.sparkSession) if layout is Layout.AS_READ else nullcontext():
+                ordered.write.insertInto(self._register(table), overwrite)
+            measured = written.get
+            outcome = Write(table, True, measured["rows"], measured["size"])
+        finally:
+            for listener in self._listeners:
+                listener(outcome)
+        logger.info("Wrote %d rows to %s, %d bytes", outcome.rows, table.name, outcome.size)
+        return sorted(measured["values"])
 
     def _empty_days(self, table: Table, days: set[date]) -> None:
         if days:
@@ -192,6 +218,13 @@ def _distribute(table: Table, rows: DataFrame, layout: Layout) -> DataFrame:
     return in_ranges(rows, table.cluster_by[0]) if layout is Layout.RANGES else rows
 
 
+def _size(table: Table) -> Column:
+    """An aggregate of the rows' bytes: the text of strings and lists, and eight for any other value."""
+    texts = [name for name, kind in table.columns.items() if kind.startswith(("string", "array"))]
+    widths = [f"zeroifnull(octet_length(string({name})))" if name in texts else "8" for name in table.columns]
+    return F.expr(f"zeroifnull(sum({' + '.join(widths)}))")
+
+
 def _one_file_per_task(spark: SparkSession) -> AbstractContextManager:
     """Spark gives a task no second file if opening one counts as a whole task's worth of bytes."""
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

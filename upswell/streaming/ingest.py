@@ -10,6 +10,7 @@ from upswell.days import days_in
 from upswell.functions.times import utc_date, utc_text
 from upswell.operators.events import flatten
 from upswell.operators.skew import Lookup
+from upswell.plans.raw_tier import without_erased
 from upswell.scratch import materialize
 from upswell.sources.batches import read_batches
 from upswell.sources.feeds import ACCEPTED, line_feed, parse_lines
@@ -28,7 +29,8 @@ def archive_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = materialize(batch.withColumn("line", F.when(F.col("status") != ACCEPTED, F.col("line"))))
-        write_batch(warehouse, RAW_FILE_EVENTS, parsed.where(F.col("status") == ACCEPTED), batch_id)
+        accepted = without_erased(warehouse, parsed.where(F.col("status") == ACCEPTED))
+        write_batch(warehouse, RAW_FILE_EVENTS, accepted, batch_id)
         write_batch(warehouse, REFUSED_LINES, parsed.where(F.col("status") != ACCEPTED), batch_id)
 
     return batch_writer(parse_lines(lines), warehouse, "archive_lines", handle)
