@@ -36,14 +36,19 @@ def at_scope_end(action: Callable[[], object]) -> None:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path for a scratch folder."""
-    path = f"{_shared_folder(spark)}/upswell-{label}-{uuid.uuid4().hex}"
+    path = _new_path(spark, label)
+    at_scope_end(lambda: _remove(spark, path))
+    return path
 
-    def remove() -> None:
-        file_system, own_folder = locate(spark, path)
-        file_system.delete(own_folder, True)
 
-    at_scope_end(remove)
-    return path
+@contextmanager
+def passing_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch path that is removed as soon as the block ends. Other scratch made in the block is not affected."""
+    path = _new_path(spark, label)
+    try:
+        yield path
+    finally:
+        _remove(spark, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -64,6 +69,15 @@ def materialize_measured(rows: DataFrame, /, **aggregates: Column) -> tuple[Data
     return stored, measured.get
 
 
+def _new_path(spark: SparkSession, label: str) -> str:
+    return f"{_shared_folder(spark)}/upswell-{label}-{uuid.uuid4().hex}"
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, own_folder = locate(spark, own_path)
+    file_system.delete(own_folder, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
