@@ -28,7 +28,7 @@ from upswell.llm.columns import row_key, utf8
 from upswell.llm.frames import attach, one_row_each, releasing_shuffles, stored
 from upswell.llm.hash_directory import MAX_DEPTH, Bucket, Directory, owners_of
 from upswell.operators.skew import salted_join
-from upswell.scratch import scratch_path
+from upswell.scratch import passing_folder, scratch_path
 
 _ENTRY = "key long, content binary, group_size long, keep_id long, keep_hash long"
 _ENTRY_ARROW = pa.schema(
@@ -45,12 +45,14 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     one group. A null id stays only in a group without any other. A repeated row counts each time, and if it is the one
     that stays, all its repeats are marked ``kept``; ``drop_exact_duplicates`` returns it once.
     """
-    return _scratch_index(docs).lookup(docs)
+    return _indexed(docs, scratch_path(docs.sparkSession, "text-index")).lookup(docs)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """Exactly one row, unchanged, of each group of ``exact_duplicates``."""
-    return one_row_each(docs, _scratch_index(docs).entries().select(_keeper().alias("key")))
+    with passing_folder(docs.sparkSession, "text-index") as path:
+        keepers = stored(_indexed(docs, path).entries().select(_keeper().alias("key")))
+    return one_row_each(docs, keepers)
 
 
 @dataclass(frozen=True)
@@ -154,7 +156,7 @@ class TextIndex:
         )
         folder = f"buckets/{uuid.uuid4().hex}"
         with releasing_shuffles(self.spark):
-            merged.write.partitionBy("owner").parquet(f"{self.path}/{folder}")
+            merged.write.partitionBy("owner").parquet(f"{self.path}/{folder}", compression="zstd")
         return folder
 
 
@@ -171,8 +173,8 @@ def _with_owner(
     return map_batches(rows, route, f"{schema}, owner int")
 
 
-def _scratch_index(docs: DataFrame) -> TextIndex:
-    index = TextIndex(docs.sparkSession, scratch_path(docs.sparkSession, "text-index"))
+def _indexed(docs: DataFrame, path: str) -> TextIndex:
+    index = TextIndex(docs.sparkSession, path)
     index.insert(docs)
     return index
 

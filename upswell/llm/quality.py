@@ -67,7 +67,8 @@ def apply_quality_rules(
         "depleted": depleted,
         "kept": ~base_failed & ~depleted,
     }
-    return attach(measured, row_key(), removals).withColumns(results).drop(size)
+    # A hash join spares sorting the texts, and gives the same plan at every size.
+    return attach(measured, row_key(), removals.hint("shuffle_hash")).withColumns(results).drop(size)
 
 
 def text_signals(text: Column) -> Column:
