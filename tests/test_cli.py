@@ -49,6 +49,7 @@ def test_from_an_empty_folder_to_answers(upswell, tmp_path):
     assert [row["events_today_total"] for row in upswell("languages", *on_the_third, "--limit", "1")] == [30]
     assert [row["entity"] for row in upswell("alerts", *on_the_third, "--alert-type", "language")] == ["Go"]
     assert upswell("summary", *on_the_third)[0]["created_at"] == "2025-01-04 02:00:00+00"
+    assert [row["step"] for row in upswell("ledger")] == ["extract", *["transform"] * 6, "compute", "compute"]
     upswell("merge-late", "--since", "2025-01-03")
     upswell("compute", *on_the_third, "--max-language-alerts", "0")
     upswell("export", "--output", str(tmp_path / "site"))
@@ -56,7 +57,7 @@ def test_from_an_empty_folder_to_answers(upswell, tmp_path):
     assert [(alert["entity"], alert["events_today"]) for alert in document["alerts"]] == [("ada/engine", 31)]
 
 
-def test_upkeep_commands(upswell):
+def test_upkeep_commands(spark, upswell, tmp_path):
     for _ in range(2):
         upswell("extract", "--date", "2025-01-01", "--append")
     assert [row["action"] for row in upswell("repair", "--dates", "2025-01-01", "2025-01-02")] == ["reload", "load"]
@@ -66,6 +67,11 @@ def test_upkeep_commands(upswell):
     assert [(row["raw_rows"], row["enriched_rows"]) for row in upswell("status")] == [(2, 1), (3, 1)]
     assert [row["actors_14d"] for row in upswell("reach")] == [2, 3]
     assert [row["other_day"] for row in upswell("audit")] == [0, 0, 0, 1]
+    upswell("relabel")
+    spark.sql("SELECT 'user2' AS actor_login").write.parquet(f"{tmp_path}/accounts")
+    assert upswell("erase", "--accounts", f"{tmp_path}/accounts") == [{"event_date": "2025-01-02", "erased_rows": 1}]
+    upswell("events", "ada/engine", "--first", "2025-01-02", "--last", "2025-01-09", "--output", f"{tmp_path}/events")
+    assert sorted(values_of(spark.read.parquet(f"{tmp_path}/events"), "actor_login")) == ["user0", "user1"]
 
 
 @pytest.mark.parametrize(
