@@ -1,16 +1,19 @@
 """Every ready-made query against its statement in DuckDB SQL: on sample data, on odd data, and on no data.
 
-The odd data is run in the cramped session, so that salted joins and split windows must give the same rows too.
+The odd data is run in the cramped session, so that salted joins and split windows must give the same rows too. There
+the plan of every result and of every step stored on the way is inspected as well.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.compare import assert_matches_sql, rows_of
 from upswell import scratch_scope
+from upswell.operators.skew import BROADCAST_BYTES_SETTING
 from upswell.queries import jobs_sql, marts_sql, networks_sql, reports_sql, scoring_sql, serving_sql, upkeep_sql
 from upswell.queries.catalogue import QUERIES
 
@@ -23,9 +26,24 @@ STATEMENTS = {
 SESSIONS = {"sample_dir": "spark", "odd_dir": "cramped_spark", "empty_dir": "spark"}
 
 
+def inspect_plan(rows: DataFrame) -> None:
+    if rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, None):
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("Python|Arrow|CartesianProduct|NestedLoopJoin", plan)
+
+
+def inspecting(write: Callable) -> Callable:
+    def inspect_and_write(writer: DataFrameWriter, *arguments: object) -> None:
+        inspect_plan(writer._df)
+        write(writer, *arguments)
+
+    return inspect_and_write
+
+
 def check(spark: SparkSession, data_dir: str, name: str) -> None:
     with scratch_scope():
         result = QUERIES[name](spark, data_dir)
+        inspect_plan(result)
         if name in STATEMENTS:
             assert_matches_sql(result, STATEMENTS[name], data_dir)
         else:
@@ -38,11 +56,14 @@ def checks(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Fut
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     fixture = request.getfixturevalue
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (data, name): pool.submit(check, fixture(SESSIONS[data]), fixture(data), name)
-        for data, name in [(case["data"], case["name"]) for case in cases]
-    }
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        for write in ("parquet", "insertInto"):
+            patch.setattr(DataFrameWriter, write, inspecting(getattr(DataFrameWriter, write)))
+        yield {
+            (data, name): pool.submit(check, fixture(SESSIONS[data]), fixture(data), name)
+            for data, name in [(case["data"], case["name"]) for case in cases]
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
