@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from upswell.llm.batches import text_function
 from upswell.llm.columns import utf8
-from upswell.llm.frames import with_fields
+from upswell.llm.frames import stored, with_fields
 from upswell.llm.subword_model import SubwordModel, calibrate, train
+from upswell.operators.skew import Lookup
 
 UNDETERMINED = "und"
 
@@ -60,9 +61,12 @@ def identify_language(docs: DataFrame, model: SubwordModel) -> DataFrame:
 
 def _chosen(labelled: DataFrame, per_language: int, max_documents: int) -> DataFrame:
     """The texts of the sample, with their ``place`` in their language and how many ``times`` to draw from each."""
-    of_language = Window.partitionBy("lang")
-    ranked = labelled.select("lang", "draw").distinct().withColumn("place", F.rank().over(of_language.orderBy("draw")))
-    sample = ranked.where(F.col("place") <= per_language).orderBy("place", "lang").limit(max_documents)
+    texts, of_language = stored(labelled.select("lang", "draw").distinct()), Window.partitionBy("lang")
+    # Draws are uniform, so a text's place can be estimated without sorting its whole language.
+    estimate = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    likely = Lookup(texts.groupBy("lang").count(), "lang").join(texts).where(estimate <= 2 * per_language + 20)
+    bounded = likely.orderBy(estimate, "lang", "draw").limit(max_documents)
+    sample = bounded.withColumn("place", F.rank().over(of_language.orderBy("draw"))).where(f"place <= {per_language}")
     room = [per_language / F.count("*").over(of_language), max_documents / F.count("*").over(Window.partitionBy())]
     return sample.withColumn("times", F.floor(F.least(*room, F.lit(_MOST_REDRAWS))))
 
