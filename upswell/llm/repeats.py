@@ -38,7 +38,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, segments_per_task: int
     """
     if min_bytes < 2 or segments_per_task < 8:
         raise ValueError("min_bytes must be at least 2, and segments_per_task at least 8")
-    spans = stored(_merged_spans(_repeated_runs(docs, min_bytes, segments_per_task)))
+    # A hash join spares sorting the texts, and gives the same plan at every size.
+    spans = stored(_merged_spans(_repeated_runs(docs, min_bytes, segments_per_task))).hint("shuffle_hash")
     removed = F.coalesce("removed_spans", F.array())
     return attach(docs, row_key(), spans).withColumns({"removed_spans": removed, "kept_bytes": _without(removed)})
 
