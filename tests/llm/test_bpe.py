@@ -31,6 +31,10 @@ def library(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def rank_file_of(tokens: list[bytes]) -> bytes:
+    return b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+
+
 @pytest.fixture(scope="module", params=[RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
 def both(request):
     rank_file = Path(tokenizer_file(request.param)).read_bytes()
@@ -49,12 +53,14 @@ def test_ids_match_tiktoken_with_or_without_the_memory_of_pieces(both, batch):
         assert forgetful.encode(pa.array(encoded)).to_pylist() == expected
 
 
-def test_every_assigned_character_falls_in_the_same_class(both):
-    """For code points that were assigned only lately, any two regex engines agree only if they are equally recent."""
-    tree, peer = both
-    chars = [char for char in map(chr, range(0x35000)) if unicodedata.category(char) not in ("Cn", "Cs")]
-    text = "".join(f"{char}'s " for char in chars)
-    assert tree.encode(text.encode()) == peer.encode_ordinary(text)
+def test_every_code_point_falls_in_the_same_class():
+    """With these ranks, ``'s`` is one token only after a letter or digit, and a last byte joins only its own kind."""
+    single = [bytes([byte]) for byte in range(256)]
+    rank_file = rank_file_of([*single, b"'s", *(byte + b"1" for byte in single)])
+    tree, peer = TreeBpe(rank_file), library(rank_file)
+    chars = [char for char in map(chr, range(0x40000)) if unicodedata.category(char) != "Cs"]
+    text = "".join(f"{char}'s{char}1." for char in chars)
+    assert np.array_equal(tree.encode(text.encode()), peer.encode_ordinary(text))
 
 
 @pytest.mark.parametrize("text", ["a" * 20_001, "ab" * 4999 + "a", "=" * 7777, " " * 3000, "1234567" * 999])
@@ -67,8 +73,7 @@ def test_long_runs_whose_joins_reach_far(both, text):
 def test_joining_is_a_monoid_for_any_ranks(seed):
     random = Random(seed)
     merged = random.sample([bytes(token) for size in range(2, 6) for token in product(b"ab", repeat=size)], 30)
-    tokens = [bytes([byte]) for byte in range(256)] + merged
-    rank_file = b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    rank_file = rank_file_of([bytes([byte]) for byte in range(256)] + merged)
     tree, peer = TreeBpe(rank_file), library(rank_file)
     for _ in range(100):
         parts = [bytes(random.choices(b"ab", k=size)) for size in (random.randint(0, 20), random.randint(0, 9), 6)]

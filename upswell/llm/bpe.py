@@ -18,8 +18,7 @@ from upswell.llm.vocabulary import broadcast_file
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     """Add the ``ids`` of each whole text, as tiktoken would give them. Null and empty texts have none.
 
-    There are no special tokens; their spellings are ordinary text. What counts as a letter or digit follows the Unicode
-    version of the installed ``regex`` package.
+    There are no special tokens; their spellings are ordinary text. Letters and digits are those of Unicode 16.
     """
     ranks = broadcast_file(docs.sparkSession, rank_file)
     to_ids = text_function(docs.sparkSession, lambda texts: _codec(ranks.value).encode(texts), "array<int>")

@@ -19,13 +19,30 @@ from upswell.llm.pieces import SPLIT_PATTERN
 
 Ids = tuple[int, ...]
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
+# The code points of the letters and digits that were assigned after Unicode 16. To tiktoken they are neither.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+""".split()
 # Only short halves and windows recur, and leaving out the others bounds the memory of the caches.
 _CACHED_LENGTH = 16
 _CACHE_ENTRIES = 1 << 16
 _DECODED_AT_ONCE = 1024
 
 
+def _as_of_unicode_16(pattern: str) -> regex.Pattern:
+    newer = "".join("-".join(chr(int(code, 16)) for code in span.split("-")) for span in _AFTER_UNICODE_16)
+    for kind in (r"\p{L}", r"\p{N}"):
+        pattern = pattern.replace(kind, f"[{kind}--[{newer}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
+_SPLIT = _as_of_unicode_16(SPLIT_PATTERN)
+
+
 class TreeBpe:
     """A tokenizer for the bytes of a rank file: one line per token, with its bytes in base64 and its rank."""
 
