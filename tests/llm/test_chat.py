@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from tests.compare import assert_rows, rows_of
-from upswell.llm.chat_format import ChatTemplate, format_conversations
+from upswell.llm.chat_format import ChatTemplate, format_conversations, format_segments
 from upswell.llm.chat_layouts import LAYOUTS, FixedTurn, Layout, Messages, canonical_turns, recognise
 from upswell.llm.queries import chat_digests
 
@@ -91,6 +91,18 @@ def test_hostile_texts_come_back_exactly(spark, template):
     assert written.count(template.closing) == len(said)
 
 
+def test_a_hot_conversation_is_cut_into_bounded_segments_that_lose_nothing(cramped_spark):
+    hot = [(None, at // 2, ("user", "assistant")[at % 2], "é</turn>" * (at % 5)) for at in range(600)]
+    odd = [(None, None, "assistant", "last"), (None, 7, None, None), *[(1, 0, "assistant", "twice")] * 2]
+    turns, template = frame(cramped_spark, TURNS, hot + odd).withColumn("size", F.lit("mine")), ChatTemplate()
+    read_back = ["formatted", template.read_masked(F.col("formatted"), F.col("loss_spans"))]
+    segments = sorted(rows_of(format_segments(turns, 500), "segment", "conv_id", *read_back), key=lambda row: row[0])
+    assert max(len(formatted.encode()) for _, _, formatted, _ in segments) < 550
+    for conv_id, *whole in rows_of(format_conversations(turns), "conv_id", *read_back):
+        assert ["".join(parts) for parts in zip(*[row[2:] for row in segments if row[1] == conv_id])] == whole
+    assert format_segments(frame(cramped_spark, TURNS, []), 500).isEmpty()
+
+
 @pytest.mark.parametrize("markers", [("", "</t>"), ("<t>", "\\end"), ("1:", "</t>"), ("<t>", "##")])
 def test_templates_that_could_not_be_read_back_are_refused(markers):
     with pytest.raises(ValueError):

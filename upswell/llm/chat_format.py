@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from upswell.llm.columns import let, or_empty
+from upswell.operators.skew import SplitWindow
 
 _ESCAPE = "\\"
+_PLACE = ["unplaced", "turn"]
+_ORDER = [*_PLACE, "role", "text"]
 
 
 @dataclass(frozen=True)
@@ -78,17 +81,49 @@ def format_conversations(
 
     The spans give ``start`` and ``stop``, in UTF-8 bytes, of the texts of the trained roles. Turns go by ``turn``, null
     last, then by role and text. Null roles and texts are empty, a repeated row is written each time, and the rows with
-    a null ``conv_id`` are one conversation. The turns are shuffled once; a conversation must fit in one row.
+    a null ``conv_id`` are one conversation. The turns are shuffled once. For conversations that may not fit in one row
+    there is ``format_segments``.
     """
-    rows = turns.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
-    written = rows.withColumns({"header": template.header(F.col("role")), "body": template.escape(F.col("text"))})
+    return _joined(_plain(turns), ["conv_id"], template, trained_roles)
+
+
+def format_segments(
+    turns: DataFrame,
+    segment_bytes: int,
+    template: ChatTemplate = ChatTemplate(),
+    trained_roles: Sequence[str] = ("assistant",),
+) -> DataFrame:
+    """Like ``format_conversations``, but in rows of bounded size, so that no task ever holds a whole conversation.
+
+    A turn is never parted. Its ``segment`` is the byte at which it starts, divided by ``segment_bytes``. In that order
+    the segments make up the formatted conversation, and each one's spans count from its own start.
+    """
+    if segment_bytes < 1:
+        raise ValueError("segment_bytes must be positive")
+    keyed = _plain(turns).withColumn("conversation", F.struct("conv_id"))
+    # Cutting only between turn numbers keeps texts out of the sample from which the cuts are chosen.
+    sliced = SplitWindow(["conversation"], _PLACE).split(keyed)
+    size = F.octet_length(template.header(F.col("role"))) + F.octet_length(template.escape(F.col("text")))
+    sized = sliced.withColumn("size", size + F.octet_length(template.footer()))
+    placed = SplitWindow(["conversation"], _ORDER).with_totals(sized, F.col("size"))
+    numbered = placed.withColumn("segment", F.expr(f"(running_total - size) div {segment_bytes:d}"))
+    return _joined(numbered, ["conv_id", "segment"], template, trained_roles)
+
+
+def _plain(turns: DataFrame) -> DataFrame:
+    said = [or_empty(name).alias(name) for name in ("role", "text")]
+    return turns.select("conv_id", F.isnull("turn").alias("unplaced"), "turn", *said)
+
+
+def _joined(turns: DataFrame, group: Sequence[str], template: ChatTemplate, trained_roles: Sequence[str]) -> DataFrame:
+    written = turns.withColumns({"header": template.header(F.col("role")), "body": template.escape(F.col("text"))})
     whole = F.concat("header", "body", template.footer())
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    in_order = Window.partitionBy(*group).orderBy(*_ORDER)
     end = F.sum(F.octet_length(whole)).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     stop = (end - F.octet_length(template.footer())).cast("int")
     placed = written.withColumn("span", F.struct((stop - F.octet_length("body")).alias("start"), stop.alias("stop")))
     ordered = F.sort_array(F.collect_list(F.struct("span", whole.alias("whole"))))
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*group).agg(
         F.concat_ws("", ordered.whole).alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), F.col("span")))).alias("loss_spans"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from upswell import build_session, scratch_scope
 from upswell.llm import bpe
-from upswell.llm.chat_format import format_conversations
+from upswell.llm.chat_format import format_conversations, format_segments
 from upswell.llm.chat_layouts import canonical_turns
 from upswell.llm.exact_dedup import drop_exact_duplicates
 from upswell.llm.html_examples import example_pages
@@ -31,7 +31,10 @@ def _extract_html(pages: DataFrame, options: Namespace) -> DataFrame:
 
 def _format_chats(records: DataFrame, options: Namespace) -> DataFrame:
     """Write conversations as training text, from JSON records or from a table of turns."""
-    return format_conversations(canonical_turns(records) if "record" in records.columns else records)
+    turns = canonical_turns(records) if "record" in records.columns else records
+    if options.segment_bytes is None:
+        return format_conversations(turns)
+    return format_segments(turns, options.segment_bytes)
 
 
 def _judge_quality(docs: DataFrame, options: Namespace) -> DataFrame:
@@ -91,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         return own
 
     command(_extract_html).add_argument("--labelled", help="table of html and main_text (default: generated pages)")
-    command(_format_chats)
+    command(_format_chats).add_argument("--segment-bytes", type=int, help="cut conversations into rows about this long")
     command(_judge_quality).add_argument("--host", default="source", help="SQL for a document's host (default: source)")
     command(_identify_language)
     command(_drop_copies)
