@@ -19,7 +19,7 @@ from upswell.operators.activity import daily_repo_activity
 from upswell.plans.corrections import erase_accounts
 from upswell.plans.extract import extract_day
 from upswell.plans.inventory import run_status
-from upswell.plans.maintenance import compact_raw_table, merge_late_events
+from upswell.plans.maintenance import audit_source, compact_raw_table, merge_late_events
 from upswell.plans.marts import rebuild_marts
 from upswell.sources import tables
 from upswell.sources.feeds import event_feed
@@ -103,6 +103,41 @@ def test_an_erased_account_leaves_loaded_files_and_late_events_for_good(spark, w
     assert_rows(warehouse.read(tables.DAILY_REPO_ACTIVITY).select("repo_name", "events_total"), [("late", 1)])
 
 
+def test_an_erased_account_leaves_passed_and_quarantined_events_for_good(spark, warehouse, stream, tmp_path):
+    def events_of(*actors):
+        return [event(time, actor=actor, arrived=at(1)) for actor in actors for time in (at(1), None)]
+
+    inputs = Inputs(spark, write_inputs(tmp_path / "inputs", source_events=events_of("ada", "bo")))
+    deliver, named = stream(ingest.unique_events), (tables.UNIQUE_EVENTS, tables.REFUSED_EVENTS, tables.DROPPED_EVENTS)
+    deliver(*events_of("ada"))
+    deliver(*events_of("ada", "bo"))
+    audit_source(warehouse, inputs.source)
+    erase_accounts(warehouse, inputs, frame(spark, "actor_login string", [("ada",)]))
+    assert [values_of(warehouse.read(table), "actor_login") for table in named] == [["bo"]] * 3
+    deliver(*events_of("ada"))
+    audit_source(warehouse, inputs.source)
+    assert [values_of(warehouse.read(table), "actor_login") for table in named] == [["bo"]] * 3
+
+
+def test_erasure_corrects_live_activity_alerts_and_bursts_even_after_a_crash(spark, warehouse, stream, tmp_path):
+    settings, inputs = TrendSettings(min_events=1), Inputs(spark, write_inputs(tmp_path / "inputs"))
+    honest = [event(at(number), "a", "bo", "WatchEvent") for number in (1, 1, 2, 3)]
+    bought = [event(at(number), "a", "ada", "WatchEvent") for number in [3] * 10 + [4]]
+    deliver = stream(live_trends.live_repo_alerts, inputs, settings)
+    deliver(*honest, *bought)
+    stream(signals.star_bursts)()
+    raised = (tables.LIVE_REPO_ALERTS, tables.STAR_BURSTS)
+    assert not any(warehouse.read(table).isEmpty() for table in raised)
+    for outcome in (crash_before_writing(tables.LIVE_REPO_ALERTS), nullcontext()):
+        with outcome:
+            erase_accounts(warehouse, inputs, frame(spark, "actor_login string", [("ada",)]), settings)
+    deliver(*bought)
+    assert all(warehouse.read(table).isEmpty() for table in raised)
+    assert_rows(warehouse.read(tables.DAILY_REPO_ACTIVITY), daily_repo_activity(staged_of(spark, honest)))
+    for parts in (tables.ACTIVITY_PARTS, tables.STAR_PARTS):
+        assert set(values_of(warehouse.read(parts), "actor_login")) == {"bo"}
+
+
 def test_a_batchs_files_are_clustered(warehouse, stream):
     stream(ingest.unique_events)(*[event(at(1), f"repo/{number * 7 % 50:02}") for number in range(50)])
     for uri in warehouse.read(tables.UNIQUE_EVENTS).inputFiles():

@@ -19,13 +19,14 @@ from upswell.operators.trends import enrich, trending_languages
 from upswell.plans.daily import compute_days
 from upswell.plans.maintenance import merge_late_events
 from upswell.plans.marts import recount_days, rescore_after
-from upswell.plans.raw_tier import finish_swap, rewrite_days
+from upswell.plans.raw_tier import delete_erased, finish_swap, rewrite_days
 from upswell.scratch import materialize
 from upswell.settings import DEFAULTS, TrendSettings
 from upswell.sources import tables
 from upswell.sources.inputs import Inputs
-from upswell.sources.tables import Table
 from upswell.sources.warehouse import Warehouse
+from upswell.streaming.erasure import erase_from_streams
+from upswell.streaming.signals import MIN_BURST_STARS
 
 
 def relabel_history(
@@ -48,12 +49,13 @@ def erase_accounts(
     accounts: DataFrame,
     settings: TrendSettings = DEFAULTS,
     days_per_step: int = 31,
+    min_burst_stars: int = MIN_BURST_STARS,
 ) -> DataFrame:
     """Delete the events of each ``actor_login`` in ``accounts``, and return the ``erased_rows`` of each day with any.
 
-    The logins are remembered first, so that later extracts, file loads and late merges leave them out too. Only days
-    that hold such events are rewritten. Payloads are not searched, and the quarantine tables and those of the live
-    streams are not touched.
+    The logins are remembered first, so that later extracts, audits, late merges and streams leave them out too. Only
+    days that hold such events are rewritten. The quarantine and the tables of the streams, which must be stopped
+    meanwhile, are cleaned as well but not counted. Payloads and unreadable lines are not searched.
     """
     read = warehouse.read
     named = accounts.select("actor_login").dropna().distinct()
@@ -70,8 +72,9 @@ def erase_accounts(
     days = days_in(report)
     for start in range(0, len(days), days_per_step):
         rewrite_days(warehouse, days[start : start + days_per_step], keep=lambda rows: erased.join(rows, "left_anti"))
-    for table in others:
-        _delete(warehouse, table, days, erased)
+    for table in (*others, tables.DROPPED_EVENTS):
+        delete_erased(warehouse, table, erased)
+    erase_from_streams(warehouse, inputs, erased, settings, min_burst_stars)
 
     if days := days_in(read(tables.UNCORRECTED_DAYS)):
         recount_days(warehouse, days)
@@ -83,14 +86,6 @@ def erase_accounts(
     return report
 
 
-def _delete(warehouse: Warehouse, table: Table, days: list[date], erased: Lookup) -> None:
-    stored = warehouse.read(table, days)
-    remaining = erased.join(stored, "left_anti")
-    emptied = stored.select(*table.partition_by).subtract(remaining.select(*table.partition_by)).collect()
-    warehouse.overwrite_partitions(table, remaining)
-    warehouse.drop_partitions(table, [partition.asDict() for partition in emptied])
-
-
 def _recompute(warehouse: Warehouse, days: Iterable[date], settings: TrendSettings) -> None:
     """Replace the alerts and summaries of those days that have been computed. Each keeps the time of its own run."""
     days = list(days)

@@ -132,5 +132,6 @@ def _on_time_events(warehouse: Warehouse, source: DataFrame, days: Sequence[date
 
 def audit_source(warehouse: Warehouse, source: DataFrame) -> DataFrame:
     """Replace the quarantine table by the rows of ``source`` that never reach staging, and report on every shard."""
-    warehouse.replace_all(DROPPED_EVENTS, with_drop_reason(source).dropna(subset="drop_reason"))
+    dropped = with_drop_reason(source).dropna(subset="drop_reason")
+    warehouse.replace_all(DROPPED_EVENTS, without_erased(warehouse, dropped))
     return source_quality_report(source)

@@ -13,7 +13,15 @@ from upswell.days import days_frame, days_in
 from upswell.operators.skew import Lookup
 from upswell.sources.batches import read_batches
 from upswell.sources.ranges import in_ranges
-from upswell.sources.tables import ERASED_ACCOUNTS, HELD_RAW_EVENTS, RAW_EVENTS, RAW_FILE_EVENTS, SWAPPING_DAYS, Layout
+from upswell.sources.tables import (
+    ERASED_ACCOUNTS,
+    HELD_RAW_EVENTS,
+    RAW_EVENTS,
+    RAW_FILE_EVENTS,
+    SWAPPING_DAYS,
+    Layout,
+    Table,
+)
 from upswell.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,6 +59,23 @@ def without_erased(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return Lookup(warehouse.read(ERASED_ACCOUNTS), "actor_login").join(events, "left_anti")
 
 
+def delete_erased(warehouse: Warehouse, table: Table, erased: Lookup) -> None:
+    """Delete the rows of erased accounts from a table. Only the days or batches that hold any are rewritten."""
+    if not warehouse.was_written(table):
+        return
+    stored = warehouse.read(table)
+    if not table.partition_by:
+        warehouse.replace_all(table, erased.join(stored, "left_anti"))
+        return
+    folder = F.col(table.partition_by[0])
+    if touched := erased.join(stored, "left_semi").agg(F.collect_set(folder)).first()[0]:
+        stored = stored.where(folder.isin(touched))
+        remaining = erased.join(stored, "left_anti")
+        emptied = stored.select(*table.partition_by).subtract(remaining.select(*table.partition_by)).collect()
+        warehouse.overwrite_partitions(table, remaining)
+        warehouse.drop_partitions(table, [partition.asDict() for partition in emptied])
+
+
 def store_extracted(warehouse: Warehouse, events: DataFrame, append: bool = False) -> list[date]:
     """Write raw events, in place of their days or in addition, and keep each ``event_id``. Returns the days written."""
     finish_swap(warehouse)

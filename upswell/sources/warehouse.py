@@ -79,6 +79,11 @@ class Warehouse:
         """The table's folder."""
         return f"{self.root}/{getattr(self.namespaces, table.tier)}/{table.name}"
 
+    def was_created(self, table: Table) -> bool:
+        """Whether any job, in this session or another, has used the table, even without storing a row."""
+        file_system, folder = files.locate(self.spark, self.location(table))
+        return file_system.exists(folder)
+
     def was_written(self, table: Table) -> bool:
         """Whether any job, in this session or another, has written to the table."""
         return files.has_content(self.spark, self.location(table))

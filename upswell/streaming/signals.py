@@ -16,6 +16,8 @@ from upswell.sources import tables
 from upswell.sources.warehouse import Warehouse
 from upswell.streaming.sinks import RunningAggregate, batch_writer
 
+MIN_BURST_STARS = 10
+
 _BURST_WINDOW_SECONDS = HOUR_SECONDS
 _BURST_SLIDE_SECONDS = HOUR_SECONDS // 4
 
@@ -45,16 +47,31 @@ def threshold_crossings(feed: DataFrame, warehouse: Warehouse, settings: TrendSe
     def handle(events: DataFrame, batch_id: int) -> None:
         aggregate.add(warehouse, condense(events.withColumn("events_today", F.lit(1)), events), batch_id)
 
-    staged = staged_from_source(feed).select(*REPO_DAY, "created_at")
+    staged = staged_from_source(feed).select(*REPO_DAY, "created_at", "actor_login")
     return batch_writer(staged, warehouse, "threshold_crossings", handle)
 
 
-def star_bursts(feed: DataFrame, warehouse: Warehouse, min_stars: int = 10) -> DataStreamWriter:
+def star_bursts(feed: DataFrame, warehouse: Warehouse, min_stars: int = MIN_BURST_STARS) -> DataStreamWriter:
     """Report the one-hour windows, starting every quarter hour, in which a repo gains at least ``min_stars`` stars.
 
     Stars are kept per quarter hour and account. A window is stored under the day on which it starts, so stars from just
     after midnight are also filed under the day before.
     """
+    aggregate = running_bursts(min_stars)
+
+    def handle(stars: DataFrame, batch_id: int) -> None:
+        slot = period_start("created_at", _BURST_SLIDE_SECONDS)
+        first_window = F.timestamp_seconds(F.unix_seconds(slot) - _BURST_WINDOW_SECONDS + _BURST_SLIDE_SECONDS)
+        days = F.explode(F.array_distinct(F.array(utc_date(first_window), "event_date")))
+        per_slot = stars.withColumn("event_date", days).groupBy(*REPO_DAY, slot.alias("slot_start"), "actor_login")
+        aggregate.add(warehouse, per_slot.agg(F.count("*").alias("stars")), batch_id)
+
+    staged = staged_from_source(feed).where(counts_as("stars")).select(*REPO_DAY, "created_at", "actor_login")
+    return batch_writer(staged, warehouse, "star_bursts", handle)
+
+
+def running_bursts(min_stars: int) -> RunningAggregate:
+    """How the stars per quarter hour and account add up to the windows of ``star_bursts``."""
 
     def combine(parts: DataFrame) -> DataFrame:
         window = F.window("slot_start", f"{_BURST_WINDOW_SECONDS} seconds", f"{_BURST_SLIDE_SECONDS} seconds")
@@ -66,17 +83,7 @@ def star_bursts(feed: DataFrame, warehouse: Warehouse, min_stars: int = 10) -> D
     def condense(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*REPO_DAY, "slot_start", "actor_login").agg(*sums("stars"))
 
-    aggregate = RunningAggregate(tables.STAR_PARTS, tables.STAR_BURSTS, REPO_DAY, condense, combine)
-
-    def handle(stars: DataFrame, batch_id: int) -> None:
-        slot = period_start("created_at", _BURST_SLIDE_SECONDS)
-        first_window = F.timestamp_seconds(F.unix_seconds(slot) - _BURST_WINDOW_SECONDS + _BURST_SLIDE_SECONDS)
-        days = F.explode(F.array_distinct(F.array(utc_date(first_window), "event_date")))
-        per_slot = stars.withColumn("event_date", days).groupBy(*REPO_DAY, slot.alias("slot_start"), "actor_login")
-        aggregate.add(warehouse, per_slot.agg(F.count("*").alias("stars")), batch_id)
-
-    staged = staged_from_source(feed).where(counts_as("stars")).select(*REPO_DAY, "created_at", "actor_login")
-    return batch_writer(staged, warehouse, "star_bursts", handle)
+    return RunningAggregate(tables.STAR_PARTS, tables.STAR_BURSTS, REPO_DAY, condense, combine)
 
 
 def language_hours(feed: DataFrame, warehouse: Warehouse, languages: DataFrame) -> DataStreamWriter:
@@ -98,5 +105,5 @@ def language_hours(feed: DataFrame, warehouse: Warehouse, languages: DataFrame)
         counted = per_repo.agg(F.count("*").alias("events"), *type_counts(measures))
         aggregate.add(warehouse, combine(counted.join(labels, "repo_name", "left")), batch_id)
 
-    staged = staged_from_source(feed).select(*REPO_DAY, "created_at", "event_type")
+    staged = staged_from_source(feed).select(*REPO_DAY, "created_at", "event_type", "actor_login")
     return batch_writer(staged, warehouse, "language_hours", handle)
