@@ -39,6 +39,22 @@ def test_copies_come_near_the_target_and_reruns_agree(spark):
     assert_rows(results(mixed, "doc_id", "source", "copy"), expected)
 
 
+def test_only_sources_that_miss_their_target_are_drawn_again(spark):
+    texts = ["word " * (number % 7) ** 2 for number in range(40)]
+    docs = documents(spark, [(100 * n + at, text, f"s{n}") for n in range(20) for at, text in enumerate(texts)])
+
+    def misses(**options):
+        plan, shares = plan_mix(docs, Mixture([1], budget=0.5, **options)), Counter()
+        for source, size, copies, target in results(plan, "source", "size", "copies", "target"):
+            shares[source] += size * copies / target
+        return {source: abs(share - 1) for source, share in shares.items()}
+
+    by_chance, redrawn = misses(draws=1), misses(tolerance=0.1)
+    assert max(redrawn.values()) <= 0.1 < 0.2 < max(by_chance.values())
+    near = [source for source, miss in by_chance.items() if miss <= 0.1]
+    assert near and all(redrawn[source] == pytest.approx(by_chance[source]) for source in near)
+
+
 def test_odd_rows_are_all_planned(any_spark):
     planned = results(plan_mix(documents(any_spark, ODD_ROWS), Mixture([1], max_rate=2)), "doc_id", "size", "copies")
     sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text, _ in ODD_ROWS]

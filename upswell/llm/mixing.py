@@ -7,9 +7,10 @@ sources to broadcast their rates.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from upswell.functions.names import spare_name
 from upswell.llm.columns import or_empty, word_count
 from upswell.llm.frames import attach, stored
 from upswell.operators.skew import Lookup, with_place
@@ -24,17 +25,22 @@ class Mixture:
     ``weights`` maps sources to weights, with 0 for any that it leaves out. A sequence is instead dealt out in turn to
     the sources in code point order, null last. The sources share ``budget`` times the words of the corpus, but none is
     repeated more than ``max_rate`` times; what that cuts off is shared among the others.
+
+    By chance, a source with few documents can miss its target by more than the share ``tolerance``. It is then drawn
+    again under the next of ``draws`` seeds, and if all miss, the nearest is used. With one draw, chance stands.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_rate: float = 4.0
     seed: int = 0
+    tolerance: float = 0.02
+    draws: int = 16
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget, self.max_rate) < 0:
-            raise ValueError("a mixture needs weights, and none of its numbers may be negative")
+        if not weights or min(*weights, self.budget, self.max_rate, self.tolerance) < 0 or self.draws < 1:
+            raise ValueError("a mixture needs weights and a draw, and none of its numbers may be negative")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -50,17 +56,52 @@ def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     of seed, id and text, so reruns and retried tasks agree, and so do repeated rows. Null is a source like any other.
     Null and empty texts have size 0, and a source without words has rate 0.
     """
-    rates = source_rates(docs, mixture).select(F.struct("source").alias("key"), "source_size", "target", "rate")
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "doc_id", or_empty()), 64 - _DRAW_BITS)
-    whole = F.floor("rate")
-    extra = bits / float(1 << _DRAW_BITS) < F.col("rate") - whole
-    rated = attach(docs, F.struct("source"), rates, lambda rows, table, on, how: Lookup(table, *on).join(rows, how))
-    return rated.withColumns({"size": word_count(or_empty()), "copies": whole + extra.cast("long")})
+    sized, draw = stored(_sized(docs)), spare_name()
+    rated = _with_source(docs, _accepted_draws(sized, mixture).withColumnRenamed("draw", draw))
+    copies = _copies(_identity(), mixture.seed, F.col(draw))
+    return rated.withColumns({"size": word_count(or_empty()), "copies": copies}).drop(draw)
 
 
 def source_rates(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Per ``source``: its words (``source_size``), ``weight``, the words wanted (``target``) and its ``rate``."""
-    sizes = stored(docs.groupBy("source").agg(F.sum(word_count(or_empty())).alias("source_size")))
+    return _rates(_sized(docs), mixture)
+
+
+def _identity() -> Column:
+    return F.xxhash64("doc_id", or_empty())
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    return docs.select("source", word_count(or_empty()).alias("size"), _identity().alias("identity"))
+
+
+def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
+    """Inside a struct, the null source finds its row too."""
+    facts = per_source.withColumn("key", F.struct("source")).drop("source")
+    return attach(rows, F.struct("source"), facts, lambda left, table, on, how: Lookup(table, *on).join(left, how))
+
+
+def _copies(identity: Column, seed: int, draw: Column) -> Column:
+    """The whole part of ``rate``, and one more with its fraction as probability."""
+    bits, whole = F.shiftrightunsigned(F.xxhash64(F.lit(seed), draw, identity), 64 - _DRAW_BITS), F.floor("rate")
+    return whole + (bits / float(1 << _DRAW_BITS) < F.col("rate") - whole).cast("long")
+
+
+def _accepted_draws(sized: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each source's rate and the ``draw`` to use. One pass over the sizes adds up what every draw would take."""
+    rates, target = _rates(sized, mixture).drop("weight"), F.col("target")
+
+    def outcome(draw: int) -> Column:
+        taken = F.sum(F.col("size") * _copies(F.col("identity"), mixture.seed, F.lit(draw)))
+        miss = F.greatest(F.abs(taken - target), mixture.tolerance * target)
+        return F.struct(miss.alias("miss"), F.lit(draw).alias("draw"))
+
+    best = F.array_min(F.array(*map(outcome, range(mixture.draws))))
+    return _with_source(sized, rates).groupBy(*rates.columns).agg(best.draw.alias("draw"))
+
+
+def _rates(sized: DataFrame, mixture: Mixture) -> DataFrame:
+    sizes = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     sources = stored(_with_weights(sizes, mixture.weights).withColumn("cap", F.col("source_size") * mixture.max_rate))
     target = F.least("cap", F.col("weight") * _words_per_weight(sources, mixture.budget))
     rate = F.least(F.zeroifnull(F.try_divide(target, "source_size")), F.lit(float(mixture.max_rate)))
