@@ -10,17 +10,21 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.builders import arrow_table, at, day, event, frame, source_of, staged_of, write_inputs
 from tests.compare import assert_rows, values_of
 from tests.faults import crash_before_writing
 from upswell import Inputs, TrendSettings, Warehouse
 from upswell.operators.activity import daily_repo_activity
+from upswell.operators.skew import BROADCAST_BYTES_SETTING
 from upswell.plans.corrections import erase_accounts
 from upswell.plans.extract import extract_day
 from upswell.plans.inventory import run_status
 from upswell.plans.maintenance import audit_source, compact_raw_table, merge_late_events
 from upswell.plans.marts import rebuild_marts
+from upswell.session import with_setting
 from upswell.sources import tables
 from upswell.sources.feeds import event_feed
 from upswell.sources.inputs import SCHEMAS
@@ -166,6 +170,27 @@ def test_a_file_nine_days_out_of_order_is_stored_once(warehouse, stream):
     assert_rows(warehouse.read(tables.UNIQUE_EVENTS).select("event_id"), [(row["event_id"],) for row in events])
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["1000000", "-1"])
+def test_deduplication_keeps_no_scratch_copy_of_the_events(spark, warehouse, stream, broadcast_bytes):
+    deliver = stream(ingest.unique_events)
+    nameless, plain, late, new = event(at(1, 5), None), event(at(1, 6)), event(at(1, 4)), event(at(1, 7))
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        with with_setting(spark, BROADCAST_BYTES_SETTING, broadcast_bytes):
+            deliver(nameless, nameless, plain)
+            deliver(nameless, plain, late, new, new)
+    assert not any("repo_name" in call.args[0]._df.schema.simpleString() for call in write.call_args_list)
+    passed = warehouse.read(tables.UNIQUE_EVENTS).select("created_at", "batch_id")
+    assert_rows(passed, [(at(1, 5), 0), (at(1, 6), 0), (at(1, 4), 1), (at(1, 7), 1)])
+
+
+def test_events_with_equal_hashes_are_told_apart(warehouse, stream):
+    deliver, first = stream(ingest.unique_events), event(at(1), "a")
+    with patch.object(F, "xxhash64", lambda *_: F.lit(0)):
+        deliver(first, {**first, "repo": {"name": "b"}})
+        deliver(first, {**first, "repo": None})
+    assert_rows(warehouse.read(tables.UNIQUE_EVENTS).select("repo_name"), [("a",), ("b",), (None,)])
+
+
 def test_the_parts_that_a_batch_reads_stay_few(spark, warehouse, stream):
     deliver, delivered = stream(live_trends.daily_activity), []
     for number in range(20):

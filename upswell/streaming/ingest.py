@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from upswell.days import days_in
 from upswell.functions.times import utc_date, utc_text
 from upswell.operators.events import flatten
 from upswell.operators.skew import Lookup
@@ -16,6 +15,7 @@ from upswell.sources.feeds import ACCEPTED, line_feed, parse_lines
 from upswell.sources.tables import RAW_FILE_EVENTS, REFUSED_EVENTS, REFUSED_LINES, UNIQUE_EVENTS
 from upswell.sources.warehouse import Warehouse
 from upswell.streaming.sinks import batch_writer, write_batch
+from upswell.tasks import small_tasks
 
 EVENT_IDENTITY = ["event_id", "created_at", "type", "repo_name", "actor_login"]
 
@@ -73,17 +73,35 @@ def unique_events(feed: DataFrame, warehouse: Warehouse, max_age: timedelta = ti
     judged = flatten(feed).select(*EVENT_IDENTITY, "archive_hour", reason.alias("reason"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.withColumn("event_date", utc_date("created_at")))
-        write_batch(warehouse, UNIQUE_EVENTS, _unseen(warehouse, rows.where("reason IS NULL"), batch_id), batch_id)
-        write_batch(warehouse, REFUSED_EVENTS, rows.where("reason IS NOT NULL"), batch_id)
+        accepted = batch.where("reason IS NULL").select(utc_date("created_at").alias("event_date"), *EVENT_IDENTITY)
+        days, row_count = accepted.agg(F.collect_set("event_date"), F.count("*")).first()
+        earlier = warehouse.read(UNIQUE_EVENTS, days).where(F.col("batch_id") < batch_id).drop("batch_id")
+        with small_tasks(batch.sparkSession, row_count):
+            write_batch(warehouse, UNIQUE_EVENTS, _unseen(accepted, earlier), batch_id)
+        write_batch(warehouse, REFUSED_EVENTS, batch.where("reason IS NOT NULL"), batch_id)
 
     return batch_writer(judged, warehouse, "unique_events", handle)
 
 
-def _unseen(warehouse: Warehouse, events: DataFrame, batch_id: int) -> DataFrame:
-    """The distinct events that no earlier batch stored. Inside a struct, nulls equal each other."""
-    event = F.struct(*EVENT_IDENTITY).alias("event")
-    arrived = Lookup(events.select("event_date", *EVENT_IDENTITY).distinct().select("event_date", event), "event")
-    earlier = warehouse.read(UNIQUE_EVENTS, days_in(arrived.rows)).where(F.col("batch_id") < batch_id)
-    seen = arrived.join(earlier.select(event), "left_semi")
-    return arrived.rows.join(seen, "event", "left_anti").select("event_date", "event.*")
+def _unseen(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct ``events`` that are not among the ``earlier`` ones.
+
+    An event is new for certain if no other in the batch has its hash and it is later than all earlier ones. Only the
+    rest are shuffled and compared in full, unless they are too many to broadcast their hashes.
+    """
+    latest = F.lit(earlier.agg(F.unix_micros(F.max("created_at"))).first()[0])
+    events, earlier = (rows.withColumn("digest", F.xxhash64(*EVENT_IDENTITY)) for rows in (events, earlier))
+    in_doubt = (F.count("*") > 1) | F.bool_or(F.unix_micros("created_at") <= latest)
+    judged = events.groupBy("digest").agg(in_doubt.alias("in_doubt"))
+    doubtful = Lookup(judged.where("in_doubt").select("digest"), "digest")
+    if not doubtful.is_small:
+        return _compared_in_full(events, earlier)
+    compared = _compared_in_full(doubtful.join(events, "left_semi"), doubtful.join(earlier, "left_semi"))
+    return doubtful.join(events, "left_anti").drop("digest").unionByName(compared)
+
+
+def _compared_in_full(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The same rows as ``_unseen``, by one shuffle of both sides. In a grouping, nulls equal each other."""
+    both = events.withColumn("seen", F.lit(False)).unionByName(earlier.withColumn("seen", F.lit(True)))
+    per_event = both.groupBy("event_date", *EVENT_IDENTITY).agg(F.bool_or("seen").alias("seen"))
+    return per_event.where("NOT seen").drop("seen")
