@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, day, event, frame, write_inputs
 from tests.compare import assert_rows, rows_of, values_of
 from tests.faults import crash_before_writing
+from tests.plans import plans_of_writes
 from upswell import Inputs, TrendSettings
 from upswell.days import yesterday
 from upswell.plans import corrections, daily, drilldown, extract, inventory, marts
@@ -147,6 +148,29 @@ def test_an_erasure_that_was_stopped_ends_as_if_the_account_had_never_been(spark
         assert_rows(warehouse.read(table), clean_run[table])
 
 
+def test_an_erasure_keeps_the_ranges_of_the_files_without_a_shuffle(spark, warehouse, tmp_path):
+    events = [event(at(1), f"repo/{n * 37 % 200:03}", "ada" if n % 3 else "gone") for n in range(600)]
+    inputs = Inputs(spark, write_inputs(tmp_path, source_events=events))
+    with with_setting(spark, ROWS_PER_FILE_SETTING, "100"):
+        extract.extract_day(warehouse, inputs.source, day(1))
+        with plans_of_writes() as plans:
+            corrections.erase_accounts(warehouse, inputs, frame(spark, "actor_login string", [("gone",)]))
+    [plan] = plans[tables.RAW_EVENTS.name]
+    assert "Exchange" not in plan
+    per_file = warehouse.read(tables.RAW_EVENTS).groupBy("_metadata.file_path")
+    spans = sorted(row[1:] for row in rows_of(per_file.agg(F.min("repo_name"), F.max("repo_name"), F.count("*"))))
+    assert len(spans) == 6 and sum(rows for *_, rows in spans) == 400
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+
+
+def test_an_extract_builds_a_rows_key_once_and_searches_its_range_without_a_lambda(spark, warehouse, inputs, clean_run):
+    with with_setting(spark, ROWS_PER_FILE_SETTING, "5"), plans_of_writes() as plans:
+        extract.extract_days(warehouse, inputs.source, DAYS)
+    [plan] = plans[tables.RAW_EVENTS.name]
+    assert plan.count("concat_ws") == 1 and "lambdafunction" not in plan and "from_json" not in plan
+    assert_rows(warehouse.read(tables.RAW_EVENTS), clean_run[tables.RAW_EVENTS])
+
+
 def test_relabelling_equals_a_rebuild_but_touches_no_event(spark, warehouse, inputs, tmp_path, clean_run):
     build(warehouse, Inputs(spark, write_inputs(tmp_path, source_events=EVENTS)), DAYS)
     staged_files = set(warehouse.read(tables.STAGE_EVENTS).inputFiles())

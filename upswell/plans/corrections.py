@@ -71,7 +71,8 @@ def erase_accounts(
     warehouse.append(tables.UNCORRECTED_DAYS, report)
     days = days_in(report)
     for start in range(0, len(days), days_per_step):
-        rewrite_days(warehouse, days[start : start + days_per_step], keep=lambda rows: erased.join(rows, "left_anti"))
+        step = days[start : start + days_per_step]
+        rewrite_days(warehouse, step, keep=lambda rows: erased.join(rows, "left_anti"), file_by_file=erased.is_small)
     for table in (*others, tables.DROPPED_EVENTS):
         delete_erased(warehouse, table, erased)
     erase_from_streams(warehouse, inputs, erased, settings, min_burst_stars)
