@@ -73,6 +73,16 @@ def test_compaction_goes_in_groups_sizes_files_and_skips_what_is_compact(fragmen
     assert fragmented.read(tables.HELD_RAW_EVENTS).isEmpty()
 
 
+def test_rows_that_compress_well_are_not_compacted_by_one_task(spark, warehouse):
+    events = extract_events(source_of(spark, [event(at(1), f"repo/{number:03}") for number in range(400)]))
+    warehouse.append(RAW_EVENTS, events.repartition(12))
+    assert maintenance.compact_raw_table(warehouse, file_rows=100) == [day(1)]
+    sizes = values_of(warehouse.read(RAW_EVENTS).groupBy("_metadata.file_path").count(), "count")
+    assert len(sizes) == 4 and max(sizes) <= 101
+    assert maintenance.compact_raw_table(warehouse, file_rows=100) == []
+    assert_rows(warehouse.read(RAW_EVENTS), events)
+
+
 def test_a_stopped_compaction_does_not_undo_a_later_repair(fragmented, source):
     extract.extract_day(fragmented, source, day(2), append=True)
     with crash_before_writing(RAW_EVENTS):

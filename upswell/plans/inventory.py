@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from upswell.days import days_frame
 from upswell.plans.raw_tier import raw_events
+from upswell.scratch import materialize
 from upswell.sources import tables
 from upswell.sources.warehouse import Warehouse
+from upswell.tasks import small_tasks
 
 # Per derived table: the SQL for the events that one row stands for, and for its score.
 _CONTROLS = {
@@ -114,9 +116,11 @@ def raw_day_coverage(warehouse: Warehouse) -> DataFrame:
 def raw_day_volumes(warehouse: Warehouse) -> DataFrame:
     """Per raw day: its rows, distinct repos and accounts, and the size of its payloads."""
     sized = raw_events(warehouse).withColumn("payload_bytes", F.zeroifnull(F.octet_length("payload")))
-    return sized.groupBy("event_date").agg(
+    volumes = sized.groupBy("event_date").agg(
         F.count("*").alias("raw_rows"),
         F.count_distinct("repo_name").alias("repos"),
         F.count_distinct("actor_login").alias("actors"),
         F.sum("payload_bytes").alias("payload_bytes"),
     )
+    with small_tasks(warehouse.spark, sized.count()):
+        return materialize(volumes)

@@ -28,6 +28,7 @@ from upswell.sources.tables import (
     STAGE_EVENTS,
 )
 from upswell.sources.warehouse import Warehouse
+from upswell.tasks import small_tasks
 
 
 def repair_raw_days(warehouse: Warehouse, source: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
@@ -55,33 +56,43 @@ def repair_raw_days(warehouse: Warehouse, source: DataFrame, days: Sequence[date
 
 
 def compact_raw_table(
-    warehouse: Warehouse, days: Sequence[date] | None = None, file_bytes: int = 128 << 20, files_per_step: int = 8192
+    warehouse: Warehouse,
+    days: Sequence[date] | None = None,
+    file_bytes: int = 128 << 20,
+    files_per_step: int = 8192,
+    file_rows: int = 1_000_000,
 ) -> list[date]:
     """Rewrite raw days, all by default, into files of about ``file_bytes`` clustered by repo. Returns those rewritten.
 
+    One task sorts a file's rows uncompressed, so rows that compress well go into smaller files of about ``file_rows``.
+
     Days that are compact already are skipped. The others go in groups of about ``files_per_step`` files, which bounds
     the extra storage and what a stop can cost. Events loaded from hourly files are folded into one partition per day.
     """
     finish_swap(warehouse)
     if warehouse.was_written(RAW_FILE_EVENTS):
         fold_batches(warehouse, RAW_FILE_EVENTS, days, lambda rows: in_ranges(rows, "repo_name"))
-    pending, group, size = _fragmented_days(warehouse, days, file_bytes), [], 0
-    for day, day_bytes in pending.items():
-        group, size = [*group, day], size + day_bytes
-        if size >= files_per_step * file_bytes or day == max(pending):
-            rewrite_days(warehouse, group, math.ceil(size / file_bytes))
+    pending, group, size = _fragmented_days(warehouse, days, file_bytes, file_rows), [], 0
+    for day, day_files in pending.items():
+        group, size = [*group, day], size + day_files
+        if size >= files_per_step or day == max(pending):
+            with small_tasks(warehouse.spark):
+                rewrite_days(warehouse, group, math.ceil(size))
             group, size = [], 0
     return list(pending)
 
 
-def _fragmented_days(warehouse: Warehouse, days: Sequence[date] | None, file_bytes: int) -> dict[date, int]:
-    """The bytes of each day whose files overlap or are far too many, in order of days. Only repo names are read."""
+def _fragmented_days(
+    warehouse: Warehouse, days: Sequence[date] | None, file_bytes: int, file_rows: int
+) -> dict[date, float]:
+    """The days whose files overlap or are far too many, in order, with how many each fills. Only names are read."""
     per_file = warehouse.read(RAW_EVENTS, days).groupBy("event_date", "_metadata.file_path", "_metadata.file_size")
-    spans = per_file.agg(F.min("repo_name").alias("first"), F.max("repo_name").alias("last"))
+    spans = per_file.agg(F.min("repo_name").alias("first"), F.max("repo_name").alias("last"), F.count("*").alias("n"))
     overlaps = F.lag("last").over(Window.partitionBy("event_date").orderBy("first", "last")) > F.col("first")
     per_day = spans.withColumn("overlaps", overlaps).groupBy("event_date")
-    too_many = F.count("*") > 2 * F.ceil(F.sum("file_size") / file_bytes)
-    judged = per_day.agg(F.sum("file_size"), (F.bool_or("overlaps") | too_many).alias("fragmented"))
+    filled = F.greatest(F.sum("file_size") / file_bytes, F.sum("n") / file_rows)
+    too_many = F.count("*") > 2 * F.ceil(filled)
+    judged = per_day.agg(filled, (F.bool_or("overlaps") | too_many).alias("fragmented"))
     return dict(sorted(judged.where("fragmented").drop("fragmented").collect()))
 
 
