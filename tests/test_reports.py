@@ -1,9 +1,14 @@
 """Reports and data checks on a few made-up rows, with the results worked out by hand."""
 
+import re
 from datetime import date
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import at, day, event, frame, source_of, staged_of
 from tests.compare import assert_rows
+from tests.plans import physical_plan
 from tests.test_analyses import SETTINGS, activity_of
 from upswell import TrendSettings
 from upswell.graphs.forks import family_trends
@@ -13,8 +18,10 @@ from upswell.operators.activity import daily_repo_activity
 from upswell.operators.bulk_reads import answer_requests
 from upswell.operators.events import staged_from_source
 from upswell.operators.trends import trending_repos
+from upswell.session import with_setting
 from upswell.sources.inputs import SCHEMAS
 from upswell.sources.tables import SERVED_TABLES
+from upswell.tasks import ROWS_PER_TASK_SETTING
 
 # Days of 1, 2 and 3 events give a mean of 2 and a deviation of 1, and only a fourth day of 6 or more is scored.
 FOURTH_DAY = TrendSettings(lookback_days=3, min_events=6)
@@ -80,6 +87,23 @@ def test_the_cube_counts_a_member_once_per_group(spark):
     )
 
 
+def test_the_cube_of_more_events_takes_more_tasks_and_leaves_the_session_as_it_was(spark):
+    plans, write, settings = [], DataFrameWriter.parquet, spark.conf.getAll
+
+    def record_and_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    for size in (50, 100):
+        staged = staged_of(spark, [event(at(1), f"repo/{number}") for number in range(size)])
+        with with_setting(spark, ROWS_PER_TASK_SETTING, "10"):
+            with patch.object(DataFrameWriter, "parquet", record_and_write):
+                cube = breakdowns.activity_cube(staged, languages_of(spark), licenses_of(spark))
+        assert_rows(cube.where("level = 'nnn'").select("events", "repos", "actors"), [(size, size, 1)])
+    assert re.findall(r"hashpartitioning\(member#\d+, is_repo#\d+, (\d+)\)", "".join(plans)) == ["10", "20"]
+    assert spark.conf.getAll == settings
+
+
 def test_events_are_shared_among_languages_by_code_size(spark):
     languages = languages_of(spark, ("a", [("C", 1), ("Go", 2), (None, 9), ("Zig", 0)]), ("a", [("Go", 1)]))
     shares = breakdowns.language_byte_shares(activity_of(spark, a=[8], b=[2]), languages)

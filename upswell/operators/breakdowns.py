@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from upswell.operators.activity import REPO_DAY, sums, type_counts
 from upswell.operators.dimension import one_label_per_repo
 from upswell.operators.skew import Lookup
+from upswell.scratch import materialize
 from upswell.settings import UNKNOWN
+from upswell.tasks import small_tasks
 
 # Stands in the cube for a dimension that a row isn't grouped by.
 ALL_VALUES = "*"
 
 _DIMENSIONS = ("event_date", "primary_language", "license")
+_MEMBERS_PER_EVENT = 2
 
 
 def activity_cube(staged: DataFrame, languages: DataFrame, licenses: DataFrame) -> DataFrame:
@@ -23,7 +26,14 @@ def activity_cube(staged: DataFrame, languages: DataFrame, licenses: DataFrame)
     ``level`` has a y or n for each of the three. A plain ``cube`` with two distinct counts would shuffle 24 copies of
     each event. Here each member, be it a repo or an account, counts in only the first of its cells within a group. That
     makes distinct counts add up like events, so only the totals of the cells are copied to all levels.
+
+    A task sorts its members' cells three times over, so the cube is computed at once, in small tasks, and stored.
     """
+    with small_tasks(staged.sparkSession, _MEMBERS_PER_EVENT * staged.count()):
+        return materialize(_cube(staged, languages, licenses))
+
+
+def _cube(staged: DataFrame, languages: DataFrame, licenses: DataFrame) -> DataFrame:
     labels = Lookup(one_label_per_repo(languages, licenses), "repo_name")
     events = labels.join(staged.select(*REPO_DAY, "actor_login", "event_type"), "left")
     member_cells = (
