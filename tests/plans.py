@@ -1,4 +1,4 @@
-"""Looking at how Spark would carry out the writes of a job."""
+"""Looking at how Spark would carry out the steps of a job."""
 
 from collections import defaultdict
 from collections.abc import Iterator
@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -24,3 +25,16 @@ def plans_of_writes() -> Iterator[dict[str, list[str]]]:
 
     with patch.object(DataFrameWriter, "insertInto", record_and_insert):
         yield plans
+
+
+@contextmanager
+def plans_of_collects() -> Iterator[list[str]]:
+    """The plans of all results that a block collects."""
+    plans, collect = [], ClassicDataFrame.collect
+
+    def record_and_collect(rows: DataFrame) -> list:
+        plans.append(physical_plan(rows))
+        return collect(rows)
+
+    with patch.object(ClassicDataFrame, "collect", record_and_collect):
+        yield plans

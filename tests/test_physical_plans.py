@@ -5,10 +5,11 @@ import re
 import pytest
 
 from tests.builders import at, day, event, frame, source_of
+from tests.plans import plans_of_collects
 from upswell import Inputs, TrendSettings
 from upswell.operators import reads
 from upswell.operators.dimension import new_dim_rows
-from upswell.operators.events import extract_events, in_shards
+from upswell.operators.events import archive_days, extract_events, in_shards
 from upswell.plans.marts import score_days
 from upswell.queries import marts, scoring
 from upswell.queries.catalogue import queries_in
@@ -88,3 +89,11 @@ def test_adding_repos_narrows_each_snapshot_before_any_shuffle(spark, odd_dir, c
     between_shuffles = capsys.readouterr().out.split("Exchange hashpartitioning")
     scanning = [part for part in between_shuffles if re.search(r"FileScan parquet \[.*(language|license)#", part)]
     assert len(scanning) == 2 and all(re.search("BroadcastHashJoin.*LeftSemi", part) for part in scanning)
+
+
+def test_listing_the_archives_days_parses_each_shard_name_once(spark):
+    source = source_of(spark, [event(at(2)), event(at(1)), event(at(1)), event(at(3), shard="latest")])
+    with plans_of_collects() as plans:
+        assert archive_days(source) == [day(1), day(2)]
+    *_, before_any_shuffle = plans[0].split("Exchange")
+    assert "RLIKE" in plans[0] and "RLIKE" not in before_any_shuffle
