@@ -15,6 +15,7 @@ from upswell.queries import marts, scoring
 from upswell.queries.catalogue import queries_in
 from upswell.session import with_setting
 from upswell.sources import tables
+from upswell.sources.ranges import in_ranges
 
 SCORING_QUERIES = queries_in(marts, scoring)
 
@@ -97,3 +98,10 @@ def test_listing_the_archives_days_parses_each_shard_name_once(spark):
         assert archive_days(source) == [day(1), day(2)]
     *_, before_any_shuffle = plans[0].split("Exchange")
     assert "RLIKE" in plans[0] and "RLIKE" not in before_any_shuffle
+
+
+def test_finding_the_ranges_builds_keys_only_for_the_sampled_rows(spark, odd_dir):
+    with plans_of_collects() as plans:
+        in_ranges(extract_events(Inputs(spark, odd_dir).source), "repo_name", 2)
+    after_sampling, before_sampling = plans[0].split("Sample")
+    assert "concat_ws" in after_sampling and "concat_ws" not in before_sampling and "payload" not in before_sampling
