@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.builders import arrow_table, at, day, event, frame, source_of, staged_of, write_inputs
 from tests.compare import assert_rows, values_of
 from tests.faults import crash_before_writing
+from tests.plans import plans_of_writes
 from upswell import Inputs, TrendSettings, Warehouse
 from upswell.operators.activity import daily_repo_activity
 from upswell.operators.skew import BROADCAST_BYTES_SETTING
@@ -243,6 +244,19 @@ def test_a_late_event_moves_a_crossing_earlier(warehouse, stream, monkeypatch):
     assert_rows(crossings_after(1), [(7, at(1, 1), at(1, 5))])
 
 
+def test_a_batch_of_many_keys_shuffles_the_parts_of_its_crossings_once(spark, warehouse, stream):
+    deliver = stream(signals.threshold_crossings, TrendSettings(min_events=2))
+    deliver(*[event(at(1, hour), repo) for repo in ("calm", "moved") for hour in (5, 6, 7)], event(at(1, 9), "new"))
+    with with_setting(spark, BROADCAST_BYTES_SETTING, "-1"), plans_of_writes() as plans:
+        deliver(*[event(at(1, 1), repo) for repo in ("moved", "new", "quiet")])
+    [plan] = plans[tables.THRESHOLD_CROSSINGS.name]
+    assert plan.count("ENSURE_REQUIREMENTS") == 1 and "Join" not in plan and "Generate" not in plan
+    assert_rows(
+        warehouse.read(tables.THRESHOLD_CROSSINGS).drop("event_date"),
+        [("calm", 3, at(1, 5), at(1, 6)), ("moved", 4, at(1, 1), at(1, 5)), ("new", 2, at(1, 1), at(1, 9))],
+    )
+
+
 def test_star_windows_cross_midnight_and_batches(warehouse, stream, monkeypatch):
     monkeypatch.setattr(sinks, "MAX_PARTS", 1)
     deliver = stream(signals.star_bursts, 3)

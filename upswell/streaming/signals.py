@@ -30,13 +30,15 @@ def threshold_crossings(feed: DataFrame, warehouse: Warehouse, settings: TrendSe
     """
     threshold = max(settings.min_events, 1)
 
-    def condense(counts: DataFrame, times: DataFrame) -> DataFrame:
-        totals = counts.groupBy(*REPO_DAY).agg(*sums("events_today"))
-        first_times = top_rows(times, REPO_DAY, ["created_at"], threshold).groupBy(*REPO_DAY)
+    def summarize(events: DataFrame) -> DataFrame:
+        totals = events.groupBy(*REPO_DAY).agg(F.count("*").alias("events_today"))
+        first_times = top_rows(events, REPO_DAY, ["created_at"], threshold).groupBy(*REPO_DAY)
         return totals.join(first_times.agg(F.collect_list("created_at").alias("earliest")), REPO_DAY)
 
     def merge(parts: DataFrame) -> DataFrame:
-        return condense(parts, parts.withColumn("created_at", F.explode("earliest")))
+        # A repo-day has only a few parts, so its lists are shuffled whole rather than as a row for each time.
+        earliest = F.slice(F.sort_array(F.flatten(F.collect_list("earliest"))), 1, threshold)
+        return parts.groupBy(*REPO_DAY).agg(*sums("events_today"), earliest.alias("earliest"))
 
     def combine(parts: DataFrame) -> DataFrame:
         moments = {"first_at": F.array_min("earliest"), "crossed_at": F.array_max("earliest")}
@@ -45,7 +47,7 @@ def threshold_crossings(feed: DataFrame, warehouse: Warehouse, settings: TrendSe
     aggregate = RunningAggregate(tables.CROSSING_PARTS, tables.THRESHOLD_CROSSINGS, REPO_DAY, merge, combine)
 
     def handle(events: DataFrame, batch_id: int) -> None:
-        aggregate.add(warehouse, condense(events.withColumn("events_today", F.lit(1)), events), batch_id)
+        aggregate.add(warehouse, summarize(events), batch_id)
 
     staged = staged_from_source(feed).select(*REPO_DAY, "created_at", "actor_login")
     return batch_writer(staged, warehouse, "threshold_crossings", handle)
