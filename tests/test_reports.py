@@ -5,9 +5,10 @@ from datetime import date
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tests.builders import at, day, event, frame, source_of, staged_of
-from tests.compare import assert_rows
+from tests.compare import assert_rows, values_of
 from tests.plans import physical_plan
 from tests.test_analyses import SETTINGS, activity_of
 from upswell import TrendSettings
@@ -232,3 +233,23 @@ def test_the_earliest_delivery_is_kept_and_delays_are_banded(spark):
             ("20250102", "unknown", 1, 1, 0.25),
         ],
     )
+
+
+def test_deliveries_are_sorted_only_in_tasks_sized_by_their_rows(spark):
+    source = source_of(spark, [event(at(1)) for _ in range(2000)]).coalesce(1)
+    with with_setting(spark, ROWS_PER_TASK_SETTING, "100"):
+        first = deliveries.first_deliveries(source)
+    assert "Sort" not in physical_plan(first).split("Exchange")[-1]
+    sizes = values_of(first.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 2000 and max(sizes) < 200
+
+
+def test_the_many_copies_of_one_event_are_merged_before_their_shuffle(cramped_spark):
+    hot, rare = event(at(1), "hot"), event(at(1), "rare")
+    source = source_of(cramped_spark, [*[{**hot, "archive_hour": at(2)}] * 60, hot, rare, rare]).repartition(4)
+    first = deliveries.first_deliveries(source)
+    assert re.search(r"Exchange hashpartitioning\(event_id.*\n.*partial_min_by", physical_plan(first))
+    assert_rows(
+        first.select("repo_name", "archive_hour", "deliveries", "last_archive_hour"),
+        [("hot", at(1), 61, at(2)), ("rare", at(1), 2, at(1))],
+    )

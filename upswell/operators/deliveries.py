@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from upswell.functions.times import HOUR_SECONDS, period_start, shard_date
 from upswell.operators.events import flatten, has_repo_and_actor, in_own_shard, staged_from_source
-from upswell.operators.skew import Lookup
+from upswell.operators.skew import Lookup, aggregate_rare_repeats
 
 MAX_DAYS_LATE = 14
 
@@ -16,17 +16,15 @@ DELAY_BANDS = {"early": -1, "same_hour": 0, "6_hours": 6, "1_day": 24, "3_days":
 def first_deliveries(source: DataFrame) -> DataFrame:
     """Each event's earliest delivery, with how often and until when it was delivered.
 
-    This is an aggregation rather than a window, so the copies of an event are merged before the shuffle.
+    This is an aggregation rather than a window, so an event with very many copies is not gathered in one task.
     """
     kept = ["shard", "archive_hour", "created_at", "type", "repo_name", "actor_login", "payload"]
-    per_event = (
-        flatten(source)
-        .groupBy("event_id")
-        .agg(
-            F.min_by(F.struct(*kept), "archive_hour").alias("first"),
-            F.count("*").alias("deliveries"),
-            F.max("archive_hour").alias("last_archive_hour"),
-        )
+    per_event = aggregate_rare_repeats(
+        flatten(source).select("event_id", *kept),
+        "event_id",
+        F.min_by(F.struct(*kept), "archive_hour").alias("first"),
+        F.count("*").alias("deliveries"),
+        F.max("archive_hour").alias("last_archive_hour"),
     )
     return per_event.select("event_id", "first.*", "deliveries", "last_archive_hour")
 
