@@ -3,6 +3,7 @@
 import gzip
 import json
 import os
+import re
 from contextlib import nullcontext
 from datetime import timedelta
 from itertools import count
@@ -30,6 +31,7 @@ from upswell.sources import tables
 from upswell.sources.feeds import event_feed
 from upswell.sources.inputs import SCHEMAS
 from upswell.streaming import ingest, live_trends, signals, sinks
+from upswell.tasks import ROWS_PER_TASK_SETTING
 
 
 @pytest.fixture
@@ -280,3 +282,19 @@ def test_language_hours_count_each_event_once(spark, warehouse, stream, tmp_path
     deliver(event(at(1, 5), "a", event_type="WatchEvent"))
     hours = warehouse.read(tables.LANGUAGE_HOURS).drop("event_date")
     assert_rows(hours, [(at(1, 5), "C", 2, 1, 1, 0), (at(1, 5), "Unknown", 1, 0, 0, 1)])
+
+
+def shuffle_widths(plan):
+    return {int(width) for width in re.findall(r"(\d+)\), ENSURE_REQUIREMENTS", plan)}
+
+
+def test_activity_is_counted_in_tasks_sized_by_the_batch_and_by_the_stored_parts(spark, warehouse, stream, landing):
+    events = [event(at(1), f"repo/{number % 7}", f"user{number}") for number in range(120)]
+    for number in range(1, 10):
+        pq.write_table(arrow_table(SCHEMAS["source_events"], events[number::10]), landing / f"early{number}.parquet")
+    with with_setting(spark, "spark.sql.files.maxPartitionBytes", "1m"), plans_of_writes() as plans:
+        with with_setting(spark, ROWS_PER_TASK_SETTING, "10"):
+            stream(live_trends.daily_activity)(*events[::10])
+    assert list(map(shuffle_widths, plans[tables.ACTIVITY_PARTS.name])) == [{10}]
+    assert list(map(shuffle_widths, plans[tables.DAILY_REPO_ACTIVITY.name])) == [{12}]
+    assert_rows(warehouse.read(tables.DAILY_REPO_ACTIVITY), daily_repo_activity(staged_of(spark, events)))

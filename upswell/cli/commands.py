@@ -43,6 +43,7 @@ from upswell.sources import tables
 from upswell.sources.feeds import event_feed, line_feed
 from upswell.sources.warehouse import Warehouse
 from upswell.streaming import ingest, live_trends, signals
+from upswell.tasks import small_tasks
 
 
 class Invocation:
@@ -221,7 +222,8 @@ def _stream(call: Invocation) -> None:
     open_feed, job = _STREAMS[options.name]
     feed = open_feed(call.spark, options.landing, maxFilesPerTrigger=options.max_files)
     trigger = {"processingTime": f"{options.every} seconds"} if options.every else {"availableNow": True}
-    job(feed, call).trigger(**trigger).start().awaitTermination()
+    with small_tasks(call.spark):
+        job(feed, call).trigger(**trigger).start().awaitTermination()
 
 
 def _train_bots(call: Invocation) -> None:
