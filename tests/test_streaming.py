@@ -298,3 +298,11 @@ def test_activity_is_counted_in_tasks_sized_by_the_batch_and_by_the_stored_parts
     assert list(map(shuffle_widths, plans[tables.ACTIVITY_PARTS.name])) == [{10}]
     assert list(map(shuffle_widths, plans[tables.DAILY_REPO_ACTIVITY.name])) == [{12}]
     assert_rows(warehouse.read(tables.DAILY_REPO_ACTIVITY), daily_repo_activity(staged_of(spark, events)))
+
+
+def test_a_small_batch_is_labelled_in_tasks_sized_by_the_snapshot(spark, warehouse, stream, tmp_path):
+    folder = write_inputs(tmp_path / "inputs", repo_languages=[(f"repo/{n}", [("Go", 1)]) for n in range(110)])
+    with with_setting(spark, ROWS_PER_TASK_SETTING, "10"), plans_of_writes() as plans:
+        stream(signals.language_hours, Inputs(spark, folder).languages)(event(at(1, 5), "repo/7"))
+    assert list(map(shuffle_widths, plans[tables.LANGUAGE_HOUR_PARTS.name])) == [{11}]
+    assert_rows(warehouse.read(tables.LANGUAGE_HOURS).drop("event_date"), [(at(1, 5), "Go", 1, 1, 0, 0)])

@@ -15,6 +15,7 @@ from upswell.settings import DEFAULTS, TrendSettings
 from upswell.sources import tables
 from upswell.sources.warehouse import Warehouse
 from upswell.streaming.sinks import RunningAggregate, batch_writer
+from upswell.tasks import small_tasks
 
 MIN_BURST_STARS = 10
 
@@ -93,7 +94,9 @@ def language_hours(feed: DataFrame, warehouse: Warehouse, languages: DataFrame)
 
     A batch is counted per hour and repo before it is labelled, so a hot repo brings one row per hour to the join.
     """
-    labels = materialize(one_language_per_repo(languages))
+    snapshot_rows = languages.count()
+    with small_tasks(languages.sparkSession, snapshot_rows):
+        labels = materialize(one_language_per_repo(languages))
     hour, measures = ["event_date", "hour_start"], ["pushes", "stars", "forks"]
 
     def combine(parts: DataFrame) -> DataFrame:
@@ -105,7 +108,9 @@ def language_hours(feed: DataFrame, warehouse: Warehouse, languages: DataFrame)
     def handle(events: DataFrame, batch_id: int) -> None:
         per_repo = events.groupBy(*REPO_DAY, period_start("created_at", HOUR_SECONDS).alias("hour_start"))
         counted = per_repo.agg(F.count("*").alias("events"), *type_counts(measures))
-        aggregate.add(warehouse, combine(counted.join(labels, "repo_name", "left")), batch_id)
+        # The join may sort all labels, however small the batch is.
+        with small_tasks(events.sparkSession, snapshot_rows):
+            aggregate.add(warehouse, combine(counted.join(labels, "repo_name", "left")), batch_id)
 
     staged = staged_from_source(feed).select(*REPO_DAY, "created_at", "event_type", "actor_login")
     return batch_writer(staged, warehouse, "language_hours", handle)
