@@ -306,3 +306,10 @@ def test_a_small_batch_is_labelled_in_tasks_sized_by_the_snapshot(spark, warehou
         stream(signals.language_hours, Inputs(spark, folder).languages)(event(at(1, 5), "repo/7"))
     assert list(map(shuffle_widths, plans[tables.LANGUAGE_HOUR_PARTS.name])) == [{11}]
     assert_rows(warehouse.read(tables.LANGUAGE_HOURS).drop("event_date"), [(at(1, 5), "Go", 1, 1, 0, 0)])
+
+
+def test_bursts_are_counted_in_tasks_sized_by_the_four_windows_of_each_star(spark, warehouse, stream):
+    with with_setting(spark, ROWS_PER_TASK_SETTING, "10"), plans_of_writes() as plans:
+        stream(signals.star_bursts)(*[event(at(1, 5), "a", f"user{number}", "WatchEvent") for number in range(30)])
+    assert list(map(shuffle_widths, plans[tables.STAR_BURSTS.name])) == [{12}]
+    assert_rows(warehouse.read(tables.STAR_BURSTS).select("stars", "stargazers"), [(30, 30)] * 4)

@@ -86,7 +86,8 @@ def running_bursts(min_stars: int) -> RunningAggregate:
     def condense(parts: DataFrame) -> DataFrame:
         return parts.groupBy(*REPO_DAY, "slot_start", "actor_login").agg(*sums("stars"))
 
-    return RunningAggregate(tables.STAR_PARTS, tables.STAR_BURSTS, REPO_DAY, condense, combine)
+    windows_per_slot = _BURST_WINDOW_SECONDS // _BURST_SLIDE_SECONDS
+    return RunningAggregate(tables.STAR_PARTS, tables.STAR_BURSTS, REPO_DAY, condense, combine, windows_per_slot)
 
 
 def language_hours(feed: DataFrame, warehouse: Warehouse, languages: DataFrame) -> DataStreamWriter:
