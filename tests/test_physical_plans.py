@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tests.builders import at, day, event, frame, source_of
-from tests.plans import plans_of_collects
+from tests.builders import at, day, event, frame, source_of, staged_of
+from tests.compare import assert_rows
+from tests.plans import physical_plan, plans_of_collects
 from upswell import Inputs, TrendSettings
 from upswell.operators import reads
+from upswell.operators.activity import daily_repo_activity
 from upswell.operators.dimension import new_dim_rows
 from upswell.operators.events import archive_days, extract_events, in_shards
 from upswell.plans.marts import score_days
@@ -105,3 +107,11 @@ def test_finding_the_ranges_builds_keys_only_for_the_sampled_rows(spark, odd_dir
         in_ranges(extract_events(Inputs(spark, odd_dir).source), "repo_name", 2)
     after_sampling, before_sampling = plans[0].split("Sample")
     assert "concat_ws" in after_sampling and "concat_ws" not in before_sampling and "payload" not in before_sampling
+
+
+def test_rescoring_shuffles_only_busy_repos_but_keeps_their_quiet_days(spark, warehouse):
+    events = [event(at(number), repo) for number in (1, 2) for repo in ("quiet", "rising")] + [event(at(2), "rising")]
+    warehouse.replace_all(tables.DAILY_REPO_ACTIVITY, daily_repo_activity(staged_of(spark, events)))
+    scores = score_days(warehouse.read(tables.DAILY_REPO_ACTIVITY), [day(2)], TrendSettings(min_events=2))
+    assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(scores).split("Exchange hashpartitioning")[-1])
+    assert_rows(scores.select("repo_name", "events_today", "avg_events_prev"), [("rising", 2, 1.0)])
