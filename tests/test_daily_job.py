@@ -1,9 +1,11 @@
 """The scheduled job: restarts, incremental days and missed days must all end where one clean run ends."""
 
+import re
 from datetime import datetime
 from itertools import pairwise
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,3 +216,31 @@ def test_a_run_defaults_to_yesterday_and_relabels_all_history(spark, warehouse,
     assert values_of(warehouse.read(tables.TRENDING_REPOS_ENRICHED), "primary_language") == ["Zig"]
     summary = warehouse.read(tables.DAILY_SUMMARY, [ran])
     assert rows_of(summary, "top_repos", "created_at") == [([], datetime(2025, 1, 7, 2))]
+
+
+def test_an_extract_looks_shard_names_up_and_still_drops_events_of_other_days(spark, warehouse, tmp_path):
+    events = [event(at(number), f"of/{number}", arrived=at(shard)) for number in range(1, 6) for shard in (2, 4)]
+    inputs = Inputs(spark, write_inputs(tmp_path, source_events=events))
+    with plans_of_writes() as plans:
+        extract.extract_days(warehouse, inputs.source, [day(2), day(4)])
+    assert "[20250102,20250103,20250104]" in plans[tables.RAW_EVENTS.name][0]
+    stored = warehouse.read(tables.RAW_EVENTS).select("event_date", "repo_name")
+    assert_rows(stored, [(day(2), "of/2"), (day(4), "of/4")])
+
+
+def test_times_are_stored_as_numbers_in_a_session_that_chose_no_encoding(spark, inputs):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.parquet.outputTimestampType")
+    warehouse = trial_warehouse(plain)
+    extract.extract_day(warehouse, Inputs(plain, inputs.location).source, day(1))
+    [path] = warehouse.read(tables.RAW_EVENTS).inputFiles()
+    assert pq.read_metadata(path).schema.column(0).physical_type == "INT64"
+    assert plain.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+
+def test_a_rebuild_shuffles_only_busy_repos_for_their_scores(warehouse, inputs):
+    extract.extract_day(warehouse, inputs.source, day(1))
+    with plans_of_writes() as plans:
+        marts.rebuild_marts(warehouse, inputs, SETTINGS)
+    [plan] = plans[tables.TRENDING_REPOS_DAILY.name]
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan.split("Exchange hashpartitioning")[-1])

@@ -23,7 +23,7 @@ def extract_days(warehouse: Warehouse, source: DataFrame, days: Sequence[date])
     A day of which the archive has no events keeps its stored rows, which may be the only copy left.
     """
     logger.info("Extracting %s", ", ".join(map(str, days)))
-    written = store_extracted(warehouse, extract_events(in_shards(source, days), "event_id"))
+    written = store_extracted(warehouse, extract_events(in_shards(source, days), "event_id", usual_days=days))
     for day in sorted(set(days) - set(written)):
         logger.warning("The archive has no events of %s", day)
 
@@ -32,7 +32,7 @@ def extract_day(warehouse: Warehouse, source: DataFrame, day: Day, append: bool
     """Load one day, replacing what is stored for it. With ``append`` the stored rows stay, so a rerun doubles them."""
     days = [parse_day(day)]
     if append:
-        store_extracted(warehouse, extract_events(in_shards(source, days), "event_id"), append=True)
+        store_extracted(warehouse, extract_events(in_shards(source, days), "event_id", usual_days=days), append=True)
     else:
         extract_days(warehouse, source, days)
 
