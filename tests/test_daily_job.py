@@ -244,3 +244,11 @@ def test_a_rebuild_shuffles_only_busy_repos_for_their_scores(warehouse, inputs):
         marts.rebuild_marts(warehouse, inputs, SETTINGS)
     [plan] = plans[tables.TRENDING_REPOS_DAILY.name]
     assert re.search("BroadcastHashJoin.*LeftSemi", plan.split("Exchange hashpartitioning")[-1])
+
+
+def test_relabelling_lists_the_active_repos_once_and_joins_only_trending_ones(warehouse, inputs):
+    build(warehouse, inputs, DAYS[:1])
+    with plans_of_writes() as plans:
+        corrections.relabel_history(warehouse, inputs.languages, inputs.licenses, SETTINGS)
+    assert tables.DAILY_REPO_ACTIVITY.name not in plans[tables.REPO_DIM.name][0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", plans[tables.TRENDING_REPOS_ENRICHED.name][0])

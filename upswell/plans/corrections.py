@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from upswell.days import days_in
-from upswell.operators.dimension import narrowed_to, repo_dim
+from upswell.operators.dimension import active_repos, narrowed_to, repo_dim
 from upswell.operators.skew import Lookup
-from upswell.operators.trends import enrich, trending_languages
+from upswell.operators.trends import trending_languages
 from upswell.plans.daily import compute_days
 from upswell.plans.maintenance import merge_late_events
-from upswell.plans.marts import recount_days, rescore_after
+from upswell.plans.marts import label_scores, recount_days, rescore_after
 from upswell.plans.raw_tier import delete_erased, finish_swap, rewrite_days
 from upswell.scratch import materialize
 from upswell.settings import DEFAULTS, TrendSettings
@@ -34,9 +34,10 @@ def relabel_history(
 ) -> None:
     """Bring the dimension, marts, alerts and summaries up to date with new snapshots. No event is read."""
     read = warehouse.read
-    activity = read(tables.DAILY_REPO_ACTIVITY)
-    warehouse.replace_all(tables.REPO_DIM, repo_dim(activity, *narrowed_to(activity, languages, licenses)))
-    enriched = enrich(read(tables.TRENDING_REPOS_DAILY), read(tables.REPO_DIM))
+    active = Lookup(active_repos(read(tables.DAILY_REPO_ACTIVITY)), "repo_name")
+    snapshots = [active.join(snapshot, "left_semi") for snapshot in (languages, licenses)]
+    warehouse.replace_all(tables.REPO_DIM, repo_dim(active.rows, *snapshots))
+    enriched = label_scores(read(tables.TRENDING_REPOS_DAILY), read(tables.REPO_DIM))
     warehouse.replace_all(tables.TRENDING_REPOS_ENRICHED, enriched)
     by_language = trending_languages(read(tables.TRENDING_REPOS_ENRICHED), settings)
     warehouse.replace_all(tables.TRENDING_LANGUAGES_DAILY, by_language)
